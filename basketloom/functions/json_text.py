@@ -39,8 +39,9 @@ def members_as_text(message: Column, names: Sequence[str]) -> Column:
 
 def _parse(text: Column, names: Sequence[str]) -> Column:
     schema = StructType([StructField(name, StringType()) for name in [*names, UNPARSED]])
-    # Filtering a one-element array tests the result without parsing the text a second time.
-    return F.get(F.filter(F.array(F.from_json(text, schema, STRICT)), lambda row: row[UNPARSED].isNull()), 0)
+    # Mapping a one-element array names the result, so that using it twice does not parse twice.
+    parsed = F.array(F.from_json(text, schema, STRICT))
+    return F.transform(parsed, lambda row: F.when(row[UNPARSED].isNull(), row.dropFields(UNPARSED)))[0]
 
 
 def _quote_nested_values(message: Column) -> Column:

@@ -13,7 +13,6 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -133,8 +132,13 @@ def hashed_kmeans(
     # The random start draws rows by their place, so a seed repeats only if the order does.
     documents = by_document(materialize(documents, "hashed_documents")).sortWithinPartitions("doc_id")
     counter = CountVectorizer(inputCol="buckets", outputCol="tf", minDF=MIN_DOC_FREQ, vocabSize=HASH_BUCKETS)
-    weighting = Pipeline(stages=[counter, IDF(inputCol="tf", outputCol="features")]).fit(documents)
-    vectors = weighting.transform(documents).select("doc_id", "features")
+    counter = counter.fit(documents)
+    bucket_ids = np.array(counter.vocabulary, np.int32)
+    if not len(bucket_ids):
+        at_origin = documents.select("doc_id", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("sq_dist"))
+        return at_origin, _centre_entries(spark, np.zeros((1, 0)), bucket_ids)
+    counts = counter.transform(documents)
+    vectors = IDF(inputCol="tf", outputCol="features").fit(counts).transform(counts).select("doc_id", "features")
     model = KMeans(k=k, maxIter=max_iterations, initSteps=INIT_STEPS, seed=seed).fit(vectors)
 
     means = np.array(model.clusterCenters())
@@ -142,13 +146,7 @@ def hashed_kmeans(
     sparse = F.unwrap_udt("features")
     arrays = vectors.select("doc_id", sparse["indices"].alias("indices"), sparse["values"].alias("values"))
     clusters = _measure(arrays, centres, centres).select("doc_id", "cluster_id", _without_residue(F.col("sq_dist")))
-    cluster_ids, dimensions = means.nonzero()
-    entries = {
-        "cluster_id": cluster_ids.astype(np.int32),
-        "bucket_id": np.array(weighting.stages[0].vocabulary, np.int32)[dimensions],
-        "weight": means[cluster_ids, dimensions],
-    }
-    return clusters, spark.createDataFrame(pa.table(entries))
+    return clusters, _centre_entries(spark, means, bucket_ids)
 
 
 def cluster_costs(clusters: DataFrame, ks: Sequence[int]) -> DataFrame:
@@ -190,6 +188,12 @@ def _without_residue(sq_dist: Column) -> Column:
     return F.when(sq_dist < ZERO_DISTANCE, 0.0).otherwise(sq_dist).alias("sq_dist")
 
 
+def _centre_entries(spark: SparkSession, means: np.ndarray, bucket_ids: np.ndarray) -> DataFrame:
+    clusters, dimensions = means.nonzero()
+    columns = [clusters.astype(np.int32), bucket_ids[dimensions], means[clusters, dimensions]]
+    return spark.createDataFrame(pa.table(columns, ["cluster_id", "bucket_id", "weight"]))
+
+
 def _vectors(values: DataFrame, terms: DataFrame) -> DataFrame:
     """One stored row of ``indices`` and ``values`` per document."""
     dimensions = number_rows(terms, [F.col("term")], "dimension", start=0)

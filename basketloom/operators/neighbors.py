@@ -11,24 +11,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketloom.operators.joins import attach
+from basketloom.operators.pair_blocks import NO_FLOOR, TIE_MARGIN
+from basketloom.operators.partitioning import spread
 from basketloom.operators.ranking import best_first, running_totals, top_per_group
-from basketloom.operators.ratings import rater_counts, with_user_norms
-from basketloom.operators.similarity import (
-    HEAVY_USER_RATINGS,
-    USER_PAIR,
-    pair_tasks,
-    rater_lists,
-    reduce_co_ratings,
-)
+from basketloom.operators.ratings import RATING_KEY, with_rater_counts, with_user_norms
+from basketloom.operators.similarity import LIST_LENGTH, USER_PAIR, dot_products
 from basketloom.sources.scratch import materialize
 
 NEIGHBORS = 5
 # An item with more raters than this is a hit, whose raters are never all paired.
-HIT_RATERS = 1_000
-# Bounds are loosened by this much, so that pairs which tie at nine places survive pruning.
-TIE_MARGIN = 2e-9
-# Lower than any cosine.
-NO_FLOOR = -2.0
+HIT_RATERS = LIST_LENGTH
 
 
 def rank_neighbors(similarities: DataFrame, k: int = NEIGHBORS) -> DataFrame:
@@ -49,23 +41,28 @@ def capped_neighbors(ratings: DataFrame, k: int = NEIGHBORS, max_raters: int = 5
     """
     recent_first = [F.col("rated_at").desc_nulls_last(), F.col("user_id")]
     active = top_per_group(with_user_norms(ratings), ["item_id"], recent_first, max_raters)
-    weights = materialize(_unit_weights(active), "weights")
-    return _best_partial_sums(weights, weights, k, pair_tasks(weights))
+    weights = materialize(_unit_weights(active.withColumn("raters", F.lit(max_raters))), "weights")
+    return rank_neighbors(_contenders(weights, weights, k), k)
 
 
 def approximate_neighbors(
-    ratings: DataFrame, k: int = NEIGHBORS, leaders: int = 32, shortlist: int | None = None
+    ratings: DataFrame, k: int = NEIGHBORS, leaders: int = 64, shortlist: int | None = None
 ) -> DataFrame:
     """Nearly the best neighbours, in time linear in the ratings whatever their skew.
 
-    A large cosine needs large weights, so each rating meets only the ``leaders`` raters who
-    weigh its item most. The best partners by those partial sums, twice ``k`` by default, are then
-    scored over all their ratings: every reported ``sim`` is the pair's true cosine.
+    A large cosine needs large weights, so each rating meets only the ``leaders`` raters who weigh
+    its item most. The best partners by those partial sums, four times ``k`` by default, then get
+    the products that were skipped: every reported ``sim`` is the pair's true cosine.
     """
-    weights = materialize(_unit_weights(with_user_norms(ratings)), "weights")
-    tasks = pair_tasks(weights)
-    promising = _best_partial_sums(weights, _leaders(weights, leaders), shortlist or 2 * k, tasks)
-    return rank_neighbors(_add_products(promising.withColumn("sim", F.lit(0.0)), weights), k)
+    weights = _stored_weights(ratings)
+    is_crowded = F.col("raters") > leaders
+    leading = materialize(_leaders(weights.filter(is_crowded), leaders), "leaders")
+    skipped = weights.filter(is_crowded).join(leading, RATING_KEY, "left_anti")
+
+    shortlist = shortlist or 4 * k
+    mine = weights.withColumn("raters", F.least("raters", F.lit(leaders)))
+    promising = rank_neighbors(_contenders(mine, weights.filter(~is_crowded).union(leading), shortlist), shortlist)
+    return rank_neighbors(_add_products(promising, weights.filter(is_crowded), skipped), k)
 
 
 def link_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -73,9 +70,7 @@ def link_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     before = old.withColumnsRenamed({"sim": "old_sim", "neighbor_rank": "old_rank"})
     after = new.withColumnsRenamed({"sim": "new_sim", "neighbor_rank": "new_rank"})
     outcome = (
-        F.when(F.col("old_rank").isNull(), "added")
-        .when(F.col("new_rank").isNull(), "removed")
-        .otherwise("kept")
+        F.when(F.col("old_rank").isNull(), "added").when(F.col("new_rank").isNull(), "removed").otherwise("kept")
     )
     return before.join(after, USER_PAIR, "full").withColumn("outcome", outcome)
 
@@ -98,39 +93,35 @@ class NeighborSearch:
     """
 
     def __init__(self, ratings: DataFrame, k: int = NEIGHBORS, hit_raters: int = HIT_RATERS) -> None:
-        self.k = k
-        weights = _unit_weights(with_user_norms(ratings))
-        weights = attach(weights, rater_counts(ratings), "item_id", frequency="raters")
-        weights = materialize(weights, "weights")
+        weights = _stored_weights(ratings)
         most_raters, least_weight = weights.agg(F.max("raters"), F.min("weight")).first()
-        is_hit = F.col("raters") > hit_raters
-
-        self._tasks = pair_tasks(weights)
+        self.k = k
         self._signed = (least_weight or 0) < 0
-        self._ordinary = weights.filter(~is_hit).drop("raters")
-        self._hits = None
+        self._ordinary, self._hits = weights, None
         if (most_raters or 0) > hit_raters:
+            is_hit = F.col("raters") > hit_raters
             self._hits = materialize(_with_tails(weights.filter(is_hit)), "hit_weights")
+            hit_norms = self._hits.groupBy("user_id").agg(F.max("tail").alias("scale"))
+            ordinary = attach(weights.filter(~is_hit).drop("scale"), hit_norms, "user_id", "left")
+            self._ordinary = materialize(ordinary.fillna(0.0, ["scale"]), "ordinary_weights")
 
     def run(self, seekers: DataFrame | None = None, among: DataFrame | None = None) -> DataFrame:
         """Neighbours of ``seekers`` chosen from ``among``: ``user_id`` tables, by default everyone."""
+        k, ordinary = self.k, self._ordinary
+        contenders = _contenders(_of_users(ordinary, seekers), _of_users(ordinary, among), k, self._signed)
         if self._hits is None:
-            mine, theirs = _of_users(self._ordinary, seekers), _of_users(self._ordinary, among)
-            return _best_partial_sums(mine, theirs, self.k, self._tasks)
+            return rank_neighbors(contenders, k)
 
         mine, theirs = _of_users(self._hits, seekers), _of_users(self._hits, among)
-        contenders = materialize(self._ordinary_contenders(seekers, among), "contenders")
-        seeds = _best_partial_sums(mine, _leaders(theirs, 2 * self.k), self.k, self._tasks)
-        first_guess = contenders.unionByName(_unscored(seeds, contenders))
-        scored = materialize(_add_products(first_guess, self._hits), "scored_pairs")
-        best = materialize(rank_neighbors(scored, self.k), "first_neighbors")
-
-        floors = best.filter(F.col("neighbor_rank") == self.k).select(
-            "user_id", (F.col("sim") - TIE_MARGIN).alias("floor")
-        )
-        challengers = _unscored(self._hit_challengers(mine, theirs, floors), scored)
-        challengers = _add_products(challengers, self._hits)
-        return rank_neighbors(best.drop("neighbor_rank").unionByName(challengers), self.k)
+        seeds = _contenders(mine.withColumn("raters", F.lit(k + 1)), _leaders(theirs, k + 1), k)
+        first_guess = contenders.union(_unscored(seeds)).groupBy(USER_PAIR).agg(F.sum("sim").alias("sim"))
+        scored = materialize(_add_products(first_guess, mine, theirs), "scored_pairs")
+        best = materialize(rank_neighbors(scored, k), "first_neighbors")
+
+        floors = best.filter(F.col("neighbor_rank") == k).select("user_id", (F.col("sim") - TIE_MARGIN).alias("floor"))
+        challengers = _unscored(self._hit_challengers(mine, theirs, floors)).distinct()
+        challengers = _add_products(challengers.join(scored, USER_PAIR, "left_anti"), mine, theirs)
+        return rank_neighbors(best.drop("neighbor_rank").union(challengers), k)
 
     def refresh(self, links: DataFrame, changed_users: DataFrame) -> DataFrame:
         """The result of :meth:`run`, given its result ``links`` before some users' ratings changed.
@@ -143,52 +134,18 @@ class NeighborSearch:
         rivals = links.unionByName(self.run(among=changed_users)).join(stale, "user_id", "left_anti")
         return rank_neighbors(rivals, self.k).unionByName(self.run(seekers=stale))
 
-    def _ordinary_contenders(self, seekers: DataFrame | None, among: DataFrame | None) -> DataFrame:
-        """Pairs, with their ``sim`` over ordinary items, that hits could lift into the top k."""
-        hit_norms = self._hits.groupBy("user_id").agg(F.max("tail").alias("hit_norm"))
-        weights = attach(self._ordinary, hit_norms, "user_id", "left").fillna(0.0, ["hit_norm"])
-        # The k-th best of any slice of a user's partners is a valid floor, so heavy users are sliced.
-        slices = F.ceil(F.col("rating_cnt") / HEAVY_USER_RATINGS)
-        at_least = F.col("sim") - F.col("slack") if self._signed else F.col("sim")
-        # A pair that is dropped here may be met again through a hit and then lacks its ordinary
-        # sum. Counting a negative sum as 0 ensures that it loses in that case too.
-        at_most = F.greatest("sim", F.lit(0.0)) + F.col("slack")
-        better = (
-            Window.partitionBy("user_id", "slice")
-            .orderBy(F.desc("at_least"))
-            .rowsBetween(Window.unboundedPreceding, 0)
-        )
-
-        def contenders(co_ratings: DataFrame) -> DataFrame:
-            return (
-                co_ratings.groupBy(
-                    *USER_PAIR,
-                    F.pmod(F.xxhash64("user_v"), slices).alias("slice"),
-                    (F.col("hit_norm") * F.col("hit_norm_v")).alias("slack"),
-                )
-                .agg(F.sum(F.col("weight") * F.col("weight_v")).alias("sim"))
-                .withColumn("at_least", at_least)
-                .withColumn("floor", F.nth_value("at_least", self.k).over(better) - TIE_MARGIN)
-                .filter(at_most >= F.coalesce("floor", F.lit(NO_FLOOR)))
-                .select(*USER_PAIR, "sim")
-            )
-
-        lists = rater_lists(_of_users(weights, among), ["weight", "hit_norm"])
-        return reduce_co_ratings(_of_users(weights, seekers), lists, contenders, self._tasks)
-
     def _hit_challengers(self, mine: DataFrame, theirs: DataFrame, floors: DataFrame) -> DataFrame:
         """Pairs that share a hit at which the product of their tails reaches the user's floor."""
         if not self._signed:
             # Raters with identical weights from this item on differ only in their ids, and what
             # else they share with a user can only help them. So the k + 1 smallest ids beat the
             # other copies, even if the user is one of them.
-            copies = ["item_id", "tail", "tail_hash"]
-            theirs = top_per_group(theirs, copies, [F.col("user_id")], self.k + 1)
+            theirs = top_per_group(theirs, ["item_id", "tail", "tail_hash"], [F.col("user_id")], self.k + 1)
 
         # An item's raters, by descending tail, are cut into tiers of 1, 2, 4, ... raters. Joining
         # on the tiers whose first rater qualifies looks at under twice the raters that do.
-        theirs = theirs.select("item_id", F.col("user_id").alias("user_v"), F.col("tail").alias("tail_v"))
-        placed = running_totals(theirs, [F.desc("tail_v"), F.col("user_v")], {"place": F.lit(1)}, ["item_id"])
+        raters = theirs.select("item_id", F.col("user_id").alias("user_v"), F.col("tail").alias("tail_v"))
+        placed = running_totals(raters, [F.desc("tail_v"), F.col("user_v")], {"place": F.lit(1)}, ["item_id"])
         index = materialize(placed.withColumn("tier", F.floor(F.log2("place"))).drop("place"), "hit_index")
         tiers = (
             index.groupBy("item_id", "tier")
@@ -196,9 +153,9 @@ class NeighborSearch:
             .groupBy("item_id")
             .agg(F.collect_list(F.struct("tier", "top_tail")).alias("tiers"))
         )
-        probes = attach(mine, floors, "user_id", "left").fillna(NO_FLOOR, ["floor"])
+        probes = attach(spread(mine), floors, "user_id", "left").fillna(NO_FLOOR, ["floor"])
         return (
-            attach(probes.repartition(self._tasks, "user_id", "item_id"), tiers, "item_id")
+            attach(probes, tiers, "item_id")
             .select("user_id", "item_id", "tail", "floor", F.inline("tiers"))
             .filter(F.col("tail") * F.col("top_tail") >= F.col("floor"))
             .join(index, ["item_id", "tier"])
@@ -207,26 +164,28 @@ class NeighborSearch:
         )
 
 
-def _unit_weights(ratings_with_norms: DataFrame) -> DataFrame:
+def _unit_weights(ratings: DataFrame) -> DataFrame:
     """Ratings divided by their user's norm. Users whose norm is zero resemble nobody."""
-    return ratings_with_norms.filter(F.col("norm") > 0).select(
-        "user_id", "item_id", "rating_cnt", (F.col("rating") / F.col("norm")).alias("weight")
-    )
+    weight = (F.col("rating") / F.col("norm")).alias("weight")
+    usable = ratings.filter(F.col("norm") > 0)
+    return usable.select(*RATING_KEY, "rating_cnt", "raters", weight, F.lit(0.0).alias("scale"))
+
+
+def _stored_weights(ratings: DataFrame) -> DataFrame:
+    return materialize(_unit_weights(with_rater_counts(with_user_norms(ratings), ratings)), "weights")
 
 
 def _with_tails(hit_weights: DataFrame) -> DataFrame:
     """Add the norm and a fingerprint of the user's weights on this hit and all more popular ones."""
     from_here_on = (
-        Window.partitionBy("user_id")
-        .orderBy(F.desc("raters"), "item_id")
-        .rowsBetween(Window.unboundedPreceding, 0)
+        Window.partitionBy("user_id").orderBy(F.desc("raters"), "item_id").rowsBetween(Window.unboundedPreceding, 0)
     )
     return hit_weights.withColumns(
         {
             "tail": F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(from_here_on)),
             "tail_hash": F.bit_xor(F.xxhash64("item_id", "weight")).over(from_here_on),
         }
-    ).drop("raters")
+    )
 
 
 def _of_users(weights: DataFrame, users: DataFrame | None) -> DataFrame:
@@ -234,33 +193,23 @@ def _of_users(weights: DataFrame, users: DataFrame | None) -> DataFrame:
 
 
 def _leaders(weights: DataFrame, count: int) -> DataFrame:
-    return top_per_group(weights, ["item_id"], best_first("weight", "user_id"), count)
-
-
-def _unscored(pairs: DataFrame, scored: DataFrame) -> DataFrame:
-    """The distinct ``pairs`` that ``scored`` lacks, with a ``sim`` of zero so far."""
-    fresh = pairs.select(USER_PAIR).distinct().join(scored, USER_PAIR, "left_anti")
-    return fresh.withColumn("sim", F.lit(0.0))
+    return top_per_group(weights, ["item_id"], best_first("weight", "user_id"), count).drop("rank")
 
 
-def _best_partial_sums(mine: DataFrame, theirs: DataFrame, k: int, tasks: int) -> DataFrame:
-    """Top partners by weight products; ``theirs`` must hold a bounded number of raters per item."""
+def _contenders(mine: DataFrame, theirs: DataFrame, k: int, signed: bool = False) -> DataFrame:
+    return dot_products(mine, theirs, k, signed).select(*USER_PAIR, F.col("dot").alias("sim"))
 
-    def best(co_ratings: DataFrame) -> DataFrame:
-        products = F.sum(F.col("weight") * F.col("weight_v"))
-        return rank_neighbors(co_ratings.groupBy(USER_PAIR).agg(products.alias("sim")), k)
 
-    return reduce_co_ratings(mine, rater_lists(theirs, ["weight"]), best, tasks)
+def _unscored(pairs: DataFrame) -> DataFrame:
+    return pairs.select(*USER_PAIR, F.lit(0.0).alias("sim"))
 
 
-def _add_products(pairs: DataFrame, weights: DataFrame) -> DataFrame:
-    """Add to each pair's ``sim`` its weight products over the items in ``weights``."""
-    mine = weights.select("user_id", "item_id", "weight")
-    theirs = mine.toDF("user_v", "item_id", "weight_v")
+def _add_products(pairs: DataFrame, mine: DataFrame, theirs: DataFrame) -> DataFrame:
+    """Add to each pair's ``sim`` the products of the user's weights in ``mine`` and the partner's in ``theirs``."""
     products = F.coalesce(F.sum(F.col("weight") * F.col("weight_v")), F.lit(0.0))
     return (
-        pairs.join(mine, "user_id", "left")
-        .join(theirs, ["user_v", "item_id"], "left")
+        pairs.join(theirs.select(*RATING_KEY, "weight").toDF("user_v", "item_id", "weight_v"), "user_v", "left")
+        .join(mine.select(*RATING_KEY, "weight"), RATING_KEY, "left")
         .groupBy(USER_PAIR)
         .agg((F.max("sim") + products).alias("sim"))
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 MEGABYTE = 1 << 20
 SPLIT_BYTES = 64 * MEGABYTE
@@ -14,12 +14,16 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def task_count(table: DataFrame, bytes_per_task: int = 16 * MEGABYTE) -> int:
-    """Enough tasks to use every core and to give each about ``bytes_per_task`` of the table."""
-    spark = table.sparkSession
+def fit_task_count(spark: SparkSession, wanted: int) -> int:
+    """``wanted``, raised so that every core has a task, or lowered to what is worth scheduling."""
     cores = spark.sparkContext.defaultParallelism
     most = max(cores * MAX_TASKS_PER_CORE, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return max(cores, min(most, estimated_bytes(table) // bytes_per_task))
+    return max(cores, min(most, wanted))
+
+
+def task_count(table: DataFrame, bytes_per_task: int = 16 * MEGABYTE) -> int:
+    """Enough tasks to use every core and to give each about ``bytes_per_task`` of the table."""
+    return fit_task_count(table.sparkSession, estimated_bytes(table) // bytes_per_task)
 
 
 def spread(table: DataFrame) -> DataFrame:

@@ -73,6 +73,11 @@ def rater_counts(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("item_id").agg(F.count("*").alias("raters"))
 
 
+def with_rater_counts(ratings: DataFrame, counted: DataFrame) -> DataFrame:
+    """Add to each rating the number of ``raters`` that its item has in ``counted``."""
+    return attach(ratings, rater_counts(counted), "item_id", frequency="raters")
+
+
 def user_item_lists(ratings: DataFrame) -> DataFrame:
     """Each user's ``(item_id, rating)`` entries by ascending item, so at most one per catalog item."""
     entries = F.sort_array(F.collect_list(F.struct("item_id", "rating")))
