@@ -3,6 +3,8 @@ import os
 import pytest
 
 from basketloom.session import build_session
+from tests.odd_tables import odd_rows
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,30 +34,22 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.fixture
-def set_conf(spark):
-    """Change session settings for one test."""
-    before = {}
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows())
 
-    def change(settings):
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
 
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture
-def as_if_large(set_conf):
-    """Make Spark treat every table as too large to broadcast or to merge into few partitions."""
-    set_conf(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+@pytest.fixture(scope="session")
+def unbroadcast(spark):
+    """A session in which every table counts as too large to broadcast, in an unusual time zone."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    return session

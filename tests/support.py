@@ -2,6 +2,7 @@
 
 import math
 import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 
 import duckdb
@@ -72,6 +73,20 @@ def assert_matches_sql(result, statement, data_dir):
     assert_same_rows(result, expected)
 
 
+def side_by_side(check, cases):
+    """Run ``check(*case)`` for all named cases at once, as small Spark jobs mostly wait."""
+    with ThreadPoolExecutor(len(cases)) as pool:
+        running = {name: pool.submit(check, *case) for name, case in cases.items()}
+    for name, future in running.items():
+        if future.exception():
+            raise AssertionError(f"case {name!r}: {future.exception()}") from future.exception()
+    return {name: future.result() for name, future in running.items()}
+
+
+def stored_rows(data_dir, name):
+    return [tuple(row.values()) for row in pq.read_table(table_path(data_dir, name)).to_pylist()]
+
+
 def physical_plan(table):
     return table._jdf.queryExecution().executedPlan().toString()
 
