@@ -1,47 +1,91 @@
 """Strict decoding of JSON objects into text fields.
 
 On its own, ``from_json`` accepts text after the closing brace and re-prints whatever is not a
-string, so ``1.50`` comes back as ``1.5``. Here such values are put in quotes before parsing,
-which keeps them exactly as written.
+string, so ``1.50`` comes back as ``1.5``. Putting such values in quotes first keeps them as
+written, but is slow. Ordinary messages therefore skip the parser: one regular expression checks
+them and captures their fields.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 SPACE = r"[ \t\n\r]*+"
-STRING = r'"(?:[^"\\]++|\\.)*+"'
-NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+UNESCAPED = r'[^"\\\x00-\x1f]'
+PLAIN_STRING = f'"{UNESCAPED}*+"'
+STRING = rf'"(?:{UNESCAPED}++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{{4}})*+"'
+NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 NO_BRACKET = r'(?:[^"{}\[\]]++|' + STRING + ")"
 
 FLAT_OBJECT = rf"\A{SPACE}\{{{NO_BRACKET}*+\}}{SPACE}\z"
 NEXT_NUMBER = rf'\G((?:[^":]++|{STRING}|:(?!{SPACE}{NUMBER}))*+:{SPACE})({NUMBER})'
 NEXT_PIECE = rf"\G(?:{NO_BRACKET}++|[{{}}\[\]]|(?s:.++))"
 
+# How deeply the members that nobody asked for may nest in an ordinary message.
+ORDINARY_DEPTH = 3
+# Valid JSON never holds this character unescaped.
+FIELD_SEPARATOR = "\x1f"
 UNPARSED = "_unparsed"
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": UNPARSED}
 
 
 def members_as_text(message: Column, names: Sequence[str]) -> Column:
-    """A struct of the named top-level members, or null unless ``message`` is exactly one JSON object.
+    """An array of the named top-level members, or null unless ``message`` is exactly one JSON object.
 
     A string gives its decoded content and any other value its text as written. Absent members
     and JSON null give null. Of repeated names the last counts.
     """
-    flattened = F.when(_parse(message, names).isNotNull(), _quote_nested_values(message))
-    flat = F.when(message.rlike(FLAT_OBJECT), message).otherwise(F.regexp_extract(flattened, FLAT_OBJECT, 0))
-    return _parse(F.regexp_replace(flat, NEXT_NUMBER, '$1"$2"'), names)
+    return F.coalesce(_capture_ordinary(message, names), _parse_any(message, names))
+
+
+def _capture_ordinary(message: Column, names: Sequence[str]) -> Column:
+    """The members if they are scalars and neither they nor any name holds an escape, else null."""
+    wanted = [f'"{re.escape(name)}"{SPACE}:{SPACE}({NUMBER}|{PLAIN_STRING}|true|false|null)' for name in names]
+    other = f'(?!"(?:{"|".join(map(re.escape, names))})"){PLAIN_STRING}{SPACE}:{SPACE}{_any_value(ORDINARY_DEPTH)}'
+    ordinary = rf"\A{SPACE}(\{{){_elements('|'.join([*wanted, other]), '}')}{SPACE}\z"
+    groups = FIELD_SEPARATOR.join(f"${number + 1}" for number in range(len(names) + 1))
+    captured = F.split(F.regexp_replace(message, rf"{ordinary}|\A(?s:.*+)", groups), FIELD_SEPARATOR)
+
+    def content(value: Column) -> Column:
+        return F.when(~value.isin("", "null"), F.btrim(value, F.lit('"')))
+
+    def members(values: Column) -> Column:
+        return F.when(values[0] == "{", F.transform(F.slice(values, 2, len(names)), content))
+
+    return _using(captured, members)
+
+
+def _any_value(depth: int) -> str:
+    """The pattern of a JSON value with at most ``depth`` levels of brackets."""
+    forms = [NUMBER, STRING, "true", "false", "null"]
+    if depth:
+        inner = _any_value(depth - 1)
+        forms += [r"\{" + _elements(f"{STRING}{SPACE}:{SPACE}{inner}", "}"), r"\[" + _elements(inner, "]")]
+    return f"(?>{'|'.join(forms)})"
+
+
+def _elements(element: str, closing: str) -> str:
+    """The pattern of comma-separated elements and the bracket that closes them."""
+    return rf"{SPACE}(?:(?:{element}){SPACE}(?:,{SPACE}(?!\{closing})|(?=\{closing})))*+\{closing}"
+
+
+def _parse_any(message: Column, names: Sequence[str]) -> Column:
+    flat = F.regexp_extract(_quote_nested_values(message), FLAT_OBJECT, 0)
+    as_written = _parse(F.regexp_replace(flat, NEXT_NUMBER, '$1"$2"'), names)
+    return F.when(_parse(message, names).isNotNull(), as_written)
 
 
 def _parse(text: Column, names: Sequence[str]) -> Column:
     schema = StructType([StructField(name, StringType()) for name in [*names, UNPARSED]])
-    # Mapping a one-element array names the result, so that using it twice does not parse twice.
-    parsed = F.array(F.from_json(text, schema, STRICT))
-    return F.transform(parsed, lambda row: F.when(row[UNPARSED].isNull(), row.dropFields(UNPARSED)))[0]
+    return _using(
+        F.from_json(text, schema, STRICT),
+        lambda row: F.when(row[UNPARSED].isNull() & row.isNotNull(), F.array(*[row[name] for name in names])),
+    )
 
 
 def _quote_nested_values(message: Column) -> Column:
@@ -60,3 +104,8 @@ def _quote_nested_values(message: Column) -> Column:
 
     start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
     return F.aggregate(F.regexp_extract_all(message, F.lit(NEXT_PIECE), 0), start, append)["text"]
+
+
+def _using(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """``expression(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), expression)[0]

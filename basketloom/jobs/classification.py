@@ -9,10 +9,9 @@ from basketloom import reporting
 from basketloom.functions.numbers import split_name
 from basketloom.functions.text import HASH_BUCKETS
 from basketloom.jobs.segmentation import read_documents, read_segmenter
-from basketloom.operators import term_weights
 from basketloom.operators.corpus import labeled_documents
 from basketloom.operators.naive_bayes import LabelStatistics, NaiveBayesModel
-from basketloom.operators.term_weights import term_counts, token_occurrences
+from basketloom.operators.term_weights import WeightedCorpus, as_values, hashed, token_occurrences
 from basketloom.sources import schemas
 from basketloom.sources.scratch import materialize
 from basketloom.sources.tables import read_table
@@ -31,8 +30,8 @@ def classify_hashed(spark: SparkSession, corpus: str, seed: int = SEED, buckets:
     documents = labeled_documents(all_documents).withColumn("split_name", split_name(["doc_id"], TRAIN_SHARE, seed))
     train, test = [documents.filter(F.col("split_name") == side) for side in ("train", "test")]
 
-    model = _statistics(train, term_weights.hashed(token_occurrences(train), buckets)).multinomial(buckets)
-    predicted = model.predict(_counts(term_weights.hashed(token_occurrences(test.select("doc_id", "body")), buckets)))
+    model = LabelStatistics(train, as_values(hashed(token_occurrences(train), buckets))).multinomial(buckets)
+    predicted = model.predict(as_values(hashed(token_occurrences(test.select("doc_id", "body")), buckets)))
     results = documents.drop("body").join(predicted.drop("raw_pred"), "doc_id", "left")
     results = materialize(results, "classified")
 
@@ -51,7 +50,7 @@ def is_held_out() -> Column:
 def token_statistics(spark: SparkSession, corpus: str) -> LabelStatistics:
     """Token counts per label over the training side of the fixed split."""
     train = _labeled(spark, corpus).filter(~is_held_out())
-    return _statistics(train, token_occurrences(train))
+    return LabelStatistics(train, as_values(token_occurrences(train)))
 
 
 def train_classifier(spark: SparkSession, corpus: str, model_path: str) -> None:
@@ -62,15 +61,15 @@ def train_classifier(spark: SparkSession, corpus: str, model_path: str) -> None:
 def predict_held_out(spark: SparkSession, corpus: str, model_path: str) -> DataFrame:
     """Score the test side of the fixed split with a stored model."""
     test = _labeled(spark, corpus).filter(is_held_out())
-    return NaiveBayesModel.load(spark, model_path).predict(_counts(token_occurrences(test)))
+    return NaiveBayesModel.load(spark, model_path).predict(as_values(token_occurrences(test)))
 
 
 def classify_by_presence(spark: SparkSession, corpus: str) -> DataFrame:
     """Score the test side with Bernoulli naive Bayes, which ignores how often a token occurs."""
     documents = _labeled(spark, corpus)
     train, test = documents.filter(~is_held_out()), documents.filter(is_held_out())
-    model = LabelStatistics(train, _counts(token_occurrences(train), binary=True)).bernoulli()
-    return model.predict(_counts(token_occurrences(test), binary=True))
+    model = LabelStatistics(train, as_values(token_occurrences(train).distinct())).bernoulli()
+    return model.predict(as_values(token_occurrences(test).distinct()))
 
 
 def classify_by_tf_idf(spark: SparkSession, corpus: str) -> DataFrame:
@@ -79,9 +78,7 @@ def classify_by_tf_idf(spark: SparkSession, corpus: str) -> DataFrame:
     Document frequencies come from both sides; they involve no labels.
     """
     documents = _labeled(spark, corpus)
-    counts = materialize(term_counts(token_occurrences(documents)), "term_counts")
-    weights = term_weights.tf_idf(counts, term_weights.vocabulary(counts, documents.count()))
-    values = weights.select("doc_id", "label", "term", F.col("tf_idf").alias("value"))
+    values = WeightedCorpus.fit(token_occurrences(documents), documents.count()).values()
     model = LabelStatistics(documents.filter(~is_held_out()), values.filter(~is_held_out())).multinomial()
     return model.predict(values.filter(is_held_out()))
 
@@ -93,17 +90,9 @@ def label_unsegmented(spark: SparkSession, corpus: str, unlabeled: str, dictiona
     """
     segmenter = read_segmenter(spark, dictionary)
     train = _labeled(spark, corpus)
-    model = _statistics(train, segmenter.term_occurrences(train)).multinomial()
-    return model.predict(_counts(segmenter.term_occurrences(read_documents(spark, unlabeled)))).drop("raw_pred")
+    model = LabelStatistics(train, as_values(segmenter.term_occurrences(train))).multinomial()
+    return model.predict(as_values(segmenter.term_occurrences(read_documents(spark, unlabeled)))).drop("raw_pred")
 
 
 def _labeled(spark: SparkSession, corpus: str) -> DataFrame:
     return labeled_documents(read_table(spark, corpus, schemas.NEWS))
-
-
-def _statistics(documents: DataFrame, occurrences: DataFrame) -> LabelStatistics:
-    return LabelStatistics(documents, occurrences.withColumn("value", F.lit(1)))
-
-
-def _counts(occurrences: DataFrame, binary: bool = False) -> DataFrame:
-    return term_counts(occurrences, binary).withColumnRenamed("tf", "value")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import posixpath
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,32 +12,16 @@ from basketloom.jobs.segmentation import read_documents, read_segmenter
 from basketloom.operators import kmeans, term_weights
 from basketloom.operators.corpus import document_bodies, limit_corpus
 from basketloom.operators.kmeans import ClusterModel
+from basketloom.operators.term_weights import WeightedCorpus
 from basketloom.sources import schemas
-from basketloom.sources.scratch import materialize
+from basketloom.sources.scratch import materialize, write_and_read
 from basketloom.sources.tables import read_table
 
 
-class CorpusTerms(NamedTuple):
-    """The term counts of some documents, and the vocabulary that weights them."""
-
-    counts: DataFrame
-    vocabulary: DataFrame
-
-    def weights(self) -> DataFrame:
-        """``doc_id, term, tf, tf_idf``, with a null term in rows that only mark a document."""
-        return term_weights.tf_idf(self.counts, self.vocabulary)
-
-    def vectors(self) -> DataFrame:
-        """The TF-IDF weights in the form that k-means reads."""
-        return self.weights().select("doc_id", "term", F.col("tf_idf").alias("value"))
-
-
-def corpus_terms(spark: SparkSession, corpus: str, dictionary: str) -> CorpusTerms:
+def weigh_corpus(spark: SparkSession, corpus: str, dictionary: str) -> WeightedCorpus:
     """Segment a corpus once and fit its inverse document frequencies."""
     documents = document_bodies(read_table(spark, corpus, schemas.NEWS))
-    occurrences = read_segmenter(spark, dictionary).term_occurrences(documents)
-    counts = materialize(term_weights.term_counts(occurrences), "term_counts")
-    return CorpusTerms(counts, term_weights.vocabulary(counts, documents.count()))
+    return WeightedCorpus.fit(read_segmenter(spark, dictionary).term_occurrences(documents), documents.count())
 
 
 def cluster_hashed(
@@ -57,24 +40,25 @@ def cluster_hashed(
     documents = read_table(spark, corpus, schemas.NEWS)
     if trial_size is not None:
         documents = limit_corpus(documents, trial_size)
-    occurrences = read_segmenter(spark, dictionary).term_occurrences(document_bodies(documents))
-    clusters, centres = kmeans.hashed_kmeans(term_weights.hashed(occurrences), k, max_iterations, seed)
+    documents = document_bodies(documents)
+    buckets = term_weights.hashed(read_segmenter(spark, dictionary).term_occurrences(documents))
+    hashed_corpus = WeightedCorpus.fit(buckets, documents.count())
+    clusters, centres = kmeans.random_start_kmeans(hashed_corpus, k, max_iterations, seed)
     clusters = materialize(clusters, "clusters")
 
     reporting.note(f"Within-cluster sum of squares: {clusters.agg(F.sum('sq_dist')).first()[0] or 0.0}")
-    entries = F.sort_array(F.collect_list(F.struct("bucket_id", "weight")))
+    entries = F.sort_array(F.collect_list(F.struct("term", "weight")))
     listed = centres.groupBy("cluster_id").agg(F.count("*").alias("entry_cnt"), entries.alias("entries"))
     reporting.show("Non-zero entries of each centre", listed.orderBy("cluster_id"), k)
     return clusters
 
 
 def cluster_from_fixed_start(
-    terms: CorpusTerms, k: int = kmeans.CLUSTERS, max_iterations: int = kmeans.MAX_ITERATIONS
+    corpus: WeightedCorpus, k: int = kmeans.CLUSTERS, max_iterations: int = kmeans.MAX_ITERATIONS
 ) -> tuple[DataFrame, ClusterModel]:
     """The repeatable clustering of a corpus: each document's cluster, and the centres."""
-    vectors = materialize(terms.vectors(), "tf_idf")
-    clusters = materialize(kmeans.fixed_start_kmeans(vectors, [k], max_iterations).drop("k"), "clusters")
-    return clusters, ClusterModel.from_clusters(vectors, clusters)
+    clusters = materialize(kmeans.fixed_start_kmeans(corpus, [k], max_iterations).drop("k"), "clusters")
+    return clusters, ClusterModel.from_clusters(corpus, clusters)
 
 
 def train_clusters(
@@ -86,9 +70,9 @@ def train_clusters(
     max_iterations: int = kmeans.MAX_ITERATIONS,
 ) -> DataFrame:
     """Cluster a corpus from a fixed start and store its term weights and centres."""
-    terms = corpus_terms(spark, corpus, dictionary)
-    clusters, model = cluster_from_fixed_start(terms, k, max_iterations)
-    terms.vocabulary.write.parquet(posixpath.join(model_path, "vocabulary"))
+    weighted = weigh_corpus(spark, corpus, dictionary)
+    vocabulary = write_and_read(weighted.vocabulary, posixpath.join(model_path, "vocabulary"))
+    clusters, model = cluster_from_fixed_start(WeightedCorpus(weighted.counts, vocabulary), k, max_iterations)
     model.save(model_path)
     return clusters
 
@@ -97,5 +81,5 @@ def assign_to_clusters(spark: SparkSession, documents: str, dictionary: str, mod
     """Place new unsegmented documents in the clusters stored by :func:`train_clusters`."""
     occurrences = read_segmenter(spark, dictionary).term_occurrences(read_documents(spark, documents))
     vocabulary = spark.read.parquet(posixpath.join(model_path, "vocabulary"))
-    terms = CorpusTerms(term_weights.term_counts(occurrences), vocabulary)
-    return ClusterModel.load(spark, model_path).assign(terms.vectors())
+    weighted = WeightedCorpus(term_weights.term_counts(occurrences), vocabulary)
+    return ClusterModel.load(spark, model_path).assign(weighted.values())

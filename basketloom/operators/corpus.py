@@ -15,8 +15,11 @@ LABEL_SEPARATOR = "##@@##"
 
 def parse_labeled_text(corpus: DataFrame, separator: str = LABEL_SEPARATOR) -> DataFrame:
     """Replace ``sentence`` by its first two fields, ``body`` and ``label``; a missing one is null."""
-    fields = F.split("sentence", rf"\Q{separator}\E", 3)
-    return corpus.withColumns({"body": F.get(fields, 0), "label": F.get(fields, 1)}).drop("sentence")
+    sentence = F.col("sentence")
+    body = F.substring_index(sentence, separator, 1)
+    rest = F.substr(sentence, F.length(body) + len(separator) + 1)
+    label = F.when(sentence.contains(separator), F.substring_index(rest, separator, 1))
+    return corpus.withColumns({"body": body, "label": label}).drop("sentence")
 
 
 def labeled_documents(corpus: DataFrame) -> DataFrame:

@@ -20,6 +20,11 @@ def can_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
+def stored_if_large(table: DataFrame) -> DataFrame:
+    """The table as it is if its plan shows that it can be broadcast, else stored and thus measured."""
+    return table if can_broadcast(table) else materialize(table, "lookup")
+
+
 def attach(
     rows: DataFrame,
     lookup: DataFrame,
@@ -37,8 +42,7 @@ def attach(
       a stored lookup is and a fresh aggregate on the same key is not.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if not can_broadcast(lookup):
-        lookup = materialize(lookup, "lookup")
+    lookup = stored_if_large(lookup)
     if can_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     if frequency is None:

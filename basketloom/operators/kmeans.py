@@ -1,8 +1,4 @@
-"""Euclidean k-means on sparse documents.
-
-Documents are stored long tables of ``doc_id, term, value``. A document without terms needs one
-row with a null value, and is the zero vector.
-"""
+"""Euclidean k-means on the TF-IDF vectors of a corpus. A document without terms is the zero vector."""
 
 from __future__ import annotations
 
@@ -14,20 +10,21 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from basketloom.functions.numbers import rank_key
-from basketloom.functions.text import HASH_BUCKETS
 from basketloom.operators import sparse_blocks
 from basketloom.operators.corpus import by_document
 from basketloom.operators.joins import attach
 from basketloom.operators.linear_scores import score_classes, weights_by_term
-from basketloom.operators.ranking import best_first, number_rows, top_per_group
-from basketloom.operators.sparse_blocks import Centres, cluster_distances, cluster_sums
-from basketloom.operators.term_weights import MIN_DOC_FREQ
-from basketloom.sources.scratch import materialize
+from basketloom.operators.partitioning import task_count
+from basketloom.operators.ranking import best_first, store_with_ids, top_per_group
+from basketloom.operators.sparse_blocks import Centres, cluster_distances, cluster_sums, unpack
+from basketloom.operators.term_weights import WeightedCorpus
+from basketloom.sources.scratch import materialize, scratch_path
 
 CLUSTERS = 10
 MAX_ITERATIONS = 20
@@ -35,6 +32,7 @@ INIT_STEPS = 5
 SEED = 2020
 # Centres are broadcast as dense arrays up to this many numbers (128 MB), and joined beyond it.
 MAX_DENSE_CELLS = 1 << 24
+MAX_COLLECTED_CELLS = MAX_DENSE_CELLS
 # Squared distances below this are floating-point residue and are reported as 0.
 ZERO_DISTANCE = 1e-6
 
@@ -51,28 +49,28 @@ class ClusterModel:
     centres: DataFrame
 
     @classmethod
-    def from_clusters(cls, values: DataFrame, clusters: DataFrame) -> ClusterModel:
-        """The means of the documents under a stored ``doc_id, cluster_id`` assignment."""
+    def from_clusters(cls, corpus: WeightedCorpus, clusters: DataFrame) -> ClusterModel:
+        """The means of a corpus's documents under a stored ``doc_id, cluster_id`` assignment."""
         sizes = clusters.groupBy("cluster_id").agg(F.count("*").alias("doc_cnt"))
         totals = (
-            values.filter(F.col("value") != 0)
-            .join(clusters.select("doc_id", "cluster_id"), "doc_id")
+            corpus.counts.join(clusters.select("doc_id", "cluster_id"), "doc_id")
             .groupBy("cluster_id", "term")
-            .agg(F.sum("value").alias("total"))
+            .agg(F.sum("tf").alias("tf"))
+            .join(corpus.vocabulary.filter(F.col("idf") > 0), "term")
         )
-        mean = (F.col("total") / F.col("doc_cnt")).alias("weight")
+        mean = (F.col("tf") * F.col("idf") / F.col("doc_cnt")).alias("weight")
         return cls(sizes, attach(totals, sizes, "cluster_id").select("cluster_id", "term", mean))
 
     def distances(self, values: DataFrame) -> DataFrame:
-        """``doc_id, cluster_id, sq_dist`` from each document to each stored centre."""
-        lengths = self.centres.groupBy("cluster_id").agg(F.sum(F.pow("weight", 2)).alias("sq_length"))
-        classes = self.sizes.join(lengths, "cluster_id", "left").select(
-            F.col("cluster_id").alias("class_id"), F.coalesce("sq_length", F.lit(0.0)).alias("sq_length")
-        )
-        terms = weights_by_term(self.centres.withColumnRenamed("cluster_id", "class_id"), F.sum(F.abs("weight")))
-        scores = score_classes(values, terms, classes, self.sizes.count(), {"own": F.pow("value", 2)})
+        """``doc_id, cluster_id, sq_dist`` from each document of a long table to each stored centre."""
+        class_no, weight = F.col("cluster_id").alias("class_no"), F.col("weight")
+        class_count = (self.sizes.agg(F.max("cluster_id")).first()[0] or 0) + 1
+        lengths = self.centres.groupBy("cluster_id").agg(F.sum(weight * weight).alias("sq_length"))
+        classes = self.sizes.join(lengths, "cluster_id", "left").select(class_no, "sq_length").fillna(0.0)
+        terms = weights_by_term(self.centres.select(class_no, "term", weight, weight.alias("frequency")), class_count)
+        scores = score_classes(values, terms, classes, class_count, {"own": F.col("value") * F.col("value")})
         sq_dist = F.col("own") - 2 * F.col("dot") + F.col("sq_length")
-        return scores.select("doc_id", F.col("class_id").alias("cluster_id"), sq_dist.alias("sq_dist"))
+        return scores.select("doc_id", F.col("class_no").alias("cluster_id"), sq_dist.alias("sq_dist"))
 
     def assign(self, values: DataFrame) -> DataFrame:
         """Each document's nearest centre and its squared distance; ties go to the smaller id."""
@@ -96,7 +94,7 @@ class ClusterModel:
 
 
 def fixed_start_kmeans(
-    values: DataFrame,
+    corpus: WeightedCorpus,
     ks: Sequence[int] = (CLUSTERS,),
     max_iterations: int = MAX_ITERATIONS,
     max_dense_cells: int = MAX_DENSE_CELLS,
@@ -109,44 +107,45 @@ def fixed_start_kmeans(
     While all centres fit in ``max_dense_cells``, one scan per iteration serves every ``k`` and
     only per-task sums are shuffled. Larger vocabularies are clustered with joins.
     """
-    terms = materialize(values.filter(F.col("value") != 0).groupBy("term").count(), "cluster_terms")
-    width = terms.count()
+    dimensions, width = _dimensions(corpus)
     if width * sum(ks) <= max_dense_cells:
-        clusters = _cluster_with_dense_centres(_vectors(values, terms), width, ks, max_iterations)
+        clusters = _cluster_with_dense_centres(_vectors(corpus, dimensions), width, ks, max_iterations)
     else:
-        clusters = reduce(DataFrame.unionByName, [_cluster_with_joins(values, k, max_iterations) for k in ks])
+        clusters = reduce(DataFrame.unionByName, [_cluster_with_joins(corpus, k, max_iterations) for k in ks])
     return clusters.select("k", "doc_id", "cluster_id", _without_residue(F.col("sq_dist")))
 
 
-def hashed_kmeans(
-    buckets: DataFrame, k: int = CLUSTERS, max_iterations: int = MAX_ITERATIONS, seed: int = SEED
+def random_start_kmeans(
+    corpus: WeightedCorpus, k: int = CLUSTERS, max_iterations: int = MAX_ITERATIONS, seed: int = SEED
 ) -> tuple[DataFrame, DataFrame]:
-    """MLlib's k-means|| on TF-IDF vectors, from one ``doc_id, term`` row per hashed occurrence.
+    """MLlib's k-means||, for a corpus whose vocabulary is bounded, as it is by hashing.
 
-    Returns ``doc_id, cluster_id, sq_dist`` and the non-zero ``cluster_id, bucket_id, weight``
-    entries of the centres, whose number the hash width bounds. Buckets that are too rare to have
-    any weight are left out of the vectors: no distance changes, and the centres shrink.
+    Returns ``doc_id, cluster_id, sq_dist`` and the non-zero ``cluster_id, term, weight`` entries
+    of the centres. Terms that are too rare to have any weight are left out of the vectors: no
+    distance changes, and the dense centres shrink.
     """
-    spark = buckets.sparkSession
-    documents = buckets.groupBy("doc_id").agg(F.collect_list(F.col("term").cast("string")).alias("buckets"))
-    # The random start draws rows by their place, so a seed repeats only if the order does.
-    documents = by_document(materialize(documents, "hashed_documents")).sortWithinPartitions("doc_id")
-    counter = CountVectorizer(inputCol="buckets", outputCol="tf", minDF=MIN_DOC_FREQ, vocabSize=HASH_BUCKETS)
-    counter = counter.fit(documents)
-    bucket_ids = np.array(counter.vocabulary, np.int32)
-    if not len(bucket_ids):
-        at_origin = documents.select("doc_id", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("sq_dist"))
-        return at_origin, _centre_entries(spark, np.zeros((1, 0)), bucket_ids)
-    counts = counter.transform(documents)
-    vectors = IDF(inputCol="tf", outputCol="features").fit(counts).transform(counts).select("doc_id", "features")
-    model = KMeans(k=k, maxIter=max_iterations, initSteps=INIT_STEPS, seed=seed).fit(vectors)
-
-    means = np.array(model.clusterCenters())
-    centres = {k: dict(enumerate(means))}
+    dimensions, width = _dimensions(corpus)
+    if width > MAX_DENSE_CELLS:
+        raise ValueError(f"{width} terms are too many for dense centres; hash them first")
+    vectors = _stored_for_mllib(_vectors(corpus, dimensions), max(width, 1))
+    means = np.zeros((1, 1))
+    if width:
+        # The random start draws rows by their place, so a seed repeats only if the order does.
+        in_fixed_order = by_document(vectors).sortWithinPartitions("doc_id")
+        estimator = KMeans(k=k, maxIter=max_iterations, initSteps=INIT_STEPS, seed=seed)
+        means = np.array(estimator.fit(in_fixed_order).clusterCenters())
+
+    shared = vectors.sparkSession.sparkContext.broadcast({k: dict(enumerate(means))})
     sparse = F.unwrap_udt("features")
-    arrays = vectors.select("doc_id", sparse["indices"].alias("indices"), sparse["values"].alias("values"))
-    clusters = _measure(arrays, centres, centres).select("doc_id", "cluster_id", _without_residue(F.col("sq_dist")))
-    return clusters, _centre_entries(spark, means, bucket_ids)
+    clusters = (
+        vectors.select("doc_id", sparse["indices"].alias("indices"), sparse["values"].alias("values"))
+        .mapInArrow(lambda rows: cluster_distances(rows, shared.value, shared.value), sparse_blocks.DISTANCES)
+        .select("doc_id", "cluster_id", _without_residue(F.col("sq_dist")))
+    )
+    cluster_ids, used = means.nonzero()
+    entries = pa.table({"cluster_id": cluster_ids.astype(np.int32), "dimension": used, "weight": means[cluster_ids, used]})
+    centres = vectors.sparkSession.createDataFrame(entries).join(dimensions, "dimension")
+    return clusters, centres.select("cluster_id", "term", "weight")
 
 
 def cluster_costs(clusters: DataFrame, ks: Sequence[int]) -> DataFrame:
@@ -188,36 +187,45 @@ def _without_residue(sq_dist: Column) -> Column:
     return F.when(sq_dist < ZERO_DISTANCE, 0.0).otherwise(sq_dist).alias("sq_dist")
 
 
-def _centre_entries(spark: SparkSession, means: np.ndarray, bucket_ids: np.ndarray) -> DataFrame:
-    clusters, dimensions = means.nonzero()
-    columns = [clusters.astype(np.int32), bucket_ids[dimensions], means[clusters, dimensions]]
-    return spark.createDataFrame(pa.table(columns, ["cluster_id", "bucket_id", "weight"]))
+def _dimensions(corpus: WeightedCorpus) -> tuple[DataFrame, int]:
+    """The terms that have any weight, each with the number of its ``dimension``, and their count."""
+    return store_with_ids(corpus.vocabulary.filter(F.col("idf") > 0).select("term", "doc_freq", "idf"), "dimension")
 
 
-def _vectors(values: DataFrame, terms: DataFrame) -> DataFrame:
-    """One stored row of ``indices`` and ``values`` per document."""
-    dimensions = number_rows(terms, [F.col("term")], "dimension", start=0)
-    entry = F.when(F.col("value") != 0, F.struct("dimension", F.col("value").cast("double").alias("value")))
-    vectors = (
-        attach(by_document(values), dimensions, "term", "left", frequency="count")
+def _vectors(corpus: WeightedCorpus, dimensions: DataFrame) -> DataFrame:
+    """One row of ascending ``indices`` and their ``values`` per document."""
+    entry = F.struct(F.col("dimension").cast("int").alias("indices"), (F.col("tf") * F.col("idf")).alias("values"))
+    return (
+        attach(corpus.counts, dimensions, "term", "left", frequency="doc_freq")
+        .select("doc_id", F.when(F.col("dimension").isNotNull(), entry).alias("entry"))
+        .repartition(task_count(corpus.counts), "doc_id")
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .select("doc_id", F.col("entries.dimension").alias("indices"), F.col("entries.value").alias("values"))
+        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+        .select("doc_id", "entries.indices", "entries.values")
     )
-    return materialize(vectors, "vectors")
+
+
+def _stored_for_mllib(vectors: DataFrame, width: int) -> DataFrame:
+    """``doc_id, features``. SQL cannot build a sparse vector, but it can write its Parquet layout."""
+    path = scratch_path(vectors.sparkSession, "vectors")
+    sparse = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(width).alias("size"), "indices", "values")
+    vectors.select("doc_id", sparse.alias("features")).write.parquet(path)
+    return vectors.sparkSession.read.schema(StructType().add("doc_id", "long").add("features", VectorUDT())).parquet(path)
 
 
 def _cluster_with_dense_centres(vectors: DataFrame, width: int, ks: Sequence[int], max_iterations: int) -> DataFrame:
+    blocks = materialize(vectors.mapInArrow(sparse_blocks.pack, sparse_blocks.BLOCKS), "vector_blocks")
     assign_by: dict[int, Centres | None] = dict.fromkeys(ks)
-    means = _means(vectors, assign_by, width)
-    moving = list(means)
+    means = _means(blocks, assign_by, width)
+    moving = list(ks)
     for _ in range(max_iterations):
-        if not moving:
-            break
         assign_by.update({k: means[k] for k in moving})
-        means.update(_means(vectors, {k: assign_by[k] for k in moving}, width))
+        means.update(_means(blocks, {k: assign_by[k] for k in moving}, width))
         moving = [k for k in moving if not _same_centres(means[k], assign_by[k])]
-    return _measure(vectors, assign_by, means)
+        if not moving:
+            break
+    shared = blocks.sparkSession.sparkContext.broadcast((assign_by, means))
+    return blocks.mapInArrow(lambda rows: cluster_distances(unpack(rows), *shared.value), sparse_blocks.DISTANCES)
 
 
 def _same_centres(first: Centres, second: Centres) -> bool:
@@ -226,35 +234,36 @@ def _same_centres(first: Centres, second: Centres) -> bool:
     )
 
 
-def _means(vectors: DataFrame, assign_by: Mapping[int, Centres | None], width: int) -> dict[int, Centres]:
-    """One iteration: assign every document and return the means, at most ``width * k`` numbers each."""
-    shared = vectors.sparkSession.sparkContext.broadcast(dict(assign_by))
-    sums = (
-        vectors.mapInArrow(lambda batches: cluster_sums(batches, shared.value, width), sparse_blocks.SUMS)
-        .groupBy("k", "cluster_id", "dimension")
-        .agg(F.sum("total").alias("total"))
-        .toArrow()
+def _means(blocks: DataFrame, assign_by: Mapping[int, Centres | None], width: int) -> dict[int, Centres]:
+    """One iteration: assign every document, and return the mean of each cluster."""
+    context = blocks.sparkSession.sparkContext
+    tasks, cells = context.defaultParallelism, (width + 1) * sum(assign_by)
+    shared = context.broadcast(dict(assign_by))
+    pieces = blocks.coalesce(tasks).mapInArrow(
+        lambda rows: cluster_sums(unpack(rows), shared.value, width), sparse_blocks.SUMS
     )
+    # The sums of a few tasks are collected as they are. Those of many are first added up by piece.
+    if tasks * cells > MAX_COLLECTED_CELLS:
+        pieces = pieces.repartition(tasks, "k", "start").mapInArrow(sparse_blocks.merge_pieces, sparse_blocks.SUMS)
+    sums = sparse_blocks.add_pieces(pieces.toArrow().to_batches())
     shared.destroy()
-    runs, clusters, dimensions, totals = [column.to_numpy() for column in sums.columns]
-    means = {}
-    for k in np.unique(runs).tolist():
-        table = np.zeros((k, width + 1))
-        table[clusters[runs == k], dimensions[runs == k]] = totals[runs == k]
-        means[k] = {cluster: row[:width] / row[width] for cluster, row in enumerate(table) if row[width]}
-    return means
 
+    tables = {k: np.zeros((k, width + 1)) for k in assign_by}
+    for (k, start), totals in sums.items():
+        stretch = tables[k].reshape(-1)[start : start + len(totals)]
+        stretch[:] = totals[: len(stretch)]
+    return {
+        k: {cluster: row[:width] / row[width] for cluster, row in enumerate(table) if row[width]}
+        for k, table in tables.items()
+    }
 
-def _measure(
-    vectors: DataFrame, assign_by: Mapping[int, Centres | None], measure_to: Mapping[int, Centres]
-) -> DataFrame:
-    shared = vectors.sparkSession.sparkContext.broadcast((dict(assign_by), dict(measure_to)))
-    return vectors.mapInArrow(lambda batches: cluster_distances(batches, *shared.value), sparse_blocks.DISTANCES)
 
+def _cluster_with_joins(corpus: WeightedCorpus, k: int, max_iterations: int) -> DataFrame:
+    corpus = WeightedCorpus(corpus.counts, materialize(corpus.vocabulary, "vocabulary"))
+    values = materialize(corpus.values(), "tf_idf")
 
-def _cluster_with_joins(values: DataFrame, k: int, max_iterations: int) -> DataFrame:
     def means(clusters: DataFrame) -> ClusterModel:
-        model = ClusterModel.from_clusters(values, clusters)
+        model = ClusterModel.from_clusters(corpus, clusters)
         return ClusterModel(materialize(model.sizes, "sizes"), materialize(model.centres, "centres"))
 
     start = values.select("doc_id", F.pmod("doc_id", F.lit(k)).cast("int").alias("cluster_id"))

@@ -1,8 +1,12 @@
-"""Dot products of sparse documents with a model that is a table, however large its vocabulary."""
+"""Dot products of sparse documents with a model that is a table, however large its vocabulary.
+
+Classes are numbered from 0 and taken in *pages* of a fixed size. A term carries a dense array of
+weights for each page on which it has any, so one join and one aggregation, with a sum for each
+place on the page, score a document against every class.
+"""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -10,16 +14,36 @@ from pyspark.sql import functions as F
 
 from basketloom.operators.joins import attach
 
-CLASSES_PER_PAGE = 1_000
+CLASSES_PER_PAGE = 32
 
 
-def weights_by_term(weights: DataFrame, frequency: Column) -> DataFrame:
-    """Pack ``class_id, term, weight`` rows into one row per term, with one entry per class at most.
+def weights_by_term(weights: DataFrame, class_count: int) -> DataFrame:
+    """Pack ``class_no, term, weight, frequency`` rows into one row per term.
 
-    ``frequency`` is an aggregate that grows with the number of documents holding the term.
+    The summed ``frequency`` should grow with the term's use; it tells joins which terms are hot.
     """
-    entries = F.collect_list(F.struct("class_id", "weight"))
-    return weights.groupBy("term").agg(entries.alias("weights"), frequency.alias("frequency"))
+    size = _page_size(class_count)
+    place = F.col("class_no") % size
+    page_weights = F.array(*[F.sum(F.when(place == each, F.col("weight")).otherwise(0.0)) for each in range(size)])
+    return (
+        weights.groupBy("term", (F.col("class_no") - place).cast("int").alias("page_start"))
+        .agg(page_weights.alias("weights"), F.sum("frequency").alias("frequency"))
+        .groupBy("term")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("page_start", "weights"))).alias("pages"),
+            F.sum("frequency").alias("frequency"),
+        )
+    )
+
+
+def is_model_term() -> Column:
+    """For use in the ``totals`` of :func:`score_classes`: whether the model has the row's term."""
+    return F.col("pages").isNotNull()
+
+
+def document_columns(values: DataFrame) -> list[str]:
+    """The columns of a long table that describe the document rather than the term."""
+    return [name for name in values.columns if name not in ("term", "value", "position")]
 
 
 def score_classes(
@@ -28,39 +52,24 @@ def score_classes(
     """One row per document and class, with the columns of both, their ``dot`` and the ``totals``.
 
     ``values`` has ``term``, ``value`` and columns that identify the document. ``terms`` comes from
-    :func:`weights_by_term`, and ``classes`` has one row per ``class_id``. ``totals`` are summed over
-    each document's terms; they may test ``weights``, which is null for terms outside the model.
-
-    Only non-zero weights are multiplied. Classes that share no term with a document still need
-    their row, and get it from the class table, which is joined in pages of bounded size.
+    :func:`weights_by_term`, and ``classes`` has one row per ``class_no``. ``totals`` are further
+    amounts to sum over each document's rows.
     """
-    document = [name for name in values.columns if name not in ("term", "value")]
-    entries = attach(values, terms, "term", "left", frequency="frequency").select(
-        *document, "value", *[amount.alias(name) for name, amount in totals.items()], "weights"
-    )
-    first_entry = F.coalesce("entry_no", F.lit(0)) == 0
-    class_dot = F.when(F.col("class_id").isNotNull(), F.struct("class_id", "dot"))
-    dots = (
-        entries.select("*", F.posexplode_outer("weights").alias("entry_no", "entry"))
-        .groupBy(*document, "entry.class_id")
-        .agg(
-            F.sum(F.col("value") * F.col("entry.weight")).alias("dot"),
-            *[F.sum(F.when(first_entry, F.col(name))).alias(name) for name in totals],
-        )
-        .groupBy(document)
-        .agg(
-            F.map_from_entries(F.collect_list(class_dot)).alias("dots"),
-            *[F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in totals],
-        )
+    size, document = _page_size(class_count), document_columns(values)
+    page_starts = F.sequence(F.lit(0), F.lit(max(class_count - 1, 0)), F.lit(size))
+    dots = F.array(*[F.sum(F.col("value") * F.col("weights")[place]) for place in range(size)])
+    scores = (
+        attach(values, terms, "term", "left", frequency="frequency")
+        .withColumn("page_start", F.explode(page_starts))
+        .withColumn("weights", F.try_element_at("pages", F.col("page_start")))
+        .groupBy(*document, "page_start")
+        .agg(dots.alias("dots"), *[F.sum(amount).alias(name) for name, amount in totals.items()])
+        .select(*document, "page_start", *totals, F.posexplode("dots").alias("place", "dot"))
+        .select(*document, (F.col("page_start") + F.col("place")).alias("class_no"), "dot", *totals)
+        .fillna(0, ["dot", *totals])
     )
+    return attach(scores, classes, "class_no")
 
-    page_count = max(1, math.ceil(class_count / CLASSES_PER_PAGE))
-    pages = classes.groupBy(F.pmod(F.hash("class_id"), F.lit(page_count)).alias("page")).agg(
-        F.collect_list(F.struct(*classes.columns)).alias("classes")
-    )
-    return (
-        attach(dots.withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(page_count - 1)))), pages, "page")
-        .select(*document, "dots", *totals, F.inline("classes"))
-        .withColumn("dot", F.coalesce(F.try_element_at("dots", F.col("class_id")), F.lit(0.0)))
-        .drop("dots")
-    )
+
+def _page_size(class_count: int) -> int:
+    return max(1, min(class_count, CLASSES_PER_PAGE))

@@ -1,7 +1,7 @@
 """Naive Bayes whose model is a pair of tables, so that no machine has to hold the vocabulary.
 
 Documents are long tables of ``doc_id, term, value``; training documents also have a ``label``.
-Both variants reduce to the same linear form, in which only terms seen under a label need a row::
+Both variants reduce to the same linear form, in which only terms seen under a label need a weight::
 
     score = bias + unseen * (sum of the document's values) + sum(value * weight)
 """
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.numbers import rank_key
 from basketloom.operators.joins import attach
-from basketloom.operators.linear_scores import score_classes, weights_by_term
+from basketloom.operators.linear_scores import document_columns, is_model_term, score_classes, weights_by_term
+from basketloom.operators.ranking import store_with_ids
 from basketloom.sources.scratch import materialize
 
 
@@ -40,29 +41,24 @@ class NaiveBayesModel:
         Ties go to the smaller label. A model without labels gives no rows. With the condition
         ``needs_known``, a document is scored only if one of its training terms meets it.
         """
-        document = [name for name in values.columns if name not in ("term", "value")]
-        is_known = F.col("weights").isNotNull()
-        totals = {"known": F.when(is_known, F.col("value")), "other": F.when(~is_known, F.col("value"))}
+        document, value = document_columns(values), F.col("value")
+        totals = {"known": F.when(is_model_term(), value), "other": F.when(~is_model_term(), value)}
         has_evidence = F.lit(True)
         if needs_known is not None:
-            totals["evidence"] = F.when(is_known & needs_known, 1)
+            totals["evidence"] = F.when(is_model_term() & needs_known, 1)
             has_evidence = F.col("evidence") > 0
+
         score = F.col("bias") + F.col("unseen") * F.col("known") + F.col("unknown") * F.col("other") + F.col("dot")
-        winner = F.min(F.struct(-rank_key(F.col("score")), "class_id", "score"))
+        winner = F.min(F.struct(-rank_key(F.col("raw_pred")), "pre_label", "raw_pred"))
         # Exponentials are taken relative to the best score, so long documents do not underflow.
-        odds = F.aggregate("scores", F.lit(0.0), lambda total, each: total + F.exp(each - F.col("best.score")))
+        odds = F.aggregate("scores", F.lit(0.0), lambda total, each: total + F.exp(each - F.col("best.raw_pred")))
         return (
             score_classes(values, self.terms, self.classes, self.class_count, totals)
             .filter(has_evidence)
-            .withColumn("score", score)
+            .withColumn("raw_pred", score)
             .groupBy(document)
-            .agg(winner.alias("best"), F.collect_list("score").alias("scores"))
-            .select(
-                *document,
-                F.col("best.class_id").alias("pre_label"),
-                F.col("best.score").alias("raw_pred"),
-                (1 / odds).alias("prob"),
-            )
+            .agg(winner.alias("best"), F.collect_list("raw_pred").alias("scores"))
+            .select(*document, "best.pre_label", "best.raw_pred", (1 / odds).alias("prob"))
         )
 
     def save(self, path: str) -> None:
@@ -78,7 +74,7 @@ class NaiveBayesModel:
 
 
 class LabelStatistics:
-    """The sums from which naive Bayes is fitted, gathered in one pass over the training data.
+    """The sums from which naive Bayes is fitted, gathered in one aggregation over the training data.
 
     ``documents`` has one ``label`` row per training document and ``values`` holds their terms.
     """
@@ -87,16 +83,17 @@ class LabelStatistics:
         if smoothing <= 0:
             raise ValueError(f"smoothing must be positive, not {smoothing}")
         self.smoothing = smoothing
-        # Documents are counted in the same aggregation, under a null term.
-        rows = values.filter(F.col("term").isNotNull()).select("label", "term", "value")
+        is_term, amount = F.col("term").isNotNull(), F.col("amount")
+        # Documents are counted alongside the terms, under a null term.
+        rows = values.filter(is_term).select("label", "term", "value")
         rows = rows.union(documents.select("label", F.lit(None), F.lit(1)))
-        self._sums = materialize(
-            rows.groupBy(F.col("label").alias("class_id"), "term").agg(F.sum("value").alias("amount")), "label_sums"
-        )
-        document_cnt = F.when(F.col("term").isNull(), F.col("amount"))
-        self._documents, self._classes, self._terms = self._sums.agg(
-            F.coalesce(F.sum(document_cnt), F.lit(0)), F.count(document_cnt), F.count_distinct("term")
-        ).first()
+        sums = materialize(rows.groupBy("label", "term").agg(F.sum("value").alias("amount")), "label_sums")
+
+        document_cnt = F.coalesce(F.sum(F.when(~is_term, amount)), F.lit(0)).alias("document_cnt")
+        labels = sums.groupBy("label").agg(document_cnt, F.sum(F.when(is_term, amount).otherwise(0)).alias("total"))
+        self._labels, self._label_count = store_with_ids(labels, "class_no")
+        self._document_count, self._term_count = sums.agg(document_cnt, F.count_distinct("term")).first()
+        self._cells = attach(sums.filter(is_term), self._labels, "label")
 
     def multinomial(self, hash_buckets: int | None = None) -> NaiveBayesModel:
         """The model in which a document is a bag of terms drawn from its label's distribution.
@@ -104,15 +101,9 @@ class LabelStatistics:
         Terms that no training document holds are ignored, unless terms are hash buckets: then
         each of the ``hash_buckets`` belongs to the vocabulary, used or not.
         """
-        width = hash_buckets or max(self._terms, 1)
-        unseen = F.log(self.smoothing / (F.col("amount") + width * self.smoothing))
-        classes = self._class_totals().select(
-            "class_id",
-            self._log_prior().alias("bias"),
-            unseen.alias("unseen"),
-            (unseen if hash_buckets else F.lit(0.0)).alias("unknown"),
-        )
-        return self._model(classes, self._term_sums().withColumn("weight", self._log_gain()))
+        unseen = self._log_unseen(hash_buckets or self._term_count)
+        scores = {"bias": self._log_prior(), "unseen": unseen, "unknown": unseen if hash_buckets else F.lit(0.0)}
+        return self._model(self._labels.withColumns(scores), self._log_gain())
 
     def bernoulli(self) -> NaiveBayesModel:
         """The model in which each training term is present or absent; all values must be 1.
@@ -120,47 +111,45 @@ class LabelStatistics:
         The bias is the score of a document that holds no term. A term that is present then
         replaces its share of that by adding its log-odds.
         """
-        documents, holders, smoothing = F.col("document_cnt"), F.col("amount"), self.smoothing
-        sums = attach(self._sums, self._class_totals().drop("amount"), "class_id")
-        # How much less likely a term's absence is than that of a term which the label never holds.
-        absence = F.when(F.col("term").isNotNull(), F.log1p(-holders / (documents + smoothing)))
+        documents, smoothing = F.col("document_cnt"), self.smoothing
         never_held_absence = F.log1p(-smoothing / (documents + 2 * smoothing))
-        all_absent = self._terms * never_held_absence + F.coalesce(F.sum(absence), F.lit(0.0))
-        classes = sums.groupBy("class_id", "document_cnt").agg(
-            (self._log_prior() + all_absent).alias("bias"),
-            F.log(smoothing / (documents + smoothing)).alias("unseen"),
-            F.lit(0.0).alias("unknown"),
-        )
-        weights = sums.filter(F.col("term").isNotNull()).withColumn("weight", self._log_gain() - absence)
-        return self._model(classes.drop("document_cnt"), weights)
+        # How much less likely a term's absence is than that of a term which the label never holds.
+        absence = F.log1p(-F.col("amount") / (documents + smoothing))
+        absences = self._cells.groupBy("class_no").agg(F.sum(absence).alias("absences"))
+        scores = {
+            "bias": self._log_prior() + self._term_count * never_held_absence + F.coalesce("absences", F.lit(0.0)),
+            "unseen": F.log(smoothing / (documents + smoothing)),
+            "unknown": F.lit(0.0),
+        }
+        classes = self._labels.join(absences, "class_no", "left").withColumns(scores)
+        return self._model(classes, self._log_gain() - absence)
 
     def parameter_table(self) -> DataFrame:
         """The multinomial model in readable form: one row per label and token that occur together."""
-        return attach(self._term_sums(), self.multinomial().classes, "class_id").select(
-            F.col("class_id").alias("label"),
+        unseen = self._log_unseen(self._term_count)
+        return self._cells.select(
+            "label",
             F.col("term").alias("token"),
             F.col("amount").alias("token_cnt"),
-            (F.col("unseen") + self._log_gain()).alias("log_likelihood"),
-            F.col("unseen").alias("log_unseen"),
-            F.col("bias").alias("log_prior"),
-        )
-
-    def _term_sums(self) -> DataFrame:
-        return self._sums.filter(F.col("term").isNotNull())
-
-    def _class_totals(self) -> DataFrame:
-        is_term = F.col("term").isNotNull()
-        return self._sums.groupBy("class_id").agg(
-            F.sum(F.when(~is_term, F.col("amount"))).alias("document_cnt"),
-            F.sum(F.when(is_term, F.col("amount")).otherwise(0)).alias("amount"),
+            (unseen + self._log_gain()).alias("log_likelihood"),
+            unseen.alias("log_unseen"),
+            self._log_prior().alias("log_prior"),
         )
 
     def _log_prior(self) -> Column:
-        total = self._documents + max(self._classes, 1) * self.smoothing
+        total = self._document_count + max(self._label_count, 1) * self.smoothing
         return F.log(F.col("document_cnt") + self.smoothing) - math.log(total)
 
+    def _log_unseen(self, vocabulary_size: int) -> Column:
+        return F.log(self.smoothing / (F.col("total") + max(vocabulary_size, 1) * self.smoothing))
+
     def _log_gain(self) -> Column:
         return F.log1p(F.col("amount") / self.smoothing)
 
-    def _model(self, classes: DataFrame, weights: DataFrame) -> NaiveBayesModel:
-        return NaiveBayesModel(classes, weights_by_term(weights, F.sum("amount")), self._classes)
+    def _model(self, classes: DataFrame, weight: Column) -> NaiveBayesModel:
+        weights = self._cells.select("class_no", "term", weight.alias("weight"), F.col("amount").alias("frequency"))
+        return NaiveBayesModel(
+            classes.select("class_no", F.col("label").alias("pre_label"), "bias", "unseen", "unknown"),
+            weights_by_term(weights, self._label_count),
+            self._label_count,
+        )

@@ -43,7 +43,8 @@ def decode_orders(messages: DataFrame, fields: Sequence[str] = ORDER_FIELDS, str
         members = F.coalesce(members, F.raise_error(F.concat(F.lit("corrupt message at "), position_text())))
     # Spark copies a projected expression into every filter that uses it, but not a generated one.
     decoded = messages.withColumn("members", F.explode(F.array(members)))
-    return decoded.select(*messages.columns, "members.*", F.col("members").isNull().alias("is_corrupt"))
+    values = [F.col("members")[place].alias(field) for place, field in enumerate(fields)]
+    return decoded.select(*messages.columns, *values, F.col("members").isNull().alias("is_corrupt"))
 
 
 def ingest_rows(messages: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 MEGABYTE = 1 << 20
@@ -15,10 +17,10 @@ def estimated_bytes(table: DataFrame) -> int:
 
 
 def fit_task_count(spark: SparkSession, wanted: int) -> int:
-    """``wanted``, raised so that every core has a task, or lowered to what is worth scheduling."""
+    """``wanted``, lowered to what is worth scheduling and raised so that all cores get as many tasks."""
     cores = spark.sparkContext.defaultParallelism
     most = max(cores * MAX_TASKS_PER_CORE, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return max(cores, min(most, wanted))
+    return cores * max(1, math.ceil(min(most, wanted) / cores))
 
 
 def task_count(table: DataFrame, bytes_per_task: int = 16 * MEGABYTE) -> int:
@@ -26,10 +28,12 @@ def task_count(table: DataFrame, bytes_per_task: int = 16 * MEGABYTE) -> int:
     return fit_task_count(table.sparkSession, estimated_bytes(table) // bytes_per_task)
 
 
-def spread(table: DataFrame) -> DataFrame:
+def spread(table: DataFrame, size: float | None = None) -> DataFrame:
     """Deal a table out to all cores if it is too small for its file splits to reach them.
 
-    Large tables are returned as they are, without a shuffle.
+    Large tables are returned as they are, without a shuffle. A stream has no size of its own, so
+    its ``size`` in bytes must be given.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if estimated_bytes(table) < cores * SPLIT_BYTES else table
+    size = estimated_bytes(table) if size is None else size
+    return table.repartition(cores) if size < cores * SPLIT_BYTES else table

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -62,7 +63,8 @@ def running_totals(
     so_far = (
         Window.partitionBy("_range", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     )
-    return ranged.join(F.broadcast(carries), ["_group", "_range"], "left").select(
+    one_range_per_task = ranged.repartitionById(max(1, len(ranged.inputFiles())), "_range")
+    return one_range_per_task.join(F.broadcast(carries), ["_group", "_range"], "left").select(
         *rows.columns,
         *[
             (F.sum(amount).over(so_far) + F.coalesce(F.col("_carry")[name], F.lit(0))).alias(name)
@@ -77,3 +79,18 @@ def number_rows(
     """Number all rows of each group, however large, in an integer column ``name``."""
     numbered = running_totals(rows, order, {name: F.lit(1)}, group)
     return numbered.withColumn(name, (F.col(name) + (start - 1)).cast("int"))
+
+
+def store_with_ids(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Store a table and give its rows the ids 0, 1, 2, ... in no particular order; also count them.
+
+    An id is the row's place in its file plus the rows of the files before it. That needs no sort,
+    and only one number per file is collected.
+    """
+    stored, file = materialize(rows, name), F.col("_metadata.file_name")
+    first_ids, row_count = {}, 0
+    for file_name, size in sorted(stored.groupBy(file).count().collect()):
+        first_ids[file_name] = row_count
+        row_count += size
+    first_id = F.try_element_at(F.from_json(F.lit(json.dumps(first_ids)), "map<string, bigint>"), file)
+    return stored.select("*", (first_id + F.col("_metadata.row_index")).alias(name)), row_count

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.operators.candidates import Candidates
 from basketloom.operators.joins import attach
 from basketloom.operators.neighbors import NEIGHBORS, exact_neighbors
 from basketloom.operators.ranking import best_first, top_per_group
@@ -17,23 +18,6 @@ LIST_LENGTH = 50
 STRATEGIES = {"sum": F.sum, "avg": F.avg, "max": F.max, "min": F.min}
 
 
-def neighbor_items(neighbors: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Everything that each neighbour rated."""
-    theirs = ratings.select(F.col("user_id").alias("user_v"), "item_id", "rating")
-    return neighbors.join(theirs, "user_v").select("user_id", "user_v", "item_id", "sim", "rating")
-
-
-def unseen_candidates(candidates: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Drop the items that the user has rated."""
-    return candidates.join(ratings.select(RATING_KEY), RATING_KEY, "left_anti").select(candidates.columns)
-
-
-def weighted_candidates(neighbors: DataFrame, ratings: DataFrame) -> DataFrame:
-    """One row per user, neighbour and unseen item, whose ``score`` is similarity times rating."""
-    unseen = unseen_candidates(neighbor_items(neighbors, ratings), ratings)
-    return unseen.withColumn("score", F.col("sim") * F.col("rating"))
-
-
 def combine_scores(candidates: DataFrame, strategies: Sequence[str] = ("sum",)) -> DataFrame:
     """Merge the neighbours' scores of each user and item, by all strategies in one aggregation."""
     unknown = [name for name in strategies if name not in STRATEGIES]
@@ -61,7 +45,7 @@ def recommend(
     Uses the ``k`` exact nearest users unless a table of ``neighbors`` is given.
     """
     neighbors = exact_neighbors(ratings, k) if neighbors is None else neighbors
-    return top_items(combine_scores(weighted_candidates(neighbors, ratings), strategies), n)
+    return top_items(combine_scores(Candidates(ratings).for_top(neighbors, n), strategies), n)
 
 
 def recommend_by_niche_taste(

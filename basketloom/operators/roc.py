@@ -20,7 +20,7 @@ THRESHOLD_NUDGE = 1e-12
 
 
 def score_steps(scored: DataFrame, group: Sequence[str] = ()) -> DataFrame:
-    """One row per distinct score, best first, with its own and its cumulative label counts.
+    """One stored row per distinct score, best first, with its own and its cumulative label counts.
 
     ``group`` names columns whose every value gets a curve of its own.
     """
@@ -28,7 +28,7 @@ def score_steps(scored: DataFrame, group: Sequence[str] = ()) -> DataFrame:
         F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives")
     )
     totals = {"point_no": F.lit(1), "true_pos": F.col("positives"), "false_pos": F.col("negatives")}
-    return running_totals(counts, [F.desc("threshold")], totals, group)
+    return materialize(running_totals(counts, [F.desc("threshold")], totals, group), "score_steps")
 
 
 def roc_points(steps: DataFrame, group: Sequence[str] = ()) -> DataFrame:
@@ -36,7 +36,6 @@ def roc_points(steps: DataFrame, group: Sequence[str] = ()) -> DataFrame:
 
     A group that lacks one of the labels has no curve.
     """
-    steps = materialize(steps, "roc_steps")
     totals = steps.groupBy(*group).agg(F.max("true_pos").alias("all_pos"), F.max("false_pos").alias("all_neg"))
     if group:
         steps = attach(steps, totals, group)

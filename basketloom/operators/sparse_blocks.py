@@ -1,7 +1,6 @@
-"""NumPy arithmetic between Arrow batches of sparse documents and dense cluster centres.
+"""The k-means arithmetic inside one task: blocks of sparse documents against dense centres.
 
-These functions run inside Spark tasks. The module is pickled by value, so executors need NumPy
-and PyArrow but not this package.
+The module is pickled by value, so executors need NumPy and PyArrow but not this package.
 """
 
 from __future__ import annotations
@@ -13,80 +12,126 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-SUMS = "k int, cluster_id int, dimension int, total double"
+BLOCKS = "block binary"
+SUMS = "k int, start bigint, cells binary, totals binary"
 DISTANCES = "k int, doc_id bigint, cluster_id int, sq_dist double"
 
+DOCUMENTS_PER_BLOCK = 1_024
+# A task's sums are sent in pieces of this many cells, so that many tasks share the adding up.
+CELLS_PER_PIECE = 1 << 16
+
 # The mean of each non-empty cluster, by ascending cluster id.
 Centres = dict[int, np.ndarray]
+Batches = Iterable[pa.RecordBatch]
 
 
-class Block:
-    """A batch of ``doc_id, indices, values`` rows as flat arrays."""
-
-    def __init__(self, batch: pa.RecordBatch) -> None:
-        self.doc_ids = batch["doc_id"].to_numpy()
-        self.indices = batch["indices"].flatten().to_numpy().astype(np.intp)
-        self.values = batch["values"].flatten().to_numpy()
-        self.rows = np.repeat(np.arange(batch.num_rows), batch["indices"].value_lengths().to_numpy())
-
-    def distances(self, centres: Centres) -> np.ndarray:
-        """Squared distances, with a row per centre and a column per document."""
-        own = self._row_sums(self.values**2)
-        return np.stack(
-            [own - 2 * self._row_sums(self.values * mean[self.indices]) + (mean**2).sum() for mean in centres.values()]
-        )
+def pack(vectors: Batches) -> Iterator[pa.RecordBatch]:
+    """Turn ``doc_id, indices, values`` rows into opaque blocks, which later passes only have to copy."""
+    for batch in vectors:
+        for start in range(0, batch.num_rows, DOCUMENTS_PER_BLOCK):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema) as writer:
+                writer.write_batch(batch.slice(start, DOCUMENTS_PER_BLOCK))
+            yield pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
 
-    def clusters(self, k: int, centres: Centres | None) -> np.ndarray:
-        """Each document's nearest cluster at nine places, or its id modulo ``k`` at the start."""
-        if centres is None:
-            return self.doc_ids % k
-        return np.array(list(centres))[self.distances(centres).round(9).argmin(axis=0)]
 
-    def _row_sums(self, amounts: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, amounts, len(self.doc_ids))
+def unpack(blocks: Batches) -> Iterator[pa.RecordBatch]:
+    """The reverse of :func:`pack`."""
+    for batch in blocks:
+        for block in batch["block"]:
+            yield from pa.ipc.open_stream(block.as_py())
 
 
-def cluster_sums(
-    batches: Iterable[pa.RecordBatch], centres: Mapping[int, Centres | None], width: int
-) -> Iterator[pa.RecordBatch]:
+def cluster_sums(vectors: Batches, centres: Mapping[int, Centres | None], width: int) -> Iterator[pa.RecordBatch]:
     """Assign a task's documents and add up their vectors per cluster, for each ``k`` in ``centres``.
 
-    The extra dimension ``width`` counts the documents.
+    Gives the non-zero cells of a flattened ``k`` by ``width + 1`` table, whose last column counts
+    the documents.
     """
-    sums = {k: np.zeros((k, width + 1)) for k in centres}
-    for block in map(Block, batches):
-        for k, total in sums.items():
-            clusters = block.clusters(k, centres[k])
-            np.add.at(total.reshape(-1), clusters[block.rows] * (width + 1) + block.indices, block.values)
-            total[:, width] += np.bincount(clusters, minlength=k)
-    for k, total in sums.items():
-        clusters, dimensions = total.nonzero()
-        yield pa.record_batch(
-            {
-                "k": np.full(len(clusters), k, np.int32),
-                "cluster_id": clusters.astype(np.int32),
-                "dimension": dimensions.astype(np.int32),
-                "total": total[clusters, dimensions],
-            }
-        )
+    rulers = {k: _Ruler(k, means) for k, means in centres.items()}
+    sums = {k: np.zeros(k * (width + 1)) for k in centres}
+    for block in map(_Block, vectors):
+        for k, table in sums.items():
+            row_starts = rulers[k].nearest(block) * (width + 1)
+            np.add.at(table, np.repeat(row_starts, block.lengths) + block.indices, block.values)
+            np.add.at(table, row_starts + width, 1.0)
+    for k, table in sums.items():
+        for start in range(0, len(table), CELLS_PER_PIECE):
+            yield _piece(k, start, table[start : start + CELLS_PER_PIECE])
+
+
+def add_pieces(pieces: Batches) -> dict[tuple[int, int], np.ndarray]:
+    """Add up rows of :func:`cluster_sums` that have the same ``k`` and ``start``."""
+    sums = {}
+    for batch in pieces:
+        for piece in batch.to_pylist():
+            key = piece["k"], piece["start"]
+            if key not in sums:
+                sums[key] = np.zeros(CELLS_PER_PIECE)
+            sums[key][np.frombuffer(piece["cells"], np.uint16)] += np.frombuffer(piece["totals"])
+    return sums
+
+
+def merge_pieces(pieces: Batches) -> Iterator[pa.RecordBatch]:
+    """:func:`add_pieces`, with the result as rows again."""
+    for (k, start), totals in add_pieces(pieces).items():
+        yield _piece(k, start, totals)
 
 
 def cluster_distances(
-    batches: Iterable[pa.RecordBatch], assign_by: Mapping[int, Centres | None], measure_to: Mapping[int, Centres]
+    vectors: Batches, assign_by: Mapping[int, Centres | None], measure_to: Mapping[int, Centres]
 ) -> Iterator[pa.RecordBatch]:
     """Assign documents by one set of centres and measure the distance to that cluster in another."""
-    for block in map(Block, batches):
-        documents = np.arange(len(block.doc_ids))
-        for k, centres in measure_to.items():
-            clusters = block.clusters(k, assign_by[k])
-            yield pa.record_batch(
-                {
-                    "k": np.full(len(clusters), k, np.int32),
-                    "doc_id": block.doc_ids,
-                    "cluster_id": clusters.astype(np.int32),
-                    "sq_dist": block.distances(centres)[np.searchsorted(list(centres), clusters), documents],
-                }
-            )
+    rulers = {k: (_Ruler(k, assign_by[k]), _Ruler(k, means)) for k, means in measure_to.items()}
+    for block in map(_Block, vectors):
+        for k, (assigner, measurer) in rulers.items():
+            clusters = assigner.nearest(block)
+            distances = measurer.distances(block)[np.searchsorted(measurer.ids, clusters), np.arange(len(clusters))]
+            columns = [np.full(len(clusters), k, np.int32), block.doc_ids, clusters.astype(np.int32), distances]
+            yield pa.record_batch(columns, ["k", "doc_id", "cluster_id", "sq_dist"])
+
+
+def _piece(k: int, start: int, totals: np.ndarray) -> pa.RecordBatch:
+    cells = np.flatnonzero(totals)
+    columns = [pa.array([k], pa.int32()), [start], [cells.astype(np.uint16).tobytes()], [totals[cells].tobytes()]]
+    return pa.record_batch(columns, ["k", "start", "cells", "totals"])
+
+
+class _Block:
+    """A batch of ``doc_id, indices, values`` rows as flat arrays."""
+
+    def __init__(self, batch: pa.RecordBatch) -> None:
+        self.doc_ids = batch["doc_id"].to_numpy()
+        self.indices = batch["indices"].flatten().to_numpy().astype(np.intp)
+        self.values = batch["values"].flatten().to_numpy()
+        self.lengths = batch["indices"].value_lengths().to_numpy()
+        self._filled = self.lengths > 0
+        self._starts = (np.cumsum(self.lengths) - self.lengths)[self._filled]
+        self.sq_lengths = self.dots(self.values)
+
+    def dots(self, factors: np.ndarray) -> np.ndarray:
+        """Per document, the sum of its values times their ``factors``."""
+        sums = np.zeros(len(self.doc_ids))
+        sums[self._filled] = np.add.reduceat(self.values * factors, self._starts)
+        return sums
+
+
+class _Ruler:
+    """Measures documents against the centres of one clustering."""
+
+    def __init__(self, k: int, centres: Centres | None) -> None:
+        self._k, self.ids = k, np.array(list(centres or []), np.int64)
+        self._means = [(mean, np.sum(mean**2)) for mean in (centres or {}).values()]
+
+    def distances(self, block: _Block) -> np.ndarray:
+        """Squared distances, with a row per centre and a column per document."""
+        return np.stack([block.sq_lengths - 2 * block.dots(mean[block.indices]) + size for mean, size in self._means])
+
+    def nearest(self, block: _Block) -> np.ndarray:
+        """Each document's nearest cluster at nine places; without centres, its id modulo ``k``."""
+        if not self._means:
+            return block.doc_ids % self._k
+        return self.ids[self.distances(block).round(9).argmin(axis=0)]
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,12 +6,15 @@ terms reach classifiers and clusterings without a join back to the corpus.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.text import HASH_BUCKETS, hash_bucket, tokens
 from basketloom.operators.corpus import by_document
 from basketloom.operators.joins import attach
+from basketloom.sources.scratch import materialize
 
 MIN_DOC_FREQ = 2
 
@@ -32,21 +35,43 @@ def term_counts(occurrences: DataFrame, binary: bool = False) -> DataFrame:
     return occurrences.groupBy([name for name in occurrences.columns if name != "position"]).agg(tf.alias("tf"))
 
 
-def vocabulary(counts: DataFrame, document_count: int, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
-    """Per term: occurrences, documents and the smoothed inverse document frequency.
+def as_values(occurrences: DataFrame) -> DataFrame:
+    """Occurrences as a long table of ``value`` 1, for models that add values up themselves."""
+    return occurrences.withColumn("value", F.lit(1))
+
 
-    Terms in fewer than ``min_doc_freq`` documents weigh 0.
+@dataclass(frozen=True)
+class WeightedCorpus:
+    """The :func:`term_counts` of some documents, and the vocabulary that weights them.
+
+    ``vocabulary`` has per ``term`` its occurrences ``term_cnt``, its ``doc_freq`` and its ``idf``.
     """
-    idf = F.log((document_count + 1) / (F.col("doc_freq") + 1))
-    return (
-        counts.filter(F.col("term").isNotNull())
-        .groupBy("term")
-        .agg(F.sum("tf").alias("term_cnt"), F.count("*").alias("doc_freq"))
-        .withColumn("idf", F.when(F.col("doc_freq") >= min_doc_freq, idf).otherwise(0.0))
-    )
-
-
-def tf_idf(counts: DataFrame, terms: DataFrame) -> DataFrame:
-    """Add ``tf_idf`` to term counts. It is null for terms outside the :func:`vocabulary` ``terms``."""
-    weighted = attach(counts, terms.select("term", "doc_freq", "idf"), "term", "left", frequency="doc_freq")
-    return weighted.select(*counts.columns, (F.col("tf") * F.col("idf")).alias("tf_idf"))
+
+    counts: DataFrame
+    vocabulary: DataFrame
+
+    @classmethod
+    def fit(cls, occurrences: DataFrame, document_count: int, min_doc_freq: int = MIN_DOC_FREQ) -> WeightedCorpus:
+        """Store the counts and derive smoothed inverse document frequencies from them.
+
+        Terms in fewer than ``min_doc_freq`` documents weigh 0.
+        """
+        counts = materialize(term_counts(occurrences), "term_counts")
+        idf = F.log((document_count + 1) / (F.col("doc_freq") + 1))
+        vocabulary = (
+            counts.filter(F.col("term").isNotNull())
+            .groupBy("term")
+            .agg(F.sum("tf").alias("term_cnt"), F.count("*").alias("doc_freq"))
+            .withColumn("idf", F.when(F.col("doc_freq") >= min_doc_freq, idf).otherwise(0.0))
+        )
+        return cls(counts, vocabulary)
+
+    def tf_idf(self) -> DataFrame:
+        """The counts with their ``tf_idf``, which is null for terms outside the vocabulary."""
+        terms = self.vocabulary.select("term", "doc_freq", "idf")
+        weighted = attach(self.counts, terms, "term", "left", frequency="doc_freq")
+        return weighted.select(*self.counts.columns, (F.col("tf") * F.col("idf")).alias("tf_idf"))
+
+    def values(self) -> DataFrame:
+        """The TF-IDF weights as the long table of ``value`` that models read."""
+        return self.tf_idf().drop("tf").withColumnRenamed("tf_idf", "value")

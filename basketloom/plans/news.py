@@ -9,7 +9,7 @@ from basketloom.functions.text import bigram_terms, tokens
 from basketloom.jobs import classification, clustering, segmentation
 from basketloom.operators import corpus, kmeans, metrics, new_words, term_weights
 from basketloom.operators.partitioning import spread
-from basketloom.sources.scratch import materialize, scratch_path
+from basketloom.sources.scratch import scratch_path
 from basketloom.sources.tables import load, table_path
 
 COMPARED_KS = (1, 5, 10, 20)
@@ -68,12 +68,12 @@ def hashed_term_counts(spark: SparkSession, data_dir: str, binary: bool = False)
 
 def news_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inverse document frequency of every segmented term."""
-    return _terms(spark, data_dir).vocabulary
+    return _weighted(spark, data_dir).vocabulary
 
 
 def news_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF weight of every term of every document."""
-    return _terms(spark, data_dir).weights().filter(F.col("term").isNotNull())
+    return _weighted(spark, data_dir).tf_idf().filter(F.col("term").isNotNull())
 
 
 def classify_news(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,23 +125,23 @@ def cluster_news(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in ten clusters that are the same in every run."""
-    return kmeans.fixed_start_kmeans(_vectors(spark, data_dir)).drop("k")
+    return kmeans.fixed_start_kmeans(_weighted(spark, data_dir)).drop("k")
 
 
 def cluster_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The within-cluster sum of squares for 1, 5, 10 and 20 clusters, to help choose their number."""
-    return kmeans.cluster_costs(kmeans.fixed_start_kmeans(_vectors(spark, data_dir), COMPARED_KS), COMPARED_KS)
+    return kmeans.cluster_costs(kmeans.fixed_start_kmeans(_weighted(spark, data_dir), COMPARED_KS), COMPARED_KS)
 
 
 def cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-zero entries of each repeatable cluster's centre."""
-    _, model = clustering.cluster_from_fixed_start(_terms(spark, data_dir))
+    _, model = clustering.cluster_from_fixed_start(_weighted(spark, data_dir))
     return model.centres
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repeatable cluster's size, leading terms and most common section."""
-    clusters, model = clustering.cluster_from_fixed_start(_terms(spark, data_dir))
+    clusters, model = clustering.cluster_from_fixed_start(_weighted(spark, data_dir))
     labels = corpus.labeled_documents(load(spark, data_dir, "news_labeled")).select("doc_id", "label")
     return kmeans.cluster_profiles(model, clusters.join(labels, "doc_id"))
 
@@ -165,9 +165,5 @@ def _dictionary(data_dir: str) -> str:
     return table_path(data_dir, "seg_dictionary")
 
 
-def _terms(spark: SparkSession, data_dir: str) -> clustering.CorpusTerms:
-    return clustering.corpus_terms(spark, _labeled(data_dir), _dictionary(data_dir))
-
-
-def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(_terms(spark, data_dir).vectors(), "tf_idf")
+def _weighted(spark: SparkSession, data_dir: str) -> term_weights.WeightedCorpus:
+    return clustering.weigh_corpus(spark, _labeled(data_dir), _dictionary(data_dir))

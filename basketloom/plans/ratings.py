@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketloom.jobs import recommender
 from basketloom.operators import baskets, neighbors, ratings, recommendations, similarity
+from basketloom.operators.candidates import Candidates
 from basketloom.sources.scratch import materialize, scratch_path
 from basketloom.sources.tables import load, table_path
 
@@ -61,7 +62,7 @@ def top_neighbors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbor_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each neighbour contributes to each possible recommendation."""
     stored = _stored(spark, data_dir)
-    return recommendations.weighted_candidates(neighbors.exact_neighbors(stored), stored)
+    return Candidates(stored).all(neighbors.exact_neighbors(stored))
 
 
 def recommend_by_strategy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
+def total_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of the files at or under a path, which may hold wildcards."""
+    file_system, hadoop_path = _locate(spark, pattern)
+    matches = file_system.globStatus(hadoop_path) or []
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder; none if the folder is missing."""
     file_system, hadoop_path = _locate(spark, folder)

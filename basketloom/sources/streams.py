@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -51,6 +52,10 @@ class LineSource:
             return file_stream(spark, self.location, schemas.TEXT_LINES, self.file_format, self.max_files)
         return lines.select(F.current_timestamp().alias("received_at"), F.col("value").alias("line_text"))
 
+    def backlog_bytes(self, spark: SparkSession) -> int:
+        """The size of the files that the source holds now; 0 for a socket."""
+        return 0 if self.location.startswith(SOCKET) else files.total_bytes(spark, self.location)
+
 
 @dataclass(frozen=True)
 class MessageSource:
@@ -79,6 +84,10 @@ class MessageSource:
             return from_kafka_columns(spark.read.format("kafka").options(**options).load())
         return self._of_topics(spark.read.schema(schemas.ORDER_MESSAGES).parquet(self.location))
 
+    def backlog_bytes(self, spark: SparkSession) -> float:
+        """The size of the files that the source holds now. A broker's is unknown, and counts as endless."""
+        return math.inf if self._is_broker else files.total_bytes(spark, self.location)
+
     def seek(self, positions: DataFrame) -> MessageSource:
         """Let a broker skip to each partition's ``start_offset``. Files cannot seek and are unchanged."""
         if not self._is_broker:

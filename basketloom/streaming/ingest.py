@@ -30,7 +30,8 @@ def ingest_orders(
     folder: str | None = None,
 ) -> DataFrame:
     """Append one row per message to ``table``. Malformed messages are kept, marked, with their text."""
-    return append_to_table(ingest_rows(source.stream(spark)), table, checkpoint, interval, folder)
+    messages = spread(source.stream(spark), source.backlog_bytes(spark))
+    return append_to_table(ingest_rows(messages), table, checkpoint, interval, folder)
 
 
 def ingest_orders_strictly(

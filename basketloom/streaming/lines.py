@@ -13,7 +13,8 @@ from basketloom import reporting
 from basketloom.functions.text import words
 from basketloom.functions.time_spans import span_start
 from basketloom.operators.naive_bayes import NaiveBayesModel
-from basketloom.operators.term_weights import term_counts, token_occurrences
+from basketloom.operators.partitioning import spread
+from basketloom.operators.term_weights import as_values, token_occurrences
 from basketloom.sources import files
 from basketloom.sources.streams import LineSource
 from basketloom.sources.tables import empty_table
@@ -40,7 +41,7 @@ def running_word_count(
         files.publish_once(spark, folder, lambda draft: write_count_lines(totals, draft))
         reporting.show(f"Word totals after micro-batch {batch_id}", read_count_lines(spark, folder), PREVIEW_ROWS)
 
-    totals = _words(source.stream(spark)).groupBy("word").agg(F.count("*").alias("cnt"))
+    totals = _word_stream(spark, source).groupBy("word").agg(F.count("*").alias("cnt"))
     run_batches(totals, write_snapshot, checkpoint, interval, "complete")
     latest = _latest_snapshot(spark, prefix)
     return read_count_lines(spark, latest) if latest else empty_table(spark, totals.schema)
@@ -63,7 +64,7 @@ def frequent_words(
     """
     tracked, reportable = math.ceil(8 * SKETCH_ERROR / min_share), math.ceil(2 / min_share)
     report = (
-        _words(source.stream(spark))
+        _word_stream(spark, source)
         .agg(F.expr(f"approx_top_k(word, {reportable}, {tracked})").alias("top"), F.count("*").alias("total_words"))
         .select(F.inline("top").alias("word", "cnt"), "total_words")
         .filter(F.col("cnt") >= 0.75 * min_share * F.col("total_words"))
@@ -83,7 +84,7 @@ def batch_word_counts(
     """Count the words of each two-second batch on its own."""
 
     def count(lines: DataFrame) -> DataFrame:
-        return windows.batch_counts(_words(lines), "word")
+        return windows.batch_counts(_words(spread(lines)), "word")
 
     return accumulate(source.stream(spark), count, ["batch_start", "word"], output, checkpoint, interval)
 
@@ -99,7 +100,7 @@ def sliding_word_counts(
     """Count the words of the last ``window_seconds``, every two seconds, and keep all windows."""
 
     def count(lines: DataFrame) -> DataFrame:
-        return windows.sliding_counts(windows.batch_counts(_words(lines), "word"), "word", window_seconds)
+        return windows.sliding_counts(windows.batch_counts(_words(spread(lines)), "word"), "word", window_seconds)
 
     return accumulate(source.stream(spark), count, ["window_start", "window_end", "word"], output, checkpoint, interval)
 
@@ -113,7 +114,7 @@ def watch_words(
     lateness: str = "1 minute",
 ) -> None:
     """Print sliding word counts as they change. Nothing is stored, and very late lines are ignored."""
-    counts = windows.watermarked_counts(_words(source.stream(spark)), "word", window_seconds, lateness)
+    counts = windows.watermarked_counts(_word_stream(spark, source), "word", window_seconds, lateness)
     preview_stream(counts, checkpoint, interval, "update")
 
 
@@ -139,7 +140,7 @@ def classify_lines(
             .agg(F.count("*").alias("copies"))
             .withColumn("doc_id", F.unhex(F.sha2("body", 256)))
         )
-        values = term_counts(token_occurrences(distinct)).withColumnRenamed("tf", "value")
+        values = as_values(token_occurrences(distinct))
         return (
             model.predict(values, needs_known=F.col("term") != "")
             .groupBy("minute_start", "pre_label")
@@ -153,6 +154,10 @@ def _words(lines: DataFrame) -> DataFrame:
     return lines.select("received_at", F.explode(words(F.col("line_text"))).alias("word"))
 
 
+def _word_stream(spark: SparkSession, source: LineSource) -> DataFrame:
+    return _words(spread(source.stream(spark), source.backlog_bytes(spark)))
+
+
 def _latest_snapshot(spark: SparkSession, prefix: str) -> str | None:
     folder, stem = posixpath.split(prefix)
     matches = [re.fullmatch(rf"{re.escape(stem)}-(\d+)", name) for name in files.list_names(spark, folder or ".")]

@@ -35,7 +35,11 @@ def weekday_counts(
 ) -> DataFrame:
     """Count the orders of each two-second batch by weekday. Corrupt messages are skipped and reported."""
     totals = _weekday_table(spark, output)
-    run_batches(_payloads(spark, source), lambda rows, batch_id: _add_weekdays(totals, rows, batch_id), checkpoint, interval)
+
+    def consume(messages: DataFrame, batch_id: int) -> None:
+        _add_weekdays(totals, spread(messages), batch_id)
+
+    run_batches(_payloads(spark, source), consume, checkpoint, interval)
     return totals.read()
 
 
@@ -75,7 +79,7 @@ def resumed_weekday_counts(
         reporting.show("Warning: stored offsets lie outside the log", outside, REPORTED_PARTITIONS)
 
     def consume(messages: DataFrame, batch_id: int) -> None:
-        unread = offsets.unread_messages(messages, positions, read_other_partitions=True)
+        unread = offsets.unread_messages(spread(messages), positions, read_other_partitions=True)
         _add_weekdays(totals, unread, batch_id)
         with cached(offsets.offset_ranges(unread)) as ranges:
             reporting.show(f"Offsets of micro-batch {batch_id}", ranges, REPORTED_PARTITIONS)
@@ -121,7 +125,7 @@ def sliding_weekday_counts(
     """Count the orders of the last ``window_seconds`` by weekday, every two seconds."""
 
     def count(messages: DataFrame) -> DataFrame:
-        per_batch = windows.batch_counts(decode_orders(messages, ["order_dow"]), "order_dow")
+        per_batch = windows.batch_counts(decode_orders(spread(messages), ["order_dow"]), "order_dow")
         return windows.sliding_counts(per_batch, "order_dow", window_seconds)
 
     keys = ["window_start", "window_end", "order_dow"]
@@ -184,7 +188,7 @@ def event_time_hour_counts(
 
     def count(messages: DataFrame) -> DataFrame:
         return (
-            decode_orders(messages, ["hour"])
+            decode_orders(spread(messages), ["hour"])
             .filter(F.col("hour").isNotNull())
             .groupBy(span_start(event_time, window_seconds).alias("window_start"), "hour")
             .agg(F.count_if(~is_late).alias("on_time_cnt"), F.count_if(is_late).alias("late_cnt"))
@@ -206,7 +210,7 @@ def _weekday_table(spark: SparkSession, folder: str) -> MergeTable:
 def _add_weekdays(totals: MergeTable, messages: DataFrame, batch_id: int) -> None:
     """Merge one micro-batch's counts. Corrupt messages are counted in the same pass, under no weekday."""
     tallies = (
-        decode_orders(spread(messages), ["order_dow"])
+        decode_orders(messages, ["order_dow"])
         .withColumn("order_dow", F.explode_outer(words(F.col("order_dow"))))
         .groupBy(windows.batch_start(), "order_dow")
         .agg(F.count("*").alias("cnt"), F.count_if("is_corrupt").alias("corrupt_cnt"))

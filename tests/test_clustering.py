@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 
 from basketloom.jobs import clustering
-from basketloom.operators import kmeans
+from basketloom.operators import kmeans, sparse_blocks
+from basketloom.operators.term_weights import WeightedCorpus
 from basketloom.plans import news, news_sql
-from basketloom.sources.scratch import materialize
 from basketloom.sources.tables import table_path
 from tests.support import assert_same_rows, frame, rows_of, run_sql, side_by_side, stored_rows, write_tables
 
@@ -119,18 +119,26 @@ def test_new_documents_go_to_the_nearest_stored_centre(spark, corpora):
 def test_a_vocabulary_too_large_to_broadcast_gives_the_same_clusters(spark, corpora):
     (corpus,) = corpora["awkward"]
     sources = [table_path(corpus.folder, name) for name in ("news_labeled", "seg_dictionary")]
-    values = materialize(clustering.corpus_terms(spark, *sources).vectors())
+    weighted = clustering.weigh_corpus(spark, *sources)
 
     def check(max_iterations, max_dense_cells):
-        clusters = kmeans.fixed_start_kmeans(values, [3], max_iterations, max_dense_cells).drop("k")
+        clusters = kmeans.fixed_start_kmeans(weighted, [3], max_iterations, max_dense_cells).drop("k")
         assert_same_rows(clusters, corpus.results(corpus.lloyd(3, max_iterations)))
 
     side_by_side(check, {"joins": (20, 0), "joins, cut short": (1, 0), "dense, cut short": (1, 10**6)})
 
 
+def test_sums_of_many_tasks_may_be_added_up_on_the_cluster(spark, corpora, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_COLLECTED_CELLS", 0)
+    monkeypatch.setattr(sparse_blocks, "CELLS_PER_PIECE", 500)
+    monkeypatch.setattr(sparse_blocks, "DOCUMENTS_PER_BLOCK", 3)
+    (corpus,) = corpora["ordinary"]
+    assert_same_rows(news.kmeans_fixed_start(spark, corpus.folder), corpus.results(corpus.lloyd(10)))
+
+
 def test_ties_go_to_the_smaller_cluster_and_the_other_stays_empty(spark):
-    values = frame(spark, [(doc_id, "a", 2.0) for doc_id in range(4)], "doc_id bigint, term string, value double")
-    assert rows_of(kmeans.fixed_start_kmeans(values, [2])) == [(2, doc_id, 0, 0.0) for doc_id in range(4)]
+    copies = WeightedCorpus.fit(frame(spark, [(doc_id, "a") for doc_id in range(4)], "doc_id bigint, term string"), 9)
+    assert rows_of(kmeans.fixed_start_kmeans(copies, [2])) == [(2, doc_id, 0, 0.0) for doc_id in range(4)]
 
 
 def test_hashed_clusters_hold_without_hashing(spark, data_dir, odd_dir, capsys):

@@ -1,10 +1,13 @@
+import random
+
 import pytest
 
 from basketloom.jobs import recommender
-from basketloom.operators import recommendations
+from basketloom.operators import candidates, recommendations
+from basketloom.plans import ratings as rating_queries
 from basketloom.plans import ratings_sql
 from basketloom.sources.tables import table_path
-from tests.support import assert_same_rows, frame, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, run_sql, side_by_side, write_tables
 
 # Norms are 5, 5, 3 and 5. The cosines are 12/25 for ann and bo, 4/15 for ann and cy, 2/5 for bo and cy.
 RATINGS = [
@@ -49,6 +52,34 @@ def test_scores_rank_as_numbers_and_tie_at_nine_places(spark):
     assert rows_of(ranked.select("item_rank", "item_id")) == [(1, 3), (2, 1), (3, 2)]
 
 
+@pytest.mark.parametrize(
+    "values", [[1.0, 2.0, 5.0], [-2.0, 0.0, 3.0], [3.0, 3.0 + 1e-11, 3.0 + 2e-11]], ids=["stars", "signed", "near ties"]
+)
+def test_lists_are_exact_when_neighbours_rated_nearly_everything(spark, tmp_path, monkeypatch, values):
+    monkeypatch.setattr(candidates, "LONG_LIST", 40)
+    draw = random.Random(6)
+    lengths = {**{user: draw.randint(1, 6) for user in range(80)}, 100: 480, 101: 90, 102: 60}
+    rated = [(user, item) for user, length in lengths.items() for item in draw.sample(range(500), length)]
+    folder = write_tables(tmp_path, ratings=[(*key, draw.choice(values), None) for key in rated])
+
+    def check(query, statement):
+        assert_matches_sql(query(spark, folder), statement, folder)
+
+    cases = {
+        "sum": (rating_queries.recommend_items, ratings_sql.RECOMMEND_ITEMS),
+        "other strategies": (rating_queries.recommend_by_strategy, ratings_sql.RECOMMEND_BY_STRATEGY),
+        "all offers": (rating_queries.neighbor_candidates, ratings_sql.NEIGHBOR_CANDIDATES),
+    }
+    side_by_side(check, cases)
+
+
+def test_a_neighbour_who_rated_everything_does_not_offer_everything(spark):
+    rated = [(0, item, 1.0 + item % 5) for item in range(10_000)] + [(user, user, 1.0) for user in range(1, 101)]
+    links = frame(spark, [(user, 0, 0.5) for user in range(1, 101)], "user_id int, user_v int, sim double")
+    offers = candidates.Candidates(frame(spark, rated, "user_id int, item_id int, rating double")).for_top(links, 50)
+    assert 100 * 50 <= offers.count() <= 100 * 51
+
+
 def test_unknown_strategy_is_refused(spark):
     with pytest.raises(ValueError, match="median"):
         recommendations.combine_scores(frame(spark, [], "user_id int, item_id int, score double"), ["median"])
