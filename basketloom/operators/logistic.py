@@ -1,22 +1,32 @@
-"""Binary logistic regression on named numeric columns, fitted by MLlib."""
+"""Binary logistic regression on a few named numeric columns of a very long table.
+
+With eight features, the gradient and the Hessian are some fifty sums, which one aggregation
+delivers. Newton's method then converges in about seven scans, where MLlib's quasi-Newton solvers,
+which are built for millions of features, take fifty to several hundred.
+"""
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 INTERCEPT = "intercept"
 COEFFICIENTS = "feature string, coefficient double"
-UNTIL_CONVERGED = 500
-TOLERANCE = 1e-7
+UNTIL_CONVERGED = 100
+# The fit stops when the next step promises to lower the mean loss by less than this.
+TOLERANCE = 1e-10
+MAX_SWEEPS = 10_000
+# Spark generates no fused code for very wide aggregations, which costs more than another scan.
+SUMS_PER_SCAN = 64
 
 
 @dataclass(frozen=True)
@@ -66,14 +76,31 @@ def fit_logistic(
     ``penalty`` is the strength of an elastic net on the standardised weights, and ``l1_share``
     its mix from ridge (0) to lasso (1). The intercept is never penalised.
     """
-    if not has_both_labels(rows):
+    positive_share, means, deviations = rows.agg(
+        F.avg("label"), F.array(*map(F.avg, features)), F.array(*map(F.stddev_samp, features))
+    ).first()
+    if positive_share in (None, 0, 1):
         return None
-    estimator = LogisticRegression(
-        maxIter=max_iterations, regParam=penalty, elasticNetParam=l1_share, tol=TOLERANCE
-    )
-    fitted = estimator.fit(rows.select("label", array_to_vector(feature_array(features)).alias("features")))
-    weights = dict(zip(features, fitted.coefficients.toArray().tolist()))
-    return LogisticModel(weights, fitted.intercept, fitted.summary.objectiveHistory)
+    scales = [1 / deviation if deviation else 0.0 for deviation in deviations]
+    objective = _Objective(rows, features, means, scales, penalty * l1_share, penalty * (1 - l1_share))
+
+    weights = np.array([math.log(positive_share / (1 - positive_share))] + [0.0] * len(features))
+    loss, gradient, hessian = objective.evaluate(weights)
+    losses, step_size = [loss], 1.0
+    while len(losses) <= max_iterations:
+        step, promised_gain = objective.newton_step(weights, gradient, hessian)
+        if step_size * promised_gain < TOLERANCE:
+            break
+        loss, *derivatives = objective.evaluate(weights + step_size * step)
+        if loss < losses[-1]:
+            weights, (gradient, hessian) = weights + step_size * step, derivatives
+            losses.append(loss)
+            step_size = 1.0
+        else:
+            step_size /= 2
+
+    unscaled = weights[1:] * scales
+    return LogisticModel(dict(zip(features, unscaled.tolist())), float(weights[0] - unscaled @ means), losses)
 
 
 def fit_side_by_side(
@@ -97,3 +124,69 @@ def loss_table(spark: SparkSession, model: LogisticModel | None) -> DataFrame:
     losses = model.losses if model else []
     columns = [pa.array(range(len(losses)), pa.int32()), pa.array(losses, pa.float64())]
     return spark.createDataFrame(pa.table(columns, ["iteration", "loss"]))
+
+
+class _Objective:
+    """Mean log loss plus penalty, as a function of the intercept and the standardised weights."""
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        features: Sequence[str],
+        means: Sequence[float],
+        scales: Sequence[float],
+        lasso: float,
+        ridge: float,
+    ) -> None:
+        columns = [F.lit(1.0)] + [(F.col(name) - mean) * scale for name, mean, scale in zip(features, means, scales)]
+        self._rows = rows.select("label", *[column.alias(f"x{i}") for i, column in enumerate(columns)])
+        is_penalised = np.arange(len(columns)) > 0
+        self._lasso, self._ridge = lasso * is_penalised, ridge * is_penalised
+
+    def evaluate(self, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The objective, and the gradient and Hessian of its smooth part."""
+        size, upper = len(weights), np.triu_indices(len(weights))
+        amounts = [
+            "1.0D",
+            "greatest(log_odds, 0) + log1p(exp(-abs(log_odds))) - label * log_odds",
+            *[f"(chance - label) * x{i}" for i in range(size)],
+            *[f"variance * x{i} * x{j}" for i, j in zip(*upper)],
+        ]
+        # As a column rather than as literals, the weights leave the generated code the same in
+        # every step, so it is compiled only once.
+        as_column = F.explode(F.from_json(F.lit(json.dumps([weights.tolist()])), "array<array<double>>"))
+        rows = (
+            self._rows.withColumn("weights", as_column)
+            .selectExpr("*", " + ".join(f"weights[{i}] * x{i}" for i in range(size)) + " AS log_odds")
+            .selectExpr("*", "1 / (1 + exp(-log_odds)) AS chance")
+            .selectExpr("*", "chance * (1 - chance) AS variance")
+        )
+        totals = []
+        for start in range(0, len(amounts), SUMS_PER_SCAN):
+            sums = ", ".join(f"sum({amount})" for amount in amounts[start : start + SUMS_PER_SCAN])
+            totals += rows.selectExpr(f"array({sums})").first()[0]
+
+        (_, loss), gradient, triangle = np.split(np.array(totals) / totals[0], [2, 2 + size])
+        hessian = np.zeros((size, size))
+        hessian[upper] = hessian.T[upper] = triangle
+        penalty = self._lasso @ np.abs(weights) + self._ridge @ weights**2 / 2
+        return float(loss + penalty), gradient + self._ridge * weights, hessian + np.diag(self._ridge)
+
+    def newton_step(self, weights: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> tuple[np.ndarray, float]:
+        """The step to the minimum of the local quadratic model, and what it gains to first order.
+
+        Under a lasso that minimum is found by coordinate descent (Friedman et al., 2010).
+        """
+        if not self._lasso.any():
+            step = np.linalg.lstsq(hessian, -gradient, rcond=1e-13)[0]
+            return step, -gradient @ step
+        target = weights.copy()
+        for _ in range(MAX_SWEEPS):
+            before = target.copy()
+            for i in np.flatnonzero(hessian.diagonal()):
+                pull = hessian[i, i] * target[i] - gradient[i] - hessian[i] @ (target - weights)
+                target[i] = math.copysign(max(abs(pull) - self._lasso[i], 0), pull) / hessian[i, i]
+            if np.abs(target - before).max() < TOLERANCE:
+                break
+        step = target - weights
+        return step, self._lasso @ (np.abs(weights) - np.abs(target)) - gradient @ step

@@ -2,10 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 
 from basketloom.functions.numbers import split_name
 from basketloom.jobs import purchase_model as jobs
 from basketloom.operators import roc
+from basketloom.operators.logistic import fit_logistic
 from basketloom.operators.purchase_labels import FEATURES, PAIR_FEATURES
 from basketloom.plans import baskets_sql, purchases, purchases_sql
 from basketloom.sources.tables import table_path
@@ -116,6 +119,26 @@ def test_penalised_models_reach_their_least_objective(spark, folder, pairs):
         assert objective(as_weights(fitted[fitted.penalty == name]), share) == pytest.approx(least, abs=1e-5)
 
 
+@pytest.mark.parametrize(("penalty", "l1_share"), [(0.0, 0.0), (0.05, 0.5)])
+def test_fit_agrees_with_mllib(spark, penalty, l1_share):
+    draw = np.random.default_rng(3)
+    x = draw.normal(size=(400, 3)) * [1, 50, 0.1]
+    labels = (x @ [1, -0.02, 0] + draw.logistic(size=len(x)) > 1).astype(int).tolist()
+    rows = frame(spark, zip(labels, *x.T.tolist(), [7.0] * len(x)), "label int, a double, b double, c double, d double")
+    model = fit_logistic(rows, list("abcd"), penalty=penalty, l1_share=l1_share)
+    vectors = VectorAssembler(inputCols=list("abcd"), outputCol="features").transform(rows.coalesce(1))
+    expected = LogisticRegression(regParam=penalty, elasticNetParam=l1_share, tol=1e-12).fit(vectors)
+    assert [model.intercept, *model.weights.values()] == pytest.approx([expected.intercept, *expected.coefficients], abs=1e-4)
+
+
+def test_separable_rows_with_a_repeated_feature_and_an_outlier_give_finite_weights(spark):
+    values = [*range(20), 10_000]
+    rows = frame(spark, [(int(value > 17), value, value) for value in values], "label int, a int, copy int").coalesce(1)
+    model = fit_logistic(rows, ["a", "copy"])
+    assert np.isfinite([model.intercept, *model.weights.values()]).all()
+    assert model.losses == sorted(model.losses, reverse=True) and model.losses[-1] < 1e-6
+
+
 def test_feature_sets_are_compared_on_held_out_users(spark, folder, pairs):
     rows = pairs.merge(run_sql(baskets_sql.USER_PRODUCT_FEATURES, folder).to_pandas(), on=KEY).dropna(subset=PAIR_FEATURES)
     sides = {"train": rows[rows.user_id % 10 < 7], "test": rows[rows.user_id % 10 >= 7]}
