@@ -142,7 +142,7 @@ def _add_option(options: argparse.ArgumentParser, name: str, kind: type, default
     else:
         options.add_argument(flag, type=kind, default=default, help="default: %(default)s")
     if name == "interval":
-        options.add_argument("--drain", dest=name, action="store_const", const=None, help="end when the source is empty")
+        options.add_argument("--drain", dest=name, action="store_const", const=None, help="end with the source")
 
 
 def _argument(options: argparse.Namespace, name: str, kind: type) -> object:

@@ -92,8 +92,7 @@ def refresh_neighbors(spark: SparkSession, store: str, links: str, neighbors: in
     if table.last_batch < 0:
         new = exact_neighbors(current, neighbors)
     else:
-        reflected = ratings.read(before_batch=table.last_batch + 1)
-        changed = current.join(reflected, [*RATING_KEY, "rating"], "left_anti")
+        changed = ratings.written_after(table.last_batch)
         changed_users = materialize(changed.select("user_id").distinct(), "changed_users")
         new = NeighborSearch(current, neighbors).refresh(old, changed_users)
 

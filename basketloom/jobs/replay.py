@@ -28,5 +28,6 @@ def replay_unread(
     messages = read_table(spark, log, schemas.ORDER_MESSAGES)
     if start_offsets is not None:
         return offsets.unread_messages(messages, offsets.explicit_positions(spark, start_offsets))
-    stored = read_table(spark, commits, schemas.OFFSET_COMMITS) if commits else empty_table(spark, schemas.OFFSET_COMMITS)
+    schema = schemas.OFFSET_COMMITS
+    stored = read_table(spark, commits, schema) if commits else empty_table(spark, schema)
     return offsets.unread_messages(messages, offsets.start_positions(messages, stored, group_id, reset, ignore_stored))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.operators.partitioning import estimated_bytes
+from basketloom.operators.partitioning import estimated_bytes, is_stored
 from basketloom.sources.scratch import materialize
 
 # A key is hot if it holds more than one in this many rows, so fewer keys than this can be hot.
@@ -21,8 +21,8 @@ def can_broadcast(table: DataFrame) -> bool:
 
 
 def stored_if_large(table: DataFrame) -> DataFrame:
-    """The table as it is if its plan shows that it can be broadcast, else stored and thus measured."""
-    return table if can_broadcast(table) else materialize(table, "lookup")
+    """Store a derived table, and thus measure it, unless its plan shows that it can be broadcast."""
+    return table if can_broadcast(table) or is_stored(table) else materialize(table, "lookup")
 
 
 def attach(

@@ -143,8 +143,8 @@ def random_start_kmeans(
         .select("doc_id", "cluster_id", _without_residue(F.col("sq_dist")))
     )
     cluster_ids, used = means.nonzero()
-    entries = pa.table({"cluster_id": cluster_ids.astype(np.int32), "dimension": used, "weight": means[cluster_ids, used]})
-    centres = vectors.sparkSession.createDataFrame(entries).join(dimensions, "dimension")
+    entries = {"cluster_id": cluster_ids.astype(np.int32), "dimension": used, "weight": means[cluster_ids, used]}
+    centres = vectors.sparkSession.createDataFrame(pa.table(entries)).join(dimensions, "dimension")
     return clusters, centres.select("cluster_id", "term", "weight")
 
 
@@ -210,7 +210,8 @@ def _stored_for_mllib(vectors: DataFrame, width: int) -> DataFrame:
     path = scratch_path(vectors.sparkSession, "vectors")
     sparse = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(width).alias("size"), "indices", "values")
     vectors.select("doc_id", sparse.alias("features")).write.parquet(path)
-    return vectors.sparkSession.read.schema(StructType().add("doc_id", "long").add("features", VectorUDT())).parquet(path)
+    schema = StructType().add("doc_id", "long").add("features", VectorUDT())
+    return vectors.sparkSession.read.schema(schema).parquet(path)
 
 
 def _cluster_with_dense_centres(vectors: DataFrame, width: int, ks: Sequence[int], max_iterations: int) -> DataFrame:

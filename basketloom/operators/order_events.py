@@ -110,7 +110,9 @@ def reconcile(streamed: DataFrame, headers: DataFrame) -> DataFrame:
     stored = F.struct(*[F.col(column).cast("string").alias(field) for field, column in HEADER_COLUMNS.items()])
     headers = headers.select(F.col("order_id").cast("string"), stored.alias("header"))
     is_known = F.col("header").isNotNull()
-    differences = [F.when(is_known & ~F.col(field).eqNullSafe(F.col("header")[field]), field) for field in HEADER_COLUMNS]
+    differences = [
+        F.when(is_known & ~F.col(field).eqNullSafe(F.col("header")[field]), field) for field in HEADER_COLUMNS
+    ]
     outcome = F.when(~is_known, "new").when(F.size("changed_fields") == 0, "same").otherwise("changed")
     return (
         streamed.join(headers, "order_id", "left")

@@ -16,6 +16,14 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_stored(table: DataFrame) -> bool:
+    """Whether a table is only a choice of rows and columns from files."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
 def fit_task_count(spark: SparkSession, wanted: int) -> int:
     """``wanted``, lowered to what is worth scheduling and raised so that all cores get as many tasks."""
     cores = spark.sparkContext.defaultParallelism

@@ -107,6 +107,10 @@ class MergeTable:
             rows = rows.join(keys, keys.columns, "left_semi")
         return (self._combine(rows) if len(parts) > 1 else rows).select(self.schema.names)
 
+    def written_after(self, batch_id: int) -> DataFrame:
+        """Rows for every key that changed after a batch, and for keys that were folded in with them."""
+        return self._scan([part for part in self._live if part.last_batch > batch_id])
+
     def obsolete_folders(self) -> list[str]:
         """Folders that no reader or replay needs any more, for a retention job to clear."""
         needed = {*self._live, *self._parts_before(self.last_batch)}

@@ -109,7 +109,8 @@ class _BatchGate:
             return
         until = newest - lag_seconds
         partition = f"closed_until={until}"
-        due = waiting.filter(F.col("batch_second") < until).withColumn("batch_start", F.timestamp_seconds("batch_second"))
+        due = waiting.filter(F.col("batch_second") < until)
+        due = due.withColumn("batch_start", F.timestamp_seconds("batch_second"))
         failures = (
             due.filter(F.col("bad_position").isNotNull())
             .groupBy("batch_start")

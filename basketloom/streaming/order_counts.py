@@ -83,8 +83,12 @@ def resumed_weekday_counts(
         _add_weekdays(totals, unread, batch_id)
         with cached(offsets.offset_ranges(unread)) as ranges:
             reporting.show(f"Offsets of micro-batch {batch_id}", ranges, REPORTED_PARTITIONS)
-            commit = {"group_id": F.lit(group_id), "next_offset": F.col("until_offset"), "committed_at": F.now()}
-            stored.merge(ranges.withColumns(commit))
+            reached = ranges.select(*offsets.PARTITION, F.col("until_offset").alias("next_offset"))
+            if batch_id == 0:
+                # Idle partitions get an offset too, or their topic would be reset at the next start.
+                reached = reached.union(positions.select(*offsets.PARTITION, "start_offset"))
+            commit = reached.withColumns({"group_id": F.lit(group_id), "committed_at": F.current_timestamp()})
+            stored.merge(offsets.latest_commits(commit))
 
     run_batches(source.seek(positions).stream(spark).drop("msg_key", "sent_at"), consume, checkpoint, interval)
     return totals.read()
@@ -97,9 +101,11 @@ def offset_ledger(
     batch = [F.lit(source.required_group()).alias("group_id"), windows.batch_start()]
     ledger = MergeTable(spark, output, LEDGER, offsets.merge_ranges)
     positions = source.stream(spark).select(*offsets.PARTITION, "msg_offset", "received_at")
-    run_batches(
-        positions, lambda rows, batch_id: ledger.merge(offsets.offset_ranges(rows, batch), batch_id), checkpoint, interval
-    )
+
+    def record(messages: DataFrame, batch_id: int) -> None:
+        ledger.merge(offsets.offset_ranges(messages, batch), batch_id)
+
+    run_batches(positions, record, checkpoint, interval)
     return ledger.read()
 
 

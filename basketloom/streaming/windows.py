@@ -34,7 +34,9 @@ def sliding_counts(counts: DataFrame, key: str, length: int, slide: int = BATCH_
     return _with_bounds(totals, key, length)
 
 
-def sliding_repeats(counts: DataFrame, key: str, length: int, slide: int = BATCH_SECONDS, at_least: int = 2) -> DataFrame:
+def sliding_repeats(
+    counts: DataFrame, key: str, length: int, slide: int = BATCH_SECONDS, at_least: int = 2
+) -> DataFrame:
     """The rows of :func:`sliding_counts` that reach ``at_least``, without producing the others.
 
     A key's count changes only where one of its batches enters or leaves the window. A running sum
@@ -78,7 +80,5 @@ def _check_window(length: int, slide: int) -> None:
 
 
 def _with_bounds(totals: DataFrame, key: str, length: int) -> DataFrame:
-    start = F.col("start")
-    return totals.select(
-        F.timestamp_seconds(start).alias("window_start"), F.timestamp_seconds(start + length).alias("window_end"), key, "cnt"
-    )
+    start, end = F.timestamp_seconds("start"), F.timestamp_seconds(F.col("start") + length)
+    return totals.select(start.alias("window_start"), end.alias("window_end"), key, "cnt")

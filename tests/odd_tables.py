@@ -36,7 +36,8 @@ def _ratings(draw):
         for _ in range(300)
     ]
     rows += [(user, 0, 3.0, at(user % 3 or None)) for user in range(100, 170)]
-    rows += [(196, 1, 2.0, at(9)), (196, 1, 4.0, at(9)), (196, 1, 5.0, None), (196, 1, NAN, at(99)), (721, 1, 3.0, None)]
+    rows += [(196, 1, 2.0, at(9)), (196, 1, 4.0, at(9)), (196, 1, 5.0, None), (196, 1, NAN, at(99))]
+    rows += [(721, 1, 3.0, None)]
     rows += [(None, 1, 1.0, at(0)), (196, None, 1.0, at(0)), (196, 2, None, None), (5, 5, INFINITY, at(50))]
     rows += [(900, 1, 0.0, at(0)), (900, 2, 0.0, at(0)), (901, 999, 5.0, at(0)), (902, 3, -INFINITY, at(0))]
     return rows + rows[:20]
@@ -67,12 +68,14 @@ RATING_LINES = [
 
 
 def _baskets(draw):
-    gaps = ["", "15.0", "15.9", "-1.5", "7", "3.", "NA", "3,0", " 6.0", "6.0\n", "1e2", "1234567890", None, "2.0", "9.0"]
+    gaps = ["", "15.0", "15.9", "-1.5", "7", "3.", "NA", "3,0", " 6.0", "6.0\n", "1e2", "1234567890"]
+    gaps += [None, "2.0", "9.0"]
     orders, priors, trains = [], [], []
     for user in [163668, 1636680, -7, None, *range(1, 40)]:
         for number in [1, 2, 2, 10, None, 0][: draw.randint(1, 6)]:
             order = len(orders) * 13 - 20
-            orders.append((order, user, draw.choice(["prior"] * 8 + [None]), number, 1, draw.choice([8, None]), draw.choice(gaps)))
+            eval_set, hour = draw.choice(["prior"] * 8 + [None]), draw.choice([8, None])
+            orders.append((order, user, eval_set, number, 1, hour, draw.choice(gaps)))
             for place in range(draw.randrange(6)):
                 product = draw.choice([1, 1, None, *range(2, 14)])
                 priors.append((order, product, draw.choice([place + 1] * 5 + [None]), draw.choice([0, 1, 1, 2, None])))
@@ -122,7 +125,8 @@ def _labeled_news(draw):
     for _ in range(40):
         label = draw.choice(["sport", "sport", "science", "science", "Sport"])
         texts.append(" ".join(draw.choices(topics[label] + ["𠀀𠀁"], k=draw.randint(1, 9))) + "##@@##" + label)
-    texts += [None, "", "no label", "足球##@@##", "##@@##sport", " 足球  比赛 ##@@##sport ##@@##x", f"a\tb{WIDE_SPACE}c##@@##𠀀"]
+    texts += [None, "", "no label", "足球##@@##", "##@@##sport", " 足球  比赛 ##@@##sport ##@@##x"]
+    texts += [f"a\tb{WIDE_SPACE}c##@@##𠀀"]
     rows = list(enumerate(texts + texts[:2], -6))
     return rows + [(100, "unheard of##@@##puzzles"), (105, "足球 " * 2000 + "##@@##sport"), (101, "z##@@##ｚ")]
 

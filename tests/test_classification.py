@@ -51,7 +51,8 @@ def test_hashed_counts(spark, request, folder):
 
 def test_parameters_of_a_tiny_model(spark):
     documents = frame(spark, [("x",), ("y",), ("y",)], "label string")
-    values = frame(spark, [("x", "a", 3), ("y", "b", 3), ("y", "a", 1), ("y", "b", 3)], "label string, term string, value int")
+    counts = [("x", "a", 3), ("y", "b", 3), ("y", "a", 1), ("y", "b", 3)]
+    values = frame(spark, counts, "label string, term string, value int")
     assert_same_rows(
         LabelStatistics(documents, values).parameter_table(),
         [
@@ -103,7 +104,8 @@ def test_labels_may_fill_several_pages(spark, odd_dir, monkeypatch):
 
 def test_label_index_refuses_null_and_unknown_labels(spark):
     index = corpus.index_labels(frame(spark, [("b",), ("b",), ("a",)], "label string"))
-    assert rows_of(corpus.apply_label_index(frame(spark, [("a",), ("b",)], "label string"), index)) == [("a", 1), ("b", 0)]
+    known = frame(spark, [("a",), ("b",)], "label string")
+    assert rows_of(corpus.apply_label_index(known, index)) == [("a", 1), ("b", 0)]
     for label in ("c", None):
         with pytest.raises(Exception, match="label is not in the index"):
             corpus.apply_label_index(frame(spark, [(label,)], "label string"), index).collect()

@@ -102,7 +102,7 @@ def test_an_item_that_everyone_rated_does_not_pair_everyone(spark):
 def test_refresh_equals_a_rebuild(spark):
     before = skewed_ratings(3, [1.0, 2.0, 5.0])
     changes = [(4, 0, 5.0), (4, 33, 4.0), (9, 1, 0.0), (1000, 7, 5.0), (7777, 0, 5.0), (7777, 2, 1.0)]
-    after = [(*key, rating) for key, rating in {(user, item): rating for user, item, rating in before + changes}.items()]
+    after = list({row[:2]: row for row in before + changes}.values())
     links = frame(spark, brute_force_neighbors(before), "user_id bigint, user_v bigint, sim double, neighbor_rank int")
     changed_users = frame(spark, {(user,) for user, _, _ in changes}, "user_id bigint")
 

@@ -9,10 +9,11 @@ from tests.support import at, rows_of, write_tables
 
 @pytest.fixture(scope="module")
 def log_dir(tmp_path_factory):
+    stored = {"low": 5, "mid": 15, "high": 99}
     return write_tables(
         tmp_path_factory.mktemp("log"),
         order_messages=[("orders", 0, offset, None, "{}", None, at(offset)) for offset in range(10, 20)],
-        offset_commits=[(group, "orders", 0, offset, at(0)) for group, offset in {"low": 5, "mid": 15, "high": 99}.items()],
+        offset_commits=[(group, "orders", 0, offset, at(0)) for group, offset in stored.items()],
     )
 
 

@@ -68,7 +68,8 @@ def least_loss(rows):
 
 def area(labels, scores):
     negatives, positives = np.sort(np.asarray(scores)[labels == 0]), np.asarray(scores)[labels == 1]
-    return np.mean(np.searchsorted(negatives, positives) + np.searchsorted(negatives, positives, "right")) / 2 / len(negatives)
+    below, up_to = [np.searchsorted(negatives, positives, side) for side in ("left", "right")]
+    return np.mean(below + up_to) / 2 / len(negatives)
 
 
 def as_weights(coefficients):
@@ -81,7 +82,8 @@ def test_quick_model_is_close_to_the_best_and_reports_on_itself(spark, folder, p
     train = scored[scored.split_name == "train"]
 
     assert len(scored) == len(pairs)
-    assert scored.probability.to_numpy() == pytest.approx(probabilities(scored, as_weights(run.coefficients.toPandas())))
+    weights = as_weights(run.coefficients.toPandas())
+    assert scored.probability.to_numpy() == pytest.approx(probabilities(scored, weights))
     assert log_loss(train.label, train.probability) <= 1.03 * least_loss(train)
     assert run.losses.toPandas().loss.iloc[-1] == pytest.approx(log_loss(train.label, train.probability))
     areas = dict(run.roc_areas.select("split_name", "auc").collect())
@@ -128,7 +130,8 @@ def test_fit_agrees_with_mllib(spark, penalty, l1_share):
     model = fit_logistic(rows, list("abcd"), penalty=penalty, l1_share=l1_share)
     vectors = VectorAssembler(inputCols=list("abcd"), outputCol="features").transform(rows.coalesce(1))
     expected = LogisticRegression(regParam=penalty, elasticNetParam=l1_share, tol=1e-12).fit(vectors)
-    assert [model.intercept, *model.weights.values()] == pytest.approx([expected.intercept, *expected.coefficients], abs=1e-4)
+    assert model.intercept == pytest.approx(expected.intercept, abs=1e-4)
+    assert list(model.weights.values()) == pytest.approx(list(expected.coefficients), abs=1e-4)
 
 
 def test_separable_rows_with_a_repeated_feature_and_an_outlier_give_finite_weights(spark):
@@ -140,7 +143,8 @@ def test_separable_rows_with_a_repeated_feature_and_an_outlier_give_finite_weigh
 
 
 def test_feature_sets_are_compared_on_held_out_users(spark, folder, pairs):
-    rows = pairs.merge(run_sql(baskets_sql.USER_PRODUCT_FEATURES, folder).to_pandas(), on=KEY).dropna(subset=PAIR_FEATURES)
+    pair_features = run_sql(baskets_sql.USER_PRODUCT_FEATURES, folder).to_pandas()
+    rows = pairs.merge(pair_features, on=KEY).dropna(subset=PAIR_FEATURES)
     sides = {"train": rows[rows.user_id % 10 < 7], "test": rows[rows.user_id % 10 >= 7]}
     results = purchases.purchase_model_cross_features(spark, folder).collect()
     assert len(results) == 4
@@ -190,7 +194,8 @@ def test_split_is_fair_within_labels_and_products(spark, data_dir):
     split = purchases.split_purchase_pairs(spark, data_dir)
     assert_same_rows(split.drop("split_name"), run_sql(purchases_sql.LABEL_PAIRS, data_dir))
     rows = split.toPandas()
-    for part in (rows, rows[rows.label == 0], rows[rows.label == 1], rows[rows.product_id == rows.product_id.mode()[0]]):
+    best_seller = rows[rows.product_id == rows.product_id.mode()[0]]
+    for part in (rows, rows[rows.label == 0], rows[rows.label == 1], best_seller):
         assert abs((part.split_name == "train").sum() - 0.7 * len(part)) <= 4 * np.sqrt(0.21 * len(part))
 
 

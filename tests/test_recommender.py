@@ -48,7 +48,8 @@ def test_other_strategies(lists):
 
 def test_scores_rank_as_numbers_and_tie_at_nine_places(spark):
     scores = [("sum", 1, item, score) for item, score in enumerate([0.0005, 9.8, 9.8 + 1e-12, 10.5])]
-    ranked = recommendations.top_items(frame(spark, scores, "strategy string, user_id int, item_id int, score double"), 3)
+    scores = frame(spark, scores, "strategy string, user_id int, item_id int, score double")
+    ranked = recommendations.top_items(scores, 3)
     assert rows_of(ranked.select("item_rank", "item_id")) == [(1, 3), (2, 1), (3, 2)]
 
 

@@ -49,9 +49,10 @@ def test_without_a_dictionary_the_job_gives_character_pairs(spark, odd_dir):
 
 def test_best_path_matches_a_plain_search(spark, unbroadcast, small_dir, odd_dir, empty_dir, tmp_path):
     draw = random.Random(4)
+    words = [("".join(draw.choices("甲乙丙", k=draw.randint(1, 4))), draw.choice([1, 2, 4])) for _ in range(25)]
     many_ties = write_tables(
         tmp_path,
-        seg_dictionary=[("".join(draw.choices("甲乙丙", k=draw.randint(1, 4))), draw.choice([1, 2, 4])) for _ in range(25)],
+        seg_dictionary=words,
         news_raw=[(number, "".join(draw.choices("甲乙丙甲乙丙丁，a", k=40))) for number in range(200)],
     )
 
@@ -98,7 +99,8 @@ def test_new_words_restore_hidden_word_boundaries(spark, data_dir):
     found = dict(rows_of(segment_with_new_words(documents, load(spark, data_dir, "seg_dictionary"))))
 
     def han_words(segmented):
-        return {(doc_id, word) for doc_id, words in segmented.items() for word in words if regex.fullmatch(r"\p{Han}{2,}", word)}
+        entries = {(doc_id, word) for doc_id, words in segmented.items() for word in words}
+        return {(doc_id, word) for doc_id, word in entries if regex.fullmatch(r"\p{Han}{2,}", word)}
 
     wanted, got = han_words(truth), han_words(found)
     new_wanted, new_got = [{entry for entry in words if entry[1] not in known} for words in (wanted, got)]

@@ -22,7 +22,8 @@ def key_counts(rows):
 
 
 def largest_task_share(table):
-    return max(len(part) for part in table.select(F.spark_partition_id().alias("task"), "*").toPandas().groupby("task").groups.values()) / ROWS
+    tasks = table.select(F.spark_partition_id().alias("task"), "*").toPandas().task
+    return tasks.value_counts().max() / ROWS
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

@@ -19,13 +19,14 @@ COUNTS = "word string, cnt bigint"
 
 
 def test_catalog_tables_of_text_are_cast_to_the_declared_types(spark):
-    frame(spark, [("1", "x", "4.5", "extra")], "user_id string, item_id string, rating string, other string").createTempView("text_ratings")
+    schema = "user_id string, item_id string, rating string, other string"
+    frame(spark, [("1", "x", "4.5", "extra")], schema).createTempView("text_ratings")
     table = read_table(spark, "text_ratings", schemas.RATINGS, ["user_id", "item_id", "rating"])
     assert rows_of(table) == [(1, None, 4.5)]
 
 
 def test_count_lines_bring_any_word_back(spark, tmp_path):
-    words = ["", ",", "a,1)", "(", '"q"', "two\nlines\r", "\\n", "﷐n", "﷐\n", "𠀀", " "]
+    words = ["", ",", "a,1)", "(", '"q"', "two\nlines\r", "\\n", "\ufdd0n", "\ufdd0\n", "𠀀", " "]
     counts = [(word, 10**number) for number, word in enumerate(words)]
     write_count_lines(frame(spark, counts, COUNTS), str(tmp_path / "counts"))
     assert rows_of(read_count_lines(spark, str(tmp_path / "counts"))) == rows_of(counts)

@@ -114,7 +114,8 @@ def test_ingestion_appends_by_name_and_survives_a_crash(spark, odd_dir, tmp_path
         result = feed.run_with_a_crash(
             shuffled(odd_dir, feed.table), lambda: ingest.ingest_orders(spark, feed.messages, table, **feed.drain)
         )
-        assert_matches_sql(result.select("order_id", "user_id", "is_corrupt"), streams_sql.STREAM_INGEST_ORDERS, odd_dir)
+        in_order = result.select("order_id", "user_id", "is_corrupt")
+        assert_matches_sql(in_order, streams_sql.STREAM_INGEST_ORDERS, odd_dir)
 
     side_by_side(check, {"new table": ("created_on_first_use",), "existing table": ("reordered",)})
 
@@ -165,9 +166,8 @@ def test_resumed_group_commits_what_it_has_counted(spark, odd_dir, tmp_path, cap
     assert_matches_sql(run("first"), streams_sql.STREAM_WEEKDAY_COUNTS_RESUMED, odd_dir)
 
     ends = "SELECT topic, msg_partition, max(msg_offset) + 1 FROM order_messages GROUP BY 1, 2"
-    consumed = [row for row in rows_of(run_sql(ends, odd_dir)) if row[:2] in {("orders", 0), ("orders", 1)}]
     stored = order_counts.offset_store(spark, store).read()
-    assert rows_of(stored.select("topic", "msg_partition", "next_offset")) == consumed
+    assert rows_of(stored.select("topic", "msg_partition", "next_offset")) == rows_of(run_sql(ends, odd_dir))
     assert run("with a new checkpoint").count() == 0
 
 
