@@ -7,7 +7,9 @@ sum of weight products over shared items.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketloom.operators.joins import attach
@@ -51,18 +53,25 @@ def approximate_neighbors(
     """Nearly the best neighbours, in time linear in the ratings whatever their skew.
 
     A large cosine needs large weights, so each rating meets only the ``leaders`` raters who weigh
-    its item most. The best partners by those partial sums, four times ``k`` by default, then get
-    the products that were skipped: every reported ``sim`` is the pair's true cosine.
+    its item most. What that skips is estimated from how far both users lean towards popular items.
+    The most promising partners, three times ``k`` by default, then get the skipped products
+    themselves: every reported ``sim`` is the pair's true cosine.
     """
-    weights = _stored_weights(ratings)
-    is_crowded = F.col("raters") > leaders
-    leading = materialize(_leaders(weights.filter(is_crowded), leaders), "leaders")
-    skipped = weights.filter(is_crowded).join(leading, RATING_KEY, "left_anti")
-
-    shortlist = shortlist or 4 * k
-    mine = weights.withColumn("raters", F.least("raters", F.lit(leaders)))
-    promising = rank_neighbors(_contenders(mine, weights.filter(~is_crowded).union(leading), shortlist), shortlist)
-    return rank_neighbors(_add_products(promising, weights.filter(is_crowded), skipped), k)
+    weights, is_crowded, is_skipped = _stored_weights(ratings), F.col("raters") > leaders, F.col("is_skipped")
+    leading = _leaders(weights.filter(is_crowded), leaders).select(*RATING_KEY, F.lit(False).alias("is_skipped"))
+    weights = weights.join(leading, RATING_KEY, "left").withColumn("is_skipped", F.coalesce(is_skipped, is_crowded))
+    weights = materialize(weights, "weights")
+    crowded = weights.filter(is_crowded)
+
+    # A lean is a projection on the unit vector of the crowded items' rater counts.
+    lean = F.col("weight") * F.col("raters") / math.sqrt(crowded.agg(F.sum("raters")).first()[0] or 1)
+    mine = _with_scale(weights, crowded, F.sum(lean)).withColumn("raters", F.least("raters", F.lit(leaders)))
+    theirs = _with_scale(weights.filter(~is_skipped), crowded.filter(is_skipped), F.sum(lean))
+    shortlist = shortlist or 3 * k
+    estimates = dot_products(mine, theirs, shortlist, least_share=1).withColumn("sim", F.col("dot") + F.col("scale"))
+    promising = top_per_group(estimates, ["user_id"], best_first("sim", "user_v"), shortlist)
+    pairs = _add_products(promising.withColumn("sim", F.col("dot")), crowded, crowded.filter(is_skipped))
+    return rank_neighbors(pairs, k)
 
 
 def link_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -101,9 +110,7 @@ class NeighborSearch:
         if (most_raters or 0) > hit_raters:
             is_hit = F.col("raters") > hit_raters
             self._hits = materialize(_with_tails(weights.filter(is_hit)), "hit_weights")
-            hit_norms = self._hits.groupBy("user_id").agg(F.max("tail").alias("scale"))
-            ordinary = attach(weights.filter(~is_hit).drop("scale"), hit_norms, "user_id", "left")
-            self._ordinary = materialize(ordinary.fillna(0.0, ["scale"]), "ordinary_weights")
+            self._ordinary = materialize(_with_scale(weights.filter(~is_hit), self._hits, F.max("tail")), "weights")
 
     def run(self, seekers: DataFrame | None = None, among: DataFrame | None = None) -> DataFrame:
         """Neighbours of ``seekers`` chosen from ``among``: ``user_id`` tables, by default everyone."""
@@ -175,6 +182,12 @@ def _stored_weights(ratings: DataFrame) -> DataFrame:
     return materialize(_unit_weights(with_rater_counts(with_user_norms(ratings), ratings)), "weights")
 
 
+def _with_scale(weights: DataFrame, source: DataFrame, aggregate: Column) -> DataFrame:
+    """Set each user's ``scale`` to an aggregate of their rows in ``source``, or to 0 without any."""
+    scales = source.groupBy("user_id").agg(aggregate.alias("scale"))
+    return attach(weights.drop("scale"), scales, "user_id", "left").fillna(0.0, ["scale"])
+
+
 def _with_tails(hit_weights: DataFrame) -> DataFrame:
     """Add the norm and a fingerprint of the user's weights on this hit and all more popular ones."""
     from_here_on = (
@@ -197,7 +210,7 @@ def _leaders(weights: DataFrame, count: int) -> DataFrame:
 
 
 def _contenders(mine: DataFrame, theirs: DataFrame, k: int, signed: bool = False) -> DataFrame:
-    return dot_products(mine, theirs, k, signed).select(*USER_PAIR, F.col("dot").alias("sim"))
+    return dot_products(mine, theirs, k, -1 if signed else 0).select(*USER_PAIR, F.col("dot").alias("sim"))
 
 
 def _unscored(pairs: DataFrame) -> DataFrame:

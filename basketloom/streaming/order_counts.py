@@ -221,7 +221,7 @@ def _add_weekdays(totals: MergeTable, messages: DataFrame, batch_id: int) -> Non
         .groupBy(windows.batch_start(), "order_dow")
         .agg(F.count("*").alias("cnt"), F.count_if("is_corrupt").alias("corrupt_cnt"))
     )
-    with cached(tallies):
+    with cached(tallies) as tallies:
         counts = tallies.filter(F.col("order_dow").isNotNull()).drop("corrupt_cnt")
         totals.merge(counts, batch_id)
         skipped = tallies.agg(F.sum("corrupt_cnt")).first()[0] or 0

@@ -71,8 +71,11 @@ def preview_stream(
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the several outputs of one micro-batch. Lost blocks are recomputed."""
-    rows.persist()
+    """Keep rows for the several outputs of one micro-batch. Lost blocks are recomputed.
+
+    Spark does not merge small partitions under a cache, so they are merged here, to one per core.
+    """
+    rows = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism).persist()
     try:
         yield rows
     finally:

@@ -136,7 +136,17 @@ def test_approximate_neighbors_are_true_cosines_and_nearly_the_best(spark, data_
     assert_nearly_best(rows_of(rating_queries.top_neighbors_approx(spark, data_dir)), cosines, best)
 
 
-def test_approximate_neighbors_cope_with_hits(spark):
+@pytest.mark.parametrize("universal_item", [False, True])
+def test_approximate_neighbors_cope_with_hits(spark, universal_item):
     ratings = skewed_ratings(8, [1.0, 2.0, 3.0, 4.0, 5.0], users=600, items=300)
+    if universal_item:
+        ratings += [(user, 9999, 1.0 + user % 5) for user in range(600)]
     found = rows_of(approximate_neighbors(stored(spark, ratings)))
     assert_nearly_best(found, all_cosines(ratings), brute_force_neighbors(ratings))
+
+
+def test_approximate_neighbors_of_awkward_and_empty_tables(spark, odd_dir, empty_dir):
+    cosines = {(user, other): sim for user, other, _, _, sim in rows_of(run_sql(ratings_sql.USER_COSINE, odd_dir))}
+    best = rows_of(run_sql(ratings_sql.TOP_NEIGHBORS, odd_dir))
+    assert_nearly_best(rows_of(rating_queries.top_neighbors_approx(spark, odd_dir)), cosines, best)
+    assert rating_queries.top_neighbors_approx(spark, empty_dir).count() == 0
