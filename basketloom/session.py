@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the legacy default, this encoding has min/max statistics that time filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Iterative jobs and streams repeat more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

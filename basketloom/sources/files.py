@@ -14,6 +14,12 @@ def _locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI. The catalog needs one, as it reads relative paths from its warehouse."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, hadoop_path = _locate(spark, path)
@@ -53,7 +59,7 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     file_system, hadoop_path = _locate(spark, folder)
     file_system.mkdirs(hadoop_path)
     file_system.deleteOnExit(hadoop_path)
-    return file_system.makeQualified(hadoop_path).toString()
+    return qualified(spark, folder)
 
 
 def publish_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:

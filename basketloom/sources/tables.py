@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from basketloom.sources import schemas
+from basketloom.sources import files, schemas
 from basketloom.sources.scratch import unique_name
 
 
@@ -55,7 +55,7 @@ def overwrite_table(rows: DataFrame, name: str, folder: str | None = None) -> Da
     if folder is None:
         rows.write.format("parquet").mode("overwrite").saveAsTable(name)
     else:
-        path = posixpath.join(folder, unique_name("build"))
+        path = posixpath.join(files.qualified(spark, folder), unique_name("build"))
         rows.write.parquet(path)
         spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
         spark.catalog.createTable(name, path, "parquet", rows.schema)

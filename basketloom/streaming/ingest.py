@@ -51,7 +51,7 @@ def ingest_orders_strictly(
     closes the last batches too. Failed batches are reported and listed in ``<folder>/failed``. A
     message for a closed batch stops the job, as it could neither land nor fail that batch.
     """
-    gate = _BatchGate(spark, table, folder, posixpath.join(checkpoint, "waiting"))
+    gate = _BatchGate(spark, table, files.qualified(spark, folder), posixpath.join(checkpoint, "waiting"))
 
     def admit(messages: DataFrame, batch_id: int) -> None:
         gate.admit(messages, batch_id)

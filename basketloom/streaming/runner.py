@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from basketloom import reporting
+from basketloom.sources import files
 
 COUNT_INTERVAL = "2 seconds"
 INGEST_INTERVAL = "5 seconds"
@@ -46,10 +47,12 @@ def append_to_table(
 
     The table is created on first use, in ``folder`` if one is given.
     """
-    writer = stream.writeStream.format("parquet")
-    run_stream(writer.option("path", folder) if folder else writer, checkpoint, interval, table)
-    stream.sparkSession.catalog.refreshTable(table)
-    return stream.sparkSession.table(table)
+    spark, writer = stream.sparkSession, stream.writeStream.format("parquet")
+    if folder:
+        writer = writer.option("path", files.qualified(spark, folder))
+    run_stream(writer, checkpoint, interval, table)
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
 
 
 def preview_stream(

@@ -120,12 +120,24 @@ def test_ingestion_appends_by_name_and_survives_a_crash(spark, odd_dir, tmp_path
     side_by_side(check, {"new table": ("created_on_first_use",), "existing table": ("reordered",)})
 
 
+def test_ingestion_into_a_folder_survives_a_lost_catalog(spark, odd_dir, tmp_path):
+    feed = Feed(tmp_path, "order_messages")
+
+    def run():
+        spark.sql("DROP TABLE IF EXISTS outside")
+        return ingest.ingest_orders(spark, feed.messages, "outside", folder=os.path.relpath(feed.output), **feed.drain)
+
+    result = feed.run_with_a_crash(shuffled(odd_dir, feed.table), run)
+    assert_matches_sql(result, streams_sql.STREAM_INGEST_ORDERS, odd_dir)
+
+
 def test_strict_ingestion_survives_a_crash_and_a_lost_catalog(spark, odd_dir, tmp_path):
     feed = Feed(tmp_path, "order_messages")
+    relative_folder = os.path.relpath(feed.output)
 
     def run(**options):
         spark.sql("DROP TABLE IF EXISTS strict")
-        return ingest.ingest_orders_strictly(spark, feed.messages, "strict", feed.output, **feed.drain, **options)
+        return ingest.ingest_orders_strictly(spark, feed.messages, "strict", relative_folder, **feed.drain, **options)
 
     feed.run_with_a_crash(stored_rows(odd_dir, feed.table), run)
     assert_matches_sql(run(log_is_complete=True), streams_sql.STREAM_INGEST_ORDERS_STRICT, odd_dir)
