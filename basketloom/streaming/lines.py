@@ -1,4 +1,8 @@
-"""Jobs on a stream of text lines. Words are the pieces between single spaces."""
+"""Jobs on a stream of text lines.
+
+Words are the pieces between single spaces, so stray spaces give empty words unless a job is told
+to ``drop_empty``.
+"""
 
 from __future__ import annotations
 
@@ -29,7 +33,12 @@ SKETCH_ERROR = 3.5
 
 
 def running_word_count(
-    spark: SparkSession, source: LineSource, prefix: str, checkpoint: str, interval: str | None = COUNT_INTERVAL
+    spark: SparkSession,
+    source: LineSource,
+    prefix: str,
+    checkpoint: str,
+    interval: str | None = COUNT_INTERVAL,
+    drop_empty: bool = False,
 ) -> DataFrame:
     """Keep word totals since the start, and write them all to ``<prefix>-<n>`` after micro-batch n.
 
@@ -41,7 +50,7 @@ def running_word_count(
         files.publish_once(spark, folder, lambda draft: write_count_lines(totals, draft))
         reporting.show(f"Word totals after micro-batch {batch_id}", read_count_lines(spark, folder), PREVIEW_ROWS)
 
-    totals = _word_stream(spark, source).groupBy("word").agg(F.count("*").alias("cnt"))
+    totals = _word_stream(spark, source, drop_empty).groupBy("word").agg(F.count("*").alias("cnt"))
     run_batches(totals, write_snapshot, checkpoint, interval, "complete")
     latest = _latest_snapshot(spark, prefix)
     return read_count_lines(spark, latest) if latest else empty_table(spark, totals.schema)
@@ -79,12 +88,17 @@ def frequent_words(
 
 
 def batch_word_counts(
-    spark: SparkSession, source: LineSource, output: str, checkpoint: str, interval: str | None = COUNT_INTERVAL
+    spark: SparkSession,
+    source: LineSource,
+    output: str,
+    checkpoint: str,
+    interval: str | None = COUNT_INTERVAL,
+    drop_empty: bool = False,
 ) -> DataFrame:
     """Count the words of each two-second batch on its own."""
 
     def count(lines: DataFrame) -> DataFrame:
-        return windows.batch_counts(_words(spread(lines)), "word")
+        return windows.batch_counts(_words(spread(lines), drop_empty), "word")
 
     return accumulate(source.stream(spark), count, ["batch_start", "word"], output, checkpoint, interval)
 
@@ -150,12 +164,13 @@ def classify_lines(
     return accumulate(source.stream(spark), count, ["minute_start", "pre_label"], output, checkpoint, interval)
 
 
-def _words(lines: DataFrame) -> DataFrame:
-    return lines.select("received_at", F.explode(words(F.col("line_text"))).alias("word"))
+def _words(lines: DataFrame, drop_empty: bool = False) -> DataFrame:
+    pieces = lines.select("received_at", F.explode(words(F.col("line_text"))).alias("word"))
+    return pieces.filter(F.col("word") != "") if drop_empty else pieces
 
 
-def _word_stream(spark: SparkSession, source: LineSource) -> DataFrame:
-    return _words(spread(source.stream(spark), source.backlog_bytes(spark)))
+def _word_stream(spark: SparkSession, source: LineSource, drop_empty: bool = False) -> DataFrame:
+    return _words(spread(source.stream(spark), source.backlog_bytes(spark)), drop_empty)
 
 
 def _latest_snapshot(spark: SparkSession, prefix: str) -> str | None:

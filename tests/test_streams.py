@@ -248,6 +248,25 @@ def test_every_micro_batch_of_text_files_leaves_a_full_snapshot(spark, tmp_path)
     assert rows_of(spark.read.text(f"{feed.output}-1")) == [("(a,2)",), ("(b,2)",), ("(c,1)",)]
 
 
+@pytest.mark.parametrize("job", [lines.running_word_count, lines.batch_word_counts])
+def test_empty_words_can_be_dropped(job, spark, tmp_path):
+    feed = Feed(tmp_path, "text_lines")
+    feed.deliver([(at(0), " a  a "), (at(1), "")])
+    counts = job(spark, feed.lines, feed.output, drop_empty=True, **feed.drain)
+    assert rows_of(counts.select("word", "cnt")) == [("a", 2)]
+
+
+def test_a_long_stream_is_folded_without_changing_its_result(spark, odd_dir, tmp_path):
+    """Eight micro-batches make the tables fold, and the crash replays exactly that fold."""
+    feed, rows = Feed(tmp_path, "order_messages"), shuffled(odd_dir, "order_messages")
+    feed.deliver(*[rows[start::9] for start in range(8)])
+    upserts.user_order_gaps(spark, feed.messages, feed.output, **feed.drain)
+    feed.forget_last_commit()
+    feed.deliver(rows[8::9])
+    result = upserts.user_order_gaps(spark, feed.messages, feed.output, **feed.drain)
+    assert_matches_sql(result, streams_sql.STREAM_USER_ORDER_GAPS, odd_dir)
+
+
 def assert_frequent_words(report, true_counts):
     total = sum(true_counts.values())
     reported = {word: cnt for word, cnt, _ in report}
