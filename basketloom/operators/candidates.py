@@ -36,26 +36,16 @@ class Candidates:
             self._lengths = materialize(self._lengths, "list_lengths")
 
     def all(self, neighbors: DataFrame) -> DataFrame:
-        """Every offer of every neighbour.
-
-        While all lists are short, they travel whole to the user's task. Offers then come into
-        being where they are merged and ranked, and are never shuffled.
-        """
+        """Every offer of every neighbour."""
         if self._has_long_lists:
             return self._score_unseen(self._whole_lists(neighbors))
-        lists = stored_if_large(user_item_lists(self._ratings))
-        return (
-            attach(neighbors, lists.toDF("user_v", "offered"), "user_v")
-            .repartition(self._tasks, "user_id")
-            .join(lists.select("user_id", F.col("item_rating_arr.item_id").alias("seen")), "user_id")
-            .select("user_id", "user_v", "sim", "seen", F.inline("offered"))
-            .filter(~F.array_contains("seen", F.col("item_id")))
-            .select(*OFFER, _score())
-        )
+        return self._from_short_lists(neighbors, self._ratings)
 
-    def for_top(self, neighbors: DataFrame, n: int) -> DataFrame:
+    def for_top(self, neighbors: DataFrame, n: int) -> list[DataFrame]:
         """All offers of the items that can be among a user's ``n`` best, however scores are merged.
 
+        They come as tables of different users, to be ranked apart, as each is partitioned its own way.
+
         An account that rated nearly everything can be everyone's neighbour, and would offer each
         of them the whole catalog. But the items that only it offers rank in the order of its
         ratings. So of a user's longest list only the head can win, deep enough to leave ``n`` items
@@ -63,12 +53,31 @@ class Candidates:
         looked up in the rest of the list, which keeps every score whole.
         """
         if not self._has_long_lists:
-            return self.all(neighbors)
-        long_lists = attach(self._lists, self._lengths.filter(F.col("length") > LONG_LIST), "user_v").drop("length")
+            return [self.all(neighbors)]
+        long_raters = self._lengths.filter(F.col("length") > LONG_LIST).select("user_v")
+        long_lists = attach(self._lists, long_raters, "user_v")
         ranked = number_rows(long_lists, [F.desc("rating"), F.col("item_id")], "place", ["user_v"])
         ranked = materialize(ranked, "long_lists")
         links = materialize(self._with_depth(neighbors, ranked, n), "links")
+        short_lists = self._ratings.join(long_raters.toDF("user_id"), "user_id", "left_anti")
+        return [
+            self._from_short_lists(links.filter(F.col("all_short")), short_lists),
+            self._from_long_lists(links.filter(~F.col("all_short")), ranked),
+        ]
+
+    def _from_short_lists(self, links: DataFrame, ratings: DataFrame) -> DataFrame:
+        """Lists travel whole to the user's task, so offers are merged and ranked without a shuffle."""
+        lists = stored_if_large(user_item_lists(ratings))
+        return (
+            attach(links, lists.toDF("user_v", "offered"), "user_v")
+            .repartition(self._tasks, "user_id")
+            .join(lists.select("user_id", F.col("item_rating_arr.item_id").alias("seen")), "user_id")
+            .select("user_id", "user_v", "sim", "seen", F.inline("offered"))
+            .filter(~F.array_contains("seen", F.col("item_id")))
+            .select(*OFFER, _score())
+        )
 
+    def _from_long_lists(self, links: DataFrame, ranked: DataFrame) -> DataFrame:
         whole = self._whole_lists(links.filter(F.col("depth").isNull()))
         cut = links.filter(F.col("depth").isNotNull())
         places = cut.repartition(self._tasks, "user_id").withColumn("place", F.explode(F.sequence(F.lit(1), "depth")))
@@ -82,7 +91,10 @@ class Candidates:
         return self._score_unseen(whole.union(heads.select(OFFER)).union(looked_up.select(OFFER).distinct()))
 
     def _with_depth(self, neighbors: DataFrame, long_lists: DataFrame, n: int) -> DataFrame:
-        """Add to each link the ``depth`` to which its list must be read; null means all of it."""
+        """Add to each link the ``depth`` to which its list must be read; null means all of it.
+
+        ``all_short`` marks the users who neither have a long list nor follow one.
+        """
         step_down = F.col("rating") - F.lag("rating").over(Window.partitionBy("user_v").orderBy("rating"))
         least_steps = (
             long_lists.select("user_v", "rating")
@@ -100,7 +112,8 @@ class Candidates:
         keeps_order = F.col("sim") * F.col("least_step") > TIE_MARGIN
         # Only a list that is longer than all the user's others together can exceed its depth.
         is_cut = keeps_order & (depth < F.col("length"))
-        return links.select("user_id", "user_v", "sim", F.when(is_cut, depth).cast("int").alias("depth"))
+        all_short = (F.greatest("seen_cnt", F.max("length").over(of_user)) <= LONG_LIST).alias("all_short")
+        return links.select("user_id", "user_v", "sim", F.when(is_cut, depth).cast("int").alias("depth"), all_short)
 
     def _whole_lists(self, links: DataFrame) -> DataFrame:
         # A long list with many followers is cut into pieces, so that many tasks share its offers.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +46,8 @@ def recommend(
     Uses the ``k`` exact nearest users unless a table of ``neighbors`` is given.
     """
     neighbors = exact_neighbors(ratings, k) if neighbors is None else neighbors
-    return top_items(combine_scores(Candidates(ratings).for_top(neighbors, n), strategies), n)
+    lists = [top_items(combine_scores(offers, strategies), n) for offers in Candidates(ratings).for_top(neighbors, n)]
+    return reduce(DataFrame.unionByName, lists)
 
 
 def recommend_by_niche_taste(

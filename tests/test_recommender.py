@@ -78,7 +78,7 @@ def test_a_neighbour_who_rated_everything_does_not_offer_everything(spark):
     rated = [(0, item, 1.0 + item % 5) for item in range(10_000)] + [(user, user, 1.0) for user in range(1, 101)]
     links = frame(spark, [(user, 0, 0.5) for user in range(1, 101)], "user_id int, user_v int, sim double")
     offers = candidates.Candidates(frame(spark, rated, "user_id int, item_id int, rating double")).for_top(links, 50)
-    assert 100 * 50 <= offers.count() <= 100 * 51
+    assert 100 * 50 <= sum(part.count() for part in offers) <= 100 * 51
 
 
 def test_unknown_strategy_is_refused(spark):
