@@ -7,8 +7,6 @@ neighbours again and again, so a long text costs no more array operations than a
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -72,27 +70,3 @@ def _running_products(first: np.ndarray, factors: np.ndarray) -> np.ndarray:
 def _advance(messages: np.ndarray, factors: np.ndarray) -> np.ndarray:
     moved = messages[0] * factors[0] + messages[1] * factors[1]
     return moved / (moved[0] + moved[1])
-
-
-def minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, steps: int) -> np.ndarray:
-    """L-BFGS with backtracking, for a smooth convex ``objective`` that returns its value and gradient."""
-    point, (value, gradient), history = start, objective(start), deque(maxlen=10)
-    for _ in range(steps):
-        direction, amounts = gradient.copy(), []
-        for moved, turned in reversed(history):
-            amounts.append(moved @ direction / (moved @ turned))
-            direction -= amounts[-1] * turned
-        if history:
-            direction *= history[-1][0] @ history[-1][1] / (history[-1][1] @ history[-1][1])
-        for (moved, turned), amount in zip(history, reversed(amounts)):
-            direction += (amount - turned @ direction / (moved @ turned)) * moved
-        while (gain := gradient @ direction) > 1e-5 * max(value, 1):
-            new_value, new_gradient = objective(point - direction)
-            if new_value <= value - 1e-4 * gain:
-                break
-            direction /= 4
-        else:
-            return point
-        history.append((-direction, new_gradient - gradient))
-        point, value, gradient = point - direction, new_value, new_gradient
-    return point

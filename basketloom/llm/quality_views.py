@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from basketloom.llm.arrays import sigmoid
+from basketloom.llm.optimizers import fit_logistic
 from basketloom.llm.quality_features import FEATURES, SHAPE_FEATURES, WORD_BUCKETS
 
 METADATA_BUCKETS = 1 << 18
@@ -18,30 +18,6 @@ PENALTIES = np.repeat([0.02, 0.5, 0.01], [SHAPE_FEATURES, WORD_BUCKETS, 1])
 PRIOR_DOCUMENTS = 2.0
 
 
-def fit_logistic(
-    inputs: np.ndarray, targets: np.ndarray, curvature: np.ndarray, pull: np.ndarray, start: np.ndarray | None = None
-) -> np.ndarray:
-    """The ``w`` with the least log loss plus ``w' curvature w / 2 - pull' w``, by damped Newton steps."""
-
-    def loss(weights: np.ndarray) -> float:
-        logits = inputs @ weights
-        return np.logaddexp(0, logits).sum() - targets @ logits + weights @ (curvature @ weights / 2 - pull)
-
-    weights = np.zeros(len(pull)) if start is None else start
-    for _ in range(100):
-        chances = sigmoid(inputs @ weights)
-        gradient = inputs.T @ (chances - targets) + curvature @ weights - pull
-        scaled = inputs * np.sqrt(chances * (1 - chances))[:, None]
-        step = np.linalg.lstsq(scaled.T @ scaled + curvature, gradient)[0]
-        if gradient @ step < 1e-6:
-            break
-        before = loss(weights)
-        while loss(weights - step) > before:
-            step /= 2
-        weights = weights - step
-    return weights
-
-
 def calibrate(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """Platt's slope and intercept for logits of documents that their model was not fitted on.
 

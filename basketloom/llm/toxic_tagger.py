@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from basketloom.llm import crf
-from basketloom.llm.arrays import RollingHash, StringHashes, lists_of, scramble
+from basketloom.llm.arrays import RollingHash, StringHashes, lists_of, scramble, sigmoid
+from basketloom.llm.optimizers import fit_logistic, minimize
 from basketloom.llm.words import ALPHANUMERIC, Words
 
 PREFIX_BYTES = (3, 4, 5, 6, 7, 8, 10)
@@ -20,7 +21,10 @@ OWN_FEATURES = 1 + len(PREFIX_BYTES) + len(SUFFIX_BYTES)
 MIN_NEIGHBOUR_SUPPORT = 10
 # Marginals below this are noise, which must not add up to a verdict over a long text.
 NOISE_FLOOR = 0.1
-MIN_CUE_PRECISION = 0.8
+# A cue is this many times as frequent in toxic texts as in clean ones.
+MIN_CUE_LIFT = 8
+# Before any training, a text's log odds are those that one of its notable tokens is toxic.
+PLAIN_POOLING = np.array([1.0, 0, 0, 0])
 
 
 class Tokens:
@@ -73,15 +77,19 @@ class Tokens:
 
 @dataclass(frozen=True)
 class ToxicTagger:
-    """Sorted feature keys with their weights, and the scores of one tag after another."""
+    """Sorted feature keys with their weights, the scores of one tag after another, and how marginals are pooled."""
 
     keys: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
+    pooling: np.ndarray
 
     @staticmethod
-    def fit(tokens: Tokens, tags: np.ndarray, penalty: float, steps: int) -> ToxicTagger:
-        """Maximise the likelihood of the ``tags`` under a ridge penalty, over the features that toxic tokens have."""
+    def fit(tokens: Tokens, tags: np.ndarray, is_toxic: np.ndarray, penalty: float, steps: int) -> ToxicTagger:
+        """Maximise the likelihood of the ``tags`` under a ridge penalty, over the features that toxic tokens have.
+
+        The pooling is then fitted to ``is_toxic``, as one doubtful word in a long text may mean nothing.
+        """
         support = tokens.by_key(tags.astype(float))
         keys = np.unique(tokens.keys[support >= np.repeat([1, MIN_NEIGHBOUR_SUPPORT], [OWN_FEATURES, 2])])
         slots = tokens.slots(keys)
@@ -104,8 +112,12 @@ class ToxicTagger:
             surplus = np.append(posterior.pairs.ravel() - true_pairs, by_feature(tokens.by_key(posterior.marginals - tags)))
             return posterior.log_partition - truth + penalty * moved @ moved / 2, (surplus + penalty * moved) * scale
 
-        values = centre + crf.minimize(objective, np.zeros(len(centre)), steps) * scale
-        return ToxicTagger(keys, values[4:], values[:4].reshape(2, 2))
+        values = centre + minimize(objective, np.zeros(len(centre)), steps) * scale
+        tagger = ToxicTagger(keys, values[4:], values[:4].reshape(2, 2), PLAIN_POOLING)
+        if not tags.any():
+            return tagger
+        summaries = _summaries(tokens, tagger.marginals(tokens))
+        return replace(tagger, pooling=fit_logistic(summaries, is_toxic.astype(float), np.eye(4) / 4, PLAIN_POOLING / 4))
 
     def marginals(self, tokens: Tokens) -> np.ndarray:
         """Each token's probability of being toxic."""
@@ -116,15 +128,25 @@ class ToxicTagger:
         """Each text's ``score``, and its ``toxic_spans``: the runs of tokens whose marginals reach ``threshold``."""
         tokens = Tokens(texts)
         words, marginals = tokens.words, self.marginals(tokens)
-        highest, all_clean = np.zeros(len(texts)), np.ones(len(texts))
-        highest[words.counts > 0] = np.maximum.reduceat(marginals, tokens.starts)
-        notable = np.flatnonzero(marginals >= NOISE_FLOOR)
-        np.multiply.at(all_clean, words.owner[notable], 1 - marginals[notable])
-
+        scores = sigmoid(_summaries(tokens, marginals) @ self.pooling) * (words.counts > 0)
         first, last = words.runs(marginals >= threshold)
         columns = [*words.char_spans(first, last), np.maximum.reduceat(marginals, first)]
         spans = pa.StructArray.from_arrays(columns, ["start", "end", "probability"])
-        return {"score": np.maximum(highest, 1 - all_clean), "toxic_spans": lists_of(spans, words.owner[first], len(texts))}
+        return {"score": scores, "toxic_spans": lists_of(spans, words.owner[first], len(texts))}
+
+
+def _summaries(tokens: Tokens, marginals: np.ndarray) -> np.ndarray:
+    """Per text: the log odds of any toxic token, the expected number of different toxic words, their rate, and 1."""
+    words, count = tokens.words, len(tokens.words.counts)
+    notable = np.flatnonzero(marginals >= NOISE_FLOOR)
+    _, same, times = np.unique((words.owner[notable] << 32) + tokens.ids[notable], False, True, True)
+    expected = np.bincount(words.owner[notable], marginals[notable] / times[same], count)
+    highest, all_clean = np.zeros(count), np.ones(count)
+    highest[words.counts > 0] = np.maximum.reduceat(marginals, tokens.starts)
+    np.multiply.at(all_clean, words.owner[notable], (1 - marginals[notable]) ** (1 / times[same]))
+    any_toxic = np.maximum(highest, 1 - all_clean).clip(0.01, 0.999)
+    rate = np.log1p(1000 * expected / (words.counts + 100))
+    return np.column_stack([np.log(any_toxic / (1 - any_toxic)), np.log1p(expected), rate, np.ones(count)])
 
 
 def tags_from_spans(tokens: Tokens, spans: pa.ListArray) -> np.ndarray:
@@ -142,8 +164,8 @@ def tags_from_spans(tokens: Tokens, spans: pa.ListArray) -> np.ndarray:
 def tags_from_verdicts(tokens: Tokens, is_toxic: np.ndarray) -> np.ndarray:
     """Tag tokens when only whole texts are labelled: those of toxic texts that have a cue.
 
-    A cue is a word or affix that occurs almost only in toxic texts, and so often that chance
-    would hardly make even one of all words and affixes do so. A word counts once per text.
+    A cue is a word or affix that is far more frequent in toxic texts, so much so that chance
+    would hardly make even one of all words and affixes look like it. A word counts once per text.
     """
     counted = _is_original(tokens, is_toxic)[tokens.words.owner]
     pairs = np.unique_counts((tokens.words.owner[counted] << 32) + tokens.ids[counted]).values
@@ -152,15 +174,16 @@ def tags_from_verdicts(tokens: Tokens, is_toxic: np.ndarray) -> np.ndarray:
         return np.zeros(len(tokens.ids), bool)
     toxic_uses, clean_uses = (np.bincount(word[side], minlength=len(tokens.keys)) for side in (in_toxic, ~in_toxic))
 
-    is_cue = np.zeros(len(tokens.keys), bool)
+    is_cue, share = np.zeros(len(tokens.keys), bool), in_toxic.mean()
+    odds = share / (1 - share)
     for keys in tokens.keys[:, :OWN_FEATURES].T:
         feature = np.unique(keys, return_inverse=True)[1]
         toxic, clean = np.bincount(feature, toxic_uses), np.bincount(feature, clean_uses)
         precision = (toxic / np.maximum(toxic + clean, 1)).clip(1e-9, 1 - 1e-9)
-        surprise = toxic * np.log(precision / in_toxic.mean()) + clean * np.log((1 - precision) / (1 - in_toxic.mean()))
-        is_telling = precision >= max(MIN_CUE_PRECISION, (1 + in_toxic.mean()) / 2)
+        surprise = toxic * np.log(precision / share) + clean * np.log((1 - precision) / (1 - share))
+        is_telling = toxic >= MIN_CUE_LIFT * odds * clean
         is_cue |= (is_telling & (surprise > np.log(OWN_FEATURES * len(toxic))))[feature]
-    return (is_cue & (toxic_uses >= clean_uses))[tokens.ids] & is_toxic[tokens.words.owner]
+    return (is_cue & (toxic_uses >= MIN_CUE_LIFT / 2 * odds * clean_uses))[tokens.ids] & is_toxic[tokens.words.owner]
 
 
 def _is_original(tokens: Tokens, is_toxic: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ THRESHOLD = 0.3
 MAX_DOCUMENTS = 10_000
 MAX_BYTES = 8 * MEGABYTE
 PENALTY = 0.1
-STEPS = 60
+STEPS = 40
 
 
 def fit_toxicity_model(
@@ -37,8 +37,8 @@ def fit_toxicity_model(
     tagger finds nothing toxic.
     """
     sample = _training_sample(docs, binary_labels(labels, "toxic", on_conflict=1), max_documents, max_bytes)
-    tokens = Tokens(sample["text"].combine_chunks())
-    return ToxicTagger.fit(tokens, tags_from_verdicts(tokens, sample["label"].to_numpy() == 1), PENALTY, STEPS)
+    tokens, is_toxic = Tokens(sample["text"].combine_chunks()), sample["label"].to_numpy() == 1
+    return ToxicTagger.fit(tokens, tags_from_verdicts(tokens, is_toxic), is_toxic, PENALTY, STEPS)
 
 
 def fit_toxicity_model_on_spans(
@@ -52,16 +52,16 @@ def fit_toxicity_model_on_spans(
     spans = F.transform("toxic_spans", lambda span: F.struct(span["start"], span["end"]))
     marked = docs.select("doc_id", "text", spans.cast("array<struct<start: long, end: long>>").alias("spans"))
     sample = _training_sample(marked, binary_labels(labels, "toxic", on_conflict=1), max_documents, max_bytes, "spans")
-    tokens = Tokens(sample["text"].combine_chunks())
-    return ToxicTagger.fit(tokens, tags_from_spans(tokens, sample["spans"].combine_chunks()), PENALTY, STEPS)
+    tokens, is_toxic = Tokens(sample["text"].combine_chunks()), sample["label"].to_numpy() == 1
+    return ToxicTagger.fit(tokens, tags_from_spans(tokens, sample["spans"].combine_chunks()), is_toxic, PENALTY, STEPS)
 
 
 def score_toxicity(docs: DataFrame, tagger: ToxicTagger, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``score``, ``predicted`` (1 from ``threshold`` on) and ``toxic_spans`` (``start, end, probability``).
 
-    The score is the chance that at least one of the tokens with a notable marginal is toxic, and
-    never less than the highest marginal. A null or empty text scores 0 and has no spans. Every row
-    is scored on its own and without a shuffle, so ids may be null or repeat.
+    The score pools the forward-backward marginals of all tokens into the chance that the text is
+    toxic. A null or empty text scores 0 and has no spans. Every row is scored on its own and
+    without a shuffle, so ids may be null or repeat.
     """
     fields = "score double, toxic_spans array<struct<start: long, end: long, probability: double>>"
     scored = with_text_fields(docs, partial(tagger.tag, threshold=threshold), fields, block_bytes=2 * MEGABYTE)
