@@ -24,7 +24,7 @@ def fit_logistic(
         chances = sigmoid(inputs @ weights)
         gradient = inputs.T @ (chances - targets) + curvature @ weights - pull
         scaled = inputs * np.sqrt(chances * (1 - chances))[:, None]
-        step = np.linalg.lstsq(scaled.T @ scaled + curvature, gradient)[0]
+        step = _solve(scaled.T @ scaled + curvature, gradient)
         if gradient @ step < 1e-6:
             break
         before = loss(weights)
@@ -56,3 +56,16 @@ def minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start:
         history.append((-direction, new_gradient - gradient))
         point, value, gradient = point - direction, new_value, new_gradient
     return point
+
+
+def _solve(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Conjugate gradients. LAPACK's threaded solvers stall badly while Spark keeps all cores busy."""
+    solution, residual, direction = np.zeros(len(target)), target, target
+    for _ in range(4 * len(target)):
+        if (size := residual @ residual) <= 1e-12 * (target @ target):
+            break
+        image = matrix @ direction
+        step = size / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        direction = residual + (residual @ residual) / size * direction
+    return solution

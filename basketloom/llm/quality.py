@@ -141,8 +141,6 @@ def _exchange_labels(batches: Iterator[pa.RecordBatch], model: QualityModel, con
         told = has_words & (np.abs(by_text) >= sure)
         evidence.teach_metadata_view(keys[told], by_text[told] > 0)
         told = has_words & (np.abs(by_metadata) >= sure)
-        # A label that the text view is sure to be wrong is a conflict, and teaches nothing.
-        told &= by_text * np.sign(by_metadata) > -sure
         evidence.teach_text_view(model.text_view, features[told], by_metadata[told] > 0)
     return evidence.sums
 
