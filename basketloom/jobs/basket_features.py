@@ -11,6 +11,8 @@ from basketloom.operators import baskets
 from basketloom.sources import schemas
 from basketloom.sources.tables import overwrite_table, read_table
 
+HEADER_COLUMNS = ["order_id", "user_id", "order_number", "order_hour_of_day", "days_since_prior_order"]
+
 
 class FeatureTables(NamedTuple):
     """The three feature tables. Each is computed only if it is used."""
@@ -22,8 +24,8 @@ class FeatureTables(NamedTuple):
 
 def build_features(spark: SparkSession, orders: str, priors: str) -> FeatureTables:
     """Build the user, product and user-by-product feature tables."""
-    headers = read_table(spark, orders, schemas.BASKET_ORDERS)
-    lines = read_table(spark, priors, schemas.PRIORS)
+    headers = read_table(spark, orders, schemas.BASKET_ORDERS, HEADER_COLUMNS, text_ids=True)
+    lines = read_table(spark, priors, schemas.PRIORS, text_ids=True)
     return FeatureTables(
         users=baskets.user_features(headers, lines),
         products=baskets.product_features(lines),
@@ -38,8 +40,8 @@ def rebuild_product_records(
 
     With ``folder``, the table's files are kept there instead of in the warehouse.
     """
-    headers = read_table(spark, orders, schemas.BASKET_ORDERS)
-    lines = read_table(spark, priors, schemas.PRIORS)
+    headers = read_table(spark, orders, schemas.BASKET_ORDERS, HEADER_COLUMNS, text_ids=True)
+    lines = read_table(spark, priors, schemas.PRIORS, text_ids=True)
     pairs = baskets.pair_purchases(baskets.order_lines(headers, lines))
     records = overwrite_table(baskets.user_product_records(pairs), table, folder)
 

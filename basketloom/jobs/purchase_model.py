@@ -36,14 +36,19 @@ class Assessment(NamedTuple):
     roc_areas: DataFrame
 
 
-def stored_training_set(spark: SparkSession, orders: str, priors: str, trains: str) -> DataFrame:
-    """Build features and labels from the raw tables, once, for the many passes of a fit."""
-    pairs = training_set(
-        read_table(spark, orders, schemas.BASKET_ORDERS),
-        read_table(spark, priors, schemas.PRIORS),
-        read_table(spark, trains, schemas.TRAINS),
+def build_training_set(spark: SparkSession, orders: str, priors: str, trains: str) -> DataFrame:
+    """Build the model's features and labels from the raw tables, whose ids may be numbers or text."""
+    read = partial(read_table, spark, text_ids=True)
+    return training_set(
+        read(orders, schemas.BASKET_ORDERS, ["order_id", "user_id", "days_since_prior_order"]),
+        read(priors, schemas.PRIORS, ["order_id", "product_id", "reordered"]),
+        read(trains, schemas.TRAINS),
     )
-    return materialize(pairs, "training_set")
+
+
+def stored_training_set(spark: SparkSession, orders: str, priors: str, trains: str) -> DataFrame:
+    """:func:`build_training_set`, computed once for the many passes of a fit."""
+    return materialize(build_training_set(spark, orders, priors, trains), "training_set")
 
 
 def train_and_assess(
@@ -133,12 +138,13 @@ def predict_next_basket(spark: SparkSession, orders: str, priors: str, trains: s
     ``model_path`` and applied as read back.
     """
     targets = (
-        read_table(spark, orders, schemas.BASKET_ORDERS)
+        read_table(spark, orders, schemas.BASKET_ORDERS, ["user_id", "eval_set"], text_ids=True)
         .filter(F.col("eval_set") == "test")
         .select("user_id", F.lit(True).alias("is_target"))
         .distinct()
     )
-    pairs = attach(stored_training_set(spark, orders, priors, trains), targets, "user_id", "left")
+    pairs = attach(build_training_set(spark, orders, priors, trains), targets, "user_id", "left")
+    pairs = materialize(pairs, "training_set")
     model = fit_logistic(pairs.filter(F.col("is_target").isNull()), FEATURES)
     if model:
         model.save(spark, model_path)

@@ -10,7 +10,7 @@ from basketloom.operators.neighbors import NEIGHBORS, NeighborSearch, exact_neig
 from basketloom.operators.ratings import RATING_KEY, current_ratings, parse_export, rating_changes
 from basketloom.operators.recommendations import LIST_LENGTH, recommend
 from basketloom.operators.similarity import USER_PAIR
-from basketloom.sources import schemas
+from basketloom.sources import files, schemas
 from basketloom.sources.merge_table import MergeTable
 from basketloom.sources.scratch import materialize
 from basketloom.sources.tables import read_table
@@ -27,8 +27,11 @@ def recommend_items(
     list_length: int = LIST_LENGTH,
     strategy: str = "sum",
 ) -> DataFrame:
-    """Recommend to every user the best unseen items of their most similar users."""
-    usable = current_ratings(read_table(spark, ratings, schemas.RATINGS)).drop("rated_at")
+    """Recommend to every user the best unseen items of their most similar users.
+
+    Ids may be numbers or text. Without ``rated_at``, a user's highest rating of an item counts.
+    """
+    usable = current_ratings(read_table(spark, ratings, schemas.RATINGS, text_ids=True)).drop("rated_at")
     lists = recommend(materialize(usable, "ratings"), neighbors, list_length, [strategy])
     recommendations = materialize(lists.drop("strategy"), "recommendations")
     reporting.show("Recommendations", recommendations)
@@ -121,8 +124,12 @@ def _link_store(spark: SparkSession, folder: str) -> MergeTable:
 
 def _checked_export(spark: SparkSession, export: str, quarantine: str) -> DataFrame:
     lines = materialize(parse_export(read_table(spark, export, schemas.RATING_FILE)), "export")
-    rejected = lines.filter(F.col("reject_reason").isNotNull())
-    rejected.select("line_no", "line_text", "reject_reason").write.mode("append").parquet(quarantine)
+    rejected = lines.filter(F.col("reject_reason").isNotNull()).select("line_no", "line_text", "reject_reason")
+    if files.exists(spark, quarantine):
+        # Lines that an earlier run set aside are not added again.
+        held = spark.read.schema(rejected.schema).parquet(quarantine).select(F.struct("*").alias("held"))
+        rejected = rejected.join(held, F.struct(*rejected.columns) == F.col("held"), "left_anti")
+    rejected.write.mode("append").parquet(quarantine)
     return lines
 
 

@@ -55,6 +55,9 @@ OFFSET_COMMITS = _schema(
     group_id=STRING, topic=STRING, msg_partition=LONG, next_offset=LONG, committed_at=TIMESTAMP
 )
 
+# Columns that a table may lack.
+OPTIONAL = frozenset({"rated_at"})
+
 BY_TABLE = {
     "ratings": RATINGS,
     "rating_file": RATING_FILE,

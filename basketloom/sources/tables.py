@@ -5,28 +5,60 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
+from basketloom import reporting
 from basketloom.sources import files, schemas
 from basketloom.sources.scratch import unique_name
 
 
+def open_table(spark: SparkSession, source: str) -> DataFrame:
+    """A Parquet path (anything with a slash) or a catalog table, with the columns that it has."""
+    return spark.read.parquet(source) if "/" in source else spark.table(source)
+
+
 def read_table(
-    spark: SparkSession, source: str, schema: StructType, columns: Sequence[str] | None = None
+    spark: SparkSession, source: str, schema: StructType, columns: Sequence[str] | None = None, text_ids: bool = False
+) -> DataFrame:
+    """Open a table and :func:`conform` it to a declared schema."""
+    return conform(open_table(spark, source), source, schema, columns, text_ids)
+
+
+def conform(
+    rows: DataFrame, source: str, schema: StructType, columns: Sequence[str] | None = None, text_ids: bool = False
 ) -> DataFrame:
-    """Read a Parquet path (anything with a slash) or a catalog table with a declared schema.
+    """All or some ``columns`` of a schema, in their declared types, so that tables of text work too.
 
-    Catalog columns are cast to the declared types, so warehouses that keep everything as text
-    work too; a value that does not fit its type becomes null.
+    A missing column is an error, unless it is in ``schemas.OPTIONAL`` and reads as null. If any column
+    needs a cast, the table is scanned once to count the values that do not fit. They become null
+    and are reported; in an id they are an error. With ``text_ids``, ids that are text stay text.
     """
-    wanted = StructType([schema[name] for name in columns]) if columns else schema
-    if "/" in source:
-        return spark.read.schema(wanted).parquet(source)
-    return spark.table(source).select(
-        [F.col(field.name).try_cast(field.dataType).alias(field.name) for field in wanted]
-    )
+    stored = {field.name.lower(): field.dataType for field in rows.schema}
+    wanted = {name: schema[name].dataType for name in columns or schema.names}
+    if missing := [name for name in wanted if name.lower() not in stored and name not in schemas.OPTIONAL]:
+        raise ValueError(f"{source} lacks the columns {missing}; it has {rows.columns}")
+
+    values, failures = [], []
+    for name, kind in wanted.items():
+        found = stored.get(name.lower())
+        if found is None:
+            value = F.lit(None).cast(kind)
+        elif found == kind or (text_ids and _is_id(name) and found == schemas.STRING):
+            value = F.col(name)
+        else:
+            value = _cast(F.col(name), kind)
+            failures.append(F.count_if(F.col(name).isNotNull() & value.isNull()).alias(name))
+        values.append(value.alias(name))
+
+    for name, count in rows.agg(*failures).first().asDict().items() if failures else ():
+        problem = f"{count} values of {name} in {source} cannot be read as {wanted[name].simpleString()}"
+        if count and _is_id(name):
+            raise ValueError(problem)
+        if count:
+            reporting.note(f"Warning: {problem} and count as null")
+    return rows.select(values)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -47,16 +79,35 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def overwrite_table(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     """Create the catalog table ``name``, or replace it whole, and return it.
 
-    By default the table is managed by the warehouse. With ``folder`` it is external: each call
-    fills a new subfolder first and only then points the name at it, so a rebuild that fails
-    leaves the old table in place.
+    By default the table is managed by the warehouse. With ``folder`` it is external, and each call
+    fills a new subfolder. Either way the new rows are complete before the old table is touched. An
+    external table that keeps its columns is then repointed in one step. Any other is swapped by two
+    renames, and if the job dies between them, both versions are still in the catalog.
     """
-    spark = rows.sparkSession
+    spark, draft = rows.sparkSession, f"{name}{unique_name('_new')}"
+    exists = spark.catalog.tableExists(name)
     if folder is None:
-        rows.write.format("parquet").mode("overwrite").saveAsTable(name)
+        rows.write.format("parquet").saveAsTable(draft)
     else:
         path = posixpath.join(files.qualified(spark, folder), unique_name("build"))
         rows.write.parquet(path)
-        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
-        spark.catalog.createTable(name, path, "parquet", rows.schema)
+        if exists and spark.catalog.getTable(name).tableType == "EXTERNAL" and spark.table(name).dtypes == rows.dtypes:
+            spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", args={"name": name, "path": path})
+            spark.catalog.refreshTable(name)
+            return spark.table(name)
+        spark.catalog.createTable(draft, path, "parquet", rows.schema)
+
+    retired = f"{name}{unique_name('_old')}"
+    for old, new in [(name, retired), (draft, name)] if exists else [(draft, name)]:
+        spark.sql("ALTER TABLE IDENTIFIER(:old) RENAME TO IDENTIFIER(:new)", args={"old": old, "new": new})
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:retired)", args={"retired": retired})
     return spark.table(name)
+
+
+def _is_id(name: str) -> bool:
+    return name.endswith("_id")
+
+
+def _cast(value: Column, kind: DataType) -> Column:
+    """Exports often write a small whole number as ``1.0``, which a plain cast refuses."""
+    return value.try_cast("double").try_cast(kind) if kind == schemas.INT else value.try_cast(kind)

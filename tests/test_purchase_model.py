@@ -13,7 +13,7 @@ from basketloom.operators.purchase_labels import FEATURES, PAIR_FEATURES
 from basketloom.plans import baskets_sql, purchases, purchases_sql
 from basketloom.sources.tables import table_path
 from tests.odd_tables import odd_rows
-from tests.support import assert_same_rows, frame, run_sql, side_by_side, write_tables
+from tests.support import assert_same_rows, frame, physical_plan, run_sql, side_by_side, write_tables
 
 KEY = ["user_id", "product_id"]
 
@@ -222,3 +222,11 @@ def test_nothing_is_fitted_without_positive_labels(spark, tmp_path):
     ]
     sizes = side_by_side(lambda query: query(spark, folder).count(), {query.__name__: (query,) for query in queries})
     assert set(sizes.values()) == {0}
+
+
+def test_no_pass_of_the_next_basket_fit_repeats_a_join(unbroadcast, odd_dir, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(jobs, "fit_logistic", lambda pairs, _: plans.append(physical_plan(pairs)))
+    jobs.predict_next_basket(unbroadcast, *[table_path(odd_dir, name) for name in purchases.TABLES], str(tmp_path))
+    (plan,) = plans
+    assert "Join" not in plan and "Exchange" not in plan

@@ -93,6 +93,8 @@ def test_export_lines_end_up_in_the_table_or_in_quarantine(spark, odd_dir, tmp_p
     assert (15, "1\t2\t4,5\t4", "rating") in rejected
     assert spark.read.parquet(output).count() == 8
     assert verdicts.count() == 8 + len(rejected)
+    recommender.load_export(spark, table_path(odd_dir, "rating_file"), output + "_again", quarantine)
+    assert rows_of(spark.read.parquet(quarantine)) == rejected
 
 
 def test_merging_twice_changes_nothing_and_stored_links_equal_a_rebuild(spark, odd_dir, tmp_path):
