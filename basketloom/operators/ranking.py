@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from basketloom.functions.numbers import rank_key
 from basketloom.sources.scratch import materialize
@@ -34,21 +37,21 @@ def top_per_group(
 def running_totals(
     rows: DataFrame, order: Sequence[Column], totals: Mapping[str, Column], group: Sequence[str] = ()
 ) -> DataFrame:
-    """Add, for each ``name: amount``, the amount summed up to and including the current row.
+    """Add, for each ``name: amount``, the whole-number amount summed up to and including the current row.
 
-    A plain window would sort each group in a single task. Here the rows are cut into sorted
-    ranges, each range is summed on its own, and what a group gathered in earlier ranges is added
-    afterwards. Only one group can cross each boundary between ranges, so there are fewer carries
-    than ranges and they can be broadcast. ``order`` must be unique within a group.
+    A plain window would sort each group in a single task. Here one shuffle cuts the rows into
+    sorted ranges, each task sums its own range as it streams past, and what a group gathered in
+    earlier ranges is added afterwards. Only one group can cross each boundary between ranges, so
+    there are fewer carries than ranges and they can be broadcast. ``order`` must be unique within
+    a group, and no amount may be null.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()),
-        "ranged",
-    ).withColumn("_group", F.struct(*group, F.lit(0)))
+    ranged = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    key = F.to_json(F.struct(*group)) if group else F.lit("")
+    amounts = [amount.cast("long") for amount in totals.values()]
+    ranged = ranged.withColumns({"_range": F.spark_partition_id(), "_sums": _sums_within_task(list(totals))(key, *amounts)})
+    ranged = materialize(ranged, "ranged").withColumn("_group", F.struct(*group, F.lit(0)))
 
-    earlier_ranges = (
-        Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier_ranges = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carries = (
         ranged.groupBy("_group", "_range")
         .agg(*[F.sum(amount).alias(name) for name, amount in totals.items()])
@@ -60,19 +63,33 @@ def running_totals(
         )
         .filter(F.col("_earlier") > 0)
     )
-    so_far = (
-        Window.partitionBy("_range", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    )
-    one_range_per_task = ranged.repartitionById(max(1, len(ranged.inputFiles())), "_range")
-    return one_range_per_task.join(F.broadcast(carries), ["_group", "_range"], "left").select(
+    return ranged.join(F.broadcast(carries), ["_group", "_range"], "left").select(
         *rows.columns,
-        *[
-            (F.sum(amount).over(so_far) + F.coalesce(F.col("_carry")[name], F.lit(0))).alias(name)
-            for name, amount in totals.items()
-        ],
+        *[(F.col("_sums")[name] + F.coalesce(F.col("_carry")[name], F.lit(0))).alias(name) for name in totals],
     )
 
 
+def _sums_within_task(names: Sequence[str]) -> Callable[..., Column]:
+    """A function of a group key and amounts that gives their running sums over a task's sorted rows.
+
+    A window could do this only after another shuffle. The function is nested so that it travels
+    with the task.
+    """
+
+    def accumulate(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        last_key, carried = None, np.zeros(len(names), np.int64)
+        for keys, *amounts in batches:
+            codes = keys.dictionary_encode().indices.to_numpy()
+            sums = np.cumsum([np.append(0, amount.to_numpy()) for amount in amounts], axis=1)
+            sums = sums[:, 1:] - sums[:, np.searchsorted(codes, codes)]
+            if keys[0].as_py() == last_key:
+                sums[:, codes == 0] += carried[:, None]
+            last_key, carried = keys[-1].as_py(), sums[:, -1]
+            yield pa.StructArray.from_arrays(list(sums), names)
+
+    return F.arrow_udf(accumulate, StructType([StructField(name, LongType()) for name in names])).asNondeterministic()
+
+
 def number_rows(
     rows: DataFrame, order: Sequence[Column], name: str, group: Sequence[str] = (), start: int = 1
 ) -> DataFrame:

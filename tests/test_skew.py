@@ -59,6 +59,14 @@ def test_running_totals_equal_a_window_when_groups_cross_ranges(unbroadcast, gro
     assert len(totals.inputFiles()) > 1
 
 
+def test_running_totals_cross_batches_and_need_no_second_shuffle_of_the_rows(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "777")
+    totals = running_totals(skewed(session), [F.col("id")], {"place": F.lit(1)}, ["key"])
+    assert totals.filter("key = 0 AND id % 2 = 0").agg(F.max("place")).first()[0] == ROWS // 2
+    assert "Exchange" not in physical_plan(totals).split("BroadcastExchange")[0]
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark):
     plan = physical_plan(top_per_group(skewed(spark), ["key"], [F.desc("id")], 3))
     assert plan.index("Exchange") < plan.index("3, Partial")
