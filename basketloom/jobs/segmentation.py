@@ -2,21 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom import reporting
-from basketloom.functions.text import bigram_terms
+from basketloom.functions.text import bigram_terms, tokens
+from basketloom.operators.corpus import document_bodies
+from basketloom.operators.joins import attach
+from basketloom.operators.new_words import segment_with_new_words
 from basketloom.operators.partitioning import spread
+from basketloom.operators.ranking import running_totals
 from basketloom.operators.segmentation import Segmenter
+from basketloom.operators.segmentation_scores import count_right_words, precision_and_recall
 from basketloom.sources import schemas
-from basketloom.sources.scratch import materialize
-from basketloom.sources.tables import read_table
+from basketloom.sources.scratch import materialize, unique_name
+from basketloom.sources.tables import conform, open_table, read_table
+
+
+def read_texts(spark: SparkSession, table: str, text_column: str = "sentence", use_ids: bool = True) -> DataFrame:
+    """``doc_id`` and the text column of a table.
+
+    If the table has no ``doc_id``, or without ``use_ids``, the rows are numbered in the order of
+    their texts' hashes, so the numbers do not depend on how the table is stored.
+    """
+    rows, schema = open_table(spark, table), schemas.text_table(text_column)
+    if use_ids and "doc_id" in map(str.lower, rows.columns):
+        return conform(rows, table, schema)
+    texts = conform(rows, table, schema, [text_column]).withColumn("_copy", F.monotonically_increasing_id())
+    order = [F.xxhash64(text_column), F.col(text_column), F.col("_copy")]
+    return running_totals(materialize(texts, "texts"), order, {"doc_id": F.lit(1)}).select("doc_id", text_column)
 
 
 def read_documents(spark: SparkSession, table: str, text_column: str = "sentence") -> DataFrame:
     """``doc_id, body`` of a table of unlabelled text."""
-    return read_table(spark, table, schemas.text_table(text_column)).withColumnRenamed(text_column, "body")
+    return read_texts(spark, table, text_column).withColumnRenamed(text_column, "body")
 
 
 def read_segmenter(spark: SparkSession, dictionary: str) -> Segmenter:
@@ -37,3 +56,36 @@ def segment_text(
     segmented = materialize(segmented, "segmented")
     reporting.show("Segmented documents", segmented)
     return segmented
+
+
+def add_index_terms(
+    spark: SparkSession, table: str, dictionary: str, text_column: str = "sentence", separator: str = "/"
+) -> DataFrame:
+    """Add the index terms ``seg`` to any table with a text column, keeping all its rows and other columns.
+
+    The table needs no id. Each distinct text is segmented once, however often it occurs.
+    """
+    rows, key = open_table(spark, table), unique_name("text")
+    texts = conform(rows, table, schemas.text_table(text_column), [text_column]).toDF("body")
+
+    def digest(text: str) -> Column:
+        return F.unhex(F.sha2(F.coalesce(F.col(text).cast("string"), F.lit("")), 224))
+
+    distinct = texts.fillna("").distinct().withColumn("doc_id", digest("body"))
+    terms = read_segmenter(spark, dictionary).index_terms(distinct)
+    terms = terms.select(F.col("doc_id").alias(key), F.array_join("seg", separator).alias("seg"))
+    return attach(rows.withColumn(key, digest(text_column)).drop("seg"), terms, key).drop(key)
+
+
+def assess_segmenters(spark: SparkSession, corpus: str, dictionary: str) -> DataFrame:
+    """Score both word segmenters on a pre-segmented corpus, whose spaces are hidden from them."""
+    documents = document_bodies(read_texts(spark, corpus))
+    entries = read_table(spark, dictionary, schemas.DICTIONARY)
+    unspaced = documents.withColumn("body", F.replace("body", F.lit(" ")))
+    by_dictionary = Segmenter(entries).best_path(unspaced).withColumn("segmenter", F.lit("best_path"))
+    with_new_words = segment_with_new_words(unspaced, entries).withColumn("segmenter", F.lit("unknown_words"))
+    truth = documents.select("doc_id", tokens(F.col("body")).alias("tokens"))
+    segmented = materialize(by_dictionary.unionByName(with_new_words).join(truth, "doc_id"), "segmented")
+    counts = materialize(count_right_words(segmented, entries), "word_counts")
+    reporting.show("Precision and recall", precision_and_recall(counts))
+    return counts

@@ -1,40 +1,52 @@
-"""Learning from a corpus the names and other words that a dictionary lacks.
+"""Learning from a corpus the names and other words that a dictionary lacks, whatever their length.
 
-Segmenting by dictionary breaks such a word into single characters. Real one-character words
-break out in the same way, but they mostly stand alone between longer words, whereas the
-characters of a name nearly always lie next to other leftovers. So a short stretch of leftovers
-that contains no free-standing character is taken for a word.
+Segmenting by dictionary breaks such a word up in one of two ways.
+
+* Into single characters. Real one-character words break out too, but they mostly stand alone
+  between longer words, whereas the characters of a name nearly always lie next to other leftovers.
+  So a stretch of leftovers without a free-standing character is a word, unless its frequency
+  shows it to be a chance meeting of shorter ones.
+* Into two parts, of which at least one is in the dictionary. Such parts cohere: they meet far more
+  often than by chance, and the rarer of them is often found with the other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.operators.segmentation import Segmenter
+from basketloom.operators.joins import attach
+from basketloom.operators.segmentation import WORD_MARK, Segmenter
 from basketloom.sources.scratch import materialize
 
-MAX_WORD_LENGTH = 3
 # A character is free-standing if it is alone in this share of the stretches that hold it,
 ALONE_SHARE = 0.5
 # or if it has this share of the dictionary's total frequency.
 COMMON_SHARE = 0.0005
+# Parts cohere if they meet this often, and in this share of the rarer part's occurrences.
+MIN_MEETINGS = 3
+MIN_COHESION = 0.2
 
 
-def discover_words(documents: DataFrame, segmenter: Segmenter, max_length: int = MAX_WORD_LENGTH) -> DataFrame:
+def discover_words(documents: DataFrame, segmenter: Segmenter) -> DataFrame:
     """``term, term_cnt, freq`` of the new words, with ``freq`` on the scale of the dictionary."""
-    counts = segmenter.leftovers(documents).groupBy("stretch").agg(F.count("*").alias("cnt"))
-    counts = materialize(counts, "stretches")
-    word_cnt = counts.agg(F.sum("cnt")).first()[0] or 1
-    free = _free_characters(counts, segmenter)
-    pieces = F.split(F.translate("stretch", free, " " * len(free)), " ")
+    neighbours = segmenter.neighbours(documents).groupBy("unit", "follower").agg(F.count("*").alias("cnt"))
+    neighbours = materialize(neighbours, "neighbours")
+    total = neighbours.agg(F.sum("cnt")).first()[0] or 1
+    free = _free_characters(neighbours, segmenter)
+    own, following = _parts(F.col("unit"), free), F.slice(_parts(F.col("follower"), free), 1, 1)
+    cut = neighbours.select("cnt", own.alias("term"), F.slice(F.concat(own, following), 2, F.size(own)).alias("next"))
+    pairs = cut.select("cnt", F.inline(F.arrays_zip("term", "next")))
+    parts = materialize(pairs.groupBy("term").agg(F.sum("cnt").alias("cnt")), "parts")
     return (
-        counts.select(F.explode(pieces).alias("term"), "cnt")
-        .filter(F.length("term").between(2, max_length))
+        _whole_stretches(parts)
+        .union(_cohesive_pairs(pairs, parts, total))
         .groupBy("term")
         .agg(F.sum("cnt").alias("term_cnt"))
         .join(segmenter.entries, "term", "left_anti")
-        .withColumn("freq", F.ceil(F.col("term_cnt") * (segmenter.total_weight / word_cnt)))
+        .withColumn("freq", F.ceil(F.col("term_cnt") * (segmenter.total_weight / total)))
     )
 
 
@@ -44,12 +56,51 @@ def segment_with_new_words(documents: DataFrame, dictionary: DataFrame) -> DataF
     return Segmenter(dictionary.unionByName(learnt.select("term", "freq"))).best_path(documents)
 
 
-def _free_characters(counts: DataFrame, segmenter: Segmenter) -> str:
+def _whole_stretches(parts: DataFrame) -> DataFrame:
+    """The parts that are not explained by a more frequent word at either end, or by two words meeting once."""
+    term, cnt, length = F.col("term"), F.col("cnt"), F.length("term")
+    counted = _with_counts(parts.filter(length > 1), parts, head=F.left(term, F.lit(2)), tail=F.right(term, F.lit(2)))
+    rival = F.when(length > 2, F.greatest("head", "tail")).otherwise(0)
+    stands_out = (cnt > rival) & ((cnt > 1) | (length < 4))
+    return counted.filter(stands_out | (cnt >= F.greatest(MIN_COHESION * rival, F.lit(MIN_MEETINGS)))).select(term, cnt)
+
+
+def _cohesive_pairs(pairs: DataFrame, parts: DataFrame, total: int) -> DataFrame:
+    cnt, left, right = F.col("cnt"), F.col("left"), F.col("right")
+    met = pairs.dropna().groupBy("term", "next").agg(F.sum(cnt).alias("cnt")).filter(cnt >= MIN_MEETINGS)
+    # How unlikely so many meetings are by chance, as the logarithm of a Poisson tail bound.
+    surprise = cnt * (F.log(cnt / left * total / right) - 1)
+    return (
+        _with_counts(met, parts, left=F.col("term"), right=F.col("next"))
+        .filter((cnt >= MIN_COHESION * F.least(left, right)) & (surprise > math.log(total)))
+        .select(F.concat("term", "next").alias("term"), cnt)
+    )
+
+
+def _with_counts(rows: DataFrame, parts: DataFrame, **wanted: Column) -> DataFrame:
+    """Add, under each name, how often the given text occurs as a part."""
+    for name, text in wanted.items():
+        counts = parts.toDF("part", name)
+        rows = attach(rows.withColumn("part", text), counts, "part", "left", frequency=name).drop("part")
+    return rows.fillna(0, list(wanted))
+
+
+def _parts(unit: Column, free: str) -> Column:
+    """A dictionary word whole, or a stretch of leftovers cut around its free-standing characters."""
+    # Translating looks characters up by hash, where a regular expression would try them one by one.
+    characters = F.transform(
+        F.split(unit, ""), lambda one: F.when(F.translate(one, free, "") == "", F.format_string(" %s ", one)).otherwise(one)
+    )
+    stretch_parts = F.array_remove(F.split(F.array_join(characters, ""), " "), "")
+    return F.when(unit.startswith(WORD_MARK), F.array(F.substr(unit, F.lit(2)))).otherwise(stretch_parts)
+
+
+def _free_characters(neighbours: DataFrame, segmenter: Segmenter) -> str:
     """The free-standing characters. Unicode has about 100,000 Han characters, which bounds the result."""
-    is_alone = F.length("stretch") == 1
     characters = (
-        counts.select("cnt", is_alone.alias("is_alone"), "stretch")
-        .select("cnt", "is_alone", F.explode(F.split("stretch", "")).alias("term"))
+        neighbours.filter(~F.col("unit").startswith(WORD_MARK))
+        .select("cnt", (F.length("unit") == 1).alias("is_alone"), "unit")
+        .select("cnt", "is_alone", F.explode(F.split("unit", "")).alias("term"))
         .groupBy("term")
         .agg((F.sum(F.when(F.col("is_alone"), F.col("cnt"))) / F.sum("cnt")).alias("alone_share"))
         .join(segmenter.entries, "term", "left")

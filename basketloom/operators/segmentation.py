@@ -8,18 +8,20 @@ from __future__ import annotations
 
 import math
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.text import han_windows, starts_with_han
 from basketloom.operators.corpus import by_document
 from basketloom.operators.joins import attach
+from basketloom.operators.lattice import best_edges
 from basketloom.sources.scratch import materialize
 
 MIN_TERM_LENGTH = 2
-# Divisions whose log probabilities are this close count as equally good.
-PATH_TIE = 1e-9
+# Entries up to this length are matched in one window. Longer ones are cut out only where their start is found.
+MAX_WINDOW = 12
+# Put before a dictionary word, this tells it from a stretch of leftover characters.
+WORD_MARK = "="
 
 
 class Segmenter:
@@ -36,6 +38,8 @@ class Segmenter:
         total, longest = entries.agg(F.sum("weight"), F.max(F.when(is_han, F.length("term")))).first()
         self.total_weight = total or 1.0
         self._longest = max(longest or 0, MIN_TERM_LENGTH)
+        # A window is one character longer than its words, which shows whether they end their run.
+        self._window = min(self._longest, MAX_WINDOW) + 1
         self.entries = entries.filter(is_han)
 
     def term_occurrences(self, documents: DataFrame) -> DataFrame:
@@ -64,18 +68,21 @@ class Segmenter:
         words = F.filter(F.col("path")["term"], lambda word: F.length(word) >= min_length)
         return self._paths(documents).select(*_carried(documents), words.alias("seg"))
 
-    def leftovers(self, documents: DataFrame) -> DataFrame:
-        """A ``stretch`` row for each series of adjacent single characters in the best paths.
+    def neighbours(self, documents: DataFrame) -> DataFrame:
+        """A row for each ``unit`` of the best paths' Han runs, with its ``follower`` or, at a run's end, ''.
 
-        Between any two longer words lies a stretch, which is usually empty.
+        A unit is a word with ``WORD_MARK`` before it, or a whole stretch of adjacent single characters.
         """
 
-        def leftover(edge: Column) -> Column:
-            character = F.when(edge["ends_run"], F.concat(edge["term"], F.lit(" "))).otherwise(edge["term"])
-            return F.when(F.length(edge["term"]) == 1, character).otherwise(" ")
+        def spaced(edge: Column) -> Column:
+            term = edge["term"]
+            unit = F.when(F.length(term) == 1, term).otherwise(F.concat(F.lit(f" {WORD_MARK}"), term, F.lit(" ")))
+            return F.when(starts_with_han(term), F.concat(unit, F.when(edge["ends_run"], "/").otherwise("")))
 
-        stretches = F.split(F.array_join(F.transform("path", leftover), ""), " ")
-        return self._paths(documents).select(F.explode(stretches).alias("stretch"))
+        runs = F.explode(F.split(F.array_join(F.transform("path", spaced), ""), "/")).alias("run")
+        units = self._paths(documents).select(runs).select(F.array_remove(F.split("run", " "), "").alias("unit"))
+        followers = F.slice(F.array_append("unit", ""), 2, F.size("unit")).alias("follower")
+        return units.select(F.inline(F.arrays_zip("unit", followers)))
 
     def _paths(self, documents: DataFrame) -> DataFrame:
         """Each document's possible words, the edges of a lattice, reduced to the best ``path``."""
@@ -86,7 +93,7 @@ class Segmenter:
             self._matches(documents, 1)
             .groupBy(_carried(documents))
             .agg(F.sort_array(F.collect_list(F.when(F.col("term").isNotNull(), edge))).alias("edges"))
-            .withColumn("chosen", _best_edges(edges["position"], edges["span"], edges["log_probability"]))
+            .withColumn("chosen", F.arrow_udf(best_edges, "array<int>")(edges["span"], edges["log_probability"]))
             .select(*_carried(documents), F.transform("chosen", lambda index: edges[index]).alias("path"))
         )
 
@@ -97,13 +104,13 @@ class Segmenter:
         second looks those substrings up. With ``shortest`` 1, every character is a word as well.
         """
         head_lengths = (
-            self.entries.filter(F.length("term") >= 2)
+            self.entries.filter(F.length("term").between(2, self._window - 1))
             .groupBy(F.substring("term", 1, 2).alias("head"))
             .agg(F.collect_set(F.length("term")).alias("spans"))
         )
         windows = by_document(documents).select(
             *_carried(documents),
-            F.posexplode_outer(han_windows(F.col("body"), shortest, self._longest)).alias("position", "window"),
+            F.posexplode_outer(han_windows(F.col("body"), shortest, self._window)).alias("position", "window"),
         )
         windows = windows.withColumns({"head": F.substring("window", 1, 2), "is_han": starts_with_han(F.col("window"))})
 
@@ -118,7 +125,7 @@ class Segmenter:
         )
         in_dictionary = F.col("weight").isNotNull() & (F.length("term") == span)
         is_word = in_dictionary | ~is_han | (span == 1)
-        return (
+        matches = (
             attach(pieces, self.entries, "term", "left")
             .filter(is_word | (F.coalesce("position", F.lit(0)) == 0))
             .select(
@@ -127,50 +134,35 @@ class Segmenter:
                 F.coalesce(span, F.lit(1)).alias("span"),
                 F.when(is_word, F.col("term")).alias("term"),
                 "weight",
-                (F.length("window") == 1).alias("ends_run"),
+                (F.length("window") == span).alias("ends_run"),
             )
         )
+        return matches.unionByName(self._long_matches(documents, shortest)) if self._longest > MAX_WINDOW else matches
 
+    def _long_matches(self, documents: DataFrame, shortest: int) -> DataFrame:
+        """The entries that fill a window or more. Each further window adds one character to the first."""
+        width, entries = self._window, self.entries.filter(F.length("term") > MAX_WINDOW)
+        starts = entries.groupBy(F.left("term", F.lit(width)).alias("window")).agg(
+            F.collect_set(F.length("term")).alias("spans")
+        )
+        windows = han_windows(F.col("body"), shortest, width)
+        places = (
+            attach(documents.select("doc_id", F.posexplode(windows).alias("position", "window")), starts, "window")
+            .select("doc_id", "position", F.explode("spans").alias("span"))
+            .groupBy("doc_id")
+            .agg(F.collect_list(F.struct("position", "span")).alias("places"))
+        )
 
-def _carried(documents: DataFrame) -> list[str]:
-    return [name for name in documents.columns if name != "body"]
+        def with_term(place: Column) -> Column:
+            first, last = place["position"], place["position"] + place["span"] - width
+            added = F.transform(F.sequence(first, last), lambda each: F.substring(F.get("windows", each), width, 1))
+            term = F.concat(F.substring(F.get("windows", first), 1, width - 1), F.array_join(added, ""))
+            return place.withField("term", term).withField("ends_run", F.length(F.get("windows", last + 1)) < width)
+
+        found = attach(documents, places, "doc_id").withColumn("windows", windows)
+        found = found.select(*_carried(documents), F.inline(F.transform("places", with_term)))
+        return attach(found.filter(F.length("term") == F.col("span")), entries, "term")
 
 
-def _best_edges(positions: Column, spans: Column, log_probabilities: Column) -> Column:
-    """Indexes of the edges on the most probable path. Edges are sorted by position and span.
-
-    This recurrence is the one step that built-in functions cannot do in linear time. The
-    functions are nested so that they travel with the task and executors need no installation.
-    """
-
-    def best_path(starts: list[int], spans: list[int], gains: list[float]) -> list[int]:
-        size = starts[-1] + 1 if starts else 0
-        # Every path passes through a position that no edge jumps over. Scores restart there, so
-        # they stay small enough for the tie margin to mean something in a very long text.
-        unavoidable, reach = [False] * size, 0
-        for start, span in zip(starts, spans):
-            if start >= reach:
-                unavoidable[start] = True
-            reach = max(reach, start + span)
-
-        score_from, choice = [0.0] * (size + 1), [-1] * size
-        best = 0.0
-        for edge in range(len(starts) - 1, -1, -1):
-            start = starts[edge]
-            score = gains[edge] + score_from[start + spans[edge]]
-            if choice[start] < 0 or score > best + PATH_TIE:
-                best, choice[start] = score, edge
-                score_from[start] = 0.0 if unavoidable[start] else score
-
-        path, position = [], 0
-        while position < size:
-            path.append(choice[position])
-            position += spans[path[-1]]
-        return path
-
-    def best_paths(starts, spans, gains):
-        documents = zip(*[column.to_numpy(zero_copy_only=False) for column in (starts, spans, gains)])
-        paths = [best_path(*[values.tolist() for values in document]) for document in documents]
-        return pa.array(paths, pa.list_(pa.int32()))
-
-    return F.arrow_udf(best_paths, "array<int>")(positions, spans, log_probabilities)
+def _carried(documents: DataFrame) -> list[str]:
+    return [name for name in documents.columns if name != "body"]

@@ -1,9 +1,11 @@
 import math
 import random
+from collections import Counter
 
+import pytest
 import regex
 
-from basketloom.jobs.segmentation import segment_text
+from basketloom.jobs.segmentation import add_index_terms, segment_text
 from basketloom.operators.new_words import discover_words, segment_with_new_words
 from basketloom.operators.segmentation import Segmenter
 from basketloom.plans import news
@@ -27,7 +29,7 @@ def best_words(text, dictionary):
         for start in reversed(range(len(han))):
             options = [
                 (best[end][0] + math.log(weights.get(han[start:end], 1) / total), [han[start:end], *best[end][1]])
-                for end in range(min(len(han), start + 12), start, -1)
+                for end in range(min(len(han), start + 30), start, -1)
                 if end == start + 1 or han[start:end] in weights
             ]
             top = max(score for score, _ in options)
@@ -78,6 +80,39 @@ def test_a_very_long_unbroken_text_is_segmented_to_its_end(spark):
     assert segmenter.best_path(documents).first().seg == expected
 
 
+def test_entries_of_any_length_match_only_within_one_run(unbroadcast):
+    run = "".join(chr(ord("甲") + step) for step in range(30))
+    entries = [(run[:length], 9) for length in (2, 12, 13, 14, 29)] + [("丁" * 4_000, 1), (run[:14] + "ab", 1)]
+    texts = [run, run[:13], f"{run[:13]}，{run[13:]}", f"{run[:28]}，{run[28:]}{run}", run[:14] + "ab", "丁" * 4_001]
+    segmenter = Segmenter(frame(unbroadcast, entries, schemas.DICTIONARY))
+    documents = frame(unbroadcast, enumerate(texts), DOCUMENTS)
+    lengths = [list(map(len, terms)) for _, terms in rows_of(segmenter.index_terms(documents))]
+    whole = [2, 12, 13, 14, 29]
+    assert lengths == [whole, whole[:3], whole[:3], whole[:4] + whole, [*whole[:4], 2], [4_000] * 2]
+    paths = rows_of(segmenter.best_path(documents.filter("doc_id < 5")))
+    assert paths == [(number, best_words(text, entries)) for number, text in enumerate(texts[:5])]
+
+
+def test_tables_without_an_id_keep_their_rows_apart(spark, odd_dir):
+    rows = [("研究生命", {"k": 1}, "x"), ("研究生命", {"k": 1}, "x"), ("ab", None, "y"), (None, None, None)]
+    frame(spark, rows, "sentence string, tags map<string, int>, body string").createTempView("no_ids")
+    dictionary = table_path(odd_dir, "seg_dictionary")
+    terms = rows_of(segment_text(spark, "no_ids", dictionary).select("seg"))
+    added = add_index_terms(spark, "no_ids", dictionary)
+    assert rows_of(added.drop("seg")) == rows_of(spark.table("no_ids"))
+    assert rows_of(added.select("seg")) == terms == [("",), ("ab",), *[("研究/研究生/生命",)] * 2]
+    with pytest.raises(ValueError, match="lacks the columns .'title'."):
+        add_index_terms(spark, "no_ids", dictionary, "title")
+
+
+def test_long_words_are_learnt_but_chance_meetings_of_short_ones_are_not(spark):
+    dictionary = frame(spark, [("研究", 5000), ("生命", 5000), ("起源", 50)], schemas.DICTIONARY)
+    planted, draw = ["甲乙丙丁", "子丑寅卯辰巳", "天地", "玄黄", "起源市"], random.Random(1)
+    texts = ["".join([*draw.choices(["研究", "生命"], k=9), word, draw.choice(["研究", "生命"])]) for word in planted * 50]
+    documents = frame(spark, enumerate([*texts, *["研究天地玄黄生命"] * 3, "生命宇宙洪荒"]), DOCUMENTS)
+    assert {row.term for row in discover_words(documents, Segmenter(dictionary)).collect()} == set(planted)
+
+
 def test_a_name_is_learnt_but_a_particle_next_to_it_is_not(spark):
     dictionary = frame(spark, [("研究", 5000), ("生命", 5000), ("的", 2)], schemas.DICTIONARY)
     texts = ["研究的生命", "生命的研究", "甲乙丙的研究", "研究甲乙丙", "丁，戊", None]
@@ -109,6 +144,27 @@ def test_new_words_restore_hidden_word_boundaries(spark, data_dir):
     assert len(wanted & got) > 0.96 * max(len(wanted), len(got))
 
 
+def test_segmenters_are_scored_word_by_word(spark, data_dir, odd_dir, empty_dir):
+    def check(folder):
+        texts = {doc_id: text for doc_id, text in stored_rows(folder, "news_labeled") if text is not None}
+        known, totals = {term for term, _ in stored_rows(folder, "seg_dictionary")}, Counter()
+        rows = news.segmentation_quality(spark, folder).collect()
+        assert len(rows) == len({row[:2] for row in rows}) == 2 * len(texts)
+        for row in rows:
+            true, found = [
+                Counter(word for word in words if regex.fullmatch(r"\p{Han}{2,}", word))
+                for words in (texts[row.doc_id].split("##@@##")[0].split(" "), row.seg)
+            ]
+            counts = [true, found, true & found]
+            new = [sum(cnt for word, cnt in words.items() if word not in known) for words in counts]
+            assert list(row[3:]) == [*map(Counter.total, counts), *new]
+            totals.update({(row.segmenter, place): cnt for place, cnt in enumerate(row[3:])})
+        return [[totals[name, place] for place in range(6)] for name in ("best_path", "unknown_words")]
+
+    plain, learning = side_by_side(check, {"ordinary": (data_dir,), "odd": (odd_dir,), "empty": (empty_dir,)})["ordinary"]
+    assert learning[2] > plain[2] and learning[5] > 0.85 * learning[3] and learning[5] > 0.93 * learning[4]
+
+
 def test_new_word_queries_cope_with_awkward_and_empty_tables(spark, odd_dir, empty_dir):
     def check(folder):
         assert news.segment_news_unknown_words(spark, folder).count() == len(stored_rows(folder, "news_raw"))

@@ -4,11 +4,13 @@ import sys
 import pytest
 from pyspark import cloudpickle
 
-from basketloom.operators import pair_blocks, sparse_blocks
+from basketloom.operators import lattice, pair_blocks, sparse_blocks
 
 LOAD_WITHOUT_THE_PACKAGE = "import pickle, sys; sys.modules['basketloom'] = None; pickle.load(sys.stdin.buffer)"
 
 
-@pytest.mark.parametrize("function", [pair_blocks.multiply, sparse_blocks.cluster_sums, sparse_blocks.merge_pieces])
+@pytest.mark.parametrize(
+    "function", [lattice.best_edges, pair_blocks.multiply, sparse_blocks.cluster_sums, sparse_blocks.merge_pieces]
+)
 def test_executors_do_not_need_the_package(function):
     subprocess.run([sys.executable, "-c", LOAD_WITHOUT_THE_PACKAGE], input=cloudpickle.dumps(function), check=True)
