@@ -8,19 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom import reporting
-from basketloom.jobs.segmentation import read_documents, read_segmenter
+from basketloom.jobs.segmentation import read_documents, read_segmenter, read_texts
 from basketloom.operators import kmeans, term_weights
 from basketloom.operators.corpus import document_bodies, limit_corpus
 from basketloom.operators.kmeans import ClusterModel
 from basketloom.operators.term_weights import WeightedCorpus
-from basketloom.sources import schemas
-from basketloom.sources.scratch import materialize, write_and_read
-from basketloom.sources.tables import read_table
+from basketloom.sources.scratch import materialize, scratch_path, write_and_read
 
 
 def weigh_corpus(spark: SparkSession, corpus: str, dictionary: str) -> WeightedCorpus:
     """Segment a corpus once and fit its inverse document frequencies."""
-    documents = document_bodies(read_table(spark, corpus, schemas.NEWS))
+    documents = document_bodies(read_texts(spark, corpus))
     return WeightedCorpus.fit(read_segmenter(spark, dictionary).term_occurrences(documents), documents.count())
 
 
@@ -32,25 +30,31 @@ def cluster_hashed(
     max_iterations: int = kmeans.MAX_ITERATIONS,
     seed: int = kmeans.SEED,
     trial_size: int | None = None,
+    centres_path: str | None = None,
 ) -> DataFrame:
     """Cluster documents on hashed TF-IDF vectors, from a random start.
 
-    All documents take part unless ``trial_size`` asks for a trial on that many.
+    All documents take part unless ``trial_size`` asks for a trial on that many. Every non-zero entry
+    of the centres is stored in the new table ``centres_path``, by default in scratch space.
     """
-    documents = read_table(spark, corpus, schemas.NEWS)
+    documents = read_texts(spark, corpus)
     if trial_size is not None:
         documents = limit_corpus(documents, trial_size)
-    documents = document_bodies(documents)
-    buckets = term_weights.hashed(read_segmenter(spark, dictionary).term_occurrences(documents))
-    hashed_corpus = WeightedCorpus.fit(buckets, documents.count())
-    clusters, centres = kmeans.random_start_kmeans(hashed_corpus, k, max_iterations, seed)
-    clusters = materialize(clusters, "clusters")
+    return _cluster_and_report(documents, dictionary, k, max_iterations, seed, centres_path)[0]
 
-    reporting.note(f"Within-cluster sum of squares: {clusters.agg(F.sum('sq_dist')).first()[0] or 0.0}")
-    entries = F.sort_array(F.collect_list(F.struct("term", "weight")))
-    listed = centres.groupBy("cluster_id").agg(F.count("*").alias("entry_cnt"), entries.alias("entries"))
-    reporting.show("Non-zero entries of each centre", listed.orderBy("cluster_id"), k)
-    return clusters
+
+def hashed_centres(
+    spark: SparkSession,
+    corpus: str,
+    dictionary: str,
+    centres_path: str,
+    k: int = kmeans.CLUSTERS,
+    max_iterations: int = kmeans.MAX_ITERATIONS,
+    seed: int = kmeans.SEED,
+) -> DataFrame:
+    """Cluster a table of bare sentences, and store and return every non-zero entry of every centre."""
+    documents = read_texts(spark, corpus, use_ids=False)
+    return _cluster_and_report(documents, dictionary, k, max_iterations, seed, centres_path)[1]
 
 
 def cluster_from_fixed_start(
@@ -83,3 +87,19 @@ def assign_to_clusters(spark: SparkSession, documents: str, dictionary: str, mod
     vocabulary = spark.read.parquet(posixpath.join(model_path, "vocabulary"))
     weighted = WeightedCorpus(term_weights.term_counts(occurrences), vocabulary)
     return ClusterModel.load(spark, model_path).assign(weighted.values())
+
+
+def _cluster_and_report(
+    texts: DataFrame, dictionary: str, k: int, max_iterations: int, seed: int, centres_path: str | None
+) -> tuple[DataFrame, DataFrame]:
+    """The stored clusters, and the stored ``cluster_id, bucket_id, weight, doc_cnt`` of their centres."""
+    spark, documents = texts.sparkSession, document_bodies(texts)
+    buckets = term_weights.hashed(read_segmenter(spark, dictionary).term_occurrences(documents))
+    hashed_corpus = WeightedCorpus.fit(buckets, documents.count())
+    clusters, centres = kmeans.random_start_kmeans(hashed_corpus, k, max_iterations, seed)
+    clusters, centres_path = materialize(clusters, "clusters"), centres_path or scratch_path(spark, "centres")
+    centres = write_and_read(centres.withColumnRenamed("term", "bucket_id").fillna(0, ["bucket_id"]), centres_path)
+
+    reporting.note(f"Within-cluster sum of squares: {clusters.agg(F.sum('sq_dist')).first()[0] or 0.0}")
+    reporting.show(f"Non-zero entries of the centres, all stored in {centres_path}", centres)
+    return clusters, centres

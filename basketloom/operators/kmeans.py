@@ -5,30 +5,26 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from basketloom.functions.numbers import rank_key
 from basketloom.operators import sparse_blocks
-from basketloom.operators.corpus import by_document
 from basketloom.operators.joins import attach
+from basketloom.operators.kmeans_joins import cluster_with_joins
 from basketloom.operators.linear_scores import score_classes, weights_by_term
 from basketloom.operators.partitioning import task_count
 from basketloom.operators.ranking import best_first, store_with_ids, top_per_group
 from basketloom.operators.sparse_blocks import Centres, cluster_distances, cluster_sums, unpack
 from basketloom.operators.term_weights import WeightedCorpus
-from basketloom.sources.scratch import materialize, scratch_path
+from basketloom.sources.scratch import materialize
 
 CLUSTERS = 10
 MAX_ITERATIONS = 20
-INIT_STEPS = 5
 SEED = 2020
 # Centres are broadcast as dense arrays up to this many numbers (128 MB), and joined beyond it.
 MAX_DENSE_CELLS = 1 << 24
@@ -104,48 +100,56 @@ def fixed_start_kmeans(
     Returns ``k, doc_id, cluster_id, sq_dist`` for each ``k``, with the squared distance to the
     mean of the document's final cluster. A cluster that becomes empty stays empty.
 
-    While all centres fit in ``max_dense_cells``, one scan per iteration serves every ``k`` and
-    only per-task sums are shuffled. Larger vocabularies are clustered with joins.
+    One pass per iteration serves every ``k``. While all centres fit in ``max_dense_cells``, they are
+    broadcast and only per-task sums are shuffled. Larger vocabularies are clustered with joins.
     """
     dimensions, width = _dimensions(corpus)
     if width * sum(ks) <= max_dense_cells:
         clusters = _cluster_with_dense_centres(_vectors(corpus, dimensions), width, ks, max_iterations)
     else:
-        clusters = reduce(DataFrame.unionByName, [_cluster_with_joins(corpus, k, max_iterations) for k in ks])
+        clusters = cluster_with_joins(corpus, ks, max_iterations, max_dense_cells // sum(ks))
     return clusters.select("k", "doc_id", "cluster_id", _without_residue(F.col("sq_dist")))
 
 
 def random_start_kmeans(
     corpus: WeightedCorpus, k: int = CLUSTERS, max_iterations: int = MAX_ITERATIONS, seed: int = SEED
 ) -> tuple[DataFrame, DataFrame]:
-    """MLlib's k-means||, for a corpus whose vocabulary is bounded, as it is by hashing.
+    """Lloyd's algorithm from a random partition, for a vocabulary that is bounded, as it is by hashing.
 
-    Returns ``doc_id, cluster_id, sq_dist`` and the non-zero ``cluster_id, term, weight`` entries
-    of the centres. Terms that are too rare to have any weight are left out of the vectors: no
-    distance changes, and the dense centres shrink.
+    A document's first cluster is drawn from a hash of the seed and its vector, so neither ids nor
+    the layout of the data matter. Unlike a start from far-apart documents, this does not give
+    each outlier a cluster of its own. An empty cluster restarts at the farthest document.
+
+    Returns ``doc_id, cluster_id, sq_dist`` for the nearest final centre, and ``cluster_id, term,
+    weight, doc_cnt`` for every non-zero entry of a centre, which is the mean of ``doc_cnt``
+    documents. A centre without any has one row with a null term and weight 0.
     """
     dimensions, width = _dimensions(corpus)
     if width > MAX_DENSE_CELLS:
         raise ValueError(f"{width} terms are too many for dense centres; hash them first")
-    vectors = _stored_for_mllib(_vectors(corpus, dimensions), max(width, 1))
-    means = np.zeros((1, 1))
-    if width:
-        # The random start draws rows by their place, so a seed repeats only if the order does.
-        in_fixed_order = by_document(vectors).sortWithinPartitions("doc_id")
-        estimator = KMeans(k=k, maxIter=max_iterations, initSteps=INIT_STEPS, seed=seed)
-        means = np.array(estimator.fit(in_fixed_order).clusterCenters())
-
-    shared = vectors.sparkSession.sparkContext.broadcast({k: dict(enumerate(means))})
-    sparse = F.unwrap_udt("features")
-    clusters = (
-        vectors.select("doc_id", sparse["indices"].alias("indices"), sparse["values"].alias("values"))
-        .mapInArrow(lambda rows: cluster_distances(rows, shared.value, shared.value), sparse_blocks.DISTANCES)
-        .select("doc_id", "cluster_id", _without_residue(F.col("sq_dist")))
-    )
-    cluster_ids, used = means.nonzero()
-    entries = {"cluster_id": cluster_ids.astype(np.int32), "dimension": used, "weight": means[cluster_ids, used]}
-    centres = vectors.sparkSession.createDataFrame(pa.table(entries)).join(dimensions, "dimension")
-    return clusters, centres.select("cluster_id", "term", "weight")
+    blocks = _stored_blocks(_vectors(corpus, dimensions, seed))
+    sums = _sums(blocks, {k: None}, width)[k]
+    for _ in range(max_iterations):
+        centres = _with_empty_clusters_restarted(blocks, _centres(sums), k)
+        sums = _sums(blocks, {k: centres}, width)[k]
+        if _same_centres(centres, _centres(sums)):
+            break
+
+    shared = blocks.sparkSession.sparkContext.broadcast({k: _centres(sums)})
+    clusters = blocks.mapInArrow(
+        lambda rows: cluster_distances(unpack(rows), shared.value, shared.value), sparse_blocks.DISTANCES
+    ).select("doc_id", "cluster_id", _without_residue(F.col("sq_dist")))
+
+    sizes, totals = sums[:, -1], sums[:, :-1]
+    cluster_ids, used = np.column_stack([totals, sizes * ~totals.any(axis=1)]).nonzero()
+    entries = {
+        "cluster_id": cluster_ids.astype(np.int32),
+        "dimension": used,
+        "weight": sums[cluster_ids, used] / sizes[cluster_ids] * (used < width),
+        "doc_cnt": sizes[cluster_ids].astype(np.int64),
+    }
+    centres = blocks.sparkSession.createDataFrame(pa.table(entries)).join(dimensions, "dimension", "left")
+    return clusters, centres.select("cluster_id", "term", "weight", "doc_cnt")
 
 
 def cluster_costs(clusters: DataFrame, ks: Sequence[int]) -> DataFrame:
@@ -192,30 +196,40 @@ def _dimensions(corpus: WeightedCorpus) -> tuple[DataFrame, int]:
     return store_with_ids(corpus.vocabulary.filter(F.col("idf") > 0).select("term", "doc_freq", "idf"), "dimension")
 
 
-def _vectors(corpus: WeightedCorpus, dimensions: DataFrame) -> DataFrame:
-    """One row of ascending ``indices`` and their ``values`` per document."""
+def _vectors(corpus: WeightedCorpus, dimensions: DataFrame, seed: int | None = None) -> DataFrame:
+    """Per document: ascending ``indices``, their ``values``, and a ``draw``, which without a seed is its id."""
     entry = F.struct(F.col("dimension").cast("int").alias("indices"), (F.col("tf") * F.col("idf")).alias("values"))
+    has_weight = F.col("dimension").isNotNull()
+    seeded = F.bit_xor(F.when(has_weight, F.xxhash64(F.lit(seed).cast("long"), "term", "tf")).otherwise(0))
+    draw = F.col("doc_id") if seed is None else seeded
     return (
         attach(corpus.counts, dimensions, "term", "left", frequency="doc_freq")
-        .select("doc_id", F.when(F.col("dimension").isNotNull(), entry).alias("entry"))
         .repartition(task_count(corpus.counts), "doc_id")
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-        .select("doc_id", "entries.indices", "entries.values")
+        .agg(draw.alias("draw"), F.sort_array(F.collect_list(F.when(has_weight, entry))).alias("entries"))
+        .select("doc_id", "draw", "entries.indices", "entries.values")
     )
 
 
-def _stored_for_mllib(vectors: DataFrame, width: int) -> DataFrame:
-    """``doc_id, features``. SQL cannot build a sparse vector, but it can write its Parquet layout."""
-    path = scratch_path(vectors.sparkSession, "vectors")
-    sparse = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(width).alias("size"), "indices", "values")
-    vectors.select("doc_id", sparse.alias("features")).write.parquet(path)
-    schema = StructType().add("doc_id", "long").add("features", VectorUDT())
-    return vectors.sparkSession.read.schema(schema).parquet(path)
+def _stored_blocks(vectors: DataFrame) -> DataFrame:
+    return materialize(vectors.mapInArrow(sparse_blocks.pack, sparse_blocks.BLOCKS), "vector_blocks")
+
+
+def _with_empty_clusters_restarted(blocks: DataFrame, centres: Centres, k: int) -> Centres:
+    for cluster in sorted(set(range(k)) - centres.keys()) if centres else ():
+        find = partial(sparse_blocks.farthest_document, k=k, centres=centres)
+        candidates = blocks.mapInArrow(lambda rows, find=find: find(unpack(rows)), sparse_blocks.FARTHEST)
+        farthest = candidates.orderBy(F.desc("sq_dist"), F.desc("draw")).first()
+        if farthest.sq_dist < ZERO_DISTANCE:
+            break
+        centre = np.zeros_like(next(iter(centres.values())))
+        centre[farthest.indices] = farthest["values"]
+        centres = dict(sorted({**centres, cluster: centre}.items()))
+    return centres
 
 
 def _cluster_with_dense_centres(vectors: DataFrame, width: int, ks: Sequence[int], max_iterations: int) -> DataFrame:
-    blocks = materialize(vectors.mapInArrow(sparse_blocks.pack, sparse_blocks.BLOCKS), "vector_blocks")
+    blocks = _stored_blocks(vectors)
     assign_by: dict[int, Centres | None] = dict.fromkeys(ks)
     means = _means(blocks, assign_by, width)
     moving = list(ks)
@@ -237,6 +251,15 @@ def _same_centres(first: Centres, second: Centres) -> bool:
 
 def _means(blocks: DataFrame, assign_by: Mapping[int, Centres | None], width: int) -> dict[int, Centres]:
     """One iteration: assign every document, and return the mean of each cluster."""
+    return {k: _centres(table) for k, table in _sums(blocks, assign_by, width).items()}
+
+
+def _centres(sums: np.ndarray) -> Centres:
+    return {cluster: row[:-1] / row[-1] for cluster, row in enumerate(sums) if row[-1]}
+
+
+def _sums(blocks: DataFrame, assign_by: Mapping[int, Centres | None], width: int) -> dict[int, np.ndarray]:
+    """For each ``k``, a row per cluster with the sum of its documents and, last, their number."""
     context = blocks.sparkSession.sparkContext
     tasks, cells = context.defaultParallelism, (width + 1) * sum(assign_by)
     shared = context.broadcast(dict(assign_by))
@@ -253,26 +276,4 @@ def _means(blocks: DataFrame, assign_by: Mapping[int, Centres | None], width: in
     for (k, start), totals in sums.items():
         stretch = tables[k].reshape(-1)[start : start + len(totals)]
         stretch[:] = totals[: len(stretch)]
-    return {
-        k: {cluster: row[:width] / row[width] for cluster, row in enumerate(table) if row[width]}
-        for k, table in tables.items()
-    }
-
-
-def _cluster_with_joins(corpus: WeightedCorpus, k: int, max_iterations: int) -> DataFrame:
-    corpus = WeightedCorpus(corpus.counts, materialize(corpus.vocabulary, "vocabulary"))
-    values = materialize(corpus.values(), "tf_idf")
-
-    def means(clusters: DataFrame) -> ClusterModel:
-        model = ClusterModel.from_clusters(corpus, clusters)
-        return ClusterModel(materialize(model.sizes, "sizes"), materialize(model.centres, "centres"))
-
-    start = values.select("doc_id", F.pmod("doc_id", F.lit(k)).cast("int").alias("cluster_id"))
-    clusters = materialize(start.distinct(), "clusters")
-    model = means(clusters)
-    for _ in range(max_iterations):
-        nearest = materialize(model.assign(values).drop("sq_dist"), "clusters")
-        if nearest.join(clusters, clusters.columns, "left_anti").isEmpty():
-            break
-        clusters, model = nearest, means(nearest)
-    return model.distances(values).join(clusters, clusters.columns).withColumn("k", F.lit(k))
+    return tables

@@ -15,6 +15,7 @@ from pyspark import cloudpickle
 BLOCKS = "block binary"
 SUMS = "k int, start bigint, cells binary, totals binary"
 DISTANCES = "k int, doc_id bigint, cluster_id int, sq_dist double"
+FARTHEST = "sq_dist double, draw bigint, indices array<int>, values array<double>"
 
 DOCUMENTS_PER_BLOCK = 1_024
 # A task's sums are sent in pieces of this many cells, so that many tasks share the adding up.
@@ -26,7 +27,7 @@ Batches = Iterable[pa.RecordBatch]
 
 
 def pack(vectors: Batches) -> Iterator[pa.RecordBatch]:
-    """Turn ``doc_id, indices, values`` rows into opaque blocks, which later passes only have to copy."""
+    """Turn ``doc_id, draw, indices, values`` rows into opaque blocks, which later passes only have to copy."""
     for batch in vectors:
         for start in range(0, batch.num_rows, DOCUMENTS_PER_BLOCK):
             sink = pa.BufferOutputStream()
@@ -91,6 +92,16 @@ def cluster_distances(
             yield pa.record_batch(columns, ["k", "doc_id", "cluster_id", "sq_dist"])
 
 
+def farthest_document(vectors: Batches, k: int, centres: Centres) -> Iterator[pa.RecordBatch]:
+    """``sq_dist, draw, indices, values`` of each block's document that lies farthest from all centres."""
+    ruler = _Ruler(k, centres)
+    for batch in vectors:
+        block = _Block(batch)
+        distances = ruler.distances(block).min(axis=0).round(6)
+        row = np.lexsort((block.draws, distances))[-1:]
+        yield batch.take(row).drop_columns("doc_id").add_column(0, "sq_dist", pa.array(distances[row]))
+
+
 def _piece(k: int, start: int, totals: np.ndarray) -> pa.RecordBatch:
     cells = np.flatnonzero(totals)
     columns = [pa.array([k], pa.int32()), [start], [cells.astype(np.uint16).tobytes()], [totals[cells].tobytes()]]
@@ -98,10 +109,10 @@ def _piece(k: int, start: int, totals: np.ndarray) -> pa.RecordBatch:
 
 
 class _Block:
-    """A batch of ``doc_id, indices, values`` rows as flat arrays."""
+    """A batch of ``doc_id, draw, indices, values`` rows as flat arrays."""
 
     def __init__(self, batch: pa.RecordBatch) -> None:
-        self.doc_ids = batch["doc_id"].to_numpy()
+        self.doc_ids, self.draws = batch["doc_id"].to_numpy(), batch["draw"].to_numpy()
         self.indices = batch["indices"].flatten().to_numpy().astype(np.intp)
         self.values = batch["values"].flatten().to_numpy()
         self.lengths = batch["indices"].value_lengths().to_numpy()
@@ -128,9 +139,9 @@ class _Ruler:
         return np.stack([block.sq_lengths - 2 * block.dots(mean[block.indices]) + size for mean, size in self._means])
 
     def nearest(self, block: _Block) -> np.ndarray:
-        """Each document's nearest cluster at nine places; without centres, its id modulo ``k``."""
+        """Each document's nearest cluster at nine places; without centres, its draw modulo ``k``."""
         if not self._means:
-            return block.doc_ids % self._k
+            return block.draws % self._k
         return self.ids[self.distances(block).round(9).argmin(axis=0)]
 
 

@@ -1,10 +1,12 @@
 """Clusterings are compared with Lloyd's algorithm on a dense matrix."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from basketloom.functions.text import hash_bucket
 from basketloom.jobs import clustering
 from basketloom.operators import kmeans, sparse_blocks
 from basketloom.operators.term_weights import WeightedCorpus
@@ -122,10 +124,12 @@ def test_a_vocabulary_too_large_to_broadcast_gives_the_same_clusters(spark, corp
     weighted = clustering.weigh_corpus(spark, *sources)
 
     def check(max_iterations, max_dense_cells):
-        clusters = kmeans.fixed_start_kmeans(weighted, [3], max_iterations, max_dense_cells).drop("k")
-        assert_same_rows(clusters, corpus.results(corpus.lloyd(3, max_iterations)))
+        clusters = kmeans.fixed_start_kmeans(weighted, [3, 7], max_iterations, max_dense_cells)
+        assert_same_rows(clusters, [(k, *row) for k in (3, 7) for row in corpus.results(corpus.lloyd(k, max_iterations))])
 
-    side_by_side(check, {"joins": (20, 0), "joins, cut short": (1, 0), "dense, cut short": (1, 10**6)})
+    mostly_broadcast = 10 * len(corpus.terms) - 1
+    cases = {"joins": (20, 0), "joins, cut short": (1, 0), "both": (20, mostly_broadcast), "dense, cut short": (1, 10**6)}
+    side_by_side(check, cases)
 
 
 def test_sums_of_many_tasks_may_be_added_up_on_the_cluster(spark, corpora, monkeypatch):
@@ -157,6 +161,39 @@ def test_hashed_clusters_hold_without_hashing(spark, data_dir, odd_dir, capsys):
     assert "Within-cluster sum of squares" in capsys.readouterr().out
 
 
+def test_the_stored_centres_reproduce_every_distance(spark, small_dir, tmp_path):
+    sources = [table_path(small_dir, name) for name in ("news_labeled", "seg_dictionary")]
+    found = rows_of(clustering.cluster_hashed(spark, *sources, centres_path=str(tmp_path / "centres")))
+    centres = rows_of(spark.read.parquet(str(tmp_path / "centres")))
+    counts = rows_of(news.news_tf_idf(spark, small_dir).select("doc_id", hash_bucket(F.col("term")), "tf"))
+    rows = {doc_id: place for place, (doc_id, _, _) in enumerate(found)}
+    columns = {bucket: place for place, bucket in enumerate({bucket for _, bucket, _ in counts})}
+    matrix, means = np.zeros((len(rows), len(columns))), defaultdict(lambda: np.zeros(len(columns)))
+    for doc_id, bucket, tf in counts:
+        matrix[rows[doc_id], columns[bucket]] += tf
+    doc_freq = (matrix > 0).sum(axis=0)
+    matrix *= np.log((len(rows) + 1) / (doc_freq + 1)) * (doc_freq > 1)
+    for cluster, bucket, weight, _ in centres:
+        means[cluster][columns.get(bucket, 0)] = weight
+    assert_same_rows(found, [(doc_id, *home) for doc_id, home in zip(rows, nearest(matrix, means))])
+    sizes = {cluster: size for cluster, _, _, size in centres}
+    assert sum(size * means[cluster] for cluster, size in sizes.items()) == pytest.approx(matrix.sum(axis=0))
+
+
+def test_a_seed_gives_the_same_centres_without_ids_and_with_other_tasks(spark, data_dir, tmp_path, monkeypatch):
+    expected = rows_of(news.hashed_cluster_centers(spark, data_dir))
+    assert len({cluster for cluster, _, _, size in expected if size >= 10}) >= 6
+    monkeypatch.setattr(kmeans, "task_count", lambda _: 3)
+    spark.read.parquet(table_path(data_dir, "news_labeled")).select("sentence").repartition(5).createTempView("bare")
+    again = clustering.hashed_centres(spark, "bare", table_path(data_dir, "seg_dictionary"), str(tmp_path / "centres"))
+    assert_same_rows(again, expected)
+
+
+def test_empty_clusters_restart_among_documents_on_one_line(spark, tmp_path):
+    texts = [(number, "aa " * (number % 10)) for number in range(60)]
+    assert news.cluster_news(spark, write_tables(tmp_path, news_labeled=texts)).select("cluster_id").distinct().count() == 10
+
+
 def test_hashed_clustering_of_a_trial_sample_is_repeatable(spark, small_dir):
     sources = [table_path(small_dir, name) for name in ("news_labeled", "seg_dictionary")]
     runs = side_by_side(lambda: rows_of(clustering.cluster_hashed(spark, *sources, k=3, trial_size=30)), {1: (), 2: ()})
@@ -168,3 +205,5 @@ def test_hashed_clustering_without_any_weight(spark, empty_dir, tmp_path):
     weightless = write_tables(tmp_path, news_labeled=[(1, ""), (2, "once##@@##x"), (3, None)])
     assert rows_of(news.cluster_news(spark, weightless)) == [(1, 0, 0.0), (2, 0, 0.0)]
     assert news.cluster_news(spark, empty_dir).count() == 0
+    assert rows_of(news.hashed_cluster_centers(spark, weightless)) == [(0, 0, 0.0, 2)]
+    assert news.hashed_cluster_centers(spark, empty_dir).count() == 0
