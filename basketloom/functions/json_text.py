@@ -1,9 +1,9 @@
 """Strict decoding of JSON objects into text fields.
 
-On its own, ``from_json`` accepts text after the closing brace and re-prints whatever is not a
-string, so ``1.50`` comes back as ``1.5``. Putting such values in quotes first keeps them as
-written, but is slow. Ordinary messages therefore skip the parser: one regular expression checks
-them and captures their fields.
+On its own, ``from_json`` accepts text after the closing brace, limits lengths and depth, and
+re-prints whatever is not a string, so ``1.50`` comes back as ``1.5``. So it only judges a message's
+skeleton, and the members are cut from the text itself. Ordinary messages take a shortcut with the
+same result: one regular expression checks them and captures their fields.
 """
 
 from __future__ import annotations
@@ -13,25 +13,22 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 SPACE = r"[ \t\n\r]*+"
 UNESCAPED = r'[^"\\\x00-\x1f]'
 PLAIN_STRING = f'"{UNESCAPED}*+"'
 STRING = rf'"(?:{UNESCAPED}++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{{4}})*+"'
 NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
-NO_BRACKET = r'(?:[^"{}\[\]]++|' + STRING + ")"
-
-FLAT_OBJECT = rf"\A{SPACE}\{{{NO_BRACKET}*+\}}{SPACE}\z"
-NEXT_NUMBER = rf'\G((?:[^":]++|{STRING}|:(?!{SPACE}{NUMBER}))*+:{SPACE})({NUMBER})'
-NEXT_PIECE = rf"\G(?:{NO_BRACKET}++|[{{}}\[\]]|(?s:.++))"
+MEMBER = rf"(?s)\A({STRING}){SPACE}:{SPACE}(.*+)"
+NEXT_PIECE = rf'\G(?:(?:[^"{{}}\[\],]++|{STRING})++|[{{}}\[\],]|(?s:.++))'
+WHITE_SPACE = " \t\n\r"
 
 # How deeply the members that nobody asked for may nest in an ordinary message.
 ORDINARY_DEPTH = 3
 # Valid JSON never holds this character unescaped.
 FIELD_SEPARATOR = "\x1f"
-UNPARSED = "_unparsed"
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": UNPARSED}
+UNLIMITED = str(2**31 - 1)
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNestingDepth": UNLIMITED}
 
 
 def members_as_text(message: Column, names: Sequence[str]) -> Column:
@@ -43,6 +40,30 @@ def members_as_text(message: Column, names: Sequence[str]) -> Column:
     return F.coalesce(_capture_ordinary(message, names), _parse_any(message, names))
 
 
+def whole_members_before_cut(text: Column) -> Column:
+    """The longest start of ``text`` that ends before a comma and is a JSON object with ``}`` added, or null."""
+
+    def extend(kept: Column, member: Column, closing: Column, end: Column) -> Column:
+        is_sound = kept["is_open"] & (closing == ",") & _is_json(F.concat(F.lit("{"), member, F.lit("}")))
+        is_sound = is_sound & (member != "")
+        return F.struct(is_sound.alias("is_open"), F.when(is_sound, end).otherwise(kept["end"]).alias("end"))
+
+    start = F.struct(F.lit(True).alias("is_open"), F.lit(None).cast("int").alias("end"))
+    kept = F.substring(text.cast("binary"), 1, _fold_elements(text, start, extend)["end"]).cast("string")
+    return F.when(_opens_object(text), F.concat(kept, F.lit("}")))
+
+
+def elements_as_text(values: Column, count: int) -> Column:
+    """Exactly ``count`` comma-separated JSON values, decoded like members; null for any other text."""
+    array = F.concat(F.lit("["), values, F.lit("]"))
+
+    def append(found: Column, element: Column, closing: Column, end: Column) -> Column:
+        return F.when((element != "") & (F.size(found) <= count), F.array_append(found, _content(element))).otherwise(found)
+
+    elements = F.when(_is_json(array), _fold_elements(array, F.array().cast("array<string>"), append))
+    return _using(elements, lambda found: F.when(F.array_size(found) == count, found))
+
+
 def _capture_ordinary(message: Column, names: Sequence[str]) -> Column:
     """The members if they are scalars and neither they nor any name holds an escape, else null."""
     wanted = [f'"{re.escape(name)}"{SPACE}:{SPACE}({NUMBER}|{PLAIN_STRING}|true|false|null)' for name in names]
@@ -75,35 +96,62 @@ def _elements(element: str, closing: str) -> str:
 
 
 def _parse_any(message: Column, names: Sequence[str]) -> Column:
-    flat = F.regexp_extract(_quote_nested_values(message), FLAT_OBJECT, 0)
-    as_written = _parse(F.regexp_replace(flat, NEXT_NUMBER, '$1"$2"'), names)
-    return F.when(_parse(message, names).isNotNull(), as_written)
-
-
-def _parse(text: Column, names: Sequence[str]) -> Column:
-    schema = StructType([StructField(name, StringType()) for name in [*names, UNPARSED]])
-    return _using(
-        F.from_json(text, schema, STRICT),
-        lambda row: F.when(row[UNPARSED].isNull() & row.isNotNull(), F.array(*[row[name] for name in names])),
-    )
-
-
-def _quote_nested_values(message: Column) -> Column:
-    """Rewrite each object or array inside the outermost brackets as a string of its own text."""
-
-    def append(state: Column, piece: Column) -> Column:
-        before = state["depth"]
-        after = before + F.when(piece.isin("{", "["), 1).when(piece.isin("}", "]"), -1).otherwise(0)
-        rewritten = (
-            F.when((before > 1) & (after > 1), F.regexp_extract(F.to_json(F.array(piece)), r'(?s)"(.*)"', 1))
-            .when(after > 1, F.concat(F.lit('"'), piece))
-            .when(before > 1, F.concat(piece, F.lit('"')))
-            .otherwise(piece)
-        )
-        return F.struct(after.alias("depth"), F.concat(state["text"], rewritten).alias("text"))
-
-    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
-    return F.aggregate(F.regexp_extract_all(message, F.lit(NEXT_PIECE), 0), start, append)["text"]
+    def update(found: Column, member: Column, closing: Column, end: Column) -> Column:
+        def with_member(name: Column) -> Column:
+            value = _content(F.regexp_extract(member, MEMBER, 2))
+            return F.zip_with(F.lit(list(names)), found, lambda wanted, old: F.when(wanted == name, value).otherwise(old))
+
+        return _using(_content(F.regexp_extract(member, MEMBER, 1)), with_member)
+
+    absent = F.array_repeat(F.lit(None).cast("string"), len(names))
+    return F.when(_opens_object(message) & _is_json(message), _fold_elements(message, absent, update))
+
+
+def _opens_object(text: Column) -> Column:
+    return text.rlike(rf"\A{SPACE}\{{")
+
+
+def _is_json(text: Column) -> Column:
+    """Whether a text is exactly one JSON value.
+
+    Strings are emptied and long runs of digits shortened. Only one whole value then parses both as
+    a member and as an element, and lets the parser reach the marker after them.
+    """
+
+    def parses(skeleton: Column) -> Column:
+        framed = F.concat(F.lit('{"":'), skeleton, F.lit(',"":['), skeleton, F.lit('],"end":1}'))
+        return F.from_json(framed, "end int", STRICT)["end"].isNotNull()
+
+    skeleton = F.regexp_replace(F.regexp_replace(text, STRING, '""'), "([0-9]{2})[0-9]++", "$1")
+    return text.rlike(rf'\A(?:[^"]++|{STRING})*+\z') & _using(skeleton, parses)
+
+
+def _content(value: Column) -> Column:
+    """A string decoded, null for JSON null, and any other value as written."""
+    decoded = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>", {"maxStringLen": UNLIMITED})
+    return F.when(value.startswith('"'), decoded[0]).when(value != "null", value)
+
+
+def _fold_elements(text: Column, start: Column, step: Callable[[Column, Column, Column, Column], Column]) -> Column:
+    """Reduce the outermost elements in one pass, by ``step(result, element, what closes it, its end in bytes)``."""
+
+    def fold(data: Column) -> Column:
+        def advance(state: Column, piece: Column) -> Column:
+            depth, begin, end, result = state["depth"], state["begin"], state["end"], state["result"]
+            closes = (depth == 1) & piece.isin(",", "}", "]")
+            element = F.btrim(F.substring(data, begin + 1, end - begin).cast("string"), F.lit(WHITE_SPACE))
+            stepped = _using(element, lambda element: step(result, element, piece, end))
+            return F.struct(
+                (depth + piece.isin("{", "[").cast("int") - piece.isin("}", "]").cast("int")).alias("depth"),
+                F.when(closes | (depth == 0), end + F.octet_length(piece)).otherwise(begin).alias("begin"),
+                (end + F.octet_length(piece)).alias("end"),
+                F.when(closes, stepped).otherwise(result).alias("result"),
+            )
+
+        before = F.struct(*[F.lit(0).alias(name) for name in ("depth", "begin", "end")], start.alias("result"))
+        return F.aggregate(F.regexp_extract_all(text, F.lit(NEXT_PIECE), 0), before, advance)["result"]
+
+    return _using(text.cast("binary"), fold)
 
 
 def _using(value: Column, expression: Callable[[Column], Column]) -> Column:

@@ -106,6 +106,22 @@ def test_very_long_messages_are_decoded_whole(spark):
     assert decode(spark, texts) == [("2.50", None), (nested, "1")]
 
 
+def test_validity_does_not_depend_on_size_or_depth(spark):
+    extras = [f'"n": {"7" * 1_200}.{"1" * 1_200}', f'"{"k" * 60_000}": 1', f'"d": {"[" * 50_000}{"]" * 50_000}']
+    texts = [f'{{"a": 1, {extra}{more}}}' for extra in extras for more in ("", ', "y": [[[[1]]]]')]
+    deep = '{"k":' * 1_100 + "0" + "}" * 1_100
+    expected = [("1", None)] * len(texts) + [(deep, None), None]
+    assert decode(spark, [*texts, f'{{"a": {deep}}}', f'{{"a": {deep[:-1]}]}}']) == expected
+
+
+def test_the_shortcut_for_ordinary_messages_changes_nothing(spark):
+    def unusual(text):
+        return text and text.replace('{"', '{"z": [[[[0]]]], "', 1)
+
+    texts = [*VALID, *CORRUPT]
+    assert decode(spark, list(map(unusual, texts))) == decode(spark, texts)
+
+
 def test_strict_decoding_fails_with_a_position(spark, odd_dir):
     with pytest.raises(Exception, match=r"corrupt message at \w+/\d/\d+"):
         messages.parse_order_events(spark, odd_dir, strict=True).collect()
