@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basketloom.operators.joins import attach
 from basketloom.operators.pair_blocks import NO_FLOOR, TIE_MARGIN
-from basketloom.operators.partitioning import spread
+from basketloom.operators.partitioning import fit_task_count, spread
 from basketloom.operators.ranking import best_first, running_totals, top_per_group
 from basketloom.operators.ratings import RATING_KEY, with_rater_counts, with_user_norms
 from basketloom.operators.similarity import LIST_LENGTH, USER_PAIR, dot_products
@@ -23,6 +23,8 @@ from basketloom.sources.scratch import materialize
 NEIGHBORS = 5
 # An item with more raters than this is a hit, whose raters are never all paired.
 HIT_RATERS = LIST_LENGTH
+# Raters of a hit meet in cells of at most this many seekers by this many partners.
+CELL_SIDE = 512
 
 
 def rank_neighbors(similarities: DataFrame, k: int = NEIGHBORS) -> DataFrame:
@@ -96,6 +98,7 @@ class NeighborSearch:
        hits ordered from least to most popular, a rating's *tail* is the norm of its user's weights
        from that item on. At a pair's first common item, the product of the tails bounds the whole
        cosine, so a rating needs to meet only raters whose tail can reach its user's floor.
+       They meet in cells of bounded size, where they are scored and cut to each user's best.
 
     Nothing is dropped that could be in the result. How much is saved depends on the data: users
     who resemble nobody have low floors and meet many raters.
@@ -104,7 +107,7 @@ class NeighborSearch:
     def __init__(self, ratings: DataFrame, k: int = NEIGHBORS, hit_raters: int = HIT_RATERS) -> None:
         weights = _stored_weights(ratings)
         most_raters, least_weight = weights.agg(F.max("raters"), F.min("weight")).first()
-        self.k = k
+        self.k, self._users = k, weights.select("user_id")
         self._signed = (least_weight or 0) < 0
         self._ordinary, self._hits = weights, None
         if (most_raters or 0) > hit_raters:
@@ -126,8 +129,11 @@ class NeighborSearch:
         best = materialize(rank_neighbors(scored, k), "first_neighbors")
 
         floors = best.filter(F.col("neighbor_rank") == k).select("user_id", (F.col("sim") - TIE_MARGIN).alias("floor"))
-        challengers = _unscored(self._hit_challengers(mine, theirs, floors)).distinct()
-        challengers = _add_products(challengers.join(scored, USER_PAIR, "left_anti"), mine, theirs)
+        challengers = self.hit_meetings(mine, theirs, floors).filter(F.col("sim") >= F.col("floor"))
+        if not self._signed:
+            # Other shared items could only add to these scores, so k better partners rule a pair out.
+            challengers = top_per_group(challengers, RATING_KEY, best_first("sim", "user_v"), k)
+        challengers = challengers.groupBy(USER_PAIR).agg(F.max("sim").alias("sim")).join(scored, USER_PAIR, "left_anti")
         return rank_neighbors(best.drop("neighbor_rank").union(challengers), k)
 
     def refresh(self, links: DataFrame, changed_users: DataFrame) -> DataFrame:
@@ -138,11 +144,15 @@ class NeighborSearch:
         """
         followers = links.join(changed_users.toDF("user_v"), "user_v", "left_semi").select("user_id")
         stale = materialize(changed_users.union(followers).distinct(), "stale_users")
-        rivals = links.unionByName(self.run(among=changed_users)).join(stale, "user_id", "left_anti")
+        settled = materialize(self._users.distinct().join(stale, "user_id", "left_anti"), "settled_users")
+        rivals = links.join(stale, "user_id", "left_anti").unionByName(self.run(settled, changed_users))
         return rank_neighbors(rivals, self.k).unionByName(self.run(seekers=stale))
 
-    def _hit_challengers(self, mine: DataFrame, theirs: DataFrame, floors: DataFrame) -> DataFrame:
-        """Pairs that share a hit at which the product of their tails reaches the user's floor."""
+    def hit_meetings(self, mine: DataFrame, theirs: DataFrame, floors: DataFrame) -> DataFrame:
+        """Pairs that share a hit at which the product of their tails reaches the user's ``floor``.
+
+        Each has the ``cell`` in which it met, and its ``sim`` over all hits.
+        """
         if not self._signed:
             # Raters with identical weights from this item on differ only in their ids, and what
             # else they share with a user can only help them. So the k + 1 smallest ids beat the
@@ -153,22 +163,40 @@ class NeighborSearch:
         # on the tiers whose first rater qualifies looks at under twice the raters that do.
         raters = theirs.select("item_id", F.col("user_id").alias("user_v"), F.col("tail").alias("tail_v"))
         placed = running_totals(raters, [F.desc("tail_v"), F.col("user_v")], {"place": F.lit(1)}, ["item_id"])
-        index = materialize(placed.withColumn("tier", F.floor(F.log2("place"))).drop("place"), "hit_index")
+        index = materialize(placed.withColumn("tier", F.length(F.bin("place")) - 1), "hit_index")
         tiers = (
             index.groupBy("item_id", "tier")
-            .agg(F.max("tail_v").alias("top_tail"))
+            .agg(F.max("tail_v").alias("top_tail"), F.ceil(F.count("*") / CELL_SIDE).alias("columns"))
             .groupBy("item_id")
-            .agg(F.collect_list(F.struct("tier", "top_tail")).alias("tiers"))
+            .agg(F.collect_list(F.struct("tier", "top_tail", "columns")).alias("tiers"))
         )
         probes = attach(spread(mine), floors, "user_id", "left").fillna(NO_FLOOR, ["floor"])
-        return (
-            attach(probes, tiers, "item_id")
-            .select("user_id", "item_id", "tail", "floor", F.inline("tiers"))
-            .filter(F.col("tail") * F.col("top_tail") >= F.col("floor"))
-            .join(index, ["item_id", "tier"])
-            .filter(F.col("tail") * F.col("tail_v") >= F.col("floor"))
-            .filter(F.col("user_id") != F.col("user_v"))
-        )
+        probes = attach(probes, tiers, "item_id").select(*RATING_KEY, "tail", "floor", F.inline("tiers"))
+        probes = probes.filter(F.col("tail") * F.col("top_tail") >= F.col("floor")).drop("top_tail")
+        met = _meet_in_cells(probes, index, mine, theirs)
+        met = met.filter((F.col("tail") * F.col("tail_v") >= F.col("floor")) & (F.col("user_id") != F.col("user_v")))
+        # A generated column is computed once, where a projected one would be copied into every filter.
+        return met.select(*USER_PAIR, "item_id", "cell", "floor", F.explode(F.array(_dot())).alias("sim"))
+
+
+def _meet_in_cells(probes: DataFrame, index: DataFrame, mine: DataFrame, theirs: DataFrame) -> DataFrame:
+    """Join a tier's probes to its raters in a grid of rows and columns, each side with its ``_vectors``."""
+    tier = ["item_id", "tier"]
+    probes = materialize(running_totals(materialize(probes, "probes"), [F.col("user_id")], {"seat": F.lit(1)}, tier))
+    grids = probes.groupBy(*tier, "columns").agg(F.ceil(F.count("*") / CELL_SIDE).alias("rows"))
+    grids = materialize(grids, "grids")
+    tasks = fit_task_count(probes.sparkSession, grids.agg(F.sum(F.col("rows") * F.col("columns"))).first()[0] or 1)
+
+    def in_cells(side: DataFrame, own: str, number: Column, other: str) -> DataFrame:
+        placed = side.withColumn(own, F.floor(number / CELL_SIDE))
+        repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+        return repeated.withColumn("cell", F.struct(*tier, "row", "column")).repartition(tasks, "cell")
+
+    seekers = attach(probes, _vectors(mine, "user_id", "vector"), "user_id")
+    raters = attach(attach(index, grids, tier, frequency="columns"), _vectors(theirs, "user_v", "vector_v"), "user_v")
+    seekers = in_cells(seekers, "row", F.col("seat") - 1, "column")
+    raters = in_cells(raters, "column", F.expr("place - shiftleft(1L, tier)"), "row")
+    return seekers.join(raters.select("cell", "user_v", "tail_v", "vector_v").hint("shuffle_hash"), "cell")
 
 
 def _unit_weights(ratings: DataFrame) -> DataFrame:
@@ -218,11 +246,23 @@ def _unscored(pairs: DataFrame) -> DataFrame:
 
 
 def _add_products(pairs: DataFrame, mine: DataFrame, theirs: DataFrame) -> DataFrame:
-    """Add to each pair's ``sim`` the products of the user's weights in ``mine`` and the partner's in ``theirs``."""
-    products = F.coalesce(F.sum(F.col("weight") * F.col("weight_v")), F.lit(0.0))
-    return (
-        pairs.join(theirs.select(*RATING_KEY, "weight").toDF("user_v", "item_id", "weight_v"), "user_v", "left")
-        .join(mine.select(*RATING_KEY, "weight"), RATING_KEY, "left")
-        .groupBy(USER_PAIR)
-        .agg((F.max("sim") + products).alias("sim"))
-    )
+    """Add to each pair's ``sim`` the products of the user's weights in ``mine`` and the partner's in ``theirs``.
+
+    A hit's few leaders are nearly everyone's partner, so partners are counted and hot ones salted.
+    """
+    pairs = materialize(pairs.select(*USER_PAIR, "sim"), "pairs")
+    partners = pairs.groupBy("user_v").count().join(_vectors(theirs, "user_v", "vector_v"), "user_v", "left")
+    pairs = attach(pairs, partners, "user_v", "left", frequency="count")
+    pairs = attach(pairs, _vectors(mine, "user_id", "vector"), "user_id", "left")
+    return pairs.select(*USER_PAIR, (F.col("sim") + F.coalesce(_dot(), F.lit(0.0))).alias("sim"))
+
+
+def _vectors(weights: DataFrame, user: str, vector: str) -> DataFrame:
+    """Each user's weights on popular items as one map."""
+    entries = F.map_from_entries(F.collect_list(F.struct("item_id", "weight")))
+    return weights.groupBy(F.col("user_id").alias(user)).agg(entries.alias(vector))
+
+
+def _dot() -> Column:
+    products = F.map_values(F.map_zip_with("vector", "vector_v", lambda _, ours, theirs: ours * theirs))
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + F.coalesce(product, F.lit(0.0)))

@@ -1,10 +1,10 @@
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
-from basketloom.operators import similarity
+from basketloom.operators import neighbors, similarity
 from basketloom.operators.neighbors import NeighborSearch, approximate_neighbors, exact_neighbors
 from basketloom.plans import ratings as rating_queries
 from basketloom.plans import ratings_sql
@@ -75,6 +75,7 @@ def test_search_is_exact_wherever_hits_begin(spark, values):
 def test_search_is_exact_with_heavy_users_and_no_broadcasts(unbroadcast, monkeypatch):
     monkeypatch.setattr(similarity, "HEAVY_USER_RATINGS", 4)
     monkeypatch.setattr(similarity, "LIST_LENGTH", 15)
+    monkeypatch.setattr(neighbors, "CELL_SIDE", 3)
     ratings = skewed_ratings(11, [1.0, 3.0, 5.0])
     table = stored(unbroadcast, ratings)
 
@@ -99,6 +100,16 @@ def test_an_item_that_everyone_rated_does_not_pair_everyone(spark):
     assert_same_rows(found, expected)
 
 
+def test_raters_of_a_hit_meet_once_each_in_cells_of_bounded_size(unbroadcast, monkeypatch):
+    monkeypatch.setattr(neighbors, "CELL_SIDE", 8)
+    schema = "user_id bigint, item_id bigint, weight double, tail double, tail_hash bigint"
+    raters = materialize(frame(unbroadcast, [(user, 0, 1 / user, 1 / user, user) for user in range(1, 101)], schema))
+    no_floors = frame(unbroadcast, [], "user_id bigint, floor double")
+    met = NeighborSearch(stored(unbroadcast, [])).hit_meetings(raters, raters, no_floors).collect()
+    assert len(met) == len({(row.user_id, row.user_v) for row in met}) == 100 * 99
+    assert max(Counter(row.cell for row in met).values()) == 8 * 8
+
+
 def test_refresh_equals_a_rebuild(spark):
     before = skewed_ratings(3, [1.0, 2.0, 5.0])
     changes = [(4, 0, 5.0), (4, 33, 4.0), (9, 1, 0.0), (1000, 7, 5.0), (7777, 0, 5.0), (7777, 2, 1.0)]
