@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.functions.json_text import members_as_text
-from basketloom.functions.numbers import gap_days
+from basketloom.functions.json_text import elements_as_text, members_as_text, whole_members_before_cut
 from basketloom.functions.time_spans import span_start
 
 ORDER_FIELDS = ("order_id", "user_id", "eval_set", "order_number", "order_dow", "hour", "day")
@@ -57,6 +56,34 @@ def ingest_rows(messages: DataFrame) -> DataFrame:
     )
 
 
+def repair_rows(landed: DataFrame) -> DataFrame:
+    """Recover both ids of corrupt :func:`ingest_rows` where a rule can, and name it in ``repaired_by``.
+
+    ``cut_json`` reads the whole members before the place where an object breaks off. ``bare_values``
+    reads a list of the order's values without their names. Repairing again changes nothing.
+    """
+
+    def outcome(rule: str) -> Column:
+        order_id, user_id = F.col(rule)[0], F.col(rule)[1]
+        repair = F.struct(order_id.alias("order_id"), user_id.alias("user_id"), F.lit(rule).alias("repaired_by"))
+        return F.when(order_id.isNotNull() & user_id.isNotNull(), repair)
+
+    def of_corrupt_rows(value: Column) -> Column:
+        return F.explode(F.array(F.when(F.col("is_corrupt"), value)))
+
+    if "repaired_by" not in landed.columns:
+        landed = landed.withColumn("repaired_by", F.lit(None).cast("string"))
+    tried = (
+        landed.withColumn("whole_members", of_corrupt_rows(whole_members_before_cut(F.col("user_id"))))
+        .withColumn("cut_json", of_corrupt_rows(members_as_text(F.col("whole_members"), ORDER_FIELDS[:2])))
+        .withColumn("bare_values", of_corrupt_rows(elements_as_text(F.col("user_id"), len(ORDER_FIELDS))))
+        .withColumn("repair", F.coalesce(outcome("cut_json"), outcome("bare_values")))
+    )
+    repaired = {name: F.coalesce(F.col("repair")[name], name) for name in ("order_id", "user_id", "repaired_by")}
+    still_corrupt = F.col("is_corrupt") & F.col("repair").isNull()
+    return tried.withColumns({**repaired, "is_corrupt": still_corrupt}).select(landed.columns)
+
+
 def corruption_by_minute(messages: DataFrame) -> DataFrame:
     """Per topic and minute of arrival: all, corrupt and empty messages, and the corrupt share."""
     return (
@@ -89,22 +116,6 @@ def latest_per_order(decoded: DataFrame) -> DataFrame:
     return current_orders(decoded.filter(F.col("order_id").isNotNull()).withColumn("message_cnt", F.lit(1)))
 
 
-def user_gap_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """What to add to each user's order and gap totals when orders change from ``before`` to ``after``."""
-    sign, gap = F.col("sign"), gap_days(F.col("day"))
-    return (
-        before.select("user_id", "day", F.lit(-1).alias("sign"))
-        .union(after.select("user_id", "day", F.lit(1)))
-        .filter(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(
-            F.sum(sign).alias("u_ord_cnt"),
-            F.sum(sign * gap).alias("gap_sum"),
-            F.sum(F.when(gap.isNotNull(), sign)).alias("gap_cnt"),
-        )
-    )
-
-
 def reconcile(streamed: DataFrame, headers: DataFrame) -> DataFrame:
     """Compare each streamed order with its stored header as text: ``new``, ``same`` or ``changed``."""
     stored = F.struct(*[F.col(column).cast("string").alias(field) for field, column in HEADER_COLUMNS.items()])

@@ -53,6 +53,12 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(hadoop_path, False).close()
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a uniquely named folder that the caller itself has written during this run."""
+    file_system, hadoop_path = _locate(spark, folder)
+    file_system.delete(hadoop_path, True)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a new, uniquely named folder in ``parent`` that is removed when Spark exits."""
     folder = posixpath.join(parent, f"basketloom-{uuid.uuid4().hex}")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import re
+from collections import deque
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -20,6 +21,7 @@ Combine = Callable[[DataFrame], DataFrame]
 COMMIT_MARKER = "_COMMITTED"
 PART_NAME = re.compile(r"batches_(\d+)_(\d+)_[0-9a-f]+")
 FOLD_FACTOR = 8
+RETAINED_BATCHES = 512
 
 
 def summed(keys: Sequence[str]) -> Combine:
@@ -47,6 +49,10 @@ class MergeTable:
     leaves the table as it was and a replayed batch is skipped. Every 8th batch is folded together
     with the 7 before it, every 64th with the 63 before it, and so on, which keeps the number of
     folders to read logarithmic. Nothing is ever overwritten. One writer at a time is assumed.
+
+    A folder that this object wrote is removed ``retained_batches`` merges after a fold superseded
+    it, which leaves readers time to finish; with ``None``, never. Folders from earlier runs are
+    only listed, by :meth:`obsolete_folders`.
     """
 
     def __init__(
@@ -55,7 +61,10 @@ class MergeTable:
         folder: str,
         schema: StructType | str,
         combine: Combine | None = None,
+        retained_batches: int | None = RETAINED_BATCHES,
     ) -> None:
+        if retained_batches is not None and retained_batches < 1:
+            raise ValueError("a replayed batch needs the folders that it superseded, so at least one must be retained")
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -66,6 +75,9 @@ class MergeTable:
             if match
         ]
         self._live = self._parts_before(None)
+        self._retained_batches = retained_batches
+        self._inherited = set(self._written)
+        self._superseded: deque[tuple[int, _Part]] = deque()
 
     @property
     def last_batch(self) -> int:
@@ -97,6 +109,11 @@ class MergeTable:
         part = _Part(first_batch, batch_id, path)
         self._written.append(part)
         self._live = [kept for kept in self._live if kept not in folded] + [part]
+        self._superseded.extend((batch_id, old) for old in folded if old not in self._inherited)
+        while self._retained_batches and self._superseded and self._superseded[0][0] <= batch_id - self._retained_batches:
+            _, expired = self._superseded.popleft()
+            self._written.remove(expired)
+            files.remove_own_folder(self.spark, expired.path)
 
     def read(self, before_batch: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table's rows, optionally as they were before a batch, or only for some keys."""

@@ -62,7 +62,8 @@ class MessageSource:
     """A partitioned message log: ``kafka://broker,broker``, or Parquet files at a path.
 
     Without ``topics``, all are read. Files are read from their start. A broker is read from
-    ``starting_offsets`` and needs Spark's Kafka connector on the class path.
+    ``starting_offsets`` and needs Spark's Kafka connector on the class path. ``max_files`` and
+    ``max_offsets`` limit what one micro-batch takes from files and from a broker.
     """
 
     location: str
@@ -70,6 +71,7 @@ class MessageSource:
     group_id: str | None = None
     starting_offsets: str = "earliest"
     max_files: int | None = None
+    max_offsets: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream."""
@@ -109,6 +111,7 @@ class MessageSource:
             "kafka.bootstrap.servers": self.location.removeprefix(KAFKA),
             **({"subscribe": ",".join(self.topics)} if self.topics else {"subscribePattern": ".*"}),
             **({"groupIdPrefix": self.group_id} if self.group_id else {}),
+            **({"maxOffsetsPerTrigger": str(self.max_offsets)} if self.max_offsets else {}),
             "startingOffsets": self.starting_offsets,
             "minPartitions": str(spark.sparkContext.defaultParallelism),
         }
@@ -122,7 +125,10 @@ class MessageSource:
 
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:
-    """Give Kafka records the columns of the message log. They arrive when their micro-batch starts."""
+    """Give Kafka records the columns of the message log.
+
+    A record has one timestamp, which serves as both times. Its batch thus does not depend on when it is read.
+    """
     return records.select(
         "topic",
         F.col("partition").cast("long").alias("msg_partition"),
@@ -130,5 +136,5 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"),
         F.col("timestamp").alias("sent_at"),
-        F.current_timestamp().alias("received_at"),
+        F.col("timestamp").alias("received_at"),
     )

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from basketloom import reporting
 from basketloom.functions.time_spans import span_second
-from basketloom.operators.order_events import decode_orders, ingest_rows, position_text
+from basketloom.operators.order_events import decode_orders, ingest_rows, position_text, repair_rows
 from basketloom.operators.partitioning import spread
-from basketloom.sources import files
+from basketloom.sources import files, schemas
 from basketloom.sources.merge_table import MergeTable
 from basketloom.sources.streams import MessageSource
+from basketloom.sources.tables import overwrite_table
 from basketloom.streaming.runner import COUNT_INTERVAL, INGEST_INTERVAL, append_to_table, cached, run_batches
 from basketloom.streaming.windows import BATCH_SECONDS
 
@@ -47,22 +48,41 @@ def ingest_orders_strictly(
     """Append two-second batches to ``table`` all or nothing: one corrupt message fails its batch.
 
     Messages wait until their batch is closed, which is when the stream has moved more than
-    ``grace_seconds`` past it. ``log_is_complete`` says that no more will follow this run, and
-    closes the last batches too. Failed batches are reported and listed in ``<folder>/failed``. A
-    message for a closed batch stops the job, as it could neither land nor fail that batch.
+    ``grace_seconds`` past it. A run that drains its source closes batches only at its end, so the
+    order of the files does not matter. ``log_is_complete`` says that no more will follow, and closes
+    the last batches too. Failed batches are reported and listed in ``<folder>/failed``. A message
+    for a closed batch can neither land nor fail it; it is reported and kept in :func:`late_messages`.
     """
     gate = _BatchGate(spark, table, files.qualified(spark, folder), posixpath.join(checkpoint, "waiting"))
 
     def admit(messages: DataFrame, batch_id: int) -> None:
         gate.admit(messages, batch_id)
-        gate.close(lag_seconds=grace_seconds)
+        if interval:
+            gate.close(lag_seconds=grace_seconds)
 
-    run_batches(source.stream(spark).drop("msg_key", "sent_at"), admit, checkpoint, interval)
-    if log_is_complete:
-        gate.close(lag_seconds=-BATCH_SECONDS)
+    run_batches(source.stream(spark), admit, checkpoint, interval)
+    if not interval:
+        gate.close(lag_seconds=-BATCH_SECONDS if log_is_complete else grace_seconds)
     return spark.table(table).drop("closed_until")
 
 
+def late_messages(spark: SparkSession, folder: str) -> MergeTable:
+    """The unchanged messages that reached :func:`ingest_orders_strictly` after their batch was closed."""
+    return MergeTable(spark, posixpath.join(folder, "late"), schemas.ORDER_MESSAGES)
+
+
+def repair_orders(spark: SparkSession, table: str, folder: str | None = None) -> DataFrame:
+    """Parse the corrupt rows of a landed table again, and replace those whose order and user can be recovered.
+
+    The table is rewritten, into ``folder`` if one is given, and swapped in whole. Do this once its
+    stream has ended: :func:`ingest_orders` refuses to append to a rewritten table.
+    """
+    repaired = overwrite_table(repair_rows(spark.table(table)), table, folder)
+    outcomes = repaired.filter(F.col("is_corrupt") | F.col("repaired_by").isNotNull())
+    reporting.show("Malformed messages", outcomes.fillna("still corrupt", ["repaired_by"]).groupBy("repaired_by").count())
+    return repaired
+
+
 class _BatchGate:
     """Holds decoded messages back and publishes whole batches.
 
@@ -74,9 +94,9 @@ class _BatchGate:
     def __init__(self, spark: SparkSession, table: str, folder: str, waiting_room: str) -> None:
         self._spark, self._table = spark, table
         self._landed, self._failed = posixpath.join(folder, "landed"), posixpath.join(folder, "failed")
-        self._waiting = MergeTable(
-            spark, waiting_room, "batch_second bigint, order_id string, user_id string, bad_position string"
-        )
+        self._late = late_messages(spark, folder)
+        waiting_rows = "batch_second bigint, order_id string, user_id string, bad_position string"
+        self._waiting = MergeTable(spark, waiting_room, waiting_rows, self._unreleased)
         released = [name.partition("=") for name in files.list_names(spark, self._landed)]
         ends = [int(second) for column, _, second in released if column == "closed_until"]
         self._closed_until = max(ends, default=BEFORE_ALL_TIME)
@@ -90,20 +110,20 @@ class _BatchGate:
             spark.catalog.recoverPartitions(table)
 
     def admit(self, messages: DataFrame, batch_id: int) -> None:
-        """Decode a micro-batch into the waiting room."""
-        second = span_second(F.col("received_at"), BATCH_SECONDS)
-        too_late = F.raise_error(F.concat(F.lit("message arrived after its batch was closed: "), position_text()))
-        rows = decode_orders(spread(messages), ["order_id", "user_id"]).withColumns(
-            {
-                "batch_second": F.when(second < self._closed_until, too_late).otherwise(second),
-                "bad_position": F.when(F.col("is_corrupt"), position_text()),
-            }
-        )
-        self._waiting.merge(rows, batch_id)
+        """Decode a micro-batch into the waiting room, and set its late messages aside."""
+        if batch_id == self._waiting.last_batch:
+            return
+        messages = messages.withColumn("batch_second", span_second(F.col("received_at"), BATCH_SECONDS))
+        late = messages.filter(F.col("batch_second") < self._closed_until)
+        if self._closed_until > BEFORE_ALL_TIME and (late_cnt := late.count()):
+            self._late.merge(late, batch_id)
+            reporting.show(f"{late_cnt} late messages, all kept in {self._late.folder}", late.select(position_text()))
+        rows = decode_orders(spread(self._unreleased(messages)), ["order_id", "user_id"])
+        self._waiting.merge(rows.withColumn("bad_position", F.when(F.col("is_corrupt"), position_text())), batch_id)
 
     def close(self, lag_seconds: int) -> None:
         """Validate and release the batches that start more than ``lag_seconds`` before the newest."""
-        waiting = self._waiting.read().filter(F.col("batch_second") >= self._closed_until)
+        waiting = self._unreleased(self._waiting.read())
         oldest, newest = waiting.agg(F.min("batch_second"), F.max("batch_second")).first()
         if newest is None or newest - lag_seconds <= oldest:
             return
@@ -126,3 +146,6 @@ class _BatchGate:
             f"ALTER TABLE IDENTIFIER(:table) ADD IF NOT EXISTS PARTITION ({partition})", args={"table": self._table}
         )
         self._closed_until = until
+
+    def _unreleased(self, rows: DataFrame) -> DataFrame:
+        return rows.filter(F.col("batch_second") >= self._closed_until)

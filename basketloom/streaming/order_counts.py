@@ -23,11 +23,9 @@ from basketloom.streaming.runner import COUNT_INTERVAL, PREVIEW_ROWS, cached, ru
 
 WINDOW_SECONDS = 300
 LATE_AFTER_SECONDS = 60
-REPORTED_PARTITIONS = 1_000
-LEDGER = (
-    "group_id string, batch_start timestamp, topic string, msg_partition bigint, "
-    "from_offset bigint, until_offset bigint, message_cnt bigint"
-)
+RANGES = "topic string, msg_partition bigint, from_offset bigint, until_offset bigint, message_cnt bigint"
+REACHED = "topic string, msg_partition bigint, next_offset bigint"
+LEDGER = f"group_id string, batch_start timestamp, {RANGES}"
 
 
 def weekday_counts(
@@ -48,6 +46,11 @@ def offset_store(spark: SparkSession, folder: str) -> MergeTable:
     return MergeTable(spark, folder, schemas.OFFSET_COMMITS, offsets.latest_commits)
 
 
+def consumed_ranges(spark: SparkSession, output: str) -> MergeTable:
+    """The offsets that each micro-batch of :func:`resumed_weekday_counts` took from each partition."""
+    return MergeTable(spark, posixpath.join(output, "offset_ranges"), f"batch_id bigint, {RANGES}")
+
+
 def resumed_weekday_counts(
     spark: SparkSession,
     source: MessageSource,
@@ -62,7 +65,8 @@ def resumed_weekday_counts(
 
     The group's offsets come from its ``store`` and, optionally, from a table of earlier
     ``commits``. They are looked up once per checkpoint. New offsets go to the store only after
-    the counts are out, so a crash can never skip a message.
+    the counts are out, so a crash can never skip a message, and they never fall behind what this
+    checkpoint has committed before. Every micro-batch's ranges are kept in :func:`consumed_ranges`.
     """
     group_id = source.required_group()
     totals, stored = _weekday_table(spark, output), offset_store(spark, store)
@@ -75,20 +79,26 @@ def resumed_weekday_counts(
         files.publish_once(spark, start_folder, positions.write.parquet)
     positions = spark.read.parquet(start_folder)
     outside = positions.filter(F.col("reason").isin("too_low", "too_high"))
-    if not outside.isEmpty():
-        reporting.show("Warning: stored offsets lie outside the log", outside, REPORTED_PARTITIONS)
+    if outside_cnt := outside.count():
+        reporting.show(f"Warning: {outside_cnt} stored offsets lie outside the log; see {start_folder}", outside)
+    history = consumed_ranges(spark, output)
+    progress = MergeTable(spark, posixpath.join(checkpoint, "reached"), REACHED, offsets.furthest_offsets)
 
     def consume(messages: DataFrame, batch_id: int) -> None:
         unread = offsets.unread_messages(spread(messages), positions, read_other_partitions=True)
         _add_weekdays(totals, unread, batch_id)
         with cached(offsets.offset_ranges(unread)) as ranges:
-            reporting.show(f"Offsets of micro-batch {batch_id}", ranges, REPORTED_PARTITIONS)
+            history.merge(ranges.withColumn("batch_id", F.lit(batch_id)), batch_id)
+            reporting.show(f"Offsets of micro-batch {batch_id}, all stored in {history.folder}", ranges)
             reached = ranges.select(*offsets.PARTITION, F.col("until_offset").alias("next_offset"))
             if batch_id == 0:
                 # Idle partitions get an offset too, or their topic would be reset at the next start.
-                reached = reached.union(positions.select(*offsets.PARTITION, "start_offset"))
-            commit = reached.withColumns({"group_id": F.lit(group_id), "committed_at": F.current_timestamp()})
-            stored.merge(offsets.latest_commits(commit))
+                earlier = positions.select(*offsets.PARTITION, "start_offset")
+            else:
+                earlier = progress.read(keys=ranges.select(offsets.PARTITION))
+            reached = offsets.furthest_offsets(reached.union(earlier))
+            progress.merge(reached, batch_id)
+            stored.merge(reached.withColumns({"group_id": F.lit(group_id), "committed_at": F.current_timestamp()}))
 
     run_batches(source.seek(positions).stream(spark).drop("msg_key", "sent_at"), consume, checkpoint, interval)
     return totals.read()

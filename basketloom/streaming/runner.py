@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -45,9 +47,13 @@ def append_to_table(
 ) -> DataFrame:
     """Append a stream to a Parquet catalog table by column name, each row exactly once.
 
-    The table is created on first use, in ``folder`` if one is given.
+    The table is created on first use, in ``folder`` if one is given. A table that holds files from
+    any other writer is refused, as the stream's own list of files would hide them.
     """
     spark, writer = stream.sparkSession, stream.writeStream.format("parquet")
+    for path in spark.table(table).inputFiles()[:1] if spark.catalog.tableExists(table) else ():
+        if not files.exists(spark, posixpath.join(posixpath.dirname(unquote(path)), "_spark_metadata")):
+            raise ValueError(f"{table} was not written by a stream, so a stream cannot append to it")
     if folder:
         writer = writer.option("path", files.qualified(spark, folder))
     run_stream(writer, checkpoint, interval, table)

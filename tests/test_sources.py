@@ -11,18 +11,40 @@ from basketloom.sources import files, schemas
 from basketloom.sources.merge_table import MergeTable, summed
 from basketloom.sources.scratch import materialize, shared_root
 from basketloom.sources.streams import LineSource, MessageSource, from_kafka_columns
-from basketloom.sources.tables import read_table
+from basketloom.sources.tables import overwrite_table, read_table, table_path
 from basketloom.sources.text_files import read_count_lines, write_count_lines
+from basketloom.streaming.windows import batch_start
 from tests.support import at, frame, rows_of
 
 COUNTS = "word string, cnt bigint"
 
 
-def test_catalog_tables_of_text_are_cast_to_the_declared_types(spark):
-    schema = "user_id string, item_id string, rating string, other string"
-    frame(spark, [("1", "x", "4.5", "extra")], schema).createTempView("text_ratings")
-    table = read_table(spark, "text_ratings", schemas.RATINGS, ["user_id", "item_id", "rating"])
-    assert rows_of(table) == [(1, None, 4.5)]
+def test_catalog_tables_of_text_are_cast_and_failed_casts_are_counted(spark, capsys):
+    schema = "User_Id string, item_id string, rating string, other string"
+    frame(spark, [("1", "x", "4.5", "extra"), ("2", None, "4,5", None)], schema).createTempView("text_ratings")
+    assert rows_of(read_table(spark, "text_ratings", schemas.RATINGS, ["user_id", "rating"])) == [(1, 4.5), (2, None)]
+    assert "1 values of rating in text_ratings" in capsys.readouterr().out
+    as_text = read_table(spark, "text_ratings", schemas.RATINGS, text_ids=True)
+    assert rows_of(as_text) == [("1", "x", 4.5, None), ("2", None, None, None)]
+    with pytest.raises(ValueError, match="1 values of item_id"):
+        read_table(spark, "text_ratings", schemas.RATINGS)
+
+
+def test_a_missing_column_is_an_error(spark, empty_dir):
+    with pytest.raises(ValueError, match="lacks the columns .'add_to_cart_order', 'reordered'."):
+        read_table(spark, table_path(empty_dir, "trains"), schemas.PRIORS)
+
+
+@pytest.mark.parametrize("in_warehouse", [True, False])
+def test_a_failed_rebuild_leaves_the_old_table(spark, tmp_path, in_warehouse):
+    name, folder = f"default.rebuilt_{in_warehouse}", None if in_warehouse else str(tmp_path)
+    overwrite_table(spark.range(1), name, folder)
+    with pytest.raises(Exception, match="lost executor"):
+        overwrite_table(spark.range(1).select(F.raise_error("lost executor").cast("long").alias("id")), name, folder)
+    assert rows_of(spark.table(name)) == [(0,)]
+    assert rows_of(overwrite_table(spark.table(name).select((F.col("id") + 1).alias("id")), name, folder)) == [(1,)]
+    assert rows_of(overwrite_table(spark.table(name).withColumn("more", F.lit("x")), name, folder)) == [(1, "x")]
+    assert len(spark.catalog.listTables(pattern=f"rebuilt_{in_warehouse}*")) == 1
 
 
 def test_count_lines_bring_any_word_back(spark, tmp_path):
@@ -75,6 +97,21 @@ def test_merge_table_folds_batches_and_skips_replays(spark, tmp_path):
         table.merge(frame(spark, [], COUNTS), 0)
 
 
+def test_seventy_merges_keep_a_bounded_number_of_folders(spark, tmp_path):
+    one = frame(spark, [("all", 1)], COUNTS).coalesce(1)
+    counter_table(spark, tmp_path).merge(one)
+    (inherited,) = tmp_path.iterdir()
+    table, most = MergeTable(spark, str(tmp_path), COUNTS, summed(["word"]), retained_batches=1), 0
+    for batch_id in range(1, 70):
+        table.merge(one)
+        most = max(most, len(os.listdir(tmp_path)))
+        if batch_id == 63:
+            assert rows_of(counter_table(spark, tmp_path).read(before_batch=63)) == [("all", 63)]
+    assert rows_of(counter_table(spark, tmp_path).read()) == [("all", 70)]
+    assert (most, len(os.listdir(tmp_path))) == (16, 8)
+    assert table.obsolete_folders() == [str(inherited)]
+
+
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
     counter_table(spark, tmp_path).merge(frame(spark, [("a", 1)], COUNTS))
     failing = spark.range(1).select(F.lit("a").alias("word"), F.raise_error("lost executor").cast("long").alias("cnt"))
@@ -92,15 +129,18 @@ def test_a_socket_gives_the_columns_of_the_line_table(spark):
 
 def test_broker_options_carry_topics_group_and_start(spark):
     positions = frame(spark, [("orders", 3, 2**40)], "topic string, msg_partition bigint, start_offset bigint")
-    source = MessageSource("kafka://a.invalid:9092,b.invalid:9092", ["orders", "app"], "group1")
+    source = MessageSource("kafka://a.invalid:9092,b.invalid:9092", ["orders", "app"], "group1", max_offsets=500)
     options = source.seek(positions).kafka_options(spark)
     assert options["kafka.bootstrap.servers"] == "a.invalid:9092,b.invalid:9092"
     assert (options["subscribe"], options["groupIdPrefix"]) == ("orders,app", "group1")
+    assert options["maxOffsetsPerTrigger"] == "500"
     assert json.loads(options["startingOffsets"]) == {"orders": {"3": 2**40}}
 
 
 def test_broker_records_get_the_columns_of_the_message_log(spark):
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    messages = from_kafka_columns(frame(spark, [(None, "é".encode(), "orders", 3, 7, at(0))], schema))
+    records = [(None, "é".encode(), "orders", 3, 7, at(0)), (None, None, "orders", 3, 8, at(11))]
+    messages = from_kafka_columns(frame(spark, records, schema))
     assert messages.schema.simpleString() == schemas.ORDER_MESSAGES.simpleString()
-    assert rows_of(messages.drop("received_at")) == [("orders", 3, 7, None, "é", at(0))]
+    assert rows_of(messages)[0] == ("orders", 3, 7, None, "é", at(0), at(0))
+    assert rows_of(messages.select(batch_start())) == [(at(0),), (at(10),)]

@@ -158,9 +158,56 @@ def test_strict_ingestion_holds_a_batch_back_until_it_is_whole(spark, tmp_path,
     assert landed() == [("1",), ("4",)]
     assert "orders/0/3" in capsys.readouterr().out
 
-    feed.deliver([message(6, 1, {"order_id": 6})])
-    with pytest.raises(Exception, match="after its batch was closed: orders/0/6"):
-        landed()
+    late = message(6, 1, {"order_id": 6})
+    feed.deliver([late, message(7, 6, {"order_id": 7}), message(8, 8, {"order_id": 8})])
+    landed()
+    feed.forget_last_commit()
+    assert landed() == [("1",), ("4",), ("5",), ("7",)]
+    assert rows_of(ingest.late_messages(spark, feed.output).read()) == [late]
+    assert "orders/0/6" in capsys.readouterr().out
+
+
+def test_strict_ingestion_of_a_complete_log_ignores_the_order_of_its_files(spark, odd_dir, tmp_path):
+    feed, rows = Feed(tmp_path, "order_messages"), shuffled(odd_dir, "order_messages")
+    feed.deliver(*[rows[start::3] for start in range(3)])
+    table = ingest.ingest_orders_strictly(spark, feed.messages, "mixed", feed.output, log_is_complete=True, **feed.drain)
+    assert_matches_sql(table, streams_sql.STREAM_INGEST_ORDERS_STRICT, odd_dir)
+
+
+def test_live_strict_ingestion_goes_on_after_a_late_message_and_forgets_released_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "run_batches", lambda stream, handle, folder, _: run_batches(stream, handle, folder, None))
+    feed, seconds = Feed(tmp_path, "order_messages"), [0, 2, 1, 4, 6, 8, 10, 12]
+    feed.deliver(*[[message(number, second, {"order_id": second})] for number, second in enumerate(seconds)])
+    table = ingest.ingest_orders_strictly(spark, feed.messages, "live", feed.output, feed.checkpoint)
+    assert sorted(int(row.order_id) for row in table.collect()) == [0, 2, 4, 6, 8, 10]
+    assert ingest.late_messages(spark, feed.output).read().first().msg_offset == 2
+    (folded,) = (tmp_path / "checkpoint/waiting").glob("batches_0_7_*")
+    assert spark.read.parquet(str(folded)).count() == 2
+
+
+def test_offsets_never_go_backwards_when_files_come_in_disorder(spark, odd_dir, tmp_path):
+    feed = Feed(tmp_path, "order_messages")
+
+    def run(suffix=""):
+        folders = feed.store, feed.output + suffix, feed.checkpoint + suffix
+        return order_counts.resumed_weekday_counts(spark, feed.messages, *folders, None, reset="earliest")
+
+    feed.deliver(*[shuffled(odd_dir, feed.table)[start::3] for start in range(3)])
+    run()
+    feed.forget_last_commit()
+    assert_matches_sql(run(), streams_sql.STREAM_WEEKDAY_COUNTS, odd_dir)
+    ends = "SELECT topic, msg_partition, max(msg_offset) + 1 FROM order_messages GROUP BY 1, 2"
+    stored = order_counts.offset_store(spark, feed.store).read()
+    assert rows_of(stored.select("topic", "msg_partition", "next_offset")) == rows_of(run_sql(ends, odd_dir))
+    assert run("_again").count() == 0
+
+
+def test_the_range_of_every_partition_is_kept(spark, tmp_path):
+    feed = Feed(tmp_path, "order_messages")
+    feed.deliver([("orders", partition, *message(5, 0, {})[2:]) for partition in range(1_500)])
+    order_counts.resumed_weekday_counts(spark, feed.messages, feed.store, feed.output, reset="earliest", **feed.drain)
+    ranges = order_counts.consumed_ranges(spark, feed.output).read()
+    assert rows_of(ranges) == rows_of([(0, "orders", partition, 5, 6, 1) for partition in range(1_500)])
 
 
 def test_resumed_group_commits_what_it_has_counted(spark, odd_dir, tmp_path, capsys):
@@ -220,7 +267,7 @@ def test_skipped_messages_are_quarantined_unchanged(spark, tmp_path):
     assert rows_of(upserts.quarantine_table(spark, feed.output).read()) == skipped
 
 
-def test_a_crash_between_two_outputs_counts_a_correction_once(spark, tmp_path, monkeypatch):
+def test_a_crash_after_the_totals_are_written_counts_a_correction_once(spark, tmp_path, monkeypatch):
     feed = Feed(tmp_path, "order_messages")
     feed.deliver(
         [message(1, 0, {"order_id": 1, "user_id": "ann", "day": 4})],
@@ -228,17 +275,25 @@ def test_a_crash_between_two_outputs_counts_a_correction_once(spark, tmp_path, m
     )
     merge = MergeTable.merge
 
-    def fail_on_second_orders(table, changes, batch_id):
-        if table.folder.endswith("orders") and batch_id == 1:
-            raise OSError("storage is down")
+    def fail_after_second_merge(table, changes, batch_id):
         merge(table, changes, batch_id)
+        if batch_id == 1:
+            raise OSError("storage is down")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="storage is down"):
-        patch.setattr(MergeTable, "merge", fail_on_second_orders)
+        patch.setattr(MergeTable, "merge", fail_after_second_merge)
         upserts.user_order_gaps(spark, feed.messages, feed.output, **feed.drain)
     assert rows_of(upserts.user_order_gaps(spark, feed.messages, feed.output, **feed.drain)) == [("bo", 1, 6.0)]
 
 
+def test_user_gaps_read_no_stored_table_between_folds(spark, tmp_path, monkeypatch):
+    feed, scans, scan = Feed(tmp_path, "order_messages"), [], MergeTable._scan
+    monkeypatch.setattr(MergeTable, "_scan", lambda table, parts: scans.append(table.last_batch) or scan(table, parts))
+    feed.deliver(*[[message(n, n, {"order_id": n % 2, "user_id": "ann", "day": n})] for n in range(4)])
+    assert rows_of(upserts.user_order_gaps(spark, feed.messages, feed.output, **feed.drain)) == [("ann", 2, 2.5)]
+    assert scans == [3]
+
+
 def test_every_micro_batch_of_text_files_leaves_a_full_snapshot(spark, tmp_path):
     feed = Feed(tmp_path, "text_lines")
     for number, text in enumerate(["a b a\n", "b c\n"]):
