@@ -40,19 +40,25 @@ JOBS: dict[str, Callable] = {
     "refresh-neighbors": recommender.refresh_neighbors,
     "basket-features": basket_features.build_features,
     "product-records": basket_features.rebuild_product_records,
+    "training-set": purchase_model.build_training_set,
     "purchase-model": purchase_model.train_and_assess,
     "compare-penalties": purchase_model.compare_penalties,
     "compare-feature-sets": purchase_model.compare_feature_sets,
     "next-basket": purchase_model.predict_next_basket,
     "word-count": word_count.count_words,
     "segment": segmentation.segment_text,
+    "segment-column": segmentation.add_index_terms,
+    "assess-segmenters": segmentation.assess_segmenters,
     "classify": classification.classify_hashed,
+    "cross-validate": classification.cross_validate,
     "train-classifier": classification.train_classifier,
     "label-news": classification.label_unsegmented,
     "cluster": clustering.cluster_hashed,
+    "cluster-centres": clustering.hashed_centres,
     "train-clusters": clustering.train_clusters,
     "assign-clusters": clustering.assign_to_clusters,
     "replay": replay.replay_unread,
+    "repair-orders": ingest.repair_orders,
     "stream-word-totals": lines.running_word_count,
     "stream-batch-words": lines.batch_word_counts,
     "stream-sliding-words": lines.sliding_word_counts,
@@ -135,6 +141,7 @@ def _add_option(options: argparse.ArgumentParser, name: str, kind: type, default
         options.add_argument("--group-id")
         options.add_argument("--starting-offsets", default="earliest", help="earliest, latest or JSON; brokers only")
         options.add_argument("--max-files", type=int, help="files per micro-batch")
+        options.add_argument("--max-offsets", type=int, help="messages per micro-batch; brokers only")
     elif kind is bool:
         options.add_argument(flag, action="store_true")
     elif default is inspect.Parameter.empty:
@@ -150,5 +157,6 @@ def _argument(options: argparse.Namespace, name: str, kind: type) -> object:
     if kind is LineSource:
         return LineSource(value, options.file_format, options.max_files)
     if kind is MessageSource:
-        return MessageSource(value, options.topics, options.group_id, options.starting_offsets, options.max_files)
+        limits = options.max_files, options.max_offsets
+        return MessageSource(value, options.topics, options.group_id, options.starting_offsets, *limits)
     return value

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom import reporting
 from basketloom.functions.numbers import split_name
 from basketloom.functions.text import HASH_BUCKETS
-from basketloom.jobs.segmentation import read_documents, read_segmenter
-from basketloom.operators.corpus import labeled_documents
+from basketloom.jobs.segmentation import read_documents, read_segmenter, read_texts
+from basketloom.operators.corpus import labeled_documents, parse_labeled_text
 from basketloom.operators.naive_bayes import LabelStatistics, NaiveBayesModel
+from basketloom.operators.partitioning import spread
 from basketloom.operators.term_weights import WeightedCorpus, as_values, hashed, token_occurrences
 from basketloom.sources import schemas
 from basketloom.sources.scratch import materialize
@@ -19,6 +22,7 @@ from basketloom.sources.tables import read_table
 SEED = 42
 TRAIN_SHARE = 0.8
 HOLD_OUT_EVERY = 5
+FOLDS = 5
 
 
 def classify_hashed(spark: SparkSession, corpus: str, seed: int = SEED, buckets: int = HASH_BUCKETS) -> DataFrame:
@@ -26,8 +30,8 @@ def classify_hashed(spark: SparkSession, corpus: str, seed: int = SEED, buckets:
 
     Returns every labelled document with its side; only test documents have a prediction.
     """
-    all_documents = read_table(spark, corpus, schemas.NEWS)
-    documents = labeled_documents(all_documents).withColumn("split_name", split_name(["doc_id"], TRAIN_SHARE, seed))
+    parsed = materialize(parse_labeled_text(spread(read_texts(spark, corpus))), "parsed")
+    documents = parsed.filter(F.col("label") != "").withColumn("split_name", split_name(["doc_id"], TRAIN_SHARE, seed))
     train, test = [documents.filter(F.col("split_name") == side) for side in ("train", "test")]
 
     model = LabelStatistics(train, as_values(hashed(token_occurrences(train), buckets))).multinomial(buckets)
@@ -37,11 +41,35 @@ def classify_hashed(spark: SparkSession, corpus: str, seed: int = SEED, buckets:
 
     is_right = F.col("pre_label").eqNullSafe(F.col("label")).cast("double")
     labeled, accuracy = results.agg(F.count("*"), F.avg(F.when(F.col("split_name") == "test", is_right))).first()
-    reporting.note(f"Documents without a label: {all_documents.count() - labeled}")
+    reporting.note(f"Documents without a label: {parsed.count() - labeled}")
     reporting.note(f"Test accuracy: {accuracy}")
     return results
 
 
+def cross_validate(spark: SparkSession, corpus: str, seed: int = SEED, folds: int = FOLDS) -> DataFrame:
+    """Predict every labelled sentence by a model of the other folds, and report the accuracy.
+
+    The table needs only ``sentence``. A fold is drawn from the body, so reprints never train their
+    own model. Tokens are counted once, per fold, and each model adds up the counts of its folds.
+    """
+    fold = F.pmod(F.xxhash64(F.lit(seed).cast("long"), "body"), F.lit(folds)).cast("int")
+    documents = labeled_documents(spread(read_table(spark, corpus, schemas.NEWS, ["sentence"])))
+    documents = materialize(documents.withColumns({"fold": fold, "doc_id": F.monotonically_increasing_id()}), "folds")
+    counts = token_occurrences(documents).groupBy("fold", "label", "term").agg(F.count("*").alias("value"))
+    counts = materialize(counts, "fold_counts")
+
+    def predict(number: int) -> DataFrame:
+        is_tested = F.col("fold") == number
+        model = LabelStatistics(documents.filter(~is_tested), counts.filter(~is_tested)).multinomial()
+        return model.predict(as_values(token_occurrences(documents.filter(is_tested).select("doc_id", "body"))))
+
+    predicted = documents.join(reduce(DataFrame.unionByName, map(predict, range(folds))), "doc_id", "left")
+    results = materialize(predicted.select("body", "label", "fold", "pre_label", "prob"), "cross_validated")
+    accuracy = F.avg(F.col("pre_label").eqNullSafe(F.col("label")).cast("double")).alias("accuracy")
+    reporting.show("Accuracy per fold and overall", results.rollup("fold").agg(accuracy).orderBy("fold"), folds + 1)
+    return results
+
+
 def is_held_out() -> Column:
     """The fixed split on which model variants are compared: every fifth id tests, the rest train."""
     return F.col("doc_id") % HOLD_OUT_EVERY == 0
@@ -95,4 +123,4 @@ def label_unsegmented(spark: SparkSession, corpus: str, unlabeled: str, dictiona
 
 
 def _labeled(spark: SparkSession, corpus: str) -> DataFrame:
-    return labeled_documents(read_table(spark, corpus, schemas.NEWS))
+    return labeled_documents(read_texts(spark, corpus))

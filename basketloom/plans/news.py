@@ -59,6 +59,16 @@ def dictionary_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_words.discover_words(documents, segmentation.read_segmenter(spark, _dictionary(data_dir)))
 
 
+def segment_text_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text lines, which have no id, each with its index terms added."""
+    return segmentation.add_index_terms(spark, table_path(data_dir, "text_lines"), _dictionary(data_dir), "line_text")
+
+
+def segmentation_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many true words of each labelled document the two word segmenters find again."""
+    return segmentation.assess_segmenters(spark, _labeled(data_dir), _dictionary(data_dir))
+
+
 def hashed_term_counts(spark: SparkSession, data_dir: str, binary: bool = False) -> DataFrame:
     """Each document's tokens counted in 262,144 hash buckets; with ``binary``, only their presence."""
     documents = corpus.document_bodies(load(spark, data_dir, "news_labeled"))
@@ -113,6 +123,11 @@ def classification_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.confusion(naive_bayes_predictions(spark, data_dir))
 
 
+def cross_validate_news_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled document predicted by a model of the four folds that do not hold its text."""
+    return classification.cross_validate(spark, _labeled(data_dir))
+
+
 def label_raw_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """A section for every unsegmented, unlabelled document."""
     return classification.label_unsegmented(spark, _labeled(data_dir), _raw(data_dir), _dictionary(data_dir))
@@ -123,6 +138,11 @@ def cluster_news(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.cluster_hashed(spark, _labeled(data_dir), _dictionary(data_dir))
 
 
+def hashed_cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every non-zero entry of the centres of those clusters, from the sentences alone."""
+    return clustering.hashed_centres(spark, _labeled(data_dir), _dictionary(data_dir), scratch_path(spark, "centres"))
+
+
 def kmeans_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in ten clusters that are the same in every run."""
     return kmeans.fixed_start_kmeans(_weighted(spark, data_dir)).drop("k")

@@ -48,6 +48,14 @@ SELECT doc_id, coalesce(string_agg(term, '/' ORDER BY run_no, start, length(term
 FROM news_raw LEFT JOIN {_dictionary_terms(_RAW)} USING (doc_id) GROUP BY doc_id
 """
 
+SEGMENT_TEXT_COLUMN = f"""
+SELECT received_at, line_text, coalesce(seg, '') AS seg
+FROM text_lines LEFT JOIN (
+    SELECT doc_id AS line_text, string_agg(term, '/' ORDER BY run_no, start, length(term)) AS seg
+    FROM {_dictionary_terms('(SELECT DISTINCT line_text AS doc_id, line_text AS body FROM text_lines)')}
+    GROUP BY doc_id) USING (line_text)
+"""
+
 SEGMENT_NEWS_BIGRAMS = f"""
 SELECT doc_id, coalesce(list(term ORDER BY run_no, start) FILTER (term IS NOT NULL), []) AS seg
 FROM news_raw LEFT JOIN {_terms(_RAW, '2', 'true')} USING (doc_id) GROUP BY doc_id

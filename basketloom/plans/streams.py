@@ -83,6 +83,13 @@ def stream_ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_orders(spark, _messages(data_dir), table, folder=_output(spark), **_drain(spark))
 
 
+def repair_corrupt_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """That table after the malformed messages whose order and user can be recovered have been replaced."""
+    table = unique_name("ingested_orders")
+    ingest.ingest_orders(spark, _messages(data_dir), table, folder=_output(spark), **_drain(spark))
+    return ingest.repair_orders(spark, table, _output(spark))
+
+
 def stream_ingest_orders_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of the two-second batches that hold no malformed message."""
     table = unique_name("validated_orders")
