@@ -58,7 +58,8 @@ def elements_as_text(values: Column, count: int) -> Column:
     array = F.concat(F.lit("["), values, F.lit("]"))
 
     def append(found: Column, element: Column, closing: Column, end: Column) -> Column:
-        return F.when((element != "") & (F.size(found) <= count), F.array_append(found, _content(element))).otherwise(found)
+        matters = (element != "") & (F.size(found) <= count)
+        return F.when(matters, F.array_append(found, _content(element))).otherwise(found)
 
     elements = F.when(_is_json(array), _fold_elements(array, F.array().cast("array<string>"), append))
     return _using(elements, lambda found: F.when(F.array_size(found) == count, found))
@@ -99,7 +100,8 @@ def _parse_any(message: Column, names: Sequence[str]) -> Column:
     def update(found: Column, member: Column, closing: Column, end: Column) -> Column:
         def with_member(name: Column) -> Column:
             value = _content(F.regexp_extract(member, MEMBER, 2))
-            return F.zip_with(F.lit(list(names)), found, lambda wanted, old: F.when(wanted == name, value).otherwise(old))
+            wanted = F.lit(list(names))
+            return F.zip_with(wanted, found, lambda each, old: F.when(each == name, value).otherwise(old))
 
         return _using(_content(F.regexp_extract(member, MEMBER, 1)), with_member)
 

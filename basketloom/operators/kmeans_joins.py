@@ -19,7 +19,9 @@ from basketloom.operators.term_weights import WeightedCorpus
 from basketloom.sources.scratch import materialize
 
 
-def cluster_with_joins(corpus: WeightedCorpus, ks: Sequence[int], max_iterations: int, frequent_terms: int) -> DataFrame:
+def cluster_with_joins(
+    corpus: WeightedCorpus, ks: Sequence[int], max_iterations: int, frequent_terms: int
+) -> DataFrame:
     """``k, doc_id, cluster_id, sq_dist``, started from ``doc_id`` modulo ``k``.
 
     Fewer than ``frequent_terms`` rows of the centres are broadcast.
@@ -27,7 +29,8 @@ def cluster_with_joins(corpus: WeightedCorpus, ks: Sequence[int], max_iterations
     slots = {f"slot_{k}_{cluster}": (f"k_{k}", cluster) for k in ks for cluster in range(k)}
     terms = corpus.vocabulary.filter(F.col("idf") > 0)
     postings = terms.agg(F.sum("doc_freq")).first()[0] or 1
-    terms = terms.select("term", "doc_freq", "idf", (F.col("doc_freq") / postings * frequent_terms > 1).alias("frequent"))
+    is_frequent = F.col("doc_freq") / postings * frequent_terms > 1
+    terms = terms.select("term", "doc_freq", "idf", is_frequent.alias("frequent"))
     counts = attach(corpus.counts.select("doc_id", "term", "tf"), terms, "term", "left", frequency="doc_freq")
     counts = materialize(counts.drop("doc_freq").fillna({"idf": 0.0, "frequent": True}), "weighted_counts")
 
@@ -41,7 +44,8 @@ def cluster_with_joins(corpus: WeightedCorpus, ks: Sequence[int], max_iterations
         if iteration == max_iterations:
             break
         nearest = [_nearest([slot for slot in slots if slots[slot][0] == name]).alias(name) for name in start]
-        step = materialize(distances.select("doc_id", *nearest, *[F.col(k).alias(f"was_{k}") for k in start]), "clusters")
+        before = [F.col(name).alias(f"was_{name}") for name in start]
+        step = materialize(distances.select("doc_id", *nearest, *before), "clusters")
         moves = step.filter(" OR ".join(f"{name} != was_{name}" for name in start))
         moves = materialize(moves, "moves")
         if moves.isEmpty():
@@ -77,12 +81,11 @@ def _distances(counts: DataFrame, sums: DataFrame, sizes: dict[str, int]) -> Dat
     by_broadcast = counts.filter("frequent").join(F.broadcast(centres.filter("frequent")), ["term", "frequent"], "left")
     by_shuffle = counts.filter("NOT frequent").join(centres.filter("NOT frequent"), ["term", "frequent"])
 
-    value = F.col("tf") * F.col("idf")
-    distances = [
-        F.when(F.lit(size > 0), F.sum(value * (value - 2 * F.coalesce(slot, F.lit(0.0)))) + (sq_length or 0.0)).alias(slot)
-        for (slot, size), sq_length in zip(sizes.items(), sq_lengths)
-    ]
-    return by_broadcast.unionByName(by_shuffle).groupBy("doc_id").agg(*distances)
+    def distance(slot: str, sq_length: float | None) -> Column:
+        value, weight = F.col("tf") * F.col("idf"), F.coalesce(slot, F.lit(0.0))
+        return F.when(F.lit(sizes[slot] > 0), F.sum(value * (value - 2 * weight)) + (sq_length or 0.0)).alias(slot)
+
+    return by_broadcast.unionByName(by_shuffle).groupBy("doc_id").agg(*map(distance, sizes, sq_lengths))
 
 
 def _nearest(slots: Sequence[str]) -> Column:

@@ -87,11 +87,13 @@ def _with_counts(rows: DataFrame, parts: DataFrame, **wanted: Column) -> DataFra
 
 def _parts(unit: Column, free: str) -> Column:
     """A dictionary word whole, or a stretch of leftovers cut around its free-standing characters."""
-    # Translating looks characters up by hash, where a regular expression would try them one by one.
-    characters = F.transform(
-        F.split(unit, ""), lambda one: F.when(F.translate(one, free, "") == "", F.format_string(" %s ", one)).otherwise(one)
-    )
-    stretch_parts = F.array_remove(F.split(F.array_join(characters, ""), " "), "")
+
+    def spaced(character: Column) -> Column:
+        # Translating looks characters up by hash, where a regular expression would try them one by one.
+        is_free = F.translate(character, free, "") == ""
+        return F.when(is_free, F.concat(F.lit(" "), character, F.lit(" "))).otherwise(character)
+
+    stretch_parts = F.array_remove(F.split(F.array_join(F.transform(F.split(unit, ""), spaced), ""), " "), "")
     return F.when(unit.startswith(WORD_MARK), F.array(F.substr(unit, F.lit(2)))).otherwise(stretch_parts)
 
 

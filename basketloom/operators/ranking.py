@@ -48,7 +48,8 @@ def running_totals(
     ranged = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
     key = F.to_json(F.struct(*group)) if group else F.lit("")
     amounts = [amount.cast("long") for amount in totals.values()]
-    ranged = ranged.withColumns({"_range": F.spark_partition_id(), "_sums": _sums_within_task(list(totals))(key, *amounts)})
+    sums = _sums_within_task(list(totals))(key, *amounts)
+    ranged = ranged.withColumns({"_range": F.spark_partition_id(), "_sums": sums})
     ranged = materialize(ranged, "ranged").withColumn("_group", F.struct(*group, F.lit(0)))
 
     earlier_ranges = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

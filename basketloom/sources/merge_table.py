@@ -109,11 +109,9 @@ class MergeTable:
         part = _Part(first_batch, batch_id, path)
         self._written.append(part)
         self._live = [kept for kept in self._live if kept not in folded] + [part]
-        self._superseded.extend((batch_id, old) for old in folded if old not in self._inherited)
-        while self._retained_batches and self._superseded and self._superseded[0][0] <= batch_id - self._retained_batches:
-            _, expired = self._superseded.popleft()
-            self._written.remove(expired)
-            files.remove_own_folder(self.spark, expired.path)
+        if self._retained_batches:
+            self._superseded.extend((batch_id, old) for old in folded if old not in self._inherited)
+            self._remove_superseded(until_batch=batch_id - self._retained_batches)
 
     def read(self, before_batch: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table's rows, optionally as they were before a batch, or only for some keys."""
@@ -137,6 +135,12 @@ class MergeTable:
             if part not in needed and part.last_batch <= self.last_batch
         ]
 
+    def _remove_superseded(self, until_batch: int) -> None:
+        while self._superseded and self._superseded[0][0] <= until_batch:
+            _, expired = self._superseded.popleft()
+            self._written.remove(expired)
+            files.remove_own_folder(self.spark, expired.path)
+
     def _parts_before(self, batch_id: int | None) -> list[_Part]:
         parts: list[_Part] = []
         for part in sorted(self._written, key=lambda part: part.last_batch, reverse=True):

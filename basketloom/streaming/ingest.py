@@ -79,7 +79,8 @@ def repair_orders(spark: SparkSession, table: str, folder: str | None = None) ->
     """
     repaired = overwrite_table(repair_rows(spark.table(table)), table, folder)
     outcomes = repaired.filter(F.col("is_corrupt") | F.col("repaired_by").isNotNull())
-    reporting.show("Malformed messages", outcomes.fillna("still corrupt", ["repaired_by"]).groupBy("repaired_by").count())
+    counts = outcomes.fillna("still corrupt", ["repaired_by"]).groupBy("repaired_by").count()
+    reporting.show("Malformed messages", counts)
     return repaired
 
 

@@ -125,10 +125,11 @@ def test_a_vocabulary_too_large_to_broadcast_gives_the_same_clusters(spark, corp
 
     def check(max_iterations, max_dense_cells):
         clusters = kmeans.fixed_start_kmeans(weighted, [3, 7], max_iterations, max_dense_cells)
-        assert_same_rows(clusters, [(k, *row) for k in (3, 7) for row in corpus.results(corpus.lloyd(k, max_iterations))])
+        expected = [(k, *row) for k in (3, 7) for row in corpus.results(corpus.lloyd(k, max_iterations))]
+        assert_same_rows(clusters, expected)
 
     mostly_broadcast = 10 * len(corpus.terms) - 1
-    cases = {"joins": (20, 0), "joins, cut short": (1, 0), "both": (20, mostly_broadcast), "dense, cut short": (1, 10**6)}
+    cases = {"joins": (20, 0), "both": (20, mostly_broadcast), "cut short": (1, 0), "dense, cut short": (1, 10**6)}
     side_by_side(check, cases)
 
 
@@ -191,7 +192,8 @@ def test_a_seed_gives_the_same_centres_without_ids_and_with_other_tasks(spark, d
 
 def test_empty_clusters_restart_among_documents_on_one_line(spark, tmp_path):
     texts = [(number, "aa " * (number % 10)) for number in range(60)]
-    assert news.cluster_news(spark, write_tables(tmp_path, news_labeled=texts)).select("cluster_id").distinct().count() == 10
+    clusters = news.cluster_news(spark, write_tables(tmp_path, news_labeled=texts))
+    assert clusters.select("cluster_id").distinct().count() == 10
 
 
 def test_hashed_clustering_of_a_trial_sample_is_repeatable(spark, small_dir):

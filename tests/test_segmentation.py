@@ -161,7 +161,8 @@ def test_segmenters_are_scored_word_by_word(spark, data_dir, odd_dir, empty_dir)
             totals.update({(row.segmenter, place): cnt for place, cnt in enumerate(row[3:])})
         return [[totals[name, place] for place in range(6)] for name in ("best_path", "unknown_words")]
 
-    plain, learning = side_by_side(check, {"ordinary": (data_dir,), "odd": (odd_dir,), "empty": (empty_dir,)})["ordinary"]
+    cases = {"ordinary": (data_dir,), "awkward": (odd_dir,), "empty": (empty_dir,)}
+    plain, learning = side_by_side(check, cases)["ordinary"]
     assert learning[2] > plain[2] and learning[5] > 0.85 * learning[3] and learning[5] > 0.93 * learning[4]
 
 

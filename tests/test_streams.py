@@ -170,12 +170,14 @@ def test_strict_ingestion_holds_a_batch_back_until_it_is_whole(spark, tmp_path,
 def test_strict_ingestion_of_a_complete_log_ignores_the_order_of_its_files(spark, odd_dir, tmp_path):
     feed, rows = Feed(tmp_path, "order_messages"), shuffled(odd_dir, "order_messages")
     feed.deliver(*[rows[start::3] for start in range(3)])
-    table = ingest.ingest_orders_strictly(spark, feed.messages, "mixed", feed.output, log_is_complete=True, **feed.drain)
+    options = {**feed.drain, "log_is_complete": True}
+    table = ingest.ingest_orders_strictly(spark, feed.messages, "mixed", feed.output, **options)
     assert_matches_sql(table, streams_sql.STREAM_INGEST_ORDERS_STRICT, odd_dir)
 
 
 def test_live_strict_ingestion_goes_on_after_a_late_message_and_forgets_released_ones(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(ingest, "run_batches", lambda stream, handle, folder, _: run_batches(stream, handle, folder, None))
+    # The job believes that it runs live, but its stream ends with the files.
+    monkeypatch.setattr(ingest, "run_batches", lambda *arguments: run_batches(*arguments[:-1], None))
     feed, seconds = Feed(tmp_path, "order_messages"), [0, 2, 1, 4, 6, 8, 10, 12]
     feed.deliver(*[[message(number, second, {"order_id": second})] for number, second in enumerate(seconds)])
     table = ingest.ingest_orders_strictly(spark, feed.messages, "live", feed.output, feed.checkpoint)
