@@ -76,7 +76,8 @@ def set_aside(docs: DataFrame, visible: Sequence[str] = ()) -> DataFrame:
 
 def put_back(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """Undo :func:`set_aside`: give ``rows`` exactly the columns of ``docs``."""
-    return rows.select([F.col("text") if name == "text" else F.col("_aside")[name].alias(name) for name in docs.columns])
+    columns = {name: F.col("_aside")[name] for name in docs.columns} | {"text": F.col("text")}
+    return rows.select([column.alias(name) for name, column in columns.items()])
 
 
 def _quoted(name: str) -> str:

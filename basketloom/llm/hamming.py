@@ -73,7 +73,8 @@ def spanning_links(
     # A crowded bucket is cut into slices, and a tile holds two of them.
     slices = F.coalesce(F.ceil(F.col("count") / slice_rows), F.lit(1))
     own, other = F.pmod(F.xxhash64("fingerprint"), slices), F.col("other")
-    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1))).filter((own != other) | (slices == 1))
+    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
+    paired = paired.filter((own != other) | (slices == 1))
     tiles = paired.groupBy(F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))).agg(
         F.collect_list("fingerprint").alias("tile")
     )

@@ -114,7 +114,8 @@ def _worst_case(segments: DataFrame, min_containment: float) -> tuple[list[int],
     The shingles that a match may lack are spread over the template's segments, so one of them
     lacks no more than its even share. Its window holds at most ``2 * stride`` shingles.
     """
-    sizes = segments.groupBy("template", "segment", "shingles", "stride").agg(F.size(F.collect_set("hash")).alias("size"))
+    distinct = F.size(F.collect_set("hash")).alias("size")
+    sizes = segments.groupBy("template", "segment", "shingles", "stride").agg(distinct)
     lacking = F.floor(F.floor(F.col("shingles") * (1 - min_containment) + 1e-9) / F.expr("shingles DIV stride"))
     similarity = F.greatest(F.col("size") - lacking, F.lit(1)) / (2 * F.col("stride") + lacking)
     return tuple(sizes.agg(F.sort_array(F.collect_set("stride")), F.min(similarity)).first())

@@ -26,7 +26,8 @@ BYTE_KINDS = (
     rb"[\x00-\xFF]",
 )
 KIND_OF_BYTE = bytes(
-    next(kind for kind, pattern in enumerate(BYTE_KINDS) if re.fullmatch(pattern, bytes([value]))) for value in range(256)
+    next(kind for kind, pattern in enumerate(BYTE_KINDS) if re.fullmatch(pattern, bytes([value])))
+    for value in range(256)
 )
 WORD_LENGTH_LIMITS = (1, 3, 6, 12, 24)
 REPEAT_MEASURES = 3

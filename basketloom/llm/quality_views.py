@@ -104,7 +104,8 @@ class MetadataView:
         good_share = (good.sum() + 1) / (good.sum() + bad.sum() + 2)
 
         def weigh(bad_count: np.ndarray, good_count: np.ndarray) -> np.ndarray:
-            return np.log((good_count / good_share + PRIOR_DOCUMENTS) / (bad_count / (1 - good_share) + PRIOR_DOCUMENTS))
+            for_good, for_bad = good_count / good_share, bad_count / (1 - good_share)
+            return np.log((for_good + PRIOR_DOCUMENTS) / (for_bad + PRIOR_DOCUMENTS))
 
         unseen_logits = weigh(bad[keys] - (1 - labels)[:, None], good[keys] - labels[:, None]).sum(axis=1)
         return MetadataView(weigh(bad, good).astype(np.float32), *calibrate(unseen_logits, labels))

@@ -66,7 +66,8 @@ def drop_near_duplicates(
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
     marked = add_fingerprints(docs.select(rank.alias("rank"), "text"), shingle_words).drop("text")
     led = _with_leaders(materialize(marked, "fingerprints"), max_distance, search).filter("shared")
-    verdicts = led.groupBy("rank").agg(F.max(F.col("rank") == F.col("leader")).alias("leads"), F.count("*").alias("rows"))
+    leads = F.max(F.col("rank") == F.col("leader"))
+    verdicts = led.groupBy("rank").agg(leads.alias("leads"), F.count("*").alias("rows"))
 
     # Leaders that occur more than once are taken out with the rest, and put back once.
     key = unique_name("key")

@@ -25,6 +25,7 @@ NOISE_FLOOR = 0.1
 MIN_CUE_LIFT = 8
 # Before any training, a text's log odds are those that one of its notable tokens is toxic.
 PLAIN_POOLING = np.array([1.0, 0, 0, 0])
+POOLING_PENALTY = np.eye(4) / 4
 
 
 class Tokens:
@@ -109,7 +110,8 @@ class ToxicTagger:
             scores = tokens.scores(np.append(values[4:], 0)[slots])
             posterior = crf.forward_backward(scores, values[:4].reshape(2, 2), tokens.starts)
             truth = scores[tags].clip(max=crf.MAX_SCORE).sum() + values[:4].clip(max=crf.MAX_SCORE) @ true_pairs
-            surplus = np.append(posterior.pairs.ravel() - true_pairs, by_feature(tokens.by_key(posterior.marginals - tags)))
+            feature_surplus = by_feature(tokens.by_key(posterior.marginals - tags))
+            surplus = np.append(posterior.pairs.ravel() - true_pairs, feature_surplus)
             return posterior.log_partition - truth + penalty * moved @ moved / 2, (surplus + penalty * moved) * scale
 
         values = centre + minimize(objective, np.zeros(len(centre)), steps) * scale
@@ -117,7 +119,8 @@ class ToxicTagger:
         if not tags.any():
             return tagger
         summaries = _summaries(tokens, tagger.marginals(tokens))
-        return replace(tagger, pooling=fit_logistic(summaries, is_toxic.astype(float), np.eye(4) / 4, PLAIN_POOLING / 4))
+        pooling = fit_logistic(summaries, is_toxic.astype(float), POOLING_PENALTY, POOLING_PENALTY @ PLAIN_POOLING)
+        return replace(tagger, pooling=pooling)
 
     def marginals(self, tokens: Tokens) -> np.ndarray:
         """Each token's probability of being toxic."""

@@ -66,7 +66,8 @@ def plan_records(pages: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES) -
     target = F.coalesce(F.nullif("url", F.lit("")), F.lit("about:blank"))
     records = (
         on_all_cores(pages.select(F.col("page_id").cast("long"), target.alias("target_uri"), payload.alias("payload")))
-        .withColumns({"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)})
+        .withColumn("payload_bytes", F.octet_length("payload").cast("long"))
+        .withColumn("payload_digest", F.sha2("payload", 256))
         .withColumn("record_id", _uuid_urn(F.concat_ws(" ", "page_id", digest, "target_uri")))
     )
     first = F.min(F.struct(F.col("page_id").isNull(), "page_id", "record_id"))["record_id"]

@@ -13,7 +13,7 @@ def odd_corpus(spark, tmp_path_factory):
         documents=[*document_rows(texts), (-7, "negative id", None, None, None)],
         labels=[(0, 1, 0), (1, None, None), (3, 0, 1), (13, 1, 0), (999, 1, 1), (None, 0, 0), (5, 7, -1)],
         benchmark=[(10, prose(1, 30)), (9, prose(1, 14)), (2, "TWO, words!"), (3, None), (4, "..."), (5, "a a a")],
-        pages=[(9 - number, None if number % 2 else "http://a.example/\r\né b", html) for number, html in enumerate(htmls)],
+        pages=[(9 - n, None if n % 2 else "http://a.example/\r\né b", html) for n, html in enumerate(htmls)],
     )
 
 

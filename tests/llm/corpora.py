@@ -78,7 +78,7 @@ def documents(spark, texts):
 
 def awkward_documents(spark, *clashing):
     """A repeated row, two rows without an id, an id used twice, a row of nulls, and extra columns of these names."""
-    rows = [(1, prose(1)), (1, prose(1)), (None, prose(3)), (None, prose(4)), (2, prose(5)), (2, prose(6)), (None, None)]
+    rows = [*zip([1, 1, None, None, 2, 2], map(prose, [1, 1, 3, 4, 5, 6])), (None, None)]
     extra = [*clashing, "a.b", "row", "_aside"]
     schema = ", ".join([SCHEMAS["documents"], *[f"`{name}` string" for name in extra]])
     return frame(spark, [(*row, None, None, None, *["mine"] * len(extra)) for row in rows], schema)

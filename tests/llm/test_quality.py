@@ -15,7 +15,8 @@ from tests.support import frame, rows_of
 def test_held_out_accuracy(spark, data_dir):
     docs, labels = corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "labels")
     rows = by_id(quality.score_quality(docs, quality.fit_quality_model(docs, labels.filter("doc_id % 3 > 0"))))
-    tested = [rows[row["doc_id"]]["kept"] == row["quality"] for row in stored(data_dir, "labels") if row["doc_id"] % 3 == 0]
+    held_out = [row for row in stored(data_dir, "labels") if row["doc_id"] % 3 == 0]
+    tested = [rows[row["doc_id"]]["kept"] == row["quality"] for row in held_out]
     assert np.mean(tested) > 0.97
 
 
@@ -23,7 +24,8 @@ def test_each_view_learns_what_only_the_other_could_tell(spark):
     def page(number):
         """Odd hosts are bad. Only unlabelled pages have the hosts from 4 on, or the made-up spam words."""
         host = number % (4 if number < 200 else 8)
-        spam = " ".join(random.Random(number).choice([word, "pils", "bonu", "wina"]) for word in prose(number).split(" "))
+        chance = random.Random(number)
+        spam = " ".join(chance.choice([word, "pils", "bonu", "wina"]) for word in prose(number).split(" "))
         text = prose(number) if host % 2 == 0 else spam if number >= 200 and host < 4 else junk(number)
         return number, text, f"https://host{host}.example/{number}"
 

@@ -63,4 +63,5 @@ def test_a_share_at_its_limit_passes(spark):
 
 def test_awkward_rows_stay_and_clashing_columns_are_replaced(spark):
     rows = apply_repetition_rules(awkward_documents(spark, "kept", "N_WORDS")).collect()
-    assert sorted((row.n_words, row.kept, row["a.b"]) for row in rows) == [(0, False, "mine"), *[(80, True, "mine")] * 6]
+    expected = [(0, False, "mine"), *[(80, True, "mine")] * 6]
+    assert sorted((row.n_words, row.kept, row["a.b"]) for row in rows) == expected

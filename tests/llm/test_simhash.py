@@ -33,7 +33,8 @@ def clustered_fingerprints(clusters, size):
     chance, values = random.Random(3), set()
     for _ in range(clusters):
         centre = chance.getrandbits(64)
-        values.update(centre ^ sum(1 << bit for bit in chance.sample(range(64), chance.randrange(6))) for _ in range(size))
+        for _ in range(size):
+            values.add(centre ^ sum(1 << bit for bit in chance.sample(range(64), chance.randrange(6))))
     return np.array(sorted(values), np.uint64).view(np.int64).tolist()
 
 

@@ -45,7 +45,8 @@ def test_counts_equal_those_of_whole_texts(spark, name, part_bytes):
     assert Encoder(tokenizer_path(name)).can_cut
     rows = by_id(count_tokens(documents(spark, TEXTS), tokenizer_path(name), part_bytes, batch_bytes=3000))
     for number, text in enumerate(text or "" for text in TEXTS):
-        assert (rows[number]["n_bytes"], rows[number]["n_tokens"]) == (len(text.encode()), len(library_encoder(name)(text)))
+        assert rows[number]["n_bytes"] == len(text.encode())
+        assert rows[number]["n_tokens"] == len(library_encoder(name)(text))
 
 
 def test_long_texts_are_split_into_bounded_parts():
@@ -97,7 +98,8 @@ def test_the_corpus_is_packed_with_little_padding(spark, data_dir):
     ids = {row["doc_id"]: [*library_encoder(FILES[1])(row["text"]), 1] for row in stored(data_dir, "documents")}
     for piece in pieces:
         own = np.array(ids[piece.doc_id], "<u4")
-        assert (piece.ids_crc32, piece.doc_tokens) == (zlib.crc32(own[piece.start : piece.start + piece.length]), len(own))
+        assert piece.ids_crc32 == zlib.crc32(own[piece.start : piece.start + piece.length])
+        assert piece.doc_tokens == len(own)
     lengths = sequence_lengths(pieces)
     assert max(lengths) <= 2048 and sum(lengths) == sum(map(len, ids.values())) > 0.99 * 2048 * len(lengths)
 

@@ -60,7 +60,8 @@ def test_marked_spans_teach_context(spark):
     schema = "doc_id long, text string, toxic_spans array<struct<start: int, end: int>>"
     marked = frame(spark, [*rows, (200, "muddy newt", None), (201, None, [(None, 5)])], schema)
     tagged = toxicity.fit_toxicity_model_on_spans(marked).tag(pa.array(["ka muddy newt lo", "ka muddy lo"]), 0.3)
-    assert [[(span["start"], span["end"]) for span in spans] for spans in tagged["toxic_spans"].to_pylist()] == [[(3, 13)], []]
+    found = [[(span["start"], span["end"]) for span in spans] for spans in tagged["toxic_spans"].to_pylist()]
+    assert found == [[(3, 13)], []]
 
 
 def test_copies_of_a_toxic_text_do_not_taint_its_other_words():

@@ -16,9 +16,11 @@ from tests.support import frame, rows_of
 # Made up for the tests: an archive from another writer, with a folded header and a dangling revisit.
 FOREIGN = (
     b"WARC/1.0\r\nwarc-type: warcinfo\r\nWARC-Record-ID: <a>\r\nContent-Length: 4\r\n\r\ninfo\r\n\r\n"
-    b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <b>\r\nContent-Type: application/http;\r\n msgtype=response\r\n"
+    b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <b>\r\n"
+    b"Content-Type: application/http;\r\n msgtype=response\r\n"
     b"Content-Length: 23\r\n\r\nHTTP/1.0 200 OK\r\n\r\nbody\r\n\r\n"
-    b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Record-ID: <c>\r\nWARC-Refers-To: <gone>\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
+    b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Record-ID: <c>\r\nWARC-Refers-To: <gone>\r\n"
+    b"Content-Length: 0\r\n\r\n\r\n\r\n"
 )
 
 
