@@ -1,8 +1,9 @@
 """A gated recurrent network (Cho et al. 2014) with a class-factored softmax, as one task runs it.
 
-The network reads and predicts *symbols*. The first ``shortlist`` symbols are single words, and 0 is
-the end of a document. Each further symbol stands for all other words with certain first letters.
-A symbol's probability is that of its class, times for a single word that of the word in its class.
+The network reads *symbols*. The first ``shortlist`` symbols are single words, and 0 is the end of a
+document. Each further symbol stands for all other words with certain first letters. It predicts
+*outputs*: the single words, and groups of the other symbols. Outputs lie in classes of equal size,
+and an output's probability is that of its class times its own within the class.
 
 Arrays hold one column per token, so that gates and softmaxes work on whole rows.
 """
@@ -18,40 +19,45 @@ from basketloom.llm.arrays import offsets_of
 END = 0
 TOKENS_PER_STEP = 4096
 MAX_SCORING_WINDOW = 256
+SAFE_LOGIT = 70
 
 
 @dataclass(frozen=True)
 class Shape:
-    """The sizes of a network. There may be up to 65,536 symbols."""
+    """The sizes of a network."""
 
     hidden: int = 24
     embedding: int = 16
-    word_classes: int = 16
-    class_words: int = 32
-    spelling_classes: int = 64
+    shortlist: int = 512
+    groups: int = 64
     spellings: int = 1024
+    class_size: int = 32
+
+    def __post_init__(self) -> None:
+        if self.outputs % self.class_size or self.spellings % self.groups or self.shortlist + self.spellings > 1 << 16:
+            raise ValueError(f"{self} needs whole classes and groups, and at most 65,536 symbols")
 
     @property
-    def shortlist(self) -> int:
-        return self.word_classes * self.class_words
+    def outputs(self) -> int:
+        return self.shortlist + self.groups
 
     @property
     def classes(self) -> int:
-        return self.word_classes + self.spelling_classes
+        return self.outputs // self.class_size
 
-    def class_of_symbols(self) -> np.ndarray:
-        """The class of every symbol."""
-        by_spelling = self.word_classes + np.arange(self.spellings) % self.spelling_classes
-        return np.append(np.arange(self.shortlist) // self.class_words, by_spelling).astype(np.uint16)
+    def output_of_symbols(self) -> np.ndarray:
+        """The output that predicts each symbol."""
+        by_spelling = self.shortlist + np.arange(self.spellings) % self.groups
+        return np.append(np.arange(self.shortlist), by_spelling).astype(np.uint16)
 
     def matrices(self) -> list[tuple[int, int]]:
-        """The embedding, input, recurrent, class and word weights. Extra columns are biases."""
+        """The embedding, input, recurrent, class and output weights. Extra columns are biases."""
         return [
             (self.shortlist + self.spellings, self.embedding),
             (3 * self.hidden, self.embedding + 1),
             (3 * self.hidden, self.hidden),
             (self.classes, self.hidden + 1),
-            (self.shortlist, self.hidden + 1),
+            (self.outputs, self.hidden + 1),
         ]
 
 
@@ -60,20 +66,22 @@ class Network:
 
     def __init__(self, shape: Shape, values: np.ndarray | None = None):
         cuts = np.cumsum([rows * columns for rows, columns in shape.matrices()])
-        self.shape, self.class_of = shape, shape.class_of_symbols()
+        self.shape, self.output_of = shape, shape.output_of_symbols()
         self.values = np.zeros(cuts[-1], np.float32) if values is None else values
         parts = map(np.reshape, np.split(self.values, cuts[:-1]), shape.matrices())
-        self.embeddings, self.from_input, self.from_state, self.to_class, self.to_word = parts
+        self.embeddings, self.from_input, self.from_state, self.to_class, to_output = parts
+        self.to_output = to_output.reshape(shape.classes, shape.class_size, -1)
 
     @staticmethod
-    def start(shape: Shape, class_counts: np.ndarray, word_counts: np.ndarray, seed: int) -> Network:
-        """A network that predicts by the given counts, whatever it has read."""
+    def start(shape: Shape, counts: np.ndarray, seed: int) -> Network:
+        """A network that predicts the outputs by their ``counts``, whatever it has read."""
         network, random = Network(shape), np.random.default_rng(seed)
         for weights, spread in ((network.embeddings, 0.1), (network.from_input, 0.25), (network.from_state, 0.1)):
             weights[:] = random.normal(0, spread, weights.shape)
         # Update gates range from open to nearly shut, so some units remember far more than one window.
         network.from_input[:, -1] = np.append(np.linspace(0, -4, shape.hidden), np.zeros(2 * shape.hidden))
-        network.to_class[:, -1], network.to_word[:, -1] = np.log(class_counts + 1e-12), np.log(word_counts + 1e-12)
+        counts = counts.reshape(shape.classes, -1) + 1e-12
+        network.to_class[:, -1], network.to_output[:, :, -1] = np.log(counts.sum(axis=1)), np.log(counts)
         return network
 
     def log_probabilities(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -89,7 +97,8 @@ class Network:
             places = starts[:running] + steps[:, None]
             inputs, targets = symbols.take(places - 1, mode="wrap"), symbols.take(places, mode="wrap")
             window = Window(self, inputs, targets, state[:, :running])
-            totals[order[:running]] += window.log_probabilities().sum(0, float, where=steps[:, None] < lengths[:running])
+            in_document = steps[:, None] < lengths[:running]
+            totals[order[:running]] += window.log_probabilities().sum(axis=0, dtype=float, where=in_document)
             state, done = window.states[-1], done + len(steps)
         return totals
 
@@ -98,16 +107,15 @@ class Window:
     """The forward pass over ``inputs`` and ``targets`` (steps by lanes), and on request its gradient."""
 
     def __init__(self, network: Network, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray):
-        self.network, self.inputs, self.targets = network, inputs, targets.ravel()
+        self.network, self.inputs, self.targets = network, inputs, network.output_of[targets.ravel()]
         with np.errstate(over="ignore"):
             self._read(state)
-        self._predict()
+            self._predict()
 
     def log_probabilities(self) -> np.ndarray:
         """The natural log probability of each target."""
-        chances = self.class_chances[self.classes, np.arange(len(self.classes))]
-        chances[self.listed] *= self.word_chances[self.places_in_class, np.arange(len(self.listed))]
-        return np.log(np.maximum(chances, 1e-37)).reshape(self.inputs.shape)
+        chances = self.by_class.chances() * self.in_class.chances()
+        return np.log(np.maximum(chances, 1e-37))[self.columns].reshape(self.inputs.shape)
 
     def gradient(self) -> np.ndarray:
         """The gradient of the summed log loss, cut off at the window's start. This uses up the window."""
@@ -131,42 +139,37 @@ class Window:
             np.matmul(network.from_state, state, out=recalled)
             gates, candidate = units[: 2 * size], units[2 * size :]
             gates += recalled[: 2 * size]
-            np.reciprocal(1 + np.exp(-gates), out=gates)
+            np.exp(np.negative(gates, out=gates), out=gates)
+            gates += 1
+            np.reciprocal(gates, out=gates)
             candidate += gates[size:] * recalled[2 * size :]
             np.tanh(candidate, out=candidate)
             state = np.add(state, gates[:size] * (candidate - state), out=self.states[step])
 
     def _predict(self) -> None:
+        # Tokens are sorted by class, and each meets only the outputs of its own class.
         network, shape = self.network, self.network.shape
-        self.outputs = np.ones((shape.hidden + 1, len(self.targets)), self.states.dtype)
-        self.outputs[:-1] = _by_token(self.states)
-        self.classes = network.class_of[self.targets]
-        self.class_chances = _softmax(network.to_class @ self.outputs)
-
-        # Tokens of the shortlist are grouped by class, and each meets only the words of its own class.
-        order = np.argsort(self.classes, kind="stable")
-        cuts = np.searchsorted(self.classes[order], np.arange(shape.word_classes + 1)).tolist()
-        self.listed, self.groups = order[: cuts[-1]], list(map(slice, cuts, cuts[1:]))
-        self.places_in_class = self.targets[self.listed] % shape.class_words
-        self.listed_outputs = self.outputs.take(self.listed, axis=1)
-        logits = np.empty((shape.class_words, len(self.listed)), self.states.dtype)
-        for group, weights in zip(self.groups, _by_class(network)):
-            logits[:, group] = weights @ self.listed_outputs[:, group]
-        self.word_chances = _softmax(logits)
+        order = np.argsort(self.targets // shape.class_size, kind="stable")
+        classes, members = np.divmod(self.targets[order], shape.class_size)
+        cuts = np.searchsorted(classes, np.arange(shape.classes + 1)).tolist()
+        self.runs, self.columns = list(map(slice, cuts, cuts[1:])), np.empty_like(order)
+        self.columns[order] = np.arange(len(order))
+
+        self.hidden = np.ones((shape.hidden + 1, len(order)), self.states.dtype)
+        self.states.transpose(1, 0, 2).reshape(shape.hidden, -1).take(order, 1, self.hidden[:-1], "clip")
+        logits = np.empty((shape.class_size, len(order)), self.states.dtype)
+        for run, weights in zip(self.runs, network.to_output):
+            np.matmul(weights, self.hidden[:, run], out=logits[:, run])
+        self.by_class, self.in_class = _Softmax(network.to_class @ self.hidden, classes), _Softmax(logits, members)
 
     def _back_from_predictions(self, gradient: Network) -> np.ndarray:
-        network, class_errors, word_errors = self.network, self.class_chances, self.word_chances
-        class_errors[self.classes, np.arange(len(self.classes))] -= 1
-        word_errors[self.places_in_class, np.arange(len(self.listed))] -= 1
-        gradient.to_class[:] = class_errors @ self.outputs.T
-        by_word = np.zeros((network.shape.hidden, len(self.listed) + 1), word_errors.dtype)
-        for group, weights, slopes in zip(self.groups, _by_class(network), _by_class(gradient)):
-            slopes[:] = word_errors[:, group] @ self.listed_outputs[:, group].T
-            by_word[:, group] = weights[:, :-1].T @ word_errors[:, group]
-        columns = np.full(len(self.classes), len(self.listed))
-        columns[self.listed] = np.arange(len(self.listed))
-        errors = network.to_class[:, :-1].T @ class_errors + by_word.take(columns, axis=1)
-        return errors.reshape(-1, *self.inputs.shape)
+        network, class_errors, member_errors = self.network, self.by_class.errors(), self.in_class.errors()
+        gradient.to_class[:] = class_errors @ self.hidden.T
+        errors = network.to_class[:, :-1].T @ class_errors
+        for run, weights, slopes in zip(self.runs, network.to_output, gradient.to_output):
+            slopes[:] = member_errors[:, run] @ self.hidden[:, run].T
+            errors[:, run] += weights[:, :-1].T @ member_errors[:, run]
+        return errors.take(self.columns, 1, mode="clip").reshape(-1, *self.inputs.shape).transpose(1, 0, 2).copy()
 
     def _back_through_time(self, errors: np.ndarray, gradient: Network) -> None:
         network, size, carried = self.network, self.network.shape.hidden, 0
@@ -174,7 +177,7 @@ class Window:
             # The activations of a step are overwritten with the errors of what they were computed from.
             units, recalled, before = self.units[step], self.recalled[step], self.before[step]
             update, reset, candidate = units[:size], units[size : 2 * size], units[2 * size :]
-            error = errors[:, step] + carried
+            error = errors[step] + carried
             taken = error * update
             carried = error - taken
             update *= carried * (candidate - before)
@@ -205,7 +208,8 @@ class Trainer:
         state = np.zeros((self.network.shape.hidden, lanes), self.network.values.dtype)
         for start in range(0, length, self.window):
             places = np.arange(lanes) * length + np.arange(start, min(start + self.window, length))[:, None]
-            window = Window(self.network, symbols.take(places - 1, mode="wrap"), symbols.take(places, mode="wrap"), state)
+            inputs, targets = symbols.take(places - 1, mode="wrap"), symbols.take(places, mode="wrap")
+            window = Window(self.network, inputs, targets, state)
             state = window.states[-1]
             self._update(window.gradient() / np.float32(lanes * self.window), lanes * self.window)
 
@@ -222,16 +226,21 @@ class Trainer:
         self.network.values -= rate * unbiased * self.mean / (np.sqrt(self.square) + 1e-5)
 
 
-def _by_token(by_step: np.ndarray) -> np.ndarray:
-    return by_step.transpose(1, 0, 2).reshape(by_step.shape[1], -1)
-
+class _Softmax:
+    """The softmax of each column of ``logits``, which it overwrites, against a target row per column."""
 
-def _by_class(network: Network) -> np.ndarray:
-    return network.to_word.reshape(network.shape.word_classes, network.shape.class_words, -1)
+    def __init__(self, logits: np.ndarray, targets: np.ndarray):
+        self.places = targets.astype(np.int64) * len(targets) + np.arange(len(targets))
+        # States are bounded, so logits seldom need the shift that keeps their exponentials in range.
+        if logits.max(initial=0) > SAFE_LOGIT or logits.take(self.places).min(initial=0) < -SAFE_LOGIT:
+            logits -= logits.max(axis=0)
+        self.weights = np.exp(logits, out=logits)
+        self.scales = 1 / self.weights.sum(axis=0)
 
+    def chances(self) -> np.ndarray:
+        return self.weights.take(self.places) * self.scales
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=0)
-    np.exp(logits, out=logits)
-    logits *= 1 / logits.sum(axis=0)
-    return logits
+    def errors(self) -> np.ndarray:
+        self.weights *= self.scales
+        self.weights.reshape(-1)[self.places] -= 1
+        return self.weights

@@ -2,9 +2,9 @@
 
 Tokens are runs of anything but ASCII white space, with A-Z lower-cased, and one end token per
 document. A token's probability is that of its class after all earlier tokens of the document, times
-that of the token in its class. For the most frequent words the network gives both factors (see
-:mod:`basketloom.llm.gru`). All other words are classed by their first letters and share their
-class's probability by their add-one counts, with one more share per class for an unseen word.
+that of the token in its class. The most frequent words are predicted one by one (see
+:mod:`basketloom.llm.gru`). All others are predicted in groups, by their first letters, and share their
+group's probability by their add-one counts, with one more share per group for an unseen word.
 
 The counts cover the whole training corpus and stay in a table. Tasks get only the words that make
 up a fixed share of all tokens, of which there cannot be many; rarer ones are looked up by a join.
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.llm import gru
-from basketloom.llm.arrays import byte_strings, bytes_of, lists_of, offsets_of, scramble
+from basketloom.llm.arrays import byte_strings, bytes_of, offsets_of, scramble
 from basketloom.llm.batches import Fields, on_all_cores, sum_over_tasks, text_blocks, whole_text, with_text_fields
 from basketloom.llm.words import Words
 from basketloom.operators.joins import attach
@@ -42,6 +42,7 @@ MIN_SHARDS, MAX_SHARDS = 2, 4096
 MIN_UPDATES = 96
 BROADCAST_WORDS = 1 << 21
 BROADCAST_WORD_BYTES = 32
+LOOKUP_BYTES = 8 * MEGABYTE
 COUNTED_BYTES = 32 * MEGABYTE
 
 
@@ -74,21 +75,21 @@ class LanguageModel:
     vocabulary: DataFrame
     lexicon: Lexicon
     weights: np.ndarray
-    class_totals: np.ndarray
+    output_counts: np.ndarray
     tokens: int
     distinct: int
 
 
 def spelling_symbols(words: pa.Array, shape: gru.Shape) -> np.ndarray:
-    """The symbol of each word outside the shortlist. Two bytes decide its class, and four the symbol."""
+    """The symbol of each word outside the shortlist. Two bytes decide its group, and four the symbol."""
     data, offsets = bytes_of(words)
     four_bytes = np.ndarray(len(data) + 1, "<u4", np.append(data, np.zeros(4, np.uint8)), strides=(1,))
     heads = four_bytes[offsets[:-1]] & np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32).take(
         np.diff(offsets), mode="clip"
     )
-    classes = (scramble(np.arange(1 << 16)) % np.uint64(shape.spelling_classes)).astype(np.uint32)
-    variants = (heads * np.uint32(0x9E3779B1) >> 16) * (shape.spellings // shape.spelling_classes) >> 16
-    return (shape.shortlist + variants * shape.spelling_classes + classes[heads & 0xFFFF]).astype(np.int32)
+    groups = (scramble(np.arange(1 << 16)) % np.uint64(shape.groups)).astype(np.uint32)
+    variants = (heads * np.uint32(0x9E3779B1) >> 16) * (shape.spellings // shape.groups) >> 16
+    return (shape.shortlist + variants * shape.groups + groups[heads & 0xFFFF]).astype(np.int32)
 
 
 def fit_language_model(
@@ -110,21 +111,20 @@ def fit_language_model(
     the network stays untrained.
     """
     vocabulary = _count_words(docs, shape)
-    by_class = vocabulary.groupBy("class").agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).collect()
-    tokens, distinct = sum(row.tokens for row in by_class), sum(row.words for row in by_class)
+    by_group = vocabulary.groupBy("output").agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).collect()
+    tokens, distinct = sum(row.tokens for row in by_group), sum(row.words for row in by_group)
     lexicon = _frequent_words(vocabulary, shape, tokens / broadcast_words)
 
-    listed, class_of = lexicon.words[: shape.shortlist], shape.class_of_symbols()
-    shares, class_totals = np.zeros(shape.shortlist), np.zeros(shape.classes)
-    shares[: len(listed)] = lexicon.counts[: len(listed)] + 1
-    class_totals[[row["class"] for row in by_class]] = [row.tokens + row.words for row in by_class]
-    if tokens:
-        np.subtract.at(class_totals, class_of[spelling_symbols(listed, shape)], shares[: len(listed)])
-    class_totals[shape.word_classes :] += 1
-    class_totals[: shape.word_classes] = shares.reshape(shape.word_classes, -1).sum(axis=1)
-
-    weights = gru.Network.start(shape, class_totals, shares, seed).values
-    encoded = _encode_in_rounds(docs, lexicon, [share for share, _ in schedule], seed)
+    # Every word counts once more than it was seen, and so does each group's unseen word.
+    listed = Lexicon(shape, lexicon.words[: shape.shortlist], lexicon.counts[: shape.shortlist])
+    output_counts = np.zeros(shape.outputs)
+    output_counts[[row.output for row in by_group]] = [row.tokens + row.words for row in by_group]
+    np.subtract.at(output_counts, shape.output_of_symbols()[spelling_symbols(listed.words, shape)], listed.counts + 1)
+    output_counts[shape.shortlist :] = output_counts[shape.shortlist :].clip(0) + 1
+    output_counts[: len(listed.words)] = listed.counts + 1
+
+    weights = gru.Network.start(shape, output_counts, seed).values
+    encoded = _encode_in_rounds(docs, listed, [share for share, _ in schedule], seed)
     for number, (share, rate) in enumerate(schedule):
         shards = int(np.clip(math.ceil(tokens * share / SHARD_TOKENS), MIN_SHARDS, MAX_SHARDS))
         dealt = encoded.filter(F.col("round") == number).withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int"))
@@ -132,7 +132,7 @@ def fit_language_model(
         train = partial(_train_shards, shape=shape, start=weights, rate=rate, window=window)
         sums = sum_over_tasks(dealt, train, len(weights) + 1)
         weights = (weights + sums[:-1] / max(sums[-1], 1)).astype(np.float32)
-    return LanguageModel(vocabulary.select("word", "count"), lexicon, weights, class_totals, tokens, distinct)
+    return LanguageModel(vocabulary.select("word", "count"), lexicon, weights, output_counts, tokens, distinct)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -144,9 +144,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null or empty text is one end token. Every row is scored on its own, so ids may be null or
     repeat. Other columns are left out, and an empty table gives no rows.
     """
-    score = partial(_score, lexicon=model.lexicon, weights=model.weights, class_totals=model.class_totals)
+    score = partial(_score, lexicon=model.lexicon, weights=model.weights, output_counts=model.output_counts)
     fields = "n_tokens long, n_known long, log_counts double, score double, rare array<string>"
-    scored = with_text_fields(docs.select("doc_id", "text"), score, fields, block_bytes=8 * MEGABYTE).drop("text")
+    scored = with_text_fields(docs.select("doc_id", "text"), score, fields, block_bytes=8 * LOOKUP_BYTES).drop("text")
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
 
     counted = attach(scored.select("row", F.explode("rare").alias("word")), model.vocabulary, "word")
@@ -163,14 +163,14 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _count_words(docs: DataFrame, shape: gru.Shape) -> DataFrame:
-    """The stored table of ``word, class, count``, where the class is that of the word's spelling."""
+    """The stored table of ``word, output, count``, where the output is the group of the word's spelling."""
 
     def merged(parts: list[pa.StructArray]) -> pa.RecordBatch:
         listed = pa.concat_arrays(parts)
         words = listed.field("values").dictionary_encode()
         counts = np.bincount(words.indices.to_numpy(), listed.field("counts").to_numpy()).astype(np.int64)
-        classes = shape.class_of_symbols()[spelling_symbols(words.dictionary, shape)].astype(np.int32)
-        return pa.record_batch({"word": words.dictionary, "class": classes, "count": counts})
+        outputs = shape.output_of_symbols()[spelling_symbols(words.dictionary, shape)].astype(np.int32)
+        return pa.record_batch({"word": words.dictionary, "output": outputs, "count": counts})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
@@ -183,8 +183,8 @@ def _count_words(docs: DataFrame, shape: gru.Shape) -> DataFrame:
         if parts:
             yield merged(parts)
 
-    partial_counts = on_all_cores(docs.select(whole_text())).mapInArrow(count, "word string, class int, count long")
-    totals = partial_counts.groupBy("word", "class").agg(F.sum("count").alias("count"))
+    partial_counts = on_all_cores(docs.select(whole_text())).mapInArrow(count, "word string, output int, count long")
+    totals = partial_counts.groupBy("word", "output").agg(F.sum("count").alias("count"))
     return materialize(totals.coalesce(task_count(docs)), "vocabulary")
 
 
@@ -206,7 +206,7 @@ def _encode_in_rounds(docs: DataFrame, lexicon: Lexicon, shares: Sequence[float]
     drawn = docs.select(F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"), "text")
     place = F.shiftrightunsigned("draw", 32) / (1 << 32)
     number = sum(((place >= edge).cast("int") for edge in (np.cumsum(shares) / sum(shares))[:-1].tolist()), F.lit(0))
-    encoded = with_text_fields(drawn, lexicon.encode, "symbols binary", block_bytes=8 * MEGABYTE)
+    encoded = with_text_fields(drawn, lexicon.encode, "symbols binary")
     encoded = encoded.select("draw", "symbols", number.alias("round"))
     path = scratch_path(docs.sparkSession, "symbols")
     encoded.write.partitionBy("round").parquet(path)
@@ -241,20 +241,27 @@ def _joined(documents: Iterator[bytes]) -> Iterator[np.ndarray]:
         yield np.frombuffer(waiting, np.uint16)
 
 
-def _score(texts: pa.Array, lexicon: Lexicon, weights: np.ndarray, class_totals: np.ndarray) -> Fields:
+def _score(texts: pa.Array, lexicon: Lexicon, weights: np.ndarray, output_counts: np.ndarray) -> Fields:
     """Scores in which words outside the lexicon count as unseen, and those ``rare`` words."""
-    words, strings, ranks, symbols = lexicon.look_up(texts)
-    network, starts = gru.Network(lexicon.shape, weights), offsets_of(words.counts + 1)[:-1]
-    log_counts = np.log10(np.append(lexicon.counts, 0) + 1)[np.insert(ranks, words.first[1:], gru.END)]
-    within_class = (log_counts - np.log10(class_totals.clip(1))[network.class_of][symbols]) * (
-        symbols >= lexicon.shape.shortlist
-    )
-    by_network = network.log_probabilities(symbols, words.counts + 1) / math.log(10)
-    rare = np.flatnonzero(ranks < 0)
-    return {
-        "n_tokens": words.counts + 1,
-        "n_known": words.totals(ranks >= 0) + int(lexicon.counts[gru.END] > 0),
-        "log_counts": np.add.reduceat(log_counts, starts),
-        "score": by_network + np.add.reduceat(within_class, starts),
-        "rare": lists_of(strings.take(rare), words.owner[rare], len(texts)),
-    }
+    network, symbols, blocks = gru.Network(lexicon.shape, weights), [], []
+    log_counts = np.log10(np.append(lexicon.counts, 0) + 1)
+    log_totals = np.log10(output_counts.clip(1))[network.output_of]
+    for block in text_blocks(texts, LOOKUP_BYTES):
+        words, strings, ranks, own = lexicon.look_up(texts[block])
+        starts, rare = offsets_of(words.counts + 1)[:-1], np.flatnonzero(ranks < 0)
+        logs = log_counts[np.insert(ranks, words.first[1:], gru.END)]
+        rare_lists = pa.ListArray.from_arrays(np.searchsorted(rare, words.first).astype(np.int32), strings.take(rare))
+        counted = {
+            "n_tokens": words.counts + 1,
+            "n_known": words.counts - rare_lists.value_lengths().to_numpy() + int(lexicon.counts[gru.END] > 0),
+            "log_counts": np.add.reduceat(logs, starts),
+            "score": np.add.reduceat((logs - log_totals[own]) * (own >= lexicon.shape.shortlist), starts),
+            "rare": rare_lists,
+        }
+        symbols.append(own)
+        blocks.append(pa.record_batch(counted))
+
+    # The network reads all blocks together, so that their few very long texts share their steps.
+    found = dict(zip(blocks[0].schema.names, pa.concat_batches(blocks).columns))
+    by_network = network.log_probabilities(np.concatenate(symbols), found["n_tokens"].to_numpy()) / math.log(10)
+    return {**found, "score": found["score"].to_numpy() + by_network}

@@ -40,12 +40,18 @@ class Words:
         self._edges = np.flatnonzero(np.diff(translate(self.data, word_bytes).view(bool), prepend=False))
         self.starts, self.ends = self._edges[0::2].copy(), self._edges[1::2]
         self.first = np.searchsorted(self.starts, self.text_starts)
-        self.counts = np.diff(self.first)
-        self.owner = np.repeat(np.arange(len(texts)), self.counts)
+        self.counts, self._owner = np.diff(self.first), None
 
     def __len__(self) -> int:
         return len(self.starts)
 
+    @property
+    def owner(self) -> np.ndarray:
+        """The text of each word."""
+        if self._owner is None:
+            self._owner = np.repeat(np.arange(len(self.counts)), self.counts)
+        return self._owner
+
     def strings(self) -> pa.StringArray:
         """The words themselves."""
         words_and_gaps = byte_strings(self.data, np.append(self._edges, len(self.data)), pa.string())

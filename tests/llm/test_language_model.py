@@ -10,7 +10,7 @@ from basketloom.llm import gru, queries
 from basketloom.llm.language_model import fit_language_model, score_documents, spelling_symbols
 from tests.llm.corpora import ODD_TEXTS, awkward_documents, by_id, documents, prose, words_of
 
-SMALL = gru.Shape(hidden=5, embedding=3, word_classes=2, class_words=4, spelling_classes=3, spellings=6)
+SMALL = gru.Shape(hidden=5, embedding=3, shortlist=9, groups=3, spellings=6, class_size=4)
 ONE_ROUND = [(1, 0.05)]
 
 
@@ -28,11 +28,9 @@ def one_token_at_a_time(network, symbols):
         recalled = (network.from_state @ state).reshape(3, -1)
         update, reset = 1 / (1 + np.exp(-given[:2] - recalled[:2]))
         state = (1 - update) * state + update * np.tanh(given[2] + reset * recalled[2])
-        total += math.log(softmax(network.to_class @ np.append(state, 1))[network.class_of[symbol]])
-        if symbol < shape.shortlist:
-            first = symbol - symbol % shape.class_words
-            fellows = network.to_word[first : first + shape.class_words]
-            total += math.log(softmax(fellows @ np.append(state, 1))[symbol - first])
+        own_class, member = divmod(network.output_of[symbol], shape.class_size)
+        total += math.log(softmax(network.to_class @ np.append(state, 1))[own_class])
+        total += math.log(softmax(network.to_output[own_class] @ np.append(state, 1))[member])
     return total
 
 
@@ -49,6 +47,15 @@ def test_the_gradient_equals_finite_differences():
     assert gru.Window(network, inputs, targets, state).gradient() == pytest.approx(slopes, abs=1e-6)
 
 
+def test_huge_logits_do_not_overflow():
+    network, symbols = random_network(), np.array([3, 12, 7, gru.END])
+    shifted = gru.Network(SMALL, network.values.astype(np.float32))
+    shifted.to_class[:, -1] += 500
+    shifted.to_output[:, :, -1] -= 500
+    (found,) = shifted.log_probabilities(symbols, np.array([4]))
+    assert found == pytest.approx(one_token_at_a_time(network, symbols), rel=1e-4)
+
+
 def test_state_is_carried_across_windows_but_not_across_documents(monkeypatch):
     monkeypatch.setattr(gru, "TOKENS_PER_STEP", 8)
     network, chance = random_network(), random.Random(0)
@@ -70,10 +77,10 @@ def test_scores_equal_brute_force_when_most_words_are_joined(unbroadcast):
 
     shares = Counter()
     for word, count in counts.items():
-        shares[network.class_of[symbol(word)]] += count + 1
+        shares[network.output_of[symbol(word)]] += count + 1
     for number, row in by_id(score_documents(documents(unbroadcast, texts), model)).items():
         words = [*words_of(texts[number]), ""]
-        within = [(counts[w] + 1) / (shares[network.class_of[symbol(w)]] + 1) for w in words if w not in listed]
+        within = [(counts[w] + 1) / (shares[network.output_of[symbol(w)]] + 1) for w in words if w not in listed]
         expected = one_token_at_a_time(network, list(map(symbol, words))) / math.log(10) + np.log10(within).sum()
         assert row["score"] == pytest.approx(expected, rel=1e-5)
 
