@@ -6,17 +6,20 @@ the limit anywhere, and only the survivors are verified.
 
 That test alone would still look at all pairs. So fingerprints are first put in buckets that every
 close pair must share: if the bits are dealt into ``limit + k`` blocks, a close pair agrees on some
-``k`` whole blocks (Manku et al. 2007). Crowded buckets are cut into tiles, and no pair is skipped.
+``k`` whole blocks (Manku et al. 2007). A very crowded bucket, as a large group of near copies makes
+one, is divided in the same way on its remaining bits. What is still crowded is cut into tiles of
+bounded size. No pair is skipped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.llm.arrays import balanced_runs, scramble
@@ -30,6 +33,7 @@ PIVOTS = 32
 SLICE_ROWS = 256
 MEAN_BUCKET_ROWS = 16
 MAX_MASKS = 256
+MAX_DIVISIONS = 6
 ROWS_PER_STEP = 1 << 14
 ROWS_PER_TASK = 1 << 20
 
@@ -65,10 +69,8 @@ def spanning_links(
     count = fingerprints.count()
     masks = block_masks(max_distance, count)
     tasks = fit_task_count(fingerprints.sparkSession, count * len(masks) // ROWS_PER_TASK)
-    keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    members = fingerprints.select("fingerprint", F.explode(F.array(*keys)).alias("bucket"))
-    crowded = members.groupBy("bucket").count().filter(F.col("count") > slice_rows)
-    members = attach(members, materialize(crowded.coalesce(tasks), "crowded"), "bucket", "left", frequency="count")
+    pending = fingerprints.select("fingerprint", F.lit(masks).cast("array<long>").alias("masks"))
+    members = reduce(DataFrame.union, _in_buckets(pending, max_distance, slice_rows, tasks))
 
     # A crowded bucket is cut into slices, and a tile holds two of them.
     slices = F.coalesce(F.ceil(F.col("count") / slice_rows), F.lit(1))
@@ -109,3 +111,34 @@ def link_tiles(values: np.ndarray, sizes: np.ndarray, max_distance: int, pivots:
         ahead += 1
     linked = np.flatnonzero(values != values[roots])
     return np.maximum(values[linked], values[roots[linked]]), np.minimum(values[linked], values[roots[linked]])
+
+
+def _in_buckets(pending: DataFrame, max_distance: int, slice_rows: int, tasks: int) -> Iterator[DataFrame]:
+    """Tables of ``fingerprint, bucket`` and, if that is crowded, its ``count``: one per depth of division."""
+    mask, parts = F.col("mask"), max_distance + 1
+    for depth in range(MAX_DIVISIONS + 1):
+        members = pending.select("fingerprint", F.explode("masks").alias("mask"))
+        members = members.withColumn("bucket", F.xxhash64(mask, F.col("fingerprint").bitwiseAND(mask)))
+        # Dividing repeats each row once per part, and tiling once per slice.
+        pays = (F.col("count") > 2 * parts * slice_rows) & (F.bit_count(mask) <= BITS - parts)
+        crowded = members.groupBy("bucket", mask).count().filter(F.col("count") > slice_rows)
+        crowded = crowded.withColumn("masks", F.when(pays & F.lit(depth < MAX_DIVISIONS), _wider_masks(mask, parts)))
+        crowded = materialize(crowded.coalesce(tasks), "crowded")
+        members = attach(members, crowded, ["bucket", "mask"], "left", frequency="count")
+        yield members.filter("masks IS NULL").select("fingerprint", "bucket", "count")
+        if crowded.filter("masks IS NOT NULL").isEmpty():
+            return
+        pending = materialize(members.filter("masks IS NOT NULL").select("fingerprint", "masks"), "divided")
+
+
+def _wider_masks(mask: Column, parts: int) -> Column:
+    """The mask extended by each of ``parts`` disjoint shares of the bits that it lacks."""
+    free = F.filter(F.sequence(F.lit(0), F.lit(BITS - 1)), lambda bit: F.getbit(mask, bit) == 0)
+
+    def with_bit(so_far: Column, bit: Column) -> Column:
+        return so_far.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+
+    def wider(part: Column) -> Column:
+        return F.aggregate(F.filter(free, lambda _, place: place % parts == part), mask, with_bit)
+
+    return F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), wider)

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -71,8 +72,10 @@ def test_pivots_discard_no_close_pair(pivots, distance):
     assert smallest_reachable(values, list(links)) == smallest_reachable(values, close_pairs(values, distance))
 
 
-def test_crowded_buckets_lose_no_link(unbroadcast):
-    values = clustered_fingerprints(3, 200)
+def test_divided_and_tiled_buckets_lose_no_link(unbroadcast):
+    values = clustered_fingerprints(2, 500)
+    fullest = max(Counter((mask, value & mask) for value in values for mask in block_masks(4, len(values))).values())
+    assert fullest > 2 * 5 * 8
     links = spanning_links(frame(unbroadcast, [(value,) for value in values], "fingerprint long"), 4, slice_rows=8)
     assert smallest_reachable(values, rows_of(links)) == smallest_reachable(values, close_pairs(values, 4))
 
