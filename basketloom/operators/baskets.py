@@ -144,22 +144,19 @@ def user_product_records(pairs: DataFrame) -> DataFrame:
     )
 
 
-def user_features(orders: DataFrame, priors: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
-    """The user feature table. Pass ``pairs`` if :func:`pair_purchases` is already at hand."""
-    pairs = pair_purchases(order_lines(orders, priors)) if pairs is None else pairs
-    return (
-        user_order_profiles(orders, priors)
-        .join(user_product_sets(pairs), "user_id")
-        .select(
-            "user_id",
-            "u_avg_day_gap",
-            "u_ord_cnt",
-            "u_prod_records",
-            "u_prod_uni_size",
-            "u_prod_size",
-            "u_avg_ord_prods",
-        )
+def user_features(orders: DataFrame, priors: DataFrame) -> DataFrame:
+    """The user feature table, from one scan and one join of the lines.
+
+    Products are gathered as sets before the shuffle, so even the busiest account holds one id per product.
+    """
+    purchases = order_lines(orders, priors).groupBy("user_id").agg(
+        F.sort_array(F.collect_set("product_id")).alias("u_prod_records"),
+        F.size(F.collect_set("product_id")).alias("u_prod_uni_size"),
+        F.count("*").alias("u_prod_size"),
+        (F.count("*") / F.count_distinct("order_id")).alias("u_avg_ord_prods"),
     )
+    rhythms = clean_order_gaps(_with_user(orders)).groupBy("user_id").agg(*_order_rhythm())
+    return rhythms.select("user_id", "u_avg_day_gap", "u_ord_cnt").join(purchases, "user_id")
 
 
 def user_product_stats(purchases: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.operators.baskets import PAIR_KEY, order_lines, product_features, user_features
+from basketloom.operators.baskets import PAIR_KEY, order_lines, product_features, user_order_profiles, user_product_sets
 from basketloom.operators.joins import attach
 from basketloom.sources.scratch import materialize
 
@@ -25,8 +25,8 @@ def label_pairs(orders: DataFrame, priors: DataFrame, trains: DataFrame) -> Data
 def training_set(orders: DataFrame, priors: DataFrame, trains: DataFrame) -> DataFrame:
     """The labelled pairs for which all eight ``FEATURES`` are known. No feature reads ``trains``."""
     history = materialize(_pair_history(orders, priors, trains), "pair_history")
-    users = user_features(orders, priors, history.filter(F.col("purchases") > 0))
-    users = users.select("user_id", *USER_FEATURES).dropna()
+    products = user_product_sets(history.filter(F.col("purchases") > 0))
+    users = user_order_profiles(orders, priors).join(products, "user_id").select("user_id", *USER_FEATURES).dropna()
     pairs = attach(history, users, "user_id", frequency="u_prod_uni_size")
     pairs = attach(pairs, product_features(priors).dropna(), "product_id", frequency="prod_cnt")
     return pairs.select(*PAIR_KEY, "label", *FEATURES)
