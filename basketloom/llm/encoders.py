@@ -18,10 +18,13 @@ from basketloom.llm.words import byte_set, translate
 
 BREAKS = byte_set(rb"[ \n]")
 VISIBLE = byte_set(rb"[^\x00-\x20]")
+PUNCTUATION = byte_set(rb"[.,;:!?]")
+LETTERS = byte_set(rb"[A-Za-z]")
 # Put before a later part of a text, this keeps a tokenizer from treating the part as a text's start.
 ANCHOR = "a"
 # A token that reaches across a cut, with spaces and line breaks as vocabularies write them.
 SPANNING_TOKEN = re.compile("[!-~][ \n▁ĠĊ]")
+PUNCTUATED_TOKEN = re.compile("[A-Za-z][.,;:!?]")
 # Shows whether a tokenizer changes anything else at the cuts.
 PROBE = " One of the best,  it's said:\n\n(café) 12 345 x.\n y\tz \n中文 \N{NO-BREAK SPACE} ▁ end "
 
@@ -45,11 +48,14 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
     return cuts[(two_back != 0xC2) & ((three_back < 0xE1) | (three_back > 0xE3))]
 
 
-def split_texts(texts: pa.Array, part_bytes: int | None) -> tuple[pa.StringArray, np.ndarray]:
+def split_texts(
+    texts: pa.Array, part_bytes: int | None, at_punctuation: bool = False
+) -> tuple[pa.StringArray, np.ndarray]:
     """Cut texts at a safe place about every ``part_bytes``, or with ``None`` nowhere.
 
     Returns the parts and the offsets of each text's parts among them. An empty text has no part,
-    and a stretch without a safe place stays whole.
+    and a stretch without a safe place stays whole. ``at_punctuation`` also parts words from the
+    marks that follow them.
     """
     data, text_starts = bytes_of(texts)
     is_edge = np.zeros(len(data) + 1, bool)
@@ -61,6 +67,8 @@ def split_texts(texts: pa.Array, part_bytes: int | None) -> tuple[pa.StringArray
             stretch_start = cuts - (cuts - own_start) % part_bytes
             cuts = cuts[(stretch_start > own_start) & (np.diff(stretch_start, prepend=-1) > 0)]
         is_edge[cuts] = True
+    if at_punctuation:
+        is_edge[1:-1] |= translate(data[1:], PUNCTUATION).view(bool) & translate(data[:-1], LETTERS).view(bool)
     edges = np.flatnonzero(is_edge)
     return byte_strings(data, edges, pa.string()), np.searchsorted(edges, text_starts)
 
@@ -70,6 +78,7 @@ class Encoder:
 
     The file is read once, where the encoder is made, and travels to the tasks with it. ``can_cut``
     says whether texts may be encoded in parts; if not, callers encode them whole.
+    ``can_cut_punctuation`` says whether a word and the mark after it may be encoded apart too.
     """
 
     def __init__(self, path: str):
@@ -82,6 +91,7 @@ class Encoder:
         if not self._survives_cuts():
             self._anchor = ANCHOR
         self.can_cut = self._survives_cuts() and not any(map(SPANNING_TOKEN.search, self._tokens()))
+        self.can_cut_punctuation = self._survives_cuts(True) and not any(map(PUNCTUATED_TOKEN.search, self._tokens()))
 
     def __getstate__(self) -> dict:
         return {**self.__dict__, "_library": None}
@@ -138,8 +148,8 @@ class Encoder:
             return self._load().encode(list(texts), num_threads=1) if texts else []
         return self._load().encode_batch_fast(list(texts), add_special_tokens=False)
 
-    def _survives_cuts(self) -> bool:
-        first, *later = split_texts(pa.array([PROBE]), 1)[0].to_pylist()
+    def _survives_cuts(self, at_punctuation: bool = False) -> bool:
+        first, *later = split_texts(pa.array([PROBE]), 1, at_punctuation)[0].to_pylist()
         texts = [PROBE, self._anchor, first, *[self._anchor + part for part in later]]
         whole, anchor, head, *rest = self.ids(texts).to_pylist()
         return whole == [*head, *chain.from_iterable(ids[len(anchor) :] for ids in rest)]

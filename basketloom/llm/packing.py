@@ -64,7 +64,8 @@ def pack_pieces(
     ``sequence_tokens`` is an error. No pieces give no rows.
     """
     classes, row = min(length_classes, sequence_tokens), unique_name("row")
-    stored = materialize(pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id()), "pieces")
+    numbered = pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id())
+    stored = materialize(numbered, "pieces")
     length = F.col("length").cast("long")
     size = F.when(length.between(1, sequence_tokens), F.ceil(length * classes / sequence_tokens))
     sized = stored.select(row, "doc_id", "start", length.alias("length"), size.alias("size"))
@@ -93,7 +94,8 @@ def assemble_sequences(packed: DataFrame, pad_id: int, sequence_tokens: int = SE
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
     padded_tokens = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(sequence_tokens)
     padded = F.rpad(ids, (padded_tokens * ID_BYTES).cast("int"), F.lit(pad_id.to_bytes(ID_BYTES, "little")))
-    return sequences.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("piece_offsets"), padded.alias("ids"))
+    offsets = F.col("pieces.offset").alias("piece_offsets")
+    return sequences.select("sequence_id", "n_tokens", offsets, padded.alias("ids"))
 
 
 def _slots(plan: Mapping[Pattern, int]) -> pa.Table:
@@ -129,7 +131,7 @@ class _Cutter:
         if not self.encoder.is_context_free:
             lists = self.encoder.ids(texts.to_pylist())
             return lists.values.to_numpy(), lists.offsets.to_numpy()
-        words, first = split_texts(texts, 1)
+        words, first = split_texts(texts, 1, self.encoder.can_cut_punctuation)
         words = words.dictionary_encode()
         lists = self._ids_of(words.dictionary).take(words.indices)
         return lists.values.to_numpy(), lists.offsets.to_numpy()[first]
