@@ -1,6 +1,6 @@
 import math
 import struct
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.ml.classification import NaiveBayes
@@ -11,7 +11,7 @@ from basketloom.operators import corpus, linear_scores
 from basketloom.operators.naive_bayes import LabelStatistics
 from basketloom.plans import news, news_sql
 from basketloom.sources.tables import table_path
-from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, stored_rows
+from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, side_by_side, stored_rows, write_tables
 
 MASK = 0xFFFFFFFF
 
@@ -109,3 +109,31 @@ def test_label_index_refuses_null_and_unknown_labels(spark):
     for label in ("c", None):
         with pytest.raises(Exception, match="label is not in the index"):
             corpus.apply_label_index(frame(spark, [(label,)], "label string"), index).collect()
+
+
+def test_each_fold_is_predicted_by_the_others(spark, unbroadcast, small_dir, odd_dir, empty_dir, tmp_path, capsys):
+    def predict(body, training):
+        documents, counts = Counter(row.label for row in training), defaultdict(Counter)
+        for row in training:
+            counts[row.label].update(row.body.split(" "))
+        vocabulary = set().union(*counts.values())
+        known = [token for token in body.split(" ") if token in vocabulary]
+        scores = {}
+        for label, own in sorted(counts.items()):
+            chances = [(own[token] + 1) / (own.total() + len(vocabulary)) for token in known]
+            scores[label] = math.log(documents[label] + 1) + sum(map(math.log, chances))
+        best = max(scores, key=lambda label: round(scores[label], 9), default=None)
+        return best, best and 1 / sum(math.exp(score - scores[best]) for score in scores.values())
+
+    def check(session, folder):
+        rows = news.cross_validate_news_classifier(session, folder).collect()
+        fields = [text.split("##@@##") for _, text in stored_rows(folder, "news_labeled") if text]
+        assert sorted(row[:2] for row in rows) == sorted(tuple(parts[:2]) for parts in fields if any(parts[1:2]))
+        assert len({(row.body, row.fold) for row in rows}) == len({row.body for row in rows})
+        others = {fold: [row for row in rows if row.fold != fold] for fold in range(5)}
+        assert_same_rows(rows, [(*row[:3], *predict(row.body, others[row.fold])) for row in rows])
+
+    reprints = write_tables(tmp_path, news_labeled=[(1, "a b##@@##x"), (2, "a b##@@##y")])
+    cases = {"ordinary": (spark, small_dir), "awkward": (unbroadcast, odd_dir), "empty": (spark, empty_dir)}
+    side_by_side(check, {**cases, "only reprints": (spark, reprints)})
+    assert "Accuracy per fold and overall" in capsys.readouterr().out
