@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.operators.joins import attach
@@ -45,7 +45,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = materialize(_small_star(lifted, tasks).distinct().coalesce(tasks), "links")
 
 
-def _end(centre: str, other: str):
+def _end(centre: str, other: str) -> Column:
     return F.struct(F.col(centre).alias("centre"), F.col(other).alias("other"))
 
 

@@ -47,7 +47,8 @@ def find_contamination(
 
     Null and empty texts have no words, on either side. An item without an id hits words but is
     not listed. Every document row is judged on its own, so ids may be null or repeat. An empty
-    benchmark contaminates nothing.
+    benchmark contaminates nothing. Texts of any length are read whole, an empty table gives no
+    rows, and the added columns replace any of the same name.
     """
     if window < 1:
         raise ValueError(f"a window needs at least one word, not {window}")
@@ -170,16 +171,15 @@ class BenchmarkIndex:
 
         hit = np.cumsum(steps[:-1]) > 0
         owners, items = np.divmod(np.unique(np.concatenate(pairs)), 1 << 32)
+        item_ids = self.item_ids.take(items)
+        is_named = item_ids.is_valid().to_numpy(zero_copy_only=False)
         return {
             "n_words": words.counts,
             "n_hit": words.totals(hit),
             "hit_spans": _spans(words, hit),
-            "item_ids": lists_of(self.item_ids.take(items).drop_null(), owners[self._named(items)], len(texts)),
+            "item_ids": lists_of(item_ids.drop_null(), owners[is_named], len(texts)),
         }
 
-    def _named(self, items: np.ndarray) -> np.ndarray:
-        return self.item_ids.take(items).is_valid().to_numpy(zero_copy_only=False)
-
 
 def _same_words(ids: np.ndarray, starts: np.ndarray, other: np.ndarray, others: np.ndarray, width: int) -> np.ndarray:
     same = np.ones(len(starts), bool)

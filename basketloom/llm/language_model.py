@@ -84,10 +84,10 @@ def spelling_symbols(words: pa.Array, shape: gru.Shape) -> np.ndarray:
     """The symbol of each word outside the shortlist. Two bytes decide its group, and four the symbol."""
     data, offsets = bytes_of(words)
     four_bytes = np.ndarray(len(data) + 1, "<u4", np.append(data, np.zeros(4, np.uint8)), strides=(1,))
-    heads = four_bytes[offsets[:-1]] & np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32).take(
-        np.diff(offsets), mode="clip"
-    )
+    own_bytes = np.array([(1 << 8 * size) - 1 for size in range(5)], np.uint32).take(np.diff(offsets), mode="clip")
+    heads = four_bytes[offsets[:-1]] & own_bytes
     groups = (scramble(np.arange(1 << 16)) % np.uint64(shape.groups)).astype(np.uint32)
+    # A multiplicative hash, scaled to the number of symbols in a group.
     variants = (heads * np.uint32(0x9E3779B1) >> 16) * (shape.spellings // shape.groups) >> 16
     return (shape.shortlist + variants * shape.groups + groups[heads & 0xFFFF]).astype(np.int32)
 

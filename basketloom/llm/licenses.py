@@ -55,7 +55,8 @@ def scan_licenses(
     probability ``recall``; an unchanged one is all but certain to be.
 
     Null and empty texts, like any text without a notice, get empty lists. Rows are told apart by id
-    and text, so ids may be null or repeat. Other columns are left out.
+    and text, so ids may be null or repeat. Texts of any length are read whole, other columns are
+    left out, and an empty table gives no rows.
     """
     known = _template_shingles(docs.sparkSession, templates, shingle_words)
     segments = known.filter("place < shingles - shingles % stride").withColumn("segment", F.expr("place DIV stride"))

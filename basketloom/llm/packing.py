@@ -37,7 +37,7 @@ def cut_documents(
 
     A document that fits a sequence is never cut. A null or empty text gives one piece that holds
     only ``end_id``. Every row gives its own pieces, even if its id is null or repeats. Other
-    columns are left out.
+    columns are left out, and an empty table gives no pieces.
     """
     cutter = _Cutter(Encoder(tokenizer_file), end_id, sequence_tokens)
     cut = with_text_fields(docs.select("doc_id", "text"), cutter.cut, "doc_tokens long, pieces array<binary>")

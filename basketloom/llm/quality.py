@@ -106,7 +106,8 @@ def score_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_S
     """Add ``text_score``, ``metadata_score``, their combination ``score``, and ``kept`` (at least ``min_score``).
 
     A null or empty text, or one of only white space, scores 0. Every row is scored on its own and
-    without a shuffle, so ids may be null or repeat.
+    without a shuffle, so ids may be null or repeat. Texts of any length are read whole, an empty
+    table gives no rows, and the added columns replace any of the same name.
     """
     fields = "text_score double, metadata_score double, score double"
     scored = with_text_fields(docs, model.score, fields, [_metadata_keys(docs, model.metadata)])

@@ -47,6 +47,8 @@ def measure_repetition(docs: DataFrame) -> DataFrame:
     * ``top_<n>gram_char_share``: the same for the one repeated n-gram that covers most.
 
     Every row is measured on its own, so ids may be null or repeat. A null or empty text gives zeros.
+    Texts of any length are read whole, an empty table gives no rows, and the added columns replace
+    any of the same name.
     """
     fields = [f"{name} long" for name in COUNTS] + [f"{name} double" for name in LIMITS]
     return with_text_fields(docs, _measure, ", ".join(fields))

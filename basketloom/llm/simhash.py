@@ -48,7 +48,7 @@ def near_duplicate_groups(
 
     Null and empty texts are copies of each other. Repeated rows are repeated in the result. Rows
     without an id link others as usual; a component of only such rows has a null ``component_id``.
-    Other columns are left out, and an empty table gives no rows.
+    Texts of any length are read whole, other columns are left out, and an empty table gives no rows.
     """
     marked = add_fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text")
     led = _with_leaders(materialize(marked.withColumn("rank", F.col("doc_id")), "fingerprints"), max_distance, search)

@@ -23,7 +23,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, part_bytes: int = 2048, b
     kept, so the tokenizer's memory does not grow with the text. Neither size changes a count.
 
     A null or empty text has no bytes and no tokens. Every row is counted on its own, so ids may be
-    null or repeat, and an empty table stays empty.
+    null or repeat, and an empty table stays empty. The added columns replace any of the same name.
     """
     count = partial(_count, encoder=Encoder(tokenizer_file), part_bytes=part_bytes, batch_bytes=batch_bytes)
     return with_text_fields(docs, count, "n_bytes long, n_tokens long")

@@ -142,7 +142,8 @@ def _summaries(tokens: Tokens, marginals: np.ndarray) -> np.ndarray:
     """Per text: the log odds of any toxic token, the expected number of different toxic words, their rate, and 1."""
     words, count = tokens.words, len(tokens.words.counts)
     notable = np.flatnonzero(marginals >= NOISE_FLOOR)
-    _, same, times = np.unique((words.owner[notable] << 32) + tokens.ids[notable], False, True, True)
+    text_and_word = (words.owner[notable] << 32) + tokens.ids[notable]
+    _, same, times = np.unique(text_and_word, return_inverse=True, return_counts=True)
     expected = np.bincount(words.owner[notable], marginals[notable] / times[same], count)
     highest, all_clean = np.zeros(count), np.ones(count)
     highest[words.counts > 0] = np.maximum.reduceat(marginals, tokens.starts)

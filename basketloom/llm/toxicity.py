@@ -61,7 +61,8 @@ def score_toxicity(docs: DataFrame, tagger: ToxicTagger, threshold: float = THRE
 
     The score pools the forward-backward marginals of all tokens into the chance that the text is
     toxic. A null or empty text scores 0 and has no spans. Every row is scored on its own and
-    without a shuffle, so ids may be null or repeat.
+    without a shuffle, so ids may be null or repeat. Texts of any length are read whole, an empty
+    table gives no rows, and the added columns replace any of the same name.
     """
     fields = "score double, toxic_spans array<struct<start: long, end: long, probability: double>>"
     scored = with_text_fields(docs, partial(tagger.tag, threshold=threshold), fields, block_bytes=2 * MEGABYTE)
