@@ -11,6 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from basketloom.llm.arrays import balanced_runs
+
 MAX_SCORE = 60.0
 TOKENS_PER_STEP = 1 << 15
 
@@ -27,8 +29,18 @@ class Posterior:
 def forward_backward(scores: np.ndarray, transitions: np.ndarray, starts: np.ndarray) -> Posterior:
     """Infer the tags of tokens that gain ``scores`` from tag 1 and ``transitions[i, j]`` from tag j after i.
 
-    ``starts`` are the places of the first tokens of texts.
+    ``starts`` are the places of the first tokens of texts. A few whole texts are solved at a time.
     """
+    edges, marginals = np.append(starts, len(scores)), np.empty(len(scores))
+    pairs, log_partition = np.zeros((2, 2)), 0.0
+    for texts in balanced_runs(np.diff(edges), TOKENS_PER_STEP):
+        tokens = slice(edges[texts.start], edges[texts.stop])
+        part = _solve(scores[tokens], transitions, starts[texts] - tokens.start)
+        marginals[tokens], pairs, log_partition = part.marginals, pairs + part.pairs, log_partition + part.log_partition
+    return Posterior(marginals, pairs, log_partition)
+
+
+def _solve(scores: np.ndarray, transitions: np.ndarray, starts: np.ndarray) -> Posterior:
     factors = np.repeat(np.exp(transitions.clip(-MAX_SCORE, MAX_SCORE))[:, :, None], len(scores), axis=2)
     factors[:, 1] *= np.exp(scores.clip(-MAX_SCORE, MAX_SCORE))
     factors[1][:, starts] = factors[0][:, starts]
@@ -46,22 +58,13 @@ def forward_backward(scores: np.ndarray, transitions: np.ndarray, starts: np.nda
 
 def _messages(first: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """For each place, ``first`` times the factors before it, scaled to sum to 1."""
-    messages = np.empty((2, factors.shape[2]))
-    for start in range(0, factors.shape[2], TOKENS_PER_STEP):
-        step = factors[:, :, start : start + TOKENS_PER_STEP]
-        messages[:, start : start + TOKENS_PER_STEP] = found = _running_products(first, step)
-        first = _advance(found[:, -1:], step[:, :, -1:])[:, 0]
-    return messages
-
-
-def _running_products(first: np.ndarray, factors: np.ndarray) -> np.ndarray:
     count = factors.shape[2]
     if count == 1:
         return first[:, None]
     pairs = factors[:, :, ::2].copy()
     even, odd = pairs[:, :, : count // 2].copy(), factors[:, :, 1::2].copy()
     pairs[:, :, : count // 2] = even[:, :1] * odd[0] + even[:, 1:] * odd[1]
-    at_pairs = _running_products(first, pairs / pairs.sum(axis=(0, 1)))
+    at_pairs = _messages(first, pairs / pairs.sum(axis=(0, 1)))
     messages = np.empty((2, count))
     messages[:, ::2], messages[:, 1::2] = at_pairs, _advance(at_pairs[:, : count // 2], even)
     return messages
