@@ -16,7 +16,8 @@ from basketloom.llm.arrays import balanced_runs
 from basketloom.operators.partitioning import MEGABYTE, estimated_bytes
 from basketloom.sources.scratch import unique_name
 
-BLOCK_BYTES = 4 * MEGABYTE
+# The arrays made of a block take some 30 times the size of its text.
+BLOCK_BYTES = MEGABYTE
 # Spark makes no file split smaller than this.
 SMALLEST_SPLIT = 4 * MEGABYTE
 
@@ -60,6 +61,8 @@ def with_text_fields(
                 found = compute(*[column[block] for column in columns])
                 arrays = [pa.array(found[field.name]).cast(field.type) for field in arrow_fields]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
+            # Workers outlive their tasks, and Arrow's pool would keep what NumPy cannot reuse.
+            pa.default_memory_pool().release_unused()
 
     # The function is deterministic, but unless told otherwise the optimizer repeats it below every filter.
     once = F.arrow_udf(run, schema).asNondeterministic()

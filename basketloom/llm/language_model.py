@@ -174,7 +174,7 @@ def _count_words(docs: DataFrame, shape: gru.Shape) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
-        for texts in (batch[0][block] for batch in batches for block in text_blocks(batch[0])):
+        for texts in (batch[0][block] for batch in batches for block in text_blocks(batch[0], LOOKUP_BYTES // 2)):
             counts = Words(texts, lower=True).strings().value_counts()
             parts += [counts, pa.array([(END_WORD, len(texts))], counts.type)]
             if sum(part.nbytes for part in parts) > COUNTED_BYTES:
@@ -206,7 +206,7 @@ def _encode_in_rounds(docs: DataFrame, lexicon: Lexicon, shares: Sequence[float]
     drawn = docs.select(F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"), "text")
     place = F.shiftrightunsigned("draw", 32) / (1 << 32)
     number = sum(((place >= edge).cast("int") for edge in (np.cumsum(shares) / sum(shares))[:-1].tolist()), F.lit(0))
-    encoded = with_text_fields(drawn, lexicon.encode, "symbols binary")
+    encoded = with_text_fields(drawn, lexicon.encode, "symbols binary", block_bytes=LOOKUP_BYTES // 2)
     encoded = encoded.select("draw", "symbols", number.alias("round"))
     path = scratch_path(docs.sparkSession, "symbols")
     encoded.write.partitionBy("round").parquet(path)

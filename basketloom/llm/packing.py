@@ -27,7 +27,9 @@ ID_BYTES = 4
 LENGTH_CLASSES = 512
 # A task forgets the words that it has encoded when they and their ids take more than this.
 MEMO_BYTES = 48 << 20
-ENCODE_BYTES = 1 << 18
+# Every block is compared with the whole memo, so blocks are larger than usual.
+MEMO_BLOCK_BYTES = 4 << 20
+ENCODE_BYTES = 1 << 16
 
 
 def cut_documents(
@@ -40,7 +42,8 @@ def cut_documents(
     columns are left out, and an empty table gives no pieces.
     """
     cutter = _Cutter(Encoder(tokenizer_file), end_id, sequence_tokens)
-    cut = with_text_fields(docs.select("doc_id", "text"), cutter.cut, "doc_tokens long, pieces array<binary>")
+    fields = "doc_tokens long, pieces array<binary>"
+    cut = with_text_fields(docs.select("doc_id", "text"), cutter.cut, fields, block_bytes=MEMO_BLOCK_BYTES)
     return cut.select("doc_id", "doc_tokens", F.posexplode("pieces").alias("number", "ids")).select(
         "doc_id",
         (F.col("number").cast("long") * sequence_tokens).alias("start"),
@@ -119,6 +122,7 @@ class _Cutter:
 
     def cut(self, texts: pa.Array) -> Fields:
         ids, offsets = self._encode(texts)
+        pa.default_memory_pool().release_unused()
         ids = np.insert(ids, offsets[1:], self.end_id).astype("<u4", copy=False)
         tokens = np.diff(offsets) + 1
         counts = -(-tokens // self.piece_tokens)

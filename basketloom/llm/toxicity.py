@@ -65,7 +65,7 @@ def score_toxicity(docs: DataFrame, tagger: ToxicTagger, threshold: float = THRE
     table gives no rows, and the added columns replace any of the same name.
     """
     fields = "score double, toxic_spans array<struct<start: long, end: long, probability: double>>"
-    scored = with_text_fields(docs, partial(tagger.tag, threshold=threshold), fields, block_bytes=2 * MEGABYTE)
+    scored = with_text_fields(docs, partial(tagger.tag, threshold=threshold), fields)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
