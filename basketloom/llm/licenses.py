@@ -2,10 +2,11 @@
 
 1. Texts become shingles of consecutive words. A shingle that occurs in no template cannot be part
    of a match and is dropped during the scan, so only the rest is shuffled.
-2. Templates are cut into segments of a power of two of shingles, and documents into windows twice
-   as long that overlap by half. Wherever a segment stands in a document, one window holds it all.
+2. Templates are cut into equal segments, and documents into windows that overlap by half, in a few
+   lengths. Wherever a segment stands in a document, one window holds it all.
 3. MinHash bands of the windows retrieve the segments, and thus the templates, that they resemble.
-4. A retrieved template matches if the document contains enough of its shingles, compared as text.
+4. A retrieved template matches if one stretch of the document, about as long as the template,
+   contains enough of its shingles, compared as text.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import json
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketloom.llm.batches import on_all_cores
@@ -45,34 +46,37 @@ def scan_licenses(
     """``doc_id, licenses, matches`` for every document row.
 
     ``templates`` are pairs of a license and a text of at least ``shingle_words`` words. Words are
-    runs of letters and digits, in lower case. ``matches`` lists ``start_word, end_word, license,
-    containment`` for the templates of whose shingles the document holds at least the share
-    ``min_containment``, unless an overlapping match holds a greater share, as the right one of two
+    runs of letters and digits, in lower case. A template matches if one stretch of the document holds
+    at least the share ``min_containment`` of its shingles. The stretch may be as many words longer
+    than the template as it may lack shingles, so phrases that are scattered over a text do not add up.
+
+    ``matches`` lists ``start_word, end_word, license, containment`` for each template's best stretch,
+    the earliest of equals, unless an overlapping match holds a greater share, as the right one of two
     similar notices does. Matches that tie both stay. ``licenses`` are their sorted, distinct names.
 
     The number of bands follows from the least similarity that a window can have with a notice
-    that matches, in which words may be changed or left out. Even that notice is retrieved with
-    probability ``recall``; an unchanged one is all but certain to be.
+    that matches, in which words may be changed, left out or inserted. Even that notice is retrieved
+    with probability ``recall``; an unchanged one is all but certain to be.
 
     Null and empty texts, like any text without a notice, get empty lists. Rows are told apart by id
     and text, so ids may be null or repeat. Texts of any length are read whole, other columns are
     left out, and an empty table gives no rows.
     """
     known = _template_shingles(docs.sparkSession, templates, shingle_words)
-    segments = known.filter("place < shingles - shingles % stride").withColumn("segment", F.expr("place DIV stride"))
-    strides, similarity = _worst_case(segments, min_containment)
-    bands = band_count(similarity, rows_per_band, recall)
+    known = known.withColumn("slack", F.floor(F.col("shingles") * (1 - min_containment) + 1e-9))
+    settings = F.inline(_band_settings(known, rows_per_band, recall))
 
     keyed = on_all_cores(docs.select(F.struct("doc_id", F.xxhash64("text").alias("content")).alias("doc"), "text"))
     tasks = task_count(docs)
     seen = _shingles(keyed.select("doc", _words("text").alias("words")), shingle_words)
     seen = materialize(seen.join(F.broadcast(known.select("hash")), "hash", "left_semi"), "license_shingles")
 
-    windows = seen.withColumn("stride", F.explode(F.lit(strides))).withColumn(
+    windows = seen.select("*", settings).withColumn(
         "window", F.explode(F.expr("array(place DIV stride - 1, place DIV stride)"))
     )
-    index = _bands(segments, ["template", "segment"], bands, rows_per_band).select("band", "template")
-    probes = _bands(windows, ["doc", "window"], bands, rows_per_band)
+    segments = known.select("*", settings).filter("stride = own_stride")
+    index = _bands(segments, ["template", "segment"], rows_per_band).select("band", "template")
+    probes = _bands(windows, ["doc", "window"], rows_per_band)
     candidates = probes.join(F.broadcast(index), "band").select("doc", "template").distinct()
 
     found = materialize(_verify(candidates, seen, known, shingle_words, min_containment).coalesce(tasks), "licenses")
@@ -95,7 +99,7 @@ def _shingles(rows: DataFrame, width: int) -> DataFrame:
 
 
 def _template_shingles(spark: SparkSession, templates: Sequence[tuple[str, str]], width: int) -> DataFrame:
-    """The stored shingles of all templates, with their number and the segment length (``stride``) of each."""
+    """The stored shingles of all templates, with their number, their ``segment`` and the stride of its windows."""
     listed = json.dumps([{"license": name, "text": text} for name, text in templates])
     if not templates or len(listed) > MAX_TEMPLATE_BYTES:
         raise ValueError(f"a scan needs at least one template, and at most {MAX_TEMPLATE_BYTES} bytes of them")
@@ -105,25 +109,35 @@ def _template_shingles(spark: SparkSession, templates: Sequence[tuple[str, str]]
     rows = rows.withColumn("shingles", F.coalesce(F.size("words"), F.lit(0)) - (width - 1))
     if too_short := rows.filter("shingles < 1").first():
         raise ValueError(f"a template of {too_short.license} has fewer than {width} words")
-    stride = F.least(F.expr("shiftleft(1, length(bin(shingles)) - 1)"), F.lit(MAX_SEGMENT))
-    return materialize(_shingles(rows.withColumn("stride", stride), width), "templates")
+    rows = rows.withColumn("segments", F.ceil(F.col("shingles") / MAX_SEGMENT))
+    # Windows of two strides hold any run of one stride plus one shingle.
+    needed = F.greatest(F.ceil(F.col("shingles") / F.col("segments")) - 1, F.lit(1))
+    rows = rows.withColumn("own_stride", F.pow(2, F.ceil(F.log2(needed) - 1e-9)).cast("int"))
+    segmented = _shingles(rows, width).withColumn("segment", F.expr("place * segments DIV shingles"))
+    return materialize(segmented, "templates")
 
 
-def _worst_case(segments: DataFrame, min_containment: float) -> tuple[list[int], float]:
-    """The segment lengths, and the least Jaccard similarity of a matching notice's best segment with its window.
+def _band_settings(known: DataFrame, rows_per_band: int, recall: float) -> Column:
+    """Per ``stride``: the ``fewest`` shingles in the best window of a matching notice, and the ``bands`` that find it.
 
-    The shingles that a match may lack are spread over the template's segments, so one of them
-    lacks no more than its even share. Its window holds at most ``2 * stride`` shingles.
+    A window misses the shingles that the notice lacks, and one more for each inserted word but the
+    first. These are spread over the template's segments, so one of them misses no more than its
+    even share. The window itself holds at most ``2 * stride`` shingles.
     """
-    distinct = F.size(F.collect_set("hash")).alias("size")
-    sizes = segments.groupBy("template", "segment", "shingles", "stride").agg(distinct)
-    lacking = F.floor(F.floor(F.col("shingles") * (1 - min_containment) + 1e-9) / F.expr("shingles DIV stride"))
-    similarity = F.greatest(F.col("size") - lacking, F.lit(1)) / (2 * F.col("stride") + lacking)
-    return tuple(sizes.agg(F.sort_array(F.collect_set("stride")), F.min(similarity)).first())
+    distinct = F.count_distinct("hash").alias("size")
+    sizes = known.groupBy("template", "segment", "segments", "slack", "own_stride").agg(distinct)
+    missed = F.expr("least(2 * slack DIV segments, greatest(2 * slack - 1, 0))")
+    shared = F.greatest(F.col("size") - missed, F.lit(1))
+    worst = sizes.groupBy("own_stride").agg(F.min(shared), F.min(shared / (2 * F.col("own_stride") + missed)))
+    settings = [
+        F.struct(F.lit(stride), F.lit(fewest), F.lit(band_count(similarity, rows_per_band, recall)))
+        for stride, fewest, similarity in sorted(worst.collect())
+    ]
+    return F.array(*settings).cast("array<struct<stride: int, fewest: int, bands: int>>")
 
 
-def _bands(shingles: DataFrame, group: Sequence[str], bands: int, rows_per_band: int) -> DataFrame:
-    """A row with the key of each MinHash ``band`` of each group of shingles that has one ``stride``."""
+def _bands(shingles: DataFrame, group: Sequence[str], rows_per_band: int) -> DataFrame:
+    """A row with the key of each MinHash ``band`` of each group of shingles that is large enough for its ``stride``."""
 
     def minimum(seed: Column) -> Column:
         return F.array_min(F.transform("hashes", lambda value: F.xxhash64(seed, value)))
@@ -131,21 +145,37 @@ def _bands(shingles: DataFrame, group: Sequence[str], bands: int, rows_per_band:
     def key(band: Column) -> Column:
         return F.xxhash64("stride", *[minimum(band * rows_per_band + row) for row in range(rows_per_band)])
 
-    sets = shingles.groupBy(*group, "stride").agg(F.collect_set("hash").alias("hashes"))
-    return sets.select(*group, F.explode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), key)).alias("band"))
+    sets = shingles.groupBy(*group, "stride", "fewest", "bands").agg(F.collect_set("hash").alias("hashes"))
+    keys = F.transform(F.sequence(F.lit(0), F.col("bands") - 1), key)
+    return sets.filter(F.size("hashes") >= F.col("fewest")).select(*group, F.explode(keys).alias("band"))
+
+
+def _best_stretches(hits: DataFrame) -> DataFrame:
+    """Of the occurrences of a template's shingles in a document, one per shingle in the stretch that holds most.
+
+    An occurrence counts for the stretches that end from its own place on, until it is out of their
+    reach or its shingle occurs again. So one running sum gives the containment of every stretch.
+    """
+    place, pair = F.col("place"), Window.partitionBy("doc", "template")
+    again = F.lead(place).over(Window.partitionBy("doc", "template", "shingle").orderBy(place))
+    timed = hits.withColumn("expiry", F.least(again, place + F.col("shingles") + F.col("slack")).cast("int"))
+    steps = timed.select("*", F.expr("stack(2, place, weight, expiry, -weight) AS (last_place, step)"))
+    summed = steps.withColumn("held", F.sum("step").over(pair.orderBy("last_place")))
+    best = summed.withColumn("best", F.min_by("last_place", F.struct(-F.col("held"), "last_place")).over(pair))
+    return best.filter("step > 0 AND place <= best AND best < expiry")
 
 
 def _verify(candidates: DataFrame, seen: DataFrame, known: DataFrame, width: int, min_containment: float) -> DataFrame:
-    """``doc, matches``. A match spans the first occurrences of the template's shingles."""
-    first_seen = seen.groupBy("doc", "shingle").agg(F.min("place").alias("place"))
-    wanted = candidates.join(F.broadcast(known.select("template", "license", "shingles", "shingle")), "template")
+    """``doc, matches`` for the documents in which a retrieved template matches."""
+    weighted = known.groupBy("template", "license", "shingles", "slack", "shingle").agg(F.count("*").alias("weight"))
+    hits = candidates.join(F.broadcast(weighted), "template").join(seen.drop("hash").distinct(), ["doc", "shingle"])
     match = F.struct(
         F.min("place").alias("start_word"),
         (F.max("place") + width).alias("end_word"),
         "license",
-        (F.count("*") / F.col("shingles")).alias("containment"),
+        (F.sum("weight") / F.col("shingles")).alias("containment"),
     )
-    matched = wanted.join(first_seen, ["doc", "shingle"]).groupBy("doc", "template", "license", "shingles")
+    matched = _best_stretches(hits).groupBy("doc", "template", "license", "shingles")
     verified = matched.agg(match.alias("match")).filter(F.col("match.containment") >= min_containment)
 
     def is_best(one: Column) -> Column:

@@ -49,3 +49,37 @@ def test_awkward_rows_and_tied_templates(spark):
 def test_unusable_templates_are_refused(spark, templates):
     with pytest.raises(ValueError):
         scan_licenses(documents(spark, ["a"]), templates)
+
+
+def test_parts_of_different_notices_do_not_add_up_to_a_third(spark):
+    texts = [
+        f"GNU General Public License, version 2. {prose(1)} GNU Affero General Public License, version 3.",
+        "GNU Lesser General Public License, version 2.1, or GNU General Public License, version 3.",
+        f"Licensed under the sun. {prose(2, 46)} Licensed under the MIT License. Licensed under the MIT License.",
+    ]
+    rows = by_id(scan_licenses(documents(spark, texts)))
+    assert [rows[n]["licenses"] for n in range(2)] == [["AGPL-3.0", "GPL-2.0"], ["GPL-3.0", "LGPL-2.1"]]
+    assert rows[2]["matches"] == [{"start_word": 50, "end_word": 55, "license": "MIT", "containment": 1.0}]
+
+
+def test_notices_with_inserted_words_match_as_a_search_of_all_stretches_says(spark):
+    def shingles(words):
+        return list(zip(words, words[1:], words[2:]))
+
+    chance = random.Random(5)
+    notices = {f"L{size}": [f"w{size}x{n % 40}" for n in range(size)] for size in (5, 12, 17, 22, 33, 60)}
+    texts, expected = [], []
+    for name, words in list(notices.items()) * 25:
+        edited = list(words)
+        for _ in range(chance.randrange(2 + len(words) // 15)):
+            place = chance.randrange(len(edited))
+            edited[place:place] = ["other"] * chance.randrange(1, 8)
+        edited = [*words[:4], *prose(len(texts), chance.randrange(1, 40)).split(), *edited]
+        own, wanted = shingles(edited), shingles(words)
+        stretches = [set(own[start : start + len(wanted) + len(wanted) // 5]) for start in range(len(own))]
+        share = max(sum(shingle in stretch for shingle in wanted) for stretch in stretches) / len(wanted)
+        texts.append(" ".join(edited))
+        expected.append([(name, share)] if share >= 0.8 else [])
+    rows = by_id(scan_licenses(documents(spark, texts), [(name, " ".join(w)) for name, w in notices.items()]))
+    assert [[(m["license"], m["containment"]) for m in rows[n]["matches"]] for n in range(len(texts))] == expected
+    assert sum(bool(match) and match[0][1] < 1 for match in expected) > 20
