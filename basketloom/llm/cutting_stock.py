@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 
@@ -27,6 +28,35 @@ class Relaxation:
     lower_bound: float
 
 
+def plan_cuts(
+    histogram: Mapping[int, int], capacity: int, max_waste: float
+) -> tuple[dict[int, Pattern], dict[Pattern, int]]:
+    """The sizes to cut, each with its parts, and the plan of :func:`plan_patterns` for the pieces after that.
+
+    Some sizes fit together badly: pieces of just over half a bin leave nearly half of every bin
+    empty. While more than the share ``max_waste`` plus one bin is empty, the largest piece of each
+    loose pattern is cut at a power of two, and the problem is solved again.
+    """
+    parts = {size: (size,) for size in histogram}
+    needed = sum(size * count for size, count in histogram.items()) / capacity
+    while True:
+        demand: Counter[int] = Counter()
+        for size, own in parts.items():
+            for part in own:
+                demand[part] += histogram[size]
+        plan = plan_patterns(demand, capacity)
+        loose = {pattern[0] for pattern in plan if sum(pattern) < capacity * (1 - max_waste)} - {1}
+        if not loose or (sum(plan.values()) - 1) * (1 - max_waste) <= needed:
+            return {size: own for size, own in parts.items() if len(own) > 1}, plan
+        for size, own in parts.items():
+            parts[size] = tuple(chain.from_iterable(_cut_in_two(part) if part in loose else (part,) for part in own))
+
+
+def _cut_in_two(size: int) -> Pattern:
+    head = 1 << ((size - 1).bit_length() - 1)
+    return head, size - head
+
+
 def plan_patterns(histogram: Mapping[int, int], capacity: int, gap: float = 1e-4) -> dict[Pattern, int]:
     """How many bins to fill with each tuple of sizes, so that every piece has exactly one place.
 

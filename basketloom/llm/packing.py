@@ -6,17 +6,18 @@ Token ids travel as binary strings of little-endian unsigned 32-bit numbers.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketloom.llm.arrays import byte_strings, expand_ranges, offsets_of
 from basketloom.llm.batches import Fields, text_blocks, with_text_fields
-from basketloom.llm.cutting_stock import Pattern, plan_patterns
+from basketloom.llm.cutting_stock import Pattern, plan_cuts, plan_patterns
 from basketloom.llm.encoders import Encoder, split_texts
 from basketloom.operators.ranking import running_totals
 from basketloom.sources.scratch import materialize, unique_name
@@ -25,6 +26,9 @@ SEQUENCE_TOKENS = 2048
 ID_BYTES = 4
 # The linear program has a row for each class of lengths.
 LENGTH_CLASSES = 512
+MAX_PADDING = 0.01
+# A hash join cannot spill, so it is asked for only up to this many pieces per task.
+HASHED_PIECES = 1 << 20
 # A task forgets the words that it has encoded when they and their ids take more than this.
 MEMO_BYTES = 48 << 20
 # Every block is compared with the whole memo, so blocks are larger than usual.
@@ -32,6 +36,34 @@ MEMO_BLOCK_BYTES = 4 << 20
 ENCODE_BYTES = 1 << 16
 
 
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    content: Sequence[Column | str] = ("ids",),
+    sequence_tokens: int = SEQUENCE_TOKENS,
+    length_classes: int = LENGTH_CLASSES,
+    max_padding: float = MAX_PADDING,
+) -> DataFrame:
+    """``doc_id, start, length, doc_tokens``, the ``content``, ``sequence_id`` and ``offset`` of every piece.
+
+    This is :func:`cut_documents` and then :func:`pack_pieces`, with their treatment of null, empty,
+    tied and repeated rows, other columns and empty tables. ``content`` is what to keep of a piece's
+    ``ids``. Documents stay whole as long as the plan leaves at most the share ``max_padding`` plus one
+    sequence empty, beside what rounding to classes costs. Otherwise the lengths that fit badly are
+    cut further, which takes a second pass over the texts.
+    """
+    classes = min(length_classes, sequence_tokens)
+    columns = ["doc_id", "start", "length", "doc_tokens", *content]
+    pieces = cut_documents(docs, tokenizer_file, end_id, sequence_tokens)
+    stock = _Stock(pieces.select(columns), sequence_tokens, classes)
+    cuts, plan = plan_cuts(stock.histogram, classes, max_padding)
+    if cuts:
+        stock = _Stock(_cut_further(pieces, cuts, sequence_tokens, classes).select(columns), sequence_tokens, classes)
+        plan = plan_patterns(stock.histogram, classes)
+    return stock.place(plan)
+
+
 def cut_documents(
     docs: DataFrame, tokenizer_file: str, end_id: int, sequence_tokens: int = SEQUENCE_TOKENS
 ) -> DataFrame:
@@ -66,25 +98,9 @@ def pack_pieces(
     Tied and repeated pieces each get a place of their own. A length that is null or outside 1 to
     ``sequence_tokens`` is an error. No pieces give no rows.
     """
-    classes, row = min(length_classes, sequence_tokens), unique_name("row")
-    numbered = pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id())
-    stored = materialize(numbered, "pieces")
-    length = F.col("length").cast("long")
-    size = F.when(length.between(1, sequence_tokens), F.ceil(length * classes / sequence_tokens))
-    sized = stored.select(row, "doc_id", "start", length.alias("length"), size.alias("size"))
-    histogram = dict(sized.groupBy("size").count().collect())
-    if None in histogram:
-        raise ValueError(f"{histogram[None]} pieces have no length from 1 to {sequence_tokens}")
-    slots = pieces.sparkSession.createDataFrame(_slots(plan_patterns(histogram, classes)))
-
-    order = [F.col("doc_id"), F.col("start"), F.col(row)]
-    ranked = running_totals(sized, order, {"rank": F.lit(1)}, ["size"])
-    matched = ranked.join(F.broadcast(slots), "size").filter(F.expr("rank BETWEEN first_rank AND last_rank"))
-    placed = matched.withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) DIV per_sequence"))
-    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
-    places = placed.select(row, "sequence_id", (F.sum("length").over(in_sequence) - F.col("length")).alias("offset"))
-    # Hashing the narrow side spares the token ids a sort.
-    return stored.join(places.hint("shuffle_hash"), row).drop(row)
+    classes = min(length_classes, sequence_tokens)
+    stock = _Stock(pieces, sequence_tokens, classes)
+    return stock.place(plan_patterns(stock.histogram, classes))
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -101,6 +117,52 @@ def assemble_sequences(packed: DataFrame, pad_id: int, sequence_tokens: int = SE
     return sequences.select("sequence_id", "n_tokens", offsets, padded.alias("ids"))
 
 
+class _Stock:
+    """Stored pieces, and the ``histogram`` of their classes of length."""
+
+    def __init__(self, pieces: DataFrame, sequence_tokens: int, classes: int):
+        self.row = unique_name("row")
+        numbered = pieces.drop("sequence_id", "offset").withColumn(self.row, F.monotonically_increasing_id())
+        self.stored = materialize(numbered, "pieces")
+        length = F.col("length").cast("long").alias("length")
+        self.sized = self.stored.select(self.row, "doc_id", "start", length, _size(sequence_tokens, classes))
+        self.histogram = dict(self.sized.groupBy("size").count().collect())
+        if None in self.histogram:
+            raise ValueError(f"{self.histogram[None]} pieces have no length from 1 to {sequence_tokens}")
+
+    def place(self, plan: Mapping[Pattern, int]) -> DataFrame:
+        spark = self.stored.sparkSession
+        order = [F.col("doc_id"), F.col("start"), F.col(self.row)]
+        ranked = running_totals(self.sized, order, {"rank": F.lit(1)}, ["size"])
+        slots = F.broadcast(spark.createDataFrame(_slots(plan)))
+        matched = ranked.join(slots, "size").filter(F.expr("rank BETWEEN first_rank AND last_rank"))
+        placed = matched.withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) DIV per_sequence"))
+        in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
+        offset = F.sum("length").over(in_sequence) - F.col("length")
+        places = placed.select(self.row, "sequence_id", offset.alias("offset"))
+        if sum(self.histogram.values()) <= HASHED_PIECES * int(spark.conf.get("spark.sql.shuffle.partitions")):
+            # Hashing the narrow side spares the token ids a sort.
+            places = places.hint("shuffle_hash")
+        return self.stored.join(places, self.row).drop(self.row)
+
+
+def _size(sequence_tokens: int, classes: int) -> Column:
+    length = F.col("length").cast("long")
+    return F.when(length.between(1, sequence_tokens), F.ceil(length * classes / sequence_tokens)).alias("size")
+
+
+def _cut_further(pieces: DataFrame, cuts: Mapping[int, Pattern], sequence_tokens: int, classes: int) -> DataFrame:
+    """Cut the pieces of each class in ``cuts`` into parts of the given classes; the last part takes what is left."""
+    begins = [[0, *accumulate(part * sequence_tokens // classes for part in parts[:-1])] for parts in cuts.values()]
+    by_size = pieces.sparkSession.createDataFrame(pa.table({"size": list(cuts), "begins": begins}))
+    marked = pieces.select("*", _size(sequence_tokens, classes)).join(F.broadcast(by_size), "size", "left")
+    parts = marked.select("*", F.posexplode(F.coalesce("begins", F.array(F.lit(0)))).alias("number", "begin"))
+    begin = F.col("begin")
+    length = F.coalesce(F.get("begins", F.col("number") + 1), "length") - begin
+    ids = F.substring("ids", (begin * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int"))
+    return parts.withColumns({"start": F.col("start") + begin, "length": length, "ids": ids}).select(pieces.columns)
+
+
 def _slots(plan: Mapping[Pattern, int]) -> pa.Table:
     """For each pattern and size in it, the ranks (from 1) of the pieces that fill its sequences."""
     names = ("size", "first_rank", "last_rank", "first_sequence", "per_sequence")

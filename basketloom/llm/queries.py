@@ -86,9 +86,9 @@ def repetition_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each tokenized document lies in the training sequences, with a checksum of its ids."""
     docs = corpus_table(spark, data_dir, "documents")
-    pieces = packing.cut_documents(docs, tokenizer_path(PACKING_TOKENIZER), END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    packed = packing.pack_documents(docs, tokenizer_path(PACKING_TOKENIZER), END_ID, content=[checksum])
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

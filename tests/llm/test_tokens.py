@@ -104,6 +104,27 @@ def test_the_corpus_is_packed_with_little_padding(spark, data_dir):
     assert max(lengths) <= 2048 and sum(lengths) == sum(map(len, ids.values())) > 0.99 * 2048 * len(lengths)
 
 
+@pytest.mark.parametrize("classes", [128, 50])
+def test_documents_that_fit_badly_are_cut_instead_of_padded(spark, classes):
+    texts = [" ".join(str(n % 10) for n in range(length)) for length in [64] * 40 + [66] * 40 + [127, 200]]
+    path, options = tokenizer_path(FILES[1]), {"sequence_tokens": 128, "length_classes": classes}
+    whole = packing.pack_documents(documents(spark, texts), path, 1, max_padding=1, **options).collect()
+    pieces = packing.pack_documents(documents(spark, texts), path, 1, **options).collect()
+    rebuilt = defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        assert (piece.start, 4 * piece.length) == (len(rebuilt[piece.doc_id]), len(piece.ids))
+        rebuilt[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert rebuilt == {number: [*library_encoder(FILES[1])(text), 1] for number, text in enumerate(texts)}
+    assert max(sequence_lengths(pieces)) <= 128
+    assert len(sequence_lengths(pieces)) <= 46 and len(sequence_lengths(whole)) == len(whole) == 83
+
+
+def test_only_sizes_that_waste_room_are_cut():
+    assert cutting_stock.plan_cuts({300: 1000, 212: 1000}, 512, 0.01) == ({}, {(300, 212): 1000})
+    cuts, plan = cutting_stock.plan_cuts({257: 1024, 512: 50}, 512, 0.01)
+    assert cuts == {257: (256, 1)} and sum(plan.values()) == 50 + 514
+
+
 def test_column_generation_beats_first_fit():
     # First fit, largest first, needs 11,000 bins for these pieces, which fill 9,000 exactly.
     plan = cutting_stock.plan_patterns({51: 6000, 27: 6000, 26: 6000, 23: 12000}, 100)
