@@ -52,8 +52,8 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null or empty text is one end token, and rows with null or repeated ids are packed like all
     others. :func:`basketloom.llm.packing.assemble_sequences` joins and pads the pieces.
     """
-    pieces = packing.cut_documents(docs, tokenizer_path(PACKING_TOKENIZER), END_ID)
-    return packing.pack_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
+    packed = packing.pack_documents(docs, tokenizer_path(PACKING_TOKENIZER), END_ID)
+    return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
