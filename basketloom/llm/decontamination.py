@@ -1,8 +1,8 @@
 """Finding and removing benchmark passages in training documents.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. The windows
-of the benchmark go to every task as a hash set, the corpus is scanned without a shuffle, and each
-hash hit is verified word by word, so the result is exact.
+of the benchmark form a hash set of bounded size, which Spark broadcasts with the scanning function.
+The corpus is scanned without a shuffle, and each hash hit is verified word by word, so the result is exact.
 """
 
 from __future__ import annotations

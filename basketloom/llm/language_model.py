@@ -48,7 +48,7 @@ COUNTED_BYTES = 32 * MEGABYTE
 
 @dataclass(frozen=True)
 class Lexicon:
-    """What tasks know of the vocabulary: the end token and then the frequent words, most frequent first."""
+    """What tasks know of the vocabulary: the end token, then the frequent words by count, long ones last."""
 
     shape: gru.Shape
     words: pa.Array
@@ -189,14 +189,20 @@ def _count_words(docs: DataFrame, shape: gru.Shape) -> DataFrame:
 
 
 def _frequent_words(vocabulary: DataFrame, shape: gru.Shape, least: float) -> Lexicon:
-    """The shortlist, and the words seen more than ``least`` times."""
-    short = vocabulary.select("word", "count").filter(F.octet_length("word") <= BROADCAST_WORD_BYTES)
-    is_end = F.col("word") == END_WORD
-    frequent = short.filter(is_end | (F.col("count") > least)).toArrow()
-    if len(frequent) < shape.shortlist:
-        frequent = short.orderBy(is_end.desc(), F.desc("count"), "word").limit(shape.shortlist).toArrow()
+    """The shortlist, and the words seen more than ``least`` times for every ``BROADCAST_WORD_BYTES`` of their size.
+
+    So their bytes are bounded, and yet a frequent long word, such as a link in boilerplate, is no hot join key.
+    """
+    counted, is_end = vocabulary.select("word", "count"), F.col("word") == END_WORD
+    units = F.ceil(F.octet_length("word") / BROADCAST_WORD_BYTES)
+    frequent = counted.filter(is_end | (F.col("count") > least * units)).toArrow()
+    is_short = pc.binary_length(pc.field("word")) <= BROADCAST_WORD_BYTES
+    if len(frequent.filter(is_short)) < shape.shortlist:
+        leading = counted.filter(units <= 1).orderBy(is_end.desc(), F.desc("count"), "word")
+        frequent = leading.limit(shape.shortlist).toArrow()
     ends = frequent.filter(pc.field("word") == END_WORD)["count"].to_numpy().sum()
     ranked = frequent.filter(pc.field("word") != END_WORD).sort_by([("count", "descending"), ("word", "ascending")])
+    ranked = pa.concat_tables([ranked.filter(is_short), ranked.filter(~is_short)])
     words = pa.concat_arrays([pa.array([END_WORD]), ranked["word"].combine_chunks().cast(pa.string())])
     return Lexicon(shape, words, np.append(ends, ranked["count"].to_numpy()))
 

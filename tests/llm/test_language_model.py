@@ -85,6 +85,17 @@ def test_scores_equal_brute_force_when_most_words_are_joined(unbroadcast):
         assert row["score"] == pytest.approx(expected, rel=1e-5)
 
 
+def test_a_frequent_long_word_is_not_left_to_the_join(spark):
+    link = "http://a.example/" + "x" * 40
+    docs = documents(spark, [*[f"{prose(n, 10)} {link}" for n in range(60)], "y" * 5000])
+    model = fit_language_model(docs, SMALL, ONE_ROUND, broadcast_words=1000)
+    words = model.lexicon.words.to_pylist()
+    assert words[-1] == link and "y" * 5000 not in words
+    row = score_documents(documents(spark, [link]), model).first()
+    assert row.n_known == 2
+    assert row.base_score == pytest.approx(math.log10(61 * 62 / (model.tokens + model.distinct + 1) ** 2))
+
+
 def test_word_order_is_learnt_however_the_input_is_laid_out(spark, unbroadcast):
     texts = [" ".join(f"w{(start + step) % 12}" for step in range(60)) for start in range(400)]
     model = fit_language_model(documents(spark, texts), schedule=ONE_ROUND * 2)
