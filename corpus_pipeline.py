@@ -8,12 +8,15 @@ empty, and texts of any length are read whole. ``sf_dir`` holds the Parquet tabl
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.llm import decontamination, packing, quality, simhash, toxicity
 from basketloom.llm.encoders import tokenizer_path
 from basketloom.llm.queries import END_ID, PACKING_TOKENIZER, corpus_table
+from basketloom.sources import files
 from basketloom.sources.scratch import materialize
 
 
@@ -71,3 +74,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like :func:`run`, but keep each stage's result in ``<folder>/<stage>``, and skip the stages found there.
+
+    A result gets its name only when it is complete, so a run that was cut short goes on with the
+    stage that it was in. Other inputs need another folder.
+    """
+    docs = corpus_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        result = posixpath.join(folder, name)
+        if not files.exists(spark, result):
+            files.publish_once(spark, result, stage(spark, docs, sf_dir).write.parquet)
+        docs = spark.read.parquet(result)
+    return docs
