@@ -1,3 +1,6 @@
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from basketloom.llm.queries import corpus_table
 from basketloom.sources.scratch import materialize
@@ -40,3 +43,15 @@ def test_whole_runs(spark, odd_corpus, empty_corpus):
     cases = {"odd": (odd_corpus,), "empty": (empty_corpus,)}
     packed = side_by_side(lambda folder: {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()}, cases)
     assert packed == {"odd": {-7, 3, 6, 7, 8, 9, 10, 11, 12, 15}, "empty": set()}
+
+
+def test_a_failed_run_resumes_at_its_unfinished_stage(spark, odd_corpus, tmp_path, monkeypatch):
+    def keep(condition):
+        return lambda spark, docs, folder: docs.filter(condition)
+
+    broken = keep(F.raise_error("stage broke").cast("boolean"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keep("doc_id < 4")), ("second", broken)])
+    with pytest.raises(Exception, match="stage broke"):
+        corpus_pipeline.run_resumably(spark, odd_corpus, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", broken), ("second", keep("doc_id > 1"))])
+    assert sorted(by_id(corpus_pipeline.run_resumably(spark, odd_corpus, str(tmp_path)))) == [2, 3]
