@@ -14,6 +14,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 from basketloom.functions.numbers import rank_key
 from basketloom.sources.scratch import materialize
 
+# In `monotonically_increasing_id`, these low bits count a task's rows, and the others name the task.
+ROW_BITS = 33
+
 
 def best_first(score: str, tie_break: str) -> list[Column]:
     """Sort order by descending score, with ties going to the smaller ``tie_break``."""
@@ -102,13 +105,12 @@ def number_rows(
 def store_with_ids(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
     """Store a table and give its rows the ids 0, 1, 2, ... in no particular order; also count them.
 
-    An id is the row's place in its file plus the rows of the files before it. That needs no sort,
-    and only one number per file is collected.
+    An id is the row's place in its task plus the rows of the tasks before it. That needs no sort, and
+    only one number per task is collected, which a row then finds by its index.
     """
-    stored, file = materialize(rows, name), F.col("_metadata.file_name")
-    first_ids, row_count = {}, 0
-    for file_name, size in sorted(stored.groupBy(file).count().collect()):
-        first_ids[file_name] = row_count
-        row_count += size
-    first_id = F.try_element_at(F.from_json(F.lit(json.dumps(first_ids)), "map<string, bigint>"), file)
-    return stored.select("*", (first_id + F.col("_metadata.row_index")).alias(name)), row_count
+    stored = materialize(rows.withColumn(name, F.monotonically_increasing_id()), name)
+    task = F.shiftright(name, ROW_BITS).cast("int")
+    sizes = dict(stored.groupBy(task).count().collect())
+    first_ids = np.cumsum([0, *(sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))]).tolist()
+    first_id = F.get(F.from_json(F.lit(json.dumps(first_ids)), "array<bigint>"), task)
+    return stored.withColumn(name, first_id + F.col(name) % (1 << ROW_BITS)), first_ids[-1]

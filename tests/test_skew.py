@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from basketloom.operators.joins import attach
-from basketloom.operators.ranking import running_totals, top_per_group
+from basketloom.operators.ranking import running_totals, store_with_ids, top_per_group
 from tests.support import assert_same_rows, physical_plan
 
 ROWS = 30_000
@@ -67,6 +67,12 @@ def test_running_totals_cross_batches_and_need_no_second_shuffle_of_the_rows(spa
     assert "Exchange" not in physical_plan(totals).split("BroadcastExchange")[0]
 
 
+def test_stored_ids_have_no_gaps_when_some_tasks_are_empty(spark):
+    numbered, count = store_with_ids(skewed(spark).filter("id BETWEEN 7000 AND 7999 OR id >= 22000"), "number")
+    assert count == 9000 and sorted(row.number for row in numbered.collect()) == list(range(count))
+    assert store_with_ids(skewed(spark).filter("id < 0"), "number")[1] == 0
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark):
     plan = physical_plan(top_per_group(skewed(spark), ["key"], [F.desc("id")], 3))
     assert plan.index("Exchange") < plan.index("3, Partial")
