@@ -153,15 +153,16 @@ class NeighborSearch:
 
         Each has the ``cell`` in which it met, and its ``sim`` over all hits.
         """
+        raters = theirs
         if not self._signed:
             # Raters with identical weights from this item on differ only in their ids, and what
             # else they share with a user can only help them. So the k + 1 smallest ids beat the
             # other copies, even if the user is one of them.
-            theirs = top_per_group(theirs, ["item_id", "tail", "tail_hash"], [F.col("user_id")], self.k + 1)
+            raters = top_per_group(theirs, ["item_id", "tail", "tail_hash"], [F.col("user_id")], self.k + 1)
 
         # An item's raters, by descending tail, are cut into tiers of 1, 2, 4, ... raters. Joining
         # on the tiers whose first rater qualifies looks at under twice the raters that do.
-        raters = theirs.select("item_id", F.col("user_id").alias("user_v"), F.col("tail").alias("tail_v"))
+        raters = raters.select("item_id", F.col("user_id").alias("user_v"), F.col("tail").alias("tail_v"))
         placed = running_totals(raters, [F.desc("tail_v"), F.col("user_v")], {"place": F.lit(1)}, ["item_id"])
         index = materialize(placed.withColumn("tier", F.length(F.bin("place")) - 1), "hit_index")
         tiers = (
