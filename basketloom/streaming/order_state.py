@@ -1,11 +1,15 @@
-"""Each order's current user and gap as keyed stream state, so that a micro-batch touches only its own orders.
+"""Each order's current user and gap as keyed stream state, so that a micro-batch reads no stored table.
 
+A call into Python and a row of state cost far more than an order does, so orders are hashed into
+buckets that share both. A micro-batch touches only the buckets of its own orders.
 The module is pickled by value, so executors need pandas and PyArrow but not this package.
 """
 
 from __future__ import annotations
 
+import json
 import sys
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -17,8 +21,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from basketloom.functions.numbers import gap_days
 from basketloom.operators.order_events import POSITION, RECENCY
 
-SHARE = "user_id string, gap_sum bigint, gap_cnt bigint"
-VERSION = f"sent_at bigint, received_at bigint, topic string, msg_partition bigint, msg_offset bigint, {SHARE}"
+SHARE = ("user_id", "gap_sum", "gap_cnt")
+CHANGES = "user_id string, gap_sum bigint, gap_cnt bigint, u_ord_cnt bigint"
+# Part of a checkpoint's layout: under another number, stored orders would be sought in the wrong bucket.
+STATE_BUCKETS = 1 << 13
 # A message without a send time counts as the oldest.
 UNKNOWN_TIME = -(2**63)
 
@@ -39,8 +45,9 @@ def user_gap_changes(decoded: DataFrame) -> DataFrame:
         gap.isNotNull().cast("long").alias("gap_cnt"),
     )
     newest = versions.mapInPandas(_newest_per_order, versions.schema)
-    return newest.groupBy("order_id").applyInPandasWithState(
-        _replace_version, f"{SHARE}, u_ord_cnt bigint", VERSION, "append", GroupStateTimeout.NoTimeout
+    in_buckets = newest.withColumn("bucket", F.pmod(F.xxhash64("order_id"), F.lit(STATE_BUCKETS)))
+    return in_buckets.groupBy("bucket").applyInPandasWithState(
+        _replace_versions, CHANGES, "versions binary", "append", GroupStateTimeout.NoTimeout
     )
 
 
@@ -49,17 +56,25 @@ def _newest_per_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         yield batch.sort_values(list(RECENCY)).drop_duplicates("order_id", keep="last")
 
 
-def _replace_version(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    stored = [tuple(state.get)] if state.exists else []
-    arrived = [tuple(row[1:]) for batch in batches for row in batch.to_numpy(object).tolist()]
-    current = max([*stored, *arrived], key=lambda version: version[: len(RECENCY)])
-    if [current] != stored:
-        state.update(current)
-        changes = [
-            (user_id, sign * gap_sum, sign * gap_cnt, sign)
-            for sign, (*_, user_id, gap_sum, gap_cnt) in zip((1, -1), (current, *stored))
-        ]
-        yield pd.DataFrame(changes, columns=["user_id", "gap_sum", "gap_cnt", "u_ord_cnt"])
+def _replace_versions(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Update one bucket, whose state is compressed JSON that maps each order to its recency and share."""
+    current = json.loads(zlib.decompress(state.get[0])) if state.exists else {}
+    has_changed, recency = False, len(RECENCY)
+    for batch in batches:
+        changes = []
+        for order_id, *version, _bucket in batch.to_numpy(object).tolist():
+            stored = current.get(order_id)
+            if stored is None or version[:recency] > stored[:recency]:
+                current[order_id] = version
+                changes.append((*version[recency:], 1))
+                if stored:
+                    user_id, gap_sum, gap_cnt = stored[recency:]
+                    changes.append((user_id, -gap_sum, -gap_cnt, -1))
+        if changes:
+            has_changed = True
+            yield pd.DataFrame(changes, columns=[*SHARE, "u_ord_cnt"])
+    if has_changed:
+        state.update((zlib.compress(json.dumps(current).encode(), zlib.Z_BEST_SPEED),))
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -15,7 +15,7 @@ from basketloom.sources.merge_table import MergeTable
 from basketloom.sources.streams import LineSource, MessageSource
 from basketloom.sources.tables import table_path
 from basketloom.sources.text_files import read_count_lines
-from basketloom.streaming import ingest, lines, order_counts, upserts, windows
+from basketloom.streaming import ingest, lines, order_counts, order_state, upserts, windows
 from basketloom.streaming.runner import run_batches
 from tests.support import arrow_table, assert_matches_sql, at, frame, rows_of, run_sql, side_by_side, stored_rows
 
@@ -296,6 +296,18 @@ def test_user_gaps_read_no_stored_table_between_folds(spark, tmp_path, monkeypat
     assert scans == [3]
 
 
+def test_orders_share_rows_of_state_and_are_still_corrected_one_by_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(order_state, "STATE_BUCKETS", 4)
+    feed = Feed(tmp_path, "order_messages")
+    first = [message(5, n, {"order_id": n, "user_id": "ann", "day": 2}) for n in range(100)]
+    newer = [message(6, 100 + n, {"order_id": n, "user_id": "bo", "day": 7}) for n in range(30)]
+    older = [message(4, 200 + n, {"order_id": n, "user_id": "cy", "day": 9}) for n in range(20, 60)]
+    feed.deliver(first, newer + older)
+    gaps = upserts.user_order_gaps(spark, feed.messages, feed.output, **feed.drain)
+    assert rows_of(gaps) == [("ann", 70, 2.0), ("bo", 30, 7.0)]
+    assert spark.read.format("statestore").load(feed.checkpoint).count() == 4
+
+
 def test_every_micro_batch_of_text_files_leaves_a_full_snapshot(spark, tmp_path):
     feed = Feed(tmp_path, "text_lines")
     for number, text in enumerate(["a b a\n", "b c\n"]):
