@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.text import words_at_white_space
 from basketloom.operators.joins import attach
-from basketloom.operators.partitioning import task_count
+from basketloom.operators.partitioning import MEGABYTE, task_count
 from basketloom.operators.ranking import number_rows
 
 LABEL_SEPARATOR = "##@@##"
+# Exploded and sorted, a text takes over a hundred times the room that it does in its file.
+TEXT_BYTES_PER_TASK = MEGABYTE
 
 
 def parse_labeled_text(corpus: DataFrame, separator: str = LABEL_SEPARATOR) -> DataFrame:
@@ -36,9 +38,9 @@ def by_document(documents: DataFrame) -> DataFrame:
     """Partition by ``doc_id`` before texts are exploded.
 
     A text is much smaller than its terms, and whatever is then grouped per document needs no
-    further shuffle.
+    further shuffle. A task gets so little text that its terms fit in memory.
     """
-    return documents.repartition(task_count(documents), "doc_id")
+    return documents.repartition(task_count(documents, TEXT_BYTES_PER_TASK), "doc_id")
 
 
 def limit_corpus(corpus: DataFrame, size: int = 300) -> DataFrame:

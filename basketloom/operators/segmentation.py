@@ -15,6 +15,7 @@ from basketloom.functions.text import han_windows, starts_with_han
 from basketloom.operators.corpus import by_document
 from basketloom.operators.joins import attach
 from basketloom.operators.lattice import best_edges
+from basketloom.operators.partitioning import MEGABYTE
 from basketloom.sources.scratch import materialize
 
 MIN_TERM_LENGTH = 2
@@ -22,6 +23,8 @@ MIN_TERM_LENGTH = 2
 MAX_WINDOW = 12
 # Put before a dictionary word, this tells it from a stretch of leftover characters.
 WORD_MARK = "="
+# A join by shuffle moves a row per character of the corpus, so dictionaries are broadcast up to this size.
+DICTIONARY_BYTES = 24 * MEGABYTE
 
 
 class Segmenter:
@@ -119,14 +122,14 @@ class Segmenter:
             spans = F.coalesce(F.array_append(spans, 1), F.array(F.lit(1)))
         is_han, span = F.col("is_han"), F.col("span")
         pieces = (
-            attach(windows, head_lengths, "head", "left")
+            attach(windows, head_lengths, "head", "left", allowance=DICTIONARY_BYTES)
             .withColumn("span", F.explode_outer(spans))
             .withColumn("term", F.when(is_han, F.substring("window", 1, span)).otherwise(F.col("window")))
         )
         in_dictionary = F.col("weight").isNotNull() & (F.length("term") == span)
         is_word = in_dictionary | ~is_han | (span == 1)
         matches = (
-            attach(pieces, self.entries, "term", "left")
+            attach(pieces, self.entries, "term", "left", allowance=DICTIONARY_BYTES)
             .filter(is_word | (F.coalesce("position", F.lit(0)) == 0))
             .select(
                 *_carried(documents),
@@ -146,8 +149,9 @@ class Segmenter:
             F.collect_set(F.length("term")).alias("spans")
         )
         windows = han_windows(F.col("body"), shortest, width)
+        positions = documents.select("doc_id", F.posexplode(windows).alias("position", "window"))
         places = (
-            attach(documents.select("doc_id", F.posexplode(windows).alias("position", "window")), starts, "window")
+            attach(positions, starts, "window", allowance=DICTIONARY_BYTES)
             .select("doc_id", "position", F.explode("spans").alias("span"))
             .groupBy("doc_id")
             .agg(F.collect_list(F.struct("position", "span")).alias("places"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.text import HAN
+from basketloom.operators.corpus import by_document
 from basketloom.operators.joins import attach
 
 KEY = ["doc_id", "segmenter"]
@@ -24,7 +25,8 @@ def count_right_words(segmented: DataFrame, dictionary: DataFrame) -> DataFrame:
     true, found = F.count_if("is_true"), F.count_if(~F.col("is_true"))
     per_word = {"true_cnt": true, "found_cnt": found, "right_cnt": F.least(true, found)}
     words = (
-        segmented.select(*KEY, F.inline(F.concat(marked("tokens", True), marked("seg", False))))
+        by_document(segmented)
+        .select(*KEY, F.inline(F.concat(marked("tokens", True), marked("seg", False))))
         .filter(F.col("term").rlike(rf"\A{HAN}{{2,}}+\z"))
         .groupBy(*KEY, "term")
         .agg(*[count.alias(name) for name, count in per_word.items()])

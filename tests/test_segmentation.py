@@ -6,12 +6,14 @@ import pytest
 import regex
 
 from basketloom.jobs.segmentation import add_index_terms, segment_text
+from basketloom.operators.corpus import by_document
 from basketloom.operators.new_words import discover_words, segment_with_new_words
+from basketloom.operators.partitioning import MEGABYTE, estimated_bytes
 from basketloom.operators.segmentation import Segmenter
 from basketloom.plans import news
 from basketloom.sources import schemas
 from basketloom.sources.tables import load, table_path
-from tests.support import frame, rows_of, side_by_side, stored_rows, write_tables
+from tests.support import frame, physical_plan, rows_of, side_by_side, stored_rows, write_tables
 
 DOCUMENTS = "doc_id bigint, body string"
 RUN = regex.compile(r"(?V1)(\p{Han}+)|([[\p{L}\p{Nd}]--\p{Han}]+)")
@@ -44,6 +46,21 @@ def test_index_terms_overlap(spark):
     assert rows_of(Segmenter(dictionary).index_terms(documents)) == [(1, ["研究", "研究生", "生命", "AI"]), (2, [])]
 
 
+def test_a_task_gets_about_a_megabyte_of_text(spark):
+    rows = 200_000 * spark.sparkContext.defaultParallelism
+    documents = spark.range(rows).selectExpr("id AS doc_id", "string(id) AS body")
+    assert estimated_bytes(documents) / by_document(documents).rdd.getNumPartitions() < 1.5 * MEGABYTE
+
+
+def test_characters_are_not_shuffled_to_meet_a_dictionary_of_moderate_size(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    dictionary = frame(session, [("研究", 2), ("生命", 2)], schemas.DICTIONARY)
+    words = Segmenter(dictionary).best_path(frame(session, [(1, "研究生命")], DOCUMENTS))
+    assert physical_plan(words).count("Exchange hashpartitioning") == 1
+    assert rows_of(words) == [(1, ["研究", "生命"])]
+
+
 def test_without_a_dictionary_the_job_gives_character_pairs(spark, odd_dir):
     segmented = segment_text(spark, table_path(odd_dir, "news_raw"), separator="|")
     assert (1, "研究|究生|生命|命起|起源", 5) in rows_of(segmented)
