@@ -134,6 +134,27 @@ def test_cosine_is_whole_when_lists_are_cut_and_users_are_heavy(spark, monkeypat
     assert_same_rows(cosines.select("user_id", "user_v", "cosine_sim"), expected)
 
 
+def test_python_gets_a_block_in_parts_of_bounded_size(spark, monkeypatch):
+    multiply = similarity.multiply
+
+    def multiply_few(*arguments):
+        pairs = multiply(*arguments)
+        if pairs.num_rows > 8_000:
+            raise MemoryError(f"{pairs.num_rows} pairs at once")
+        return pairs
+
+    monkeypatch.setattr(similarity, "multiply", multiply_few)
+    monkeypatch.setattr(similarity, "PAIRS_PER_PART", 2_000)
+    cosines = similarity.user_cosine(stored(spark, [(user, 1, 2.0) for user in range(400)]))
+    assert cosines.groupBy("user_id", "user_v").count().filter("count = 1").count() == 400 * 399
+
+
+def test_neighbours_do_not_depend_on_the_size_of_the_parts(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "PAIRS_PER_PART", 500)
+    ratings = skewed_ratings(5, [1.0, 4.0])
+    assert_same_rows(exact_neighbors(stored(spark, ratings)), brute_force_neighbors(ratings))
+
+
 def assert_nearly_best(found, cosines, best):
     assert all(sim == pytest.approx(cosines[user, other]) for user, other, sim, _ in found)
     assert {user for user, *_ in found} == {user for user, *_ in best}
