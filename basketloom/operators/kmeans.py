@@ -28,7 +28,8 @@ MAX_ITERATIONS = 20
 SEED = 2020
 # Centres are broadcast as dense arrays up to this many numbers (128 MB), and joined beyond it.
 MAX_DENSE_CELLS = 1 << 24
-MAX_COLLECTED_CELLS = MAX_DENSE_CELLS
+# Every iteration collects its sums anew, so the tasks' own are collected only up to this many numbers (2 MB).
+MAX_COLLECTED_CELLS = 1 << 18
 # Squared distances below this are floating-point residue and are reported as 0.
 ZERO_DISTANCE = 1e-6
 

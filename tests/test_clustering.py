@@ -141,6 +141,16 @@ def test_sums_of_many_tasks_may_be_added_up_on_the_cluster(spark, corpora, monke
     assert_same_rows(news.kmeans_fixed_start(spark, corpus.folder), corpus.results(corpus.lloyd(10)))
 
 
+def test_a_sum_is_collected_once_however_many_tasks_add_to_it(spark, monkeypatch):
+    occurrences = spark.range(80_000).selectExpr("id % 63 AS doc_id", "string(id % 20000) AS term")
+    collected, to_arrow = [], type(occurrences).toArrow
+    monkeypatch.setattr(type(occurrences), "toArrow", lambda rows: collected.append(to_arrow(rows)) or collected[-1])
+    assert kmeans.fixed_start_kmeans(WeightedCorpus.fit(occurrences, 63), [20], max_iterations=1).count() == 63
+    assert len(collected) == 2
+    for pieces in collected:
+        assert len(set(pieces["start"].to_pylist())) == pieces.num_rows
+
+
 def test_ties_go_to_the_smaller_cluster_and_the_other_stays_empty(spark):
     copies = WeightedCorpus.fit(frame(spark, [(doc_id, "a") for doc_id in range(4)], "doc_id bigint, term string"), 9)
     assert rows_of(kmeans.fixed_start_kmeans(copies, [2])) == [(2, doc_id, 0, 0.0) for doc_id in range(4)]
