@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketloom.operators.baskets import PAIR_KEY, order_lines, product_features, user_order_profiles, user_product_sets
 from basketloom.operators.joins import attach
+from basketloom.operators.partitioning import in_small_groups
 from basketloom.sources.scratch import materialize
 
 # The model's features, in the order of its vector.
@@ -38,7 +39,7 @@ def _pair_history(orders: DataFrame, priors: DataFrame, trains: DataFrame) -> Da
         trains.select("order_id", "product_id", F.lit(1))
     )
     return (
-        order_lines(orders, lines)
+        in_small_groups(order_lines(orders, lines), PAIR_KEY)
         .groupBy(PAIR_KEY)
         .agg(F.max("in_train").alias("label"), F.count_if(F.col("in_train") == 0).alias("purchases"))
     )

@@ -31,3 +31,9 @@ def test_pair_statistics_are_shared_out_by_size(unbroadcast, small_dir, tasks):
     stats = baskets.user_product_stats(unbroadcast, small_dir)
     assert stored_files(stats, "pair_stats") > tasks
     assert_matches_sql(stats, baskets_sql.USER_PRODUCT_STATS, small_dir)
+
+
+def test_labels_are_shared_out_by_size(unbroadcast, small_dir, tasks):
+    labels = purchases.label_pairs(unbroadcast, small_dir)
+    assert labels.rdd.getNumPartitions() > tasks
+    assert_matches_sql(labels, purchases_sql.LABEL_PAIRS, small_dir)
