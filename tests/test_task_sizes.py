@@ -37,3 +37,10 @@ def test_labels_are_shared_out_by_size(unbroadcast, small_dir, tasks):
     labels = purchases.label_pairs(unbroadcast, small_dir)
     assert labels.rdd.getNumPartitions() > tasks
     assert_matches_sql(labels, purchases_sql.LABEL_PAIRS, small_dir)
+
+
+def test_a_pair_keeps_its_side_however_many_tasks_there_are(unbroadcast, small_dir, tasks, monkeypatch):
+    sides = purchases.split_purchase_pairs(unbroadcast, small_dir)
+    assert sides.rdd.getNumPartitions() > tasks
+    monkeypatch.undo()
+    assert_same_rows(sides, purchases.split_purchase_pairs(unbroadcast, small_dir))
