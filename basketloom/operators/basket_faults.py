@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.operators.baskets import clean_order_gaps
+from basketloom.operators.partitioning import in_small_groups
 from basketloom.sources.scratch import materialize
 
 
@@ -30,7 +31,7 @@ def basket_faults(orders: DataFrame, priors: DataFrame, trains: DataFrame) -> Da
 
 def _faults_per_order(lines: DataFrame, **row_checks: Column) -> DataFrame:
     has_product = F.col("product_id").isNotNull()
-    per_product = lines.groupBy("order_id", "product_id").agg(
+    per_product = in_small_groups(lines, ["order_id"]).groupBy("order_id", "product_id").agg(
         F.count("*").alias("row_cnt"), *[F.count_if(fails).alias(name) for name, fails in row_checks.items()]
     )
     per_order = per_product.groupBy("order_id").agg(

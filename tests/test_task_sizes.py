@@ -44,3 +44,9 @@ def test_a_pair_keeps_its_side_however_many_tasks_there_are(unbroadcast, small_d
     assert sides.rdd.getNumPartitions() > tasks
     monkeypatch.undo()
     assert_same_rows(sides, purchases.split_purchase_pairs(unbroadcast, small_dir))
+
+
+def test_line_faults_are_shared_out_by_size(unbroadcast, small_dir, tasks):
+    faults = baskets.validate_basket_tables(unbroadcast, small_dir)
+    assert stored_files(faults, "order_faults") > 2 * tasks
+    assert_matches_sql(faults, baskets_sql.VALIDATE_BASKET_TABLES, small_dir)
