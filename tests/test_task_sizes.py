@@ -50,3 +50,9 @@ def test_line_faults_are_shared_out_by_size(unbroadcast, small_dir, tasks):
     faults = baskets.validate_basket_tables(unbroadcast, small_dir)
     assert stored_files(faults, "order_faults") > 2 * tasks
     assert_matches_sql(faults, baskets_sql.VALIDATE_BASKET_TABLES, small_dir)
+
+
+def test_the_training_set_is_shared_out_by_size(unbroadcast, small_dir, tasks):
+    pairs = purchases.purchase_training_set(unbroadcast, small_dir)
+    assert stored_files(pairs, "pair_history") > tasks
+    assert_matches_sql(pairs, purchases_sql.PURCHASE_TRAINING_SET, small_dir)
