@@ -149,6 +149,22 @@ def test_python_gets_a_block_in_parts_of_bounded_size(spark, monkeypatch):
     assert cosines.groupBy("user_id", "user_v").count().filter("count = 1").count() == 400 * 399
 
 
+def test_the_two_directions_of_a_cosine_share_one_product(spark, monkeypatch):
+    multiply, products = similarity.multiply, spark.sparkContext.accumulator(0)
+
+    def multiply_and_count(*arguments):
+        pairs = multiply(*arguments)
+        products.add(pairs.num_rows)
+        return pairs
+
+    monkeypatch.setattr(similarity, "multiply", multiply_and_count)
+    monkeypatch.setattr(similarity, "PAIRS_PER_BLOCK", 1_000)
+    ratings = [(user, item, 1.0 + (user + item) % 5) for user in range(100) for item in (1, 2)]
+    cosines = similarity.user_cosine(stored(spark, ratings)).select("user_id", "user_v", "cosine_sim")
+    assert_same_rows(cosines, [(*pair, sim) for pair, sim in all_cosines(ratings).items()])
+    assert 0 < products.value < 0.6 * 100 * 99
+
+
 def test_neighbours_do_not_depend_on_the_size_of_the_parts(spark, monkeypatch):
     monkeypatch.setattr(similarity, "PAIRS_PER_PART", 500)
     ratings = skewed_ratings(5, [1.0, 4.0])
