@@ -299,9 +299,9 @@ def test_user_gaps_read_no_stored_table_between_folds(spark, tmp_path, monkeypat
 def test_orders_share_rows_of_state_and_are_still_corrected_one_by_one(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(order_state, "STATE_BUCKETS", 4)
     feed = Feed(tmp_path, "order_messages")
-    first = [message(5, n, {"order_id": n, "user_id": "ann", "day": 2}) for n in range(100)]
-    newer = [message(6, 100 + n, {"order_id": n, "user_id": "bo", "day": 7}) for n in range(30)]
-    older = [message(4, 200 + n, {"order_id": n, "user_id": "cy", "day": 9}) for n in range(20, 60)]
+    first = [message(n, 5, {"order_id": n, "user_id": "ann", "day": 2}) for n in range(100)]
+    newer = [message(100 + n, 6, {"order_id": n, "user_id": "bo", "day": 7}) for n in range(30)]
+    older = [message(200 + n, 4, {"order_id": n, "user_id": "cy", "day": 9}) for n in range(20, 60)]
     feed.deliver(first, newer + older)
     gaps = upserts.user_order_gaps(spark, feed.messages, feed.output, **feed.drain)
     assert rows_of(gaps) == [("ann", 70, 2.0), ("bo", 30, 7.0)]
