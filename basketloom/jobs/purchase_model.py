@@ -14,6 +14,7 @@ from basketloom.operators import baskets, logistic, roc
 from basketloom.operators.baskets import PAIR_KEY
 from basketloom.operators.joins import attach
 from basketloom.operators.logistic import LogisticModel, fit_logistic
+from basketloom.operators.partitioning import small_task_count
 from basketloom.operators.purchase_labels import FEATURES, PAIR_FEATURES, training_set
 from basketloom.operators.ranking import best_first, number_rows
 from basketloom.sources import schemas
@@ -150,7 +151,8 @@ def predict_next_basket(spark: SparkSession, orders: str, priors: str, trains: s
         model.save(spark, model_path)
         model = LogisticModel.load(spark, model_path)
     scored = _scored(pairs.filter("is_target"), model).select(*PAIR_KEY, "probability")
-    return number_rows(scored, best_first("probability", "product_id"), "product_rank", ["user_id"])
+    order = best_first("probability", "product_id")
+    return number_rows(scored, order, "product_rank", ["user_id"], tasks=small_task_count(pairs))
 
 
 def _probability(model: LogisticModel | None) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketloom.operators.baskets import PAIR_KEY, order_lines, product_features, user_order_profiles, user_product_sets
 from basketloom.operators.joins import attach
-from basketloom.operators.partitioning import in_small_groups
+from basketloom.operators.partitioning import in_small_groups, small_task_count
 from basketloom.sources.scratch import materialize
 
 # The model's features, in the order of its vector.
@@ -28,8 +28,9 @@ def training_set(orders: DataFrame, priors: DataFrame, trains: DataFrame) -> Dat
     history = materialize(_pair_history(orders, priors, trains), "pair_history")
     products = user_product_sets(history.filter(F.col("purchases") > 0))
     users = user_order_profiles(orders, priors).join(products, "user_id").select("user_id", *USER_FEATURES).dropna()
-    pairs = attach(history, users, "user_id", frequency="u_prod_uni_size")
-    pairs = attach(pairs, product_features(priors).dropna(), "product_id", frequency="prod_cnt")
+    tasks = small_task_count(history)
+    pairs = attach(history, users, "user_id", frequency="u_prod_uni_size", tasks=tasks)
+    pairs = attach(pairs, product_features(priors).dropna(), "product_id", frequency="prod_cnt", tasks=tasks)
     return pairs.select(*PAIR_KEY, "label", *FEATURES)
 
 

@@ -38,7 +38,11 @@ def top_per_group(
 
 
 def running_totals(
-    rows: DataFrame, order: Sequence[Column], totals: Mapping[str, Column], group: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[Column],
+    totals: Mapping[str, Column],
+    group: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add, for each ``name: amount``, the whole-number amount summed up to and including the current row.
 
@@ -46,9 +50,10 @@ def running_totals(
     sorted ranges, each task sums its own range as it streams past, and what a group gathered in
     earlier ranges is added afterwards. Only one group can cross each boundary between ranges, so
     there are fewer carries than ranges and they can be broadcast. ``order`` must be unique within
-    a group, and no amount may be null.
+    a group, and no amount may be null. ``tasks`` is the number of ranges, by default left to Spark.
     """
-    ranged = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    ranged = rows.repartitionByRange(tasks, *group, *order) if tasks else rows.repartitionByRange(*group, *order)
+    ranged = ranged.sortWithinPartitions(*group, *order)
     key = F.to_json(F.struct(*group)) if group else F.lit("")
     amounts = [amount.cast("long") for amount in totals.values()]
     sums = _sums_within_task(list(totals))(key, *amounts)
@@ -95,10 +100,15 @@ def _sums_within_task(names: Sequence[str]) -> Callable[..., Column]:
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column], name: str, group: Sequence[str] = (), start: int = 1
+    rows: DataFrame,
+    order: Sequence[Column],
+    name: str,
+    group: Sequence[str] = (),
+    start: int = 1,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Number all rows of each group, however large, in an integer column ``name``."""
-    numbered = running_totals(rows, order, {name: F.lit(1)}, group)
+    numbered = running_totals(rows, order, {name: F.lit(1)}, group, tasks)
     return numbered.withColumn(name, (F.col(name) + (start - 1)).cast("int"))
 
 
