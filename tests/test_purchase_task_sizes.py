@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from basketloom.operators import baskets, partitioning
+from basketloom.operators import baskets, partitioning, roc
 from basketloom.plans import purchases, purchases_sql
 from basketloom.sources.tables import load
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan, rows_of, write_tables
@@ -52,3 +52,16 @@ def test_next_baskets_are_ranked_in_tasks_sized_by_the_pairs(unbroadcast, shop_d
     ranked = purchases.predict_next_basket(unbroadcast, shop_dir)
     assert len(ranked.inputFiles()) == tasks
     assert_same_rows(ranked, expected)
+
+
+def test_feature_areas_do_not_depend_on_the_number_of_tasks(unbroadcast, shop_dir, monkeypatch):
+    tasks, score_steps, seen = count_tables_as_large(unbroadcast, monkeypatch), roc.score_steps, []
+
+    def record_tasks(scored, *arguments):
+        seen.append(scored.rdd.getNumPartitions())
+        return score_steps(scored, *arguments)
+
+    monkeypatch.setattr(roc, "score_steps", record_tasks)
+    areas = purchases.purchase_feature_auc(unbroadcast, shop_dir)
+    assert seen == [tasks]
+    assert_matches_sql(areas, purchases_sql.PURCHASE_FEATURE_AUC, shop_dir)
