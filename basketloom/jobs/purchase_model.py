@@ -69,7 +69,8 @@ def train_and_assess(
     model = fit_logistic(pairs.filter(F.col("split_name") == "train"), FEATURES, max_iterations)
     predictions = _scored(pairs, model).select(*PAIR_KEY, "label", "split_name", "probability")
 
-    steps = roc.score_steps(predictions.withColumnRenamed("probability", "score"), ["split_name"])
+    scored = predictions.withColumnRenamed("probability", "score")
+    steps = roc.score_steps(scored, ["split_name"], small_task_count(pairs))
     assessment = Assessment(
         predictions,
         logistic.coefficient_table(spark, model),

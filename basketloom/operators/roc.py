@@ -17,18 +17,20 @@ QUANTILE_ACCURACY = 10_000
 # Binned thresholds sit this far, relatively, below a score, so that scores which differ only in
 # their last bits fall on the same side.
 THRESHOLD_NUDGE = 1e-12
+# This share of the rows shows which scores are frequent. It decides only where a score is counted.
+FREQUENT_SCORE_SAMPLE = 0.01
 
 
-def score_steps(scored: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+def score_steps(scored: DataFrame, group: Sequence[str] = (), tasks: int | None = None) -> DataFrame:
     """One stored row per distinct score, best first, with its own and its cumulative label counts.
 
-    ``group`` names columns whose every value gets a curve of its own.
+    ``group`` names columns whose every value gets a curve of its own. Scores that are nearly all
+    different, like a model's, should come with a number of ``tasks`` to be counted and sorted in.
+    They are then read three times, so they should stem from a stored table.
     """
-    counts = scored.groupBy(*group, F.col("score").alias("threshold")).agg(
-        F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives")
-    )
+    counts = _label_counts_in_tasks(scored, group, tasks) if tasks else _label_counts(scored, group)
     totals = {"point_no": F.lit(1), "true_pos": F.col("positives"), "false_pos": F.col("negatives")}
-    return materialize(running_totals(counts, [F.desc("threshold")], totals, group), "score_steps")
+    return materialize(running_totals(counts, [F.desc("threshold")], totals, group, tasks), "score_steps")
 
 
 def roc_points(steps: DataFrame, group: Sequence[str] = ()) -> DataFrame:
@@ -104,3 +106,22 @@ def binned_roc_points(scored: DataFrame, max_points: int = 1_000) -> DataFrame:
         "tpr",
         "fpr",
     )
+
+
+def _label_counts(scored: DataFrame, group: Sequence[str]) -> DataFrame:
+    return scored.groupBy(*group, F.col("score").alias("threshold")).agg(
+        F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives")
+    )
+
+
+def _label_counts_in_tasks(scored: DataFrame, group: Sequence[str], tasks: int) -> DataFrame:
+    """Shuffle scores before they are counted, so that no task holds all those of a file split.
+
+    A score that would fill a task by itself is one of that many quantiles. Those few are counted
+    before the shuffle instead.
+    """
+    sample = scored.select("score").sample(FREQUENT_SCORE_SAMPLE, seed=0)
+    quantiles = sample.approxQuantile("score", [step / tasks for step in range(tasks)], 1 / QUANTILE_ACCURACY)
+    is_frequent = F.col("score").isNull() | F.col("score").isin(quantiles)
+    rare = scored.filter(~is_frequent).repartition(tasks, *group, "score")
+    return _label_counts(rare, group).union(_label_counts(scored.filter(is_frequent), group))

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketloom.operators import baskets, partitioning, roc
 from basketloom.plans import purchases, purchases_sql
@@ -65,3 +66,28 @@ def test_feature_areas_do_not_depend_on_the_number_of_tasks(unbroadcast, shop_di
     areas = purchases.purchase_feature_auc(unbroadcast, shop_dir)
     assert seen == [tasks]
     assert_matches_sql(areas, purchases_sql.PURCHASE_FEATURE_AUC, shop_dir)
+
+
+def test_frequent_rare_and_missing_scores_are_each_counted_once(unbroadcast):
+    score = F.expr("CASE id % 10 WHEN 0 THEN NULL WHEN 1 THEN double('nan') WHEN 2 THEN -0.0D WHEN 3 THEN 0.0D END")
+    score = F.when(F.col("id") % 10 < 4, score).when(F.col("id") % 2 == 0, 0.5).otherwise(F.col("id") % 3001 / 3001)
+    scored = unbroadcast.range(20_000).select(score.alias("score"), (F.col("id") % 3 == 0).cast("int").alias("label"))
+    for rows in (scored, scored.limit(9), scored.limit(0)):
+        assert_same_rows(roc.score_steps(rows, tasks=16), roc.score_steps(rows))
+
+
+def assert_scores_are_counted_in_sized_tasks(query, session, shop_dir, monkeypatch):
+    expected = rows_of(query(session, shop_dir))
+    tasks, running_totals, seen = count_tables_as_large(session, monkeypatch), roc.running_totals, []
+
+    def record_tasks(counts, *arguments):
+        seen.append(counts.rdd.getNumPartitions())
+        return running_totals(counts, *arguments)
+
+    monkeypatch.setattr(roc, "running_totals", record_tasks)
+    assert_same_rows(query(session, shop_dir), expected)
+    assert expected and min(seen) >= tasks
+
+
+def test_model_scores_are_counted_in_tasks_sized_by_the_pairs(unbroadcast, shop_dir, monkeypatch):
+    assert_scores_are_counted_in_sized_tasks(purchases.purchase_model_auc, unbroadcast, shop_dir, monkeypatch)
