@@ -128,7 +128,7 @@ def compare_feature_sets(spark: SparkSession, orders: str, priors: str, trains:
         *[_probability(model).alias(name) for name, model in models.items()],
     ).unpivot(["label", "split_name"], list(models), "feature_set", "score")
     group = ["feature_set", "split_name"]
-    return roc.roc_area(roc.score_steps(scored, group), group).select(
+    return roc.roc_area(roc.score_steps(scored, group, small_task_count(pairs)), group).select(
         *group, (F.col("positive_cnt") + F.col("negative_cnt")).alias("pair_cnt"), "positive_cnt", "auc"
     )
 

@@ -91,3 +91,8 @@ def assert_scores_are_counted_in_sized_tasks(query, session, shop_dir, monkeypat
 
 def test_model_scores_are_counted_in_tasks_sized_by_the_pairs(unbroadcast, shop_dir, monkeypatch):
     assert_scores_are_counted_in_sized_tasks(purchases.purchase_model_auc, unbroadcast, shop_dir, monkeypatch)
+
+
+def test_scores_of_both_feature_sets_are_counted_in_tasks_sized_by_the_pairs(unbroadcast, shop_dir, monkeypatch):
+    query = purchases.purchase_model_cross_features
+    assert_scores_are_counted_in_sized_tasks(query, unbroadcast, shop_dir, monkeypatch)
