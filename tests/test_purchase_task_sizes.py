@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketloom.operators import baskets, partitioning, roc
-from basketloom.plans import purchases, purchases_sql
+from basketloom.plans import baskets as basket_queries
+from basketloom.plans import baskets_sql, purchases, purchases_sql
 from basketloom.sources.tables import load
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan, rows_of, write_tables
 
@@ -96,3 +97,19 @@ def test_model_scores_are_counted_in_tasks_sized_by_the_pairs(unbroadcast, shop_
 def test_scores_of_both_feature_sets_are_counted_in_tasks_sized_by_the_pairs(unbroadcast, shop_dir, monkeypatch):
     query = purchases.purchase_model_cross_features
     assert_scores_are_counted_in_sized_tasks(query, unbroadcast, shop_dir, monkeypatch)
+
+
+def pretend_size(monkeypatch, size):
+    monkeypatch.setattr(partitioning, "input_bytes", lambda _: size)
+
+
+def test_lines_meet_their_headers_in_tasks_sized_by_both(unbroadcast, shop_dir, odd_dir, monkeypatch):
+    assert "REPARTITION_BY_NUM" not in physical_plan(basket_queries.purchase_lines(unbroadcast, odd_dir))
+    tasks = 4 * unbroadcast.sparkContext.defaultParallelism
+    pretend_size(monkeypatch, tasks * 8 * partitioning.MEGABYTE)
+    lines = basket_queries.purchase_lines(unbroadcast, odd_dir)
+    assert lines.rdd.getNumPartitions() == tasks
+    assert "Sort" not in physical_plan(lines)
+    assert_matches_sql(lines, baskets_sql.PURCHASE_LINES, odd_dir)
+    areas = purchases.purchase_feature_auc(unbroadcast, shop_dir)
+    assert_matches_sql(areas, purchases_sql.PURCHASE_FEATURE_AUC, shop_dir)
