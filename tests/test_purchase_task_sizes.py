@@ -113,3 +113,10 @@ def test_lines_meet_their_headers_in_tasks_sized_by_both(unbroadcast, shop_dir,
     assert_matches_sql(lines, baskets_sql.PURCHASE_LINES, odd_dir)
     areas = purchases.purchase_feature_auc(unbroadcast, shop_dir)
     assert_matches_sql(areas, purchases_sql.PURCHASE_FEATURE_AUC, shop_dir)
+
+
+@pytest.mark.parametrize("megabytes, tasks", [(20, None), (48, 24), (500, 192), (3_000, 192), (4_000, 384)])
+def test_file_splits_are_buffered_only_if_tasks_would_otherwise_grow_large(spark, monkeypatch, megabytes, tasks):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
+    pretend_size(monkeypatch, megabytes * partitioning.MEGABYTE)
+    assert partitioning.small_task_count(spark.range(1)) == tasks
