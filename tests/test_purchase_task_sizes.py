@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from basketloom.operators import baskets, partitioning, roc
+from basketloom.operators import baskets, partitioning, purchase_labels, roc
 from basketloom.plans import baskets as basket_queries
 from basketloom.plans import baskets_sql, purchases, purchases_sql
 from basketloom.sources.tables import load
@@ -120,3 +120,18 @@ def test_file_splits_are_buffered_only_if_tasks_would_otherwise_grow_large(spark
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
     pretend_size(monkeypatch, megabytes * partitioning.MEGABYTE)
     assert partitioning.small_task_count(spark.range(1)) == tasks
+
+
+def test_penalised_weights_stay_the_same_when_headers_are_joined_in_more_tasks(unbroadcast, shop_dir, monkeypatch):
+    expected = rows_of(purchases.purchase_model_elastic_net(unbroadcast, shop_dir))
+    tasks, seen = 4 * unbroadcast.sparkContext.defaultParallelism, []
+
+    def record_tasks(orders, lines):
+        joined = baskets.order_lines(orders, lines)
+        seen.append(joined.rdd.getNumPartitions())
+        return joined
+
+    pretend_size(monkeypatch, tasks * 8 * partitioning.MEGABYTE)
+    monkeypatch.setattr(purchase_labels, "order_lines", record_tasks)
+    assert_same_rows(purchases.purchase_model_elastic_net(unbroadcast, shop_dir), expected)
+    assert len(expected) == 27 and seen == [tasks]
